@@ -14,6 +14,7 @@ from hirelake.operators.graphs import connected_components
 from hirelake.operators.joins import join_totals
 from hirelake.operators.near_duplicates import similar_pairs, spanning_pairs
 from hirelake.schemas import MISSING
+from hirelake.session import shuffle_partitions
 from hirelake.sources.scratch import materialize
 from hirelake.sources.tables import spread
 
@@ -46,10 +47,9 @@ def reworded_pairs(staging: DataFrame, threshold: Fraction = MIN_SIMILARITY) ->
         .join(blocks.toDF("set_a", "block_a"), "set_a")
         .join(blocks.toDF("set_b", "block_b"), "set_b")
     )
-    tasks = int(staging.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(staging.sparkSession)
     for side in "ab":
         tile = [f"set_{side}", f"block_{side}"]
-        # A fixed number of tasks: going by the bytes that enter the join, Spark would use too few.
         tiles = tiles.repartition(tasks, *tile).join(members.toDF(*tile, f"job_{side}"), tile)
     return tiles.where("set_a != set_b OR job_a < job_b").selectExpr(
         "least(job_a, job_b) AS job_id_a", "greatest(job_a, job_b) AS job_id_b", "similarity"

@@ -10,7 +10,7 @@ from hirelake.operators import baskets, graphs
 from hirelake.operators.neighbours import nearest_rows
 from hirelake.operators.ranking import top, top_per_group
 from hirelake.plans.models import with_classes
-from hirelake.sources.scratch import materialize, materialize_measuring
+from hirelake.sources.scratch import materialize, measuring
 
 # Fewer postings than this are taken for chance.
 MIN_POSTINGS = 5
@@ -74,7 +74,7 @@ def folded_mart(staging: DataFrame) -> DataFrame:
 def skill_baskets(staging: DataFrame) -> tuple[DataFrame, int]:
     """The distinct skill sets as baskets, and the number of postings that list any skill."""
     sets = baskets.to_baskets(staging, "job_id", skill_list("raw_skills"))
-    return materialize_measuring(sets, F.coalesce(F.sum("weight"), F.lit(0)))
+    return measuring(materialize, sets, F.coalesce(F.sum("weight"), F.lit(0)))
 
 
 def pairs(staging: DataFrame, min_postings: int = MIN_POSTINGS) -> DataFrame:

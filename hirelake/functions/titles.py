@@ -1,7 +1,7 @@
 """Job titles: their words, and their seniority level and role by ordered keyword rules."""
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column
@@ -18,11 +18,6 @@ class Rule:
     anywhere: tuple[str, ...] = ()
     at_start: tuple[str, ...] = ()
 
-    def matches(self, folded: Column) -> Column:
-        tests = [folded.contains(pattern) for pattern in self.anywhere]
-        tests += [folded.startswith(pattern) for pattern in self.at_start]
-        return reduce(or_, tests)
-
 
 @dataclass(frozen=True)
 class Taxonomy:
@@ -31,16 +26,6 @@ class Taxonomy:
     rules: tuple[Rule, ...]
     default: str
 
-    def label(self, folded: Column) -> Column:
-        """The class of a :func:`folded_title`; never null.
-
-        Every pattern refers to ``folded``, so pass a projected column, not an expression.
-        """
-        cases = F.when(folded.isNull(), self.default)
-        for rule in self.rules:
-            cases = cases.when(rule.matches(folded), rule.label)
-        return cases.otherwise(self.default)
-
 
 # The seven seniority levels and their keywords. Keywords also match inside words.
 LEVELS = Taxonomy(
@@ -87,6 +72,20 @@ def folded_title(title: Column | str) -> Column:
     return F.lower(F.trim(title))
 
 
+@cache
+def classify(folded: str, taxonomy: Taxonomy) -> Column:
+    """The label that a taxonomy gives the :func:`folded_title` in the named column; never null.
+
+    It takes a column's name rather than an expression, which every pattern would evaluate anew.
+    """
+    title = F.col(folded)
+    cases = F.when(title.isNull(), taxonomy.default)
+    for rule in taxonomy.rules:
+        tests = [*map(title.contains, rule.anywhere), *map(title.startswith, rule.at_start)]
+        cases = cases.when(reduce(or_, tests), rule.label)
+    return cases.otherwise(taxonomy.default)
+
+
 def word_sequence(title: Column | str) -> Column:
     """The lower-case words of a title in order; none for null. ``c++`` and ``c#`` are words."""
     return F.regexp_extract_all(F.lower(F.coalesce(title, F.lit(""))), F.lit(_WORD), 0)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.salary import dollar_bounds
 from hirelake.learning import features
-from hirelake.sources.scratch import materialize_measuring
+from hirelake.sources.scratch import materialize, measuring
 
 # Stated minimums outside this range of dollars a month are yearly sums or mistakes.
 PLAUSIBLE_USD = (100, 10_000)
@@ -36,7 +36,8 @@ def estimate_pay(staging: DataFrame) -> DataFrame:
     )
     is_training = F.col("data_split") == "train"
     label = F.when(is_training, F.log("known_usd"))
-    postings, (count, mean, deviation) = materialize_measuring(
+    postings, (count, mean, deviation) = measuring(
+        materialize,
         staging.select("job_id", terms.alias("terms"), stated.alias("known_usd"))
         .withColumn("known_usd", F.when(F.col("known_usd").between(*PLAUSIBLE_USD), F.col("known_usd")))
         .withColumn("data_split", features.data_split(F.col("known_usd").isNotNull(), "unknown")),

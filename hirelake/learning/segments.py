@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from hirelake.analytics.skills import MIN_POSTINGS
 from hirelake.learning import features
 from hirelake.plans.models import skill_links, skill_mart
-from hirelake.sources.scratch import materialize, materialize_counting
+from hirelake.sources.scratch import counting, materialize
 
 FEATURE_WIDTH = 1 << 14
 
@@ -19,7 +19,8 @@ def segment_postings(staging: DataFrame, segments: int = 12, seed: int = 0) -> D
     in the same segment.
     """
     common = materialize(skill_mart(staging).where(F.col("job_count") >= MIN_POSTINGS))
-    described, count = materialize_counting(
+    described, count = counting(
+        materialize,
         skill_links(staging)
         .join(common, "skill_name", "left_semi")
         .groupBy("job_id")

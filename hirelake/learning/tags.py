@@ -9,7 +9,7 @@ from hirelake.functions.titles import title_words
 from hirelake.learning import features
 from hirelake.operators.joins import join_totals
 from hirelake.operators.ranking import top_per_group
-from hirelake.sources.scratch import materialize, materialize_counting
+from hirelake.sources.scratch import counting, materialize
 
 # A term's evidence is damped as if this many further postings had it without the skill.
 PRIOR_POSTINGS = 5
@@ -62,7 +62,8 @@ def substitutes(staging: DataFrame, limit: int = 5, min_postings: int = MIN_POST
     the similarity times one minus the overlap: high for rival frameworks, low for a language and
     its own framework. Mere respellings are left out.
     """
-    postings, total = materialize_counting(
+    postings, total = counting(
+        materialize,
         staging.select(skill_list("raw_skills").alias("skills"), title_words("title").alias("words"))
         .where(F.size("skills") > 0)
     )

@@ -37,8 +37,8 @@ def sightings(cards: DataFrame, *fields: str) -> DataFrame:
     return keep_first(narrow, key, ["row_no"]).drop("row_no")
 
 
-def run_batches(cards: DataFrame, order: Sequence[str] = ("row_no",)) -> DataFrame:
+def run_batches(cards: DataFrame) -> DataFrame:
     """Whole sightings, with the number of different cards behind each as ``copies``."""
-    narrow = with_keys(cards).select("run_ts", *order, *POSTING_FIELDS)
-    copies = F.count_distinct(*order).alias("copies")
-    return keep_first(narrow, ["run_ts", "job_hash"], order, copies)
+    narrow = with_keys(cards).select("run_ts", "row_no", *POSTING_FIELDS)
+    copies = F.count_distinct("row_no").alias("copies")
+    return keep_first(narrow, ["run_ts", "job_hash"], ["row_no"], copies)

@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.operators.joins import join_totals
-from hirelake.sources.scratch import materialize, materialize_counting, materialize_measuring
+from hirelake.sources.scratch import checkpoint, counting, materialize, measuring
+
+# PageRank broadcasts two numbers per node up to this many nodes, and shuffles them beyond.
+MAX_BROADCAST_NODES = 2_000_000
 
 
 class NotConverged(RuntimeError):
@@ -24,12 +27,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     Alternates large-star and small-star steps (Kiveris et al., SoCC 2014). The links never grow
     in number, and a chain shrinks to a star in about as many steps as its length has bits.
     """
-    links = materialize(
+    links = checkpoint(
         links.selectExpr("greatest(node_a, node_b) AS high", "least(node_a, node_b) AS low")
     )
     moved = True
     while moved:
-        links, moved = materialize_measuring(_small_star(_large_star(links)), F.bool_or("moved"))
+        links, moved = measuring(checkpoint, _small_star(_large_star(links)), F.bool_or("moved"))
     return links.selectExpr("explode(array(high, low)) AS node", "low AS component").distinct()
 
 
@@ -65,51 +68,56 @@ def pagerank(
     linear system. Conjugate gradients solve it in a third of the passes over the links that
     repeated averaging takes; in the form of Chronopoulos and Gear (1989), a step is one job.
     """
-    arcs = materialize(_both_ways(links))
-    nodes, node_count = materialize_counting(_degrees(arcs))
-    degree, residual, image = F.col("degree"), F.col("residual"), F.col("image")
-    zero = F.lit(0.0)
+    arcs = _both_ways(materialize(links))
+    nodes, node_count = counting(
+        materialize, _degrees(arcs).withColumn("id", F.monotonically_increasing_id())
+    )
+    arcs = materialize(
+        arcs.join(nodes.select("node", "id"), "node")
+        .join(nodes.selectExpr("node AS neighbour", "id AS neighbour_id"), "neighbour")
+        .select("id", "neighbour_id", "weight")
+    )
     # Scaled so that every node's equation has 1 on its right-hand side.
-    state = nodes.withColumns(
-        {"solution": zero, "residual": 1 / degree, "direction": zero, "direction_image": zero}
+    state = nodes.selectExpr(
+        "id", "degree", "0D AS solution", "1 / degree AS residual", "0D AS heading", "0D AS effect"
     )
-    progress = F.struct(
-        F.sum(degree * residual * residual).alias("norm"),
-        F.sum(degree * residual * image).alias("energy"),
-        F.coalesce(F.max(F.abs(degree * residual)), zero).alias("error"),
+    progress = F.expr(
+        """struct(sum(degree * residual * residual), sum(degree * residual * image),
+                  coalesce(max(abs(degree * residual)), 0D))"""
     )
     previous_norm = step = float("inf")
     for _ in range(max_steps):
-        state, (norm, energy, error) = materialize_measuring(
-            _with_image(state, arcs, damping), progress
-        )
+        stepped = _with_image(state, arcs, damping, node_count <= MAX_BROADCAST_NODES)
+        state, (norm, energy, error) = measuring(checkpoint, stepped, progress)
         if error <= tolerance:
-            score = degree * F.col("solution") * (1 - damping) / node_count
-            return state.select("node", "partners", score.alias("score"))
+            score = F.expr("degree * solution") * (1 - damping) / node_count
+            scores = state.select("id", score.alias("score"))
+            return nodes.join(scores, "id").select("node", "partners", "score")
         carry = norm / previous_norm
         step, previous_norm = norm / (energy - carry * norm / step), norm
-        direction = residual + carry * F.col("direction")
-        direction_image = image + carry * F.col("direction_image")
-        state = state.withColumns(
-            {
-                "direction": direction,
-                "direction_image": direction_image,
-                "solution": F.col("solution") + step * direction,
-                "residual": residual - step * direction_image,
-            }
+        heading, effect = f"(residual + {carry}D * heading)", f"(image + {carry}D * effect)"
+        state = state.selectExpr(
+            "id",
+            "degree",
+            f"solution + {step}D * {heading} AS solution",
+            f"residual - {step}D * {effect} AS residual",
+            f"{heading} AS heading",
+            f"{effect} AS effect",
         )
     raise NotConverged(f"PageRank is not within {tolerance} after {max_steps} steps")
 
 
-def _with_image(state: DataFrame, arcs: DataFrame, damping: float) -> DataFrame:
+def _with_image(state: DataFrame, arcs: DataFrame, damping: float, is_small: bool) -> DataFrame:
     """Add ``image``: the residual less the damped, weighted mean of its neighbours' residuals."""
-    inflow = (
-        arcs.join(state.selectExpr("node AS neighbour", "residual"), "neighbour")
-        .groupBy("node")
-        .agg(F.sum(F.col("weight") * F.col("residual")).alias("inflow"))
+    residuals = state.selectExpr("id AS neighbour_id", "residual")
+    inflow = arcs.join(F.broadcast(residuals) if is_small else residuals, "neighbour_id")
+    # A node's own row goes through the same aggregation as its inflow, which saves a join.
+    parts = state.unionByName(inflow.selectExpr("id", "weight * residual AS inflow"), True)
+    return (
+        parts.groupBy("id")
+        .agg(*(F.expr(f"sum({name}) AS {name}") for name in parts.columns[1:]))
+        .selectExpr("*", f"residual - {damping}D * inflow / degree AS image")
     )
-    image = F.col("residual") - damping * F.col("inflow") / F.col("degree")
-    return inflow.join(state, "node").withColumn("image", image).drop("inflow")
 
 
 def communities(links: DataFrame, min_gain: float = 0.002) -> DataFrame:
@@ -122,7 +130,8 @@ def communities(links: DataFrame, min_gain: float = 0.002) -> DataFrame:
     same links always give the same result.
     """
     arcs = materialize(_both_ways(links))
-    state, total = materialize_measuring(
+    state, total = measuring(
+        materialize,
         _degrees(arcs).selectExpr("node", "degree", "node AS community", "node AS destination"),
         F.sum("degree"),
     )
@@ -131,7 +140,7 @@ def communities(links: DataFrame, min_gain: float = 0.002) -> DataFrame:
     best, best_modularity, stalled, to_heavier = state, Decimal(-1), 0, True
     while stalled < 2:
         division = state.selectExpr("node", "degree", "destination AS community")
-        state, reached = materialize_measuring(_moves(division, arcs, total, to_heavier), modularity)
+        state, reached = measuring(materialize, _moves(division, arcs, total, to_heavier), modularity)
         stalled = 0 if reached - best_modularity >= min_gain else stalled + 1
         if reached > best_modularity:
             best, best_modularity = state, reached

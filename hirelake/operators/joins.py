@@ -1,24 +1,29 @@
 """Joins that stay safe when one side is huge or one key is hot."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.sources.scratch import checkpoint, counting
+from hirelake.sources.store import RowFilter
+
 # Keys are broadcast as 8-byte fingerprints, so this bounds the broadcast whatever their length.
 MAX_BROADCAST_KEYS = 5_000_000
 
 
-def prefilter(keys: DataFrame, column: str, key_count: int) -> Callable[[DataFrame], DataFrame]:
-    """A filter that lets pass at least the rows whose ``column`` occurs in ``keys``.
+def prepare_lookup(batch: DataFrame, key: str) -> tuple[DataFrame, RowFilter]:
+    """Compute a batch, and make a filter that passes at least the rows with one of its keys.
 
-    Put in front of a join, it spares a large table the shuffle. Beyond ``MAX_BROADCAST_KEYS`` it
-    lets everything pass, and the join shuffles as usual.
+    Put in front of a join with the batch, the filter spares a large table the shuffle. For a batch
+    of more than ``MAX_BROADCAST_KEYS`` rows it passes everything, and the join shuffles as usual.
     """
-    if key_count > MAX_BROADCAST_KEYS:
-        return lambda rows: rows
-    wanted = F.broadcast(keys.select(F.xxhash64(column).alias("fingerprint")))
-    return lambda rows: rows.join(wanted, F.xxhash64(column) == F.col("fingerprint"), "left_semi")
+    batch, count = counting(checkpoint, batch)
+    if count > MAX_BROADCAST_KEYS:
+        return batch, lambda rows: rows
+    wanted = F.broadcast(batch.select(F.xxhash64(key).alias("fingerprint")))
+    is_wanted = F.xxhash64(key) == F.col("fingerprint")
+    return batch, lambda rows: rows.join(wanted, is_wanted, "left_semi")
 
 
 def join_totals(

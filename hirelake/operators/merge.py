@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.postings import is_known
 from hirelake.functions.runs import newest_last, oldest_first
+from hirelake.operators.dedup import sightings
 
 # New ids are numbered in this many independent lanes, so that no task has to see all inserts.
 ID_LANES = 1 << 14
@@ -60,19 +61,23 @@ def newest_wins(stored: Column, incoming: Column) -> dict[str, Column]:
     return offer | identity
 
 
-def net_effect(batches: DataFrame, prefer_known: bool = False) -> DataFrame:
-    """The single batch that equals applying the runs in ``batches`` oldest first."""
+def net_effect(cards: DataFrame) -> DataFrame:
+    """The single batch that equals applying the runs of keyed ``cards`` oldest first."""
+    return card_extremes(cards).drop("first_card", "last_card")
 
-    def last(name: str) -> Column:
-        if not prefer_known:
-            return F.max_by(name, "run_ts")
-        last_known = F.max_by(name, F.when(is_known(name), F.col("run_ts")))
-        return F.coalesce(last_known, F.min_by(name, "run_ts"))
 
-    return batches.groupBy("job_hash").agg(
-        *(F.min_by(name, "run_ts").alias(name) for name in IDENTITY),
-        *(last(name).alias(name) for name in OFFER),
-        F.max("run_ts").alias("scraped_at"),
+def net_effect_keeping_known(cards: DataFrame) -> DataFrame:
+    """Like :func:`net_effect` for :func:`keep_known`: the last known values, or else the first."""
+    first = F.min_by(F.struct(*IDENTITY, *OFFER), "run_ts")
+    last_known = {name: F.max_by(name, F.when(is_known(name), F.col("run_ts"))) for name in OFFER}
+    return (
+        sightings(cards, *IDENTITY, *OFFER)
+        .groupBy("job_hash")
+        .agg(
+            *(first[name].alias(name) for name in IDENTITY),
+            *(F.coalesce(last_known[name], first[name]).alias(name) for name in OFFER),
+            F.max("run_ts").alias("scraped_at"),
+        )
     )
 
 

@@ -6,10 +6,10 @@ with ``at_start``, begin with; case is ignored. Among a taxonomy's matching rule
 """
 
 import json
-from itertools import groupby
+from collections import defaultdict
 from operator import attrgetter
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from hirelake.functions.titles import folded_title
@@ -20,10 +20,7 @@ MAX_INLINE_RULES = 500
 # In the join, a rule is looked up by this many characters from the start of its pattern.
 _ANCHOR_LENGTH = 4
 
-_TAXONOMIES_TYPE = (
-    "map<string, array<struct<"
-    "priority: int, rule_id: bigint, label: string, pattern: string, at_start: boolean>>>"
-)
+_MATCHES_TYPE = "array<struct<priority: int, rule_id: bigint, label: string>>"
 
 
 def match_rules(rows: DataFrame, rules: DataFrame, title: str) -> DataFrame:
@@ -40,47 +37,42 @@ def match_rules(rows: DataFrame, rules: DataFrame, title: str) -> DataFrame:
 
 
 def _inline(titled: DataFrame, rules: list[Row]) -> DataFrame:
-    """Test all rules within the row: no shuffle."""
+    """Test all rules within the row, as generated code and without a shuffle."""
+    folded, no_match = F.col("folded"), F.lit(-1)
     rules = sorted(rules, key=attrgetter("taxonomy", "priority", "rule_id"))
-    taxonomies = {
-        name: [rule.asDict() for rule in members]
-        for name, members in groupby(rules, attrgetter("taxonomy"))
-    }
-    constant = F.from_json(F.lit(json.dumps(taxonomies)), _TAXONOMIES_TYPE)
-    matches = F.transform(F.filter("rules", _matches), _verdict)
+    tests = defaultdict(list)
+    for index, rule in enumerate(rules):
+        test = F.startswith if rule.at_start else F.contains
+        tests[rule.taxonomy].append(
+            F.coalesce(F.when(test(folded, F.lit(rule.pattern)), index), no_match)
+        )
+    found = (
+        F.struct(F.lit(name).alias("taxonomy"), F.array_remove(F.array(each), -1).alias("found"))
+        for name, each in tests.items()
+    )
+    verdicts = F.from_json(F.lit(json.dumps([rule.asDict() for rule in rules])), _MATCHES_TYPE)
     return (
-        titled.select("*", F.explode(constant).alias("taxonomy", "rules"))
-        .withColumn("matches", matches)
-        .drop("rules")
+        titled.select("*", F.inline(F.array(*found)))
+        .withColumn("matches", F.transform("found", lambda index: verdicts[index]))
+        .drop("found")
     )
 
 
 def _joined(titled: DataFrame, rules: DataFrame) -> DataFrame:
     """Look rules up by the short substrings of each title, then test the ones found."""
-    folded, rule = F.col("folded"), F.col("rule")
+    folded = F.col("folded")
     starts = F.sequence(F.lit(1), F.greatest(F.length(folded), F.lit(1)))
     lengths = F.sequence(F.lit(0), F.lit(_ANCHOR_LENGTH))
-    substrings = F.transform(starts, lambda at: F.transform(lengths, lambda n: folded.substr(at, n)))
-    probes = titled.withColumn("anchor", F.explode(F.array_distinct(F.flatten(substrings))))
+    pieces = F.transform(starts, lambda at: F.transform(lengths, lambda n: folded.substr(at, n)))
+    probes = titled.withColumn("anchor", F.explode(F.array_distinct(F.flatten(pieces))))
 
-    anchor = F.substring("pattern", 1, _ANCHOR_LENGTH).alias("anchor")
-    index = rules.select("taxonomy", anchor, F.struct("*").alias("rule"))
+    index = rules.withColumn("anchor", F.substring("pattern", 1, _ANCHOR_LENGTH))
     # Every title holds the empty anchor, so this gives it a row in taxonomies it does not match.
     placeholders = rules.select("taxonomy", F.lit("").alias("anchor")).distinct()
-    matches = F.sort_array(F.collect_list(F.when(_matches(rule), _verdict(rule))))
+    is_match = F.expr("if(at_start, startswith(folded, pattern), contains(folded, pattern))")
+    matches = F.collect_list(F.when(is_match, F.struct("priority", "rule_id", "label")))
     return (
         probes.join(index.unionByName(placeholders, allowMissingColumns=True), "anchor")
         .groupBy(*titled.columns, "taxonomy")
-        .agg(matches.alias("matches"))
-    )
-
-
-def _matches(rule: Column) -> Column:
-    folded = F.col("folded")
-    return F.when(rule.at_start, folded.startswith(rule.pattern)).otherwise(
-        folded.contains(rule.pattern)
+        .agg(F.sort_array(matches).alias("matches"))
     )
-
-
-def _verdict(rule: Column) -> Column:
-    return F.struct(*(rule[name].alias(name) for name in ("priority", "rule_id", "label")))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hirelake.functions import salary
 from hirelake.functions.skills import skill_list
-from hirelake.functions.titles import LEVELS, ROLES, Taxonomy, folded_title
+from hirelake.functions.titles import LEVELS, ROLES, Taxonomy, classify, folded_title
 from hirelake.operators.checks import ModelChecks
 
 STAGING = "stg_jobs"
@@ -61,12 +61,8 @@ def with_classes(
     rows: DataFrame, title: str = "title", levels: Taxonomy = LEVELS, roles: Taxonomy = ROLES
 ) -> DataFrame:
     """Add ``job_level`` and ``job_role``, which depend on the title alone."""
-    folded = F.col("folded_title")
-    return (
-        rows.withColumn("folded_title", folded_title(title))
-        .withColumns({"job_level": levels.label(folded), "job_role": roles.label(folded)})
-        .drop("folded_title")
-    )
+    classes = {"job_level": classify("folded", levels), "job_role": classify("folded", roles)}
+    return rows.withColumn("folded", folded_title(title)).withColumns(classes).drop("folded")
 
 
 def categorized(staging: DataFrame) -> DataFrame:

@@ -1,15 +1,16 @@
 """The stored postings table: the current state that every load merges into."""
 
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.operators import merge
 from hirelake.operators.dedup import with_keys
-from hirelake.operators.joins import prefilter
+from hirelake.operators.joins import prepare_lookup
 from hirelake.schemas import POSTING_COLUMNS, TABLE_SCHEMAS
-from hirelake.sources.scratch import cached
+from hirelake.sources.scratch import checkpoint, measuring
 from hirelake.sources.store import Draft, TableStore
 from hirelake.sources.tables import no_rows
 
@@ -28,9 +29,8 @@ _CHANGES_KEPT_SINCE = "changes_kept_since"
 
 @dataclass(frozen=True)
 class MergeCounts:
-    """How many postings a merge was offered and added, and how many stored rows it changed."""
+    """How many postings a merge added, and how many stored rows it changed."""
 
-    offered: int
     inserted: int
     changed: int
 
@@ -76,16 +76,25 @@ def merge_postings(draft: Draft, incoming: DataFrame, policy: merge.MergePolicy)
     Matched rows keep their id; the others are inserted with ids above all given so far. Merging
     the same rows again changes nothing.
     """
-    with cached(incoming):
-        offered = incoming.count()
-        stored = draft.read(POSTINGS, only=prefilter(incoming, "job_hash", offered))
-        new = merge.with_new_ids(merge.unmatched_rows(stored, incoming), draft.marks[_LAST_ID])
-        changes = merge.updated_rows(stored, incoming, policy).union(merge.as_inserts(stored, new))
-        if _CHANGES_KEPT_SINCE not in draft.marks:
-            return MergeCounts(offered, *_apply(draft, changes))
-        with cached(changes):
-            draft.append(CHANGES, _feed(changes).withColumn("version", F.lit(draft.version + 1)))
-            return MergeCounts(offered, *_apply(draft, changes))
+    incoming, mentioned = prepare_lookup(incoming, "job_hash")
+    stored = draft.read(POSTINGS, only=mentioned)
+    new = merge.with_new_ids(merge.unmatched_rows(stored, incoming), last_id(draft))
+    changes = merge.updated_rows(stored, incoming, policy).union(merge.as_inserts(stored, new))
+    if _CHANGES_KEPT_SINCE in draft.marks:
+        changes = checkpoint(changes)
+        draft.append(CHANGES, _feed(changes).withColumn("version", F.lit(draft.version + 1)))
+    written, (inserted, highest_id) = measuring(
+        lambda rows: draft.upsert(POSTINGS, rows.select("after.*"), key=["id"]),
+        changes,
+        F.struct(F.count_if(F.isnull("before")), F.max("after.id")),
+    )
+    _advance_last_id(draft, highest_id)
+    return MergeCounts(inserted, changed=written - inserted)
+
+
+def last_id(state: Draft) -> int:
+    """The id above which new postings are numbered."""
+    return state.marks.get(_LAST_ID, 0)
 
 
 def changes_since(state: Draft, version: int) -> DataFrame | None:
@@ -116,27 +125,16 @@ def one_row_per_key(postings: DataFrame) -> DataFrame:
 
 
 def _replace(draft: Draft, rows: DataFrame) -> None:
-    ids = Observation()
     unknown = (F.lit(None).cast(kind).alias(name) for name, kind in _PROVENANCE.items())
     stored = rows.select(*POSTING_COLUMNS, *unknown)
-    draft.replace(POSTINGS, stored.observe(ids, F.max("id").alias("last_id")))
-    _advance_last_id(draft, ids.get["last_id"])
+    _, highest_id = measuring(partial(draft.replace, POSTINGS), stored, F.max("id"))
+    _advance_last_id(draft, highest_id)
     if _CHANGES_KEPT_SINCE in draft.marks:
         draft.marks[_CHANGES_KEPT_SINCE] = draft.version + 1
 
 
-def _apply(draft: Draft, changes: DataFrame) -> tuple[int, int]:
-    """Store the changed rows; return how many are new and how many replace stored ones."""
-    seen = Observation()
-    inserts = F.count_if(F.col("before").isNull()).alias("inserted")
-    rows = changes.observe(seen, inserts, F.max("after.id").alias("last_id")).select("after.*")
-    written = draft.upsert(POSTINGS, rows, key=["id"])
-    _advance_last_id(draft, seen.get["last_id"])
-    return seen.get["inserted"], written - seen.get["inserted"]
-
-
 def _advance_last_id(draft: Draft, written: int | None) -> None:
-    draft.marks[_LAST_ID] = max(draft.marks.get(_LAST_ID, 0), written or 0)
+    draft.marks[_LAST_ID] = max(last_id(draft), written or 0)
 
 
 def _feed(changes: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Mapping
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.skills import skill_list
@@ -14,6 +14,7 @@ from hirelake.plans import models
 from hirelake.plans.models import MARTS, SALARY_MART, SKILL_MART
 from hirelake.plans.postings import POSTINGS, PostingsTable, changes_since
 from hirelake.session import side_by_side
+from hirelake.sources.scratch import measuring
 from hirelake.sources.store import Draft, TableStore
 
 # One row per check and attempt; ``version`` is the commit of the marts' store that recorded it.
@@ -59,6 +60,12 @@ def publish_if_valid(postings: DataFrame, marts: TableStore) -> int:
     return failed
 
 
+def latest_report(marts: TableStore) -> DataFrame:
+    """The verdicts of the most recent run of the checks."""
+    reports = marts.read(CHECK_REPORTS)
+    return reports.where(F.col("version") == reports.agg(F.max("version")).scalar())
+
+
 def refresh_skill_mart(table: PostingsTable, marts: TableStore) -> None:
     """Bring the stored skills mart up to date from the postings changed since its last refresh.
 
@@ -120,10 +127,8 @@ def _register(published: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def _write_report(draft: Draft, candidates: Mapping[str, DataFrame]) -> int:
-    verdicts = Observation()
     report = run_checks(candidates, models.CHECKS).withColumn("version", F.lit(draft.version + 1))
-    draft.append(CHECK_REPORTS, report.observe(verdicts, F.count_if(~F.col("passed")).alias("n")))
-    failed = verdicts.get["n"]
+    _, failed = measuring(partial(draft.append, CHECK_REPORTS), report, F.count_if(~F.col("passed")))
     if failed:
         log.warning("%d data checks failed; see the table %s", failed, CHECK_REPORTS)
     return failed

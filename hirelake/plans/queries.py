@@ -163,7 +163,7 @@ def scan_csv_lake(spark: SparkSession, sf_dir: str) -> DataFrame:
 def lake_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Archive every run's cards as CSV, and return what reading the archive gives."""
     location = scratch_location(spark, "lake")
-    archive.archive_runs(read_table(spark, sf_dir, "scraped_jobs"), location)
+    archive.archive_cards(read_table(spark, sf_dir, "scraped_jobs"), location)
     return archive.read_archive(spark, location)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.plans.postings import PostingsTable
+from hirelake.plans.postings import PostingsTable, last_id
 from hirelake.sources.scratch import scratch_location
 from hirelake.sources.store import TableStore
 from hirelake.sources.tables import read_table
@@ -26,6 +26,6 @@ def table_copy(spark: SparkSession, tables_dir: str, keep_changes: bool = False)
 
 def with_old_ids(table: PostingsTable) -> DataFrame:
     """The postings, led by ``old_id``: their id if the table started with them, else null."""
-    last_old_id = table.read(version=1).agg(F.max("id")).scalar()
+    last_old_id = last_id(table.store.draft(version=1))
     old_id = F.when(F.col("id") <= last_old_id, F.col("id")).alias("old_id")
     return table.read().select(old_id, "*")

@@ -4,7 +4,7 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _DEFAULTS = {
@@ -12,14 +12,17 @@ _DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Split hot join keys even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line of every column expression makes building plans several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
 
 def get_session(name: str = "hirelake", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master and sizing come from ``spark-submit`` or ``settings``."""
-    conf = SparkConf().setAll(list({**_DEFAULTS, **(settings or {})}.items()))
-    return SparkSession.builder.config(conf=conf).appName(name).getOrCreate()
+    builder = SparkSession.builder.appName(name).config(map=_DEFAULTS)
+    return builder.config(map=dict(settings or {})).getOrCreate()
 
 
 def is_single_process(spark: SparkSession) -> bool:
@@ -28,6 +31,15 @@ def is_single_process(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's width for shuffles.
+
+    Naming it in ``repartition`` stops Spark from merging partitions that are small in bytes but
+    much work to process.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order.
 

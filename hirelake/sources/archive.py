@@ -6,14 +6,15 @@ staging folder and then renamed, so the lake never shows half a run.
 """
 
 from collections import defaultdict
-from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirelake.functions.runs import run_name
 from hirelake.schemas import POSTING_FIELDS
+from hirelake.session import shuffle_partitions
 from hirelake.sources.files import Folder, TemporaryFolder
 from hirelake.sources.lake import RAW, file_rows, parse_files, read_files
 from hirelake.sources.scratch import materialize
@@ -23,6 +24,8 @@ ROWS_PER_FILE = 50_000
 # Where the earlier copy of a run goes when the run is written again.
 REPLACED = "replaced/"
 
+_PARALLEL_RENAMES = 8
+
 _RFC_4180 = {
     "header": True,
     "encoding": "UTF-8",
@@ -34,37 +37,39 @@ _RFC_4180 = {
 }
 
 
-def archive_runs(
-    cards: DataFrame,
-    lake: str,
-    order: Sequence[str] = ("row_no",),
-    file_span: int = ROWS_PER_FILE,
-    replace: bool = True,
-) -> int:
-    """Archive the runs in ``cards`` and return how many were added or replaced.
+def archive_cards(cards: DataFrame, lake: str, rows_per_file: int = ROWS_PER_FILE) -> int:
+    """Archive scraped cards, those delivered twice only once, in place of earlier copies."""
+    distinct = cards.select("run_ts", "row_no", *POSTING_FIELDS).distinct()
+    return archive_runs(distinct, lake, F.expr(f"row_no div {rows_per_file}"), replace=True)
+
+
+def archive_runs(cards: DataFrame, lake: str, file_no: Column, replace: bool) -> int:
+    """Archive the runs in ``cards`` in ``row_no`` order; return how many were added or replaced.
 
-    ``order`` names the columns that order a run's cards; one file covers ``file_span`` values of
-    the first. A card that was delivered twice is written once. Without ``replace``, runs that
-    the lake already holds are left as they are.
+    ``file_no`` cuts a run into files, and must not decrease with ``row_no``. Without ``replace``,
+    runs that the lake already holds are left as they are.
     """
-    spark = cards.sparkSession
-    root = Folder(spark, lake)
+    root = Folder(cards.sparkSession, lake)
     root.make(RAW)
+    held = set(root.glob(f"{RAW}jobs_*"))
     retired = f"{REPLACED}{uuid4().hex}/"
-    archived = 0
-    with TemporaryFolder(spark, root.uri, "_staging") as staging:
-        _write_parts(cards, staging / "parts", order, file_span)
-        for name, parts in _parts_by_run(root.glob(f"{staging.name}/parts/*/*.csv")).items():
-            earlier = [entry for entry in (f"{name}.csv", name) if root.exists(RAW + entry)]
-            if earlier and not replace:
-                continue
-            source, target = _assemble(root, staging.name, name, parts)
-            for entry in earlier:
-                root.make(retired)
-                root.move(RAW + entry, retired + entry)
-            root.move(source, RAW + target)
-            archived += 1
-    return archived
+
+    def publish(name: str, parts: list[str]) -> bool:
+        earlier = held & {f"{RAW}{name}.csv", f"{RAW}{name}"}
+        if earlier and not replace:
+            return False
+        source, target = _assemble(root, staging.name, name, parts)
+        for entry in earlier:
+            root.make(retired + RAW)
+            root.move(entry, retired + entry)
+        root.move(source, RAW + target)
+        return True
+
+    with TemporaryFolder(cards.sparkSession, root.uri, "_staging") as staging:
+        _write_parts(cards, staging / "parts", file_no)
+        runs = _parts_by_run(root.glob(f"{staging.name}/parts/*/*.csv"))
+        with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
+            return sum(pool.map(publish, runs.keys(), runs.values()))
 
 
 def read_archive(spark: SparkSession, lake: str) -> DataFrame:
@@ -87,17 +92,15 @@ def read_archive(spark: SparkSession, lake: str) -> DataFrame:
     )
 
 
-def _write_parts(cards: DataFrame, location: str, order: Sequence[str], file_span: int) -> None:
-    """Write one file per folder ``part=<run name>.<microsecond>.<span>``."""
+def _write_parts(cards: DataFrame, location: str, file_no: Column) -> None:
+    """Write one file per folder ``part=<run name>.<microsecond>.<file number>``."""
     microsecond = (F.date_part(F.lit("second"), "run_ts") * 1_000_000).cast("bigint")
-    span = F.expr(f"`{order[0]}` div {file_span}")
-    part = F.concat_ws(".", run_name(F.col("run_ts")), microsecond, span).alias("part")
+    part = F.concat_ws(".", run_name(F.col("run_ts")), microsecond, file_no).alias("part")
     (
-        cards.select(part, *order, *POSTING_FIELDS)
-        .distinct()
-        .repartition("part")
-        .sortWithinPartitions("part", *order)
-        .select("part", *POSTING_FIELDS)
+        cards.select(part, "row_no", *POSTING_FIELDS)
+        .repartition(shuffle_partitions(cards.sparkSession), "part")
+        .sortWithinPartitions("part", "row_no")
+        .drop("row_no")
         .write.partitionBy("part")
         .options(maxRecordsPerFile=0, **_RFC_4180)
         .csv(location)
@@ -108,8 +111,8 @@ def _parts_by_run(files: list[str]) -> dict[str, list[str]]:
     """The staged files of each run name, in the order of their cards."""
     runs = defaultdict(list)
     for file in files:
-        name, microsecond, span = file.split("/")[-2].removeprefix("part=").split(".")
-        runs[name].append((int(microsecond), int(span), file))
+        name, microsecond, file_no = file.split("/")[-2].removeprefix("part=").split(".")
+        runs[name].append((int(microsecond), int(file_no), file))
     return {name: [file for *_, file in sorted(parts)] for name, parts in runs.items()}
 
 

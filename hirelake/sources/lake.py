@@ -2,18 +2,21 @@
 
 Spark's CSV reader binds columns by position and accepts or rejects single records. The lake needs
 columns bound by name per file, broken files skipped whole, and each record's position. So files
-are read as rows of ``object_key``, ``modified_at`` and ``body``, and split by built-in regular
-expressions. That takes no shuffle and no Python, however many layouts there are.
+are read as rows of ``object_key``, ``modified_at`` and ``body``, and each task splits its own.
+That takes one pass and no shuffle, however many layouts there are.
 """
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.functions.runs import run_time
 from hirelake.schemas import POSTING_FIELDS
+from hirelake.sources import records
 from hirelake.sources.files import Folder
+from hirelake.sources.helpers import per_row
 from hirelake.sources.tables import spread
 
 # The folder of a lake that holds the runs.
@@ -44,11 +47,7 @@ NULL_TOKENS = (
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
-# All repetition is possessive: matching takes linear time and no stack, whatever the file's size.
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,\r\n]*+'
-_RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
-_ALL_QUOTES_CLOSED = rf"\A{_FIELD}(?:[,\r\n]{_FIELD})*+\z"
+_CONTENT = pa.struct({"status": pa.string(), "records": pa.list_(pa.list_(pa.string()))})
 
 
 def read_files(spark: SparkSession, location: str, prefix: str = "") -> DataFrame:
@@ -83,34 +82,21 @@ def parse_files(files: DataFrame) -> DataFrame:
     """One row per file, with a ``status`` and, if that is ``ok``, its content.
 
     The other statuses are ``bad_encoding``, ``empty``, ``open_quote`` and ``surplus_fields``.
-    Content is ``header``, ``records`` (still quoted) and ``row_count``. ``run_ts`` is the time
-    in the file's name, and ``file_time`` the same with the upload time as a fallback.
+    Content is ``header``, ``records`` and their ``row_count``. ``run_ts`` is the time in the
+    file's name, and ``file_time`` the same with the upload time as a fallback.
     """
-    decoded = F.try_validate_utf8(F.col("body").cast("string"))
-    text, lines = F.col("text"), F.col("lines")
-    split_lines = F.transform(F.regexp_extract_all(text, F.lit(_RECORD), 0), _split_fields)
-    header = F.get(lines, 0)
-    status = (
-        F.when(text.isNull(), "bad_encoding")
-        .when(lines.isNull(), "open_quote")
-        .when(header.isNull(), "empty")
-        .when(F.array_max(F.transform(lines, F.size)) > F.size(header), "surplus_fields")
-        .otherwise("ok")
-    )
-    is_ok = F.col("status") == "ok"
+    lines, run_ts = F.col("content.records"), run_time(F.col("object_key"))
     return (
         spread(files)
-        .withColumn("text", F.regexp_replace(decoded, r"\A\x{FEFF}", ""))
-        .withColumn("lines", F.when(text.rlike(_ALL_QUOTES_CLOSED), split_lines))
-        .withColumns({"status": status, "run_ts": run_time(F.col("object_key"))})
+        .withColumn("content", per_row(records.split_records, _CONTENT, F.col("body")))
         .select(
             "object_key",
-            "status",
-            "run_ts",
-            F.coalesce("run_ts", "modified_at").alias("file_time"),
-            F.when(is_ok, F.size(lines) - 1).cast("bigint").alias("row_count"),
-            F.when(is_ok, F.transform(header, _unquote)).alias("header"),
-            F.when(is_ok, lines).alias("records"),
+            "content.status",
+            run_ts.alias("run_ts"),
+            F.coalesce(run_ts, "modified_at").alias("file_time"),
+            (F.array_size(lines) - 1).cast("bigint").alias("row_count"),
+            F.get(lines, 0).alias("header"),
+            F.slice(lines, 2, F.array_size(lines)).alias("records"),
         )
     )
 
@@ -126,23 +112,16 @@ def file_rows(parsed: DataFrame, null_tokens: tuple[str, ...] = NULL_TOKENS) ->
     Fields bind to the file's own header by exact name. Absent columns, the missing end of a
     short record and ``null_tokens`` all give null.
     """
-    positions = F.transform(
-        F.lit(list(POSTING_FIELDS)), lambda name: (F.array_position("header", name) - 1).cast("int")
-    )
-    after_header = F.filter("records", lambda _, index: index > 0)
-    records = parsed.withColumn("positions", positions).select(
-        "object_key", "file_time", "positions", F.posexplode(after_header).alias("index", "record")
-    )
-    values = {
-        name: _unquote(F.get("record", F.get("positions", index)))
-        for index, name in enumerate(POSTING_FIELDS)
-    }
-    nulled = {name: F.when(~F.col(name).isin(*null_tokens), F.col(name)) for name in values}
-    row_no = (F.col("index") + 1).cast("bigint").alias("row_no")
+    positions = {name: F.array_position("header", name).cast("int") - 1 for name in POSTING_FIELDS}
+    cells = {name: F.get("record", name) for name in POSTING_FIELDS}
+    tokens = F.lit(list(null_tokens))
+    values = {name: F.when(~F.array_contains(tokens, F.col(name)), F.col(name)) for name in cells}
     return (
-        records.withColumns(values)
-        .withColumns(nulled)
-        .select("object_key", row_no, "file_time", *POSTING_FIELDS)
+        parsed.withColumns(positions)
+        .select("*", F.posexplode("records").alias("index", "record"))
+        .withColumns(cells)
+        .withColumns(values)
+        .selectExpr("object_key", "index + 1L AS row_no", "file_time", *POSTING_FIELDS)
     )
 
 
@@ -163,14 +142,3 @@ def _load_files(reader, root: Folder, prefix: str) -> DataFrame:
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
         F.col("content").alias("body"),
     )
-
-
-def _split_fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-
-
-def _unquote(field: Column) -> Column:
-    inside = F.regexp_extract(field, rf'\A"({_QUOTED_TEXT})"', 1)
-    after = F.regexp_replace(field, rf'\A"{_QUOTED_TEXT}"', "")
-    unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
-    return F.when(field.startswith('"'), unquoted).otherwise(field)

@@ -1,4 +1,4 @@
-"""Find the job cards in one listing page: the only per-row Python in the library.
+"""Find the job cards in one listing page.
 
 Listing pages are rarely well-formed, so the tree follows two forgiving rules: an end tag closes
 the nearest open element of its name along with everything inside, and the end of the page closes

@@ -1,20 +1,16 @@
 """Job cards from a table of fetched listing pages, and the rule for where a crawl ends."""
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
 from hirelake.functions.postings import business_key, or_missing
 from hirelake.schemas import POSTING_FIELDS
 from hirelake.sources import markup
+from hirelake.sources.helpers import per_row
 from hirelake.sources.scratch import materialize
 from hirelake.sources.tables import spread
 
-# The helper travels with the tasks, so executors need no installed copy of this package.
-cloudpickle.register_pickle_by_value(markup)
-
 _CARDS = pa.list_(
     pa.struct(
         {
@@ -34,10 +30,10 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     have no cards, whatever their body holds. Works on batches and on streams.
     """
     fetched = F.coalesce((F.col("http_status") < 400) & F.col("html").isNotNull(), F.lit(False))
-    bodies = pages.select(
-        "run_ts", "page_no", (~fetched).alias("failed"), F.when(fetched, F.col("html")).alias("html")
-    )
-    return spread(bodies).withColumn("cards", _cards(F.col("html"))).drop("html")
+    body = F.when(fetched, F.col("html")).otherwise("").alias("body")
+    bodies = spread(pages.select("run_ts", "page_no", (~fetched).alias("failed"), body))
+    cards = per_row(markup.find_cards, _CARDS, F.col("body"))
+    return bodies.withColumn("cards", cards).drop("body")
 
 
 def card_fields(card: Column) -> dict[str, Column]:
@@ -93,12 +89,3 @@ def _with_stop_page(parsed: DataFrame) -> DataFrame:
     stops = materialize(empty.groupBy("run_ts").agg(F.min("page_no").alias("stop_page")))
     is_kept = F.col("stop_page").isNull() | (F.col("page_no") < F.col("stop_page"))
     return parsed.join(stops, "run_ts", "left").withColumn("is_kept", is_kept)
-
-
-def _cards(html: Column) -> Column:
-    @F.arrow_udf(from_arrow_type(_CARDS))
-    def find_cards(bodies: pa.Array) -> pa.Array:
-        return pa.array([markup.find_cards(body.as_py() or "") for body in bodies], _CARDS)
-
-    # Declared non-deterministic only so that the optimizer never copies the call into a filter.
-    return find_cards.asNondeterministic()(html)

@@ -1,15 +1,14 @@
-"""Intermediate tables in the shared folder named by ``spark.checkpoint.dir``.
+"""Intermediate results in the shared folder named by ``spark.checkpoint.dir``.
 
-A written table cuts the lineage, survives the loss of executors, and tells the optimizer the true
-size of its rows. Spark then broadcasts it in joins only if it really is small, and otherwise
-shuffles it and splits hot keys.
+Both kinds cut the lineage and survive the loss of executors. A *checkpoint* is the cheaper to make.
+A *materialized* result is a Parquet table: later steps read only the columns they need, and the
+optimizer knows its true size, so it broadcasts the table in joins only if it really is small.
 """
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from functools import cache
-from typing import Any
+from typing import Any, TypeVar
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -18,6 +17,8 @@ from pyspark.sql import functions as F
 from hirelake.session import is_single_process
 from hirelake.sources.files import TemporaryFolder
 
+Result = TypeVar("Result")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder all executors can reach. Only a single-process session may leave it unset."""
@@ -50,23 +51,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
-def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-    """Like :func:`materialize`, also returning an aggregate taken in the same pass."""
-    observation = Observation()
-    written = materialize(rows.observe(observation, measure.alias("measure")))
-    return written, observation.get["measure"]
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now and keep them in the shared folder."""
+    folder, context = shared_folder(rows.sparkSession), rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()
 
 
-def materialize_counting(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Like :func:`materialize`, also returning the number of rows."""
-    return materialize_measuring(rows, F.count("*"))
+def measuring(
+    step: Callable[[DataFrame], Result], rows: DataFrame, measure: Column
+) -> tuple[Result, Any]:
+    """Run a ``step`` that reads ``rows`` once; also return an aggregate taken in that pass."""
+    observation = Observation()
+    result = step(rows.observe(observation, measure.alias("measure")))
+    return result, observation.get["measure"]
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for the block. Lost partitions are computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+def counting(step: Callable[[DataFrame], Result], rows: DataFrame) -> tuple[Result, int]:
+    """Like :func:`measuring`, for the number of rows."""
+    return measuring(step, rows, F.count("*"))

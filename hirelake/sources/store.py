@@ -17,11 +17,12 @@ from dataclasses import asdict, dataclass, field
 from posixpath import basename, dirname
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hirelake.sources.files import Folder
+from hirelake.sources.scratch import counting
 
 # Optional boolean column of an upsert: true withdraws the stored row with that key.
 WITHDRAWN = "withdrawn"
@@ -126,10 +127,10 @@ class Draft:
         table = self._tables[name]
         rows = only(self._scan(name, table.base))
         if table.patches:
-            patched = _latest(only(self._scan(name, table.patches)), table.key)
+            patches = only(self._scan(name, table.patches))
             if table.key:
-                rows = rows.join(patched, table.key, "left_anti")
-            rows = rows.unionByName(patched)
+                rows = rows.join(patches, table.key, "left_anti")
+            rows = rows.unionByName(_latest(patches, table))
         live = ~F.col(WITHDRAWN).eqNullSafe(True)
         return rows.where(live).select(StructType.fromJson(table.schema).names)
 
@@ -189,7 +190,7 @@ class Draft:
         if table.patch_rows > MAX_PATCH_SHARE * table.base_rows:
             self.replace(name, self.read(name))
         else:
-            folded = _latest(self._scan(name, table.patches), table.key).drop(_WRITE_ID)
+            folded = _latest(self._scan(name, table.patches), table).drop(_WRITE_ID)
             table.patches = []
             folder, table.patch_rows = self._write(name, folded)
             table.patches = [folder]
@@ -198,10 +199,9 @@ class Draft:
         """Write a new folder, named so that it sorts after the table's present patches."""
         position = len(self._tables[name].patches) if name in self else 0
         folder = f"{name}/{_WRITE_ID}={self.version + 1:010d}-{position:03d}-{uuid4().hex}"
-        written = Observation()
-        counted = rows.observe(written, F.count("*").alias("rows"))
-        counted.write.partitionBy(*partition_by).parquet(self._folder / folder)
-        return folder, written.get["rows"]
+        location = self._folder / folder
+        _, count = counting(lambda new: new.write.parquet(location, partitionBy=partition_by), rows)
+        return folder, count
 
     def _scan(self, name: str, folders: list[str]) -> DataFrame:
         schema = StructType.fromJson(self._tables[name].schema)
@@ -215,9 +215,10 @@ def _commit_file(version: int) -> str:
     return f"_commits/{version:010d}.json"
 
 
-def _latest(patches: DataFrame, key: list[str]) -> DataFrame:
-    """The last written version of every row."""
-    if not key:
+def _latest(patches: DataFrame, table: _Table) -> DataFrame:
+    """The last written version of every row in the table's patches."""
+    key = table.key
+    if not key or len(table.patches) == 1:
         return patches
     values = F.struct(*(name for name in patches.columns if name not in key))
     return patches.groupBy(key).agg(F.max_by(values, _WRITE_ID).alias("row")).select(*key, "row.*")

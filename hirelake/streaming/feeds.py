@@ -6,14 +6,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hirelake.functions import salary
 from hirelake.operators.dedup import keep_first, with_keys
-from hirelake.operators.joins import prefilter
+from hirelake.operators.joins import prepare_lookup
 from hirelake.operators.merge import unmatched_rows
 from hirelake.plans.models import with_classes
 from hirelake.schemas import MISSING
+from hirelake.session import side_by_side
 from hirelake.sources.pages import card_fields, parse_pages
-from hirelake.sources.scratch import cached
+from hirelake.sources.scratch import checkpoint
 from hirelake.sources.store import WITHDRAWN, Draft, TableStore
-from hirelake.streaming.increments import follow, stored_or_empty
+from hirelake.streaming.increments import follow, known_and_new, stored_or_empty
 
 CRAWL_HEALTH = "crawl_health"
 NEW_POSTINGS = "new_postings"
@@ -63,13 +64,12 @@ def follow_new_postings(
     narrow = with_keys(cards).select("job_hash", "run_ts", "row_no", *fields)
 
     def apply(draft: Draft, oldest_cards: DataFrame) -> None:
-        with cached(oldest_cards):
-            mentioned = prefilter(oldest_cards, "job_hash", oldest_cards.count())
-            new = unmatched_rows(mentioned(postings), oldest_cards)
-            entries = with_classes(new, "job_title").select(
-                "job_hash", F.col("run_ts").alias("first_seen"), *fields, "job_role", "job_level"
-            )
-            draft.upsert(NEW_POSTINGS, entries, key=["job_hash"])
+        oldest_cards, mentioned = prepare_lookup(oldest_cards, "job_hash")
+        new = unmatched_rows(mentioned(postings), oldest_cards)
+        entries = with_classes(new, "job_title").select(
+            "job_hash", F.col("run_ts").alias("first_seen"), *fields, "job_role", "job_level"
+        )
+        draft.upsert(NEW_POSTINGS, entries, key=["job_hash"])
 
     oldest = keep_first(narrow, ["job_hash"], ["run_ts", "row_no"])
     return follow(oldest, store, NEW_POSTINGS, apply, every)
@@ -87,17 +87,16 @@ def follow_salary_changes(
 
     def apply(draft: Draft, increment: DataFrame) -> None:
         narrow = with_keys(increment).select(*key, "row_no", "salary")
-        with cached(keep_first(narrow, key, ["row_no"])) as arrived:
-            mentioned = prefilter(arrived, "job_hash", arrived.count())
-            known = stored_or_empty(draft, _SIGHTED_SALARIES, arrived, mentioned)
-            both = known.withColumn("is_new", F.lit(False)).union(
-                arrived.withColumn("is_new", F.lit(True))
-            )
-            origins = F.max("is_new").alias("arrived"), (~F.min("is_new")).alias("was_known")
-            with cached(keep_first(both, key, ["row_no"], *origins)) as sightings:
-                touched = sightings.where("arrived").select(arrived.columns)
-                draft.upsert(_SIGHTED_SALARIES, touched, key)
-                draft.upsert(SALARY_CHANGES, _revisions(sightings), ["job_hash", "changed_at"])
+        arrived, mentioned = prepare_lookup(keep_first(narrow, key, ["row_no"]), "job_hash")
+        both = known_and_new(stored_or_empty(draft, _SIGHTED_SALARIES, arrived, mentioned), arrived)
+        origins = F.max("is_new").alias("arrived"), (~F.min("is_new")).alias("was_known")
+        sightings = checkpoint(keep_first(both, key, ["row_no"], *origins))
+        touched = sightings.where("arrived").select(arrived.columns)
+        side_by_side(
+            draft.spark,
+            lambda: draft.upsert(_SIGHTED_SALARIES, touched, key),
+            lambda: draft.upsert(SALARY_CHANGES, _revisions(sightings), ["job_hash", "changed_at"]),
+        )
 
     return follow(cards, store, SALARY_CHANGES, apply, every)
 

@@ -8,6 +8,7 @@ from collections.abc import Callable
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hirelake.schemas import TABLE_SCHEMAS
@@ -93,3 +94,8 @@ def stored_or_empty(
 ) -> DataFrame:
     """A job's stored table, or before its first increment an empty one shaped ``like`` it."""
     return draft.read(name, only) if name in draft else no_rows(draft.spark, like.schema)
+
+
+def known_and_new(known: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Stored and arriving rows together, told apart by ``is_new``."""
+    return known.withColumn("is_new", F.lit(False)).union(arrived.withColumn("is_new", F.lit(True)))

@@ -15,7 +15,7 @@ from hirelake.plans.loads import journal_files, quarantine_overlong_rows
 from hirelake.plans.postings import PostingsTable, merge_postings
 from hirelake.session import side_by_side
 from hirelake.sources.lake import file_rows, parse_files, run_files
-from hirelake.sources.scratch import cached
+from hirelake.sources.scratch import checkpoint
 from hirelake.sources.store import Draft
 from hirelake.streaming.increments import follow
 
@@ -43,14 +43,14 @@ def ingest_files(files: DataFrame, table: PostingsTable, every: str | None = Non
     """
 
     def apply(draft: Draft, increment: DataFrame) -> None:
-        with cached(parse_files(increment)) as parsed:
-            journal_files(draft, parsed)
-            rows = with_keys(file_rows(parsed))
-            side_by_side(
-                draft.spark,
-                lambda: _merge_fitting(draft, rows.withColumnRenamed("file_time", "run_ts")),
-                lambda: quarantine_overlong_rows(draft, rows),
-            )
+        parsed = checkpoint(parse_files(increment))
+        rows = with_keys(file_rows(parsed))
+        side_by_side(
+            draft.spark,
+            lambda: _merge_fitting(draft, rows.withColumnRenamed("file_time", "run_ts")),
+            lambda: journal_files(draft, parsed),
+            lambda: quarantine_overlong_rows(draft, rows),
+        )
 
     return follow(run_files(files), table.store, "ingest_files", apply, every)
 

@@ -13,13 +13,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hirelake.operators import merge
 from hirelake.operators.dedup import with_keys
-from hirelake.operators.joins import prefilter
+from hirelake.operators.joins import prepare_lookup
 from hirelake.plans import models
 from hirelake.plans.publishing import skill_deltas
 from hirelake.session import side_by_side
-from hirelake.sources.scratch import cached
+from hirelake.sources.scratch import checkpoint
 from hirelake.sources.store import Draft, TableStore
-from hirelake.streaming.increments import follow, stored_or_empty
+from hirelake.streaming.increments import follow, known_and_new, stored_or_empty
 
 ROLE_DEMAND = "rolling_role_demand"
 
@@ -71,27 +71,21 @@ def follow_role_demand(
     cards: DataFrame, store: TableStore, every: str | None = None, days: int = 7
 ) -> StreamingQuery:
     """Keep the exact number of distinct postings per role in every period of ``days`` dates."""
-    day = F.col("day")
 
     def apply(draft: Draft, increment: DataFrame) -> None:
         listed = models.with_classes(with_keys(increment), "job_title").select(
             "job_hash", "job_role", F.col("run_ts").cast("date").alias("day")
         )
-        with cached(listed.distinct()) as arrived:
-            count, first, last = arrived.agg(F.count("*"), F.min(day), F.max(day)).first()
-            near = day.between(F.date_sub(F.lit(first), days), F.date_add(F.lit(last), days))
-            known = stored_or_empty(draft, _ROLE_DAYS, arrived, prefilter(arrived, "job_hash", count))
-            both = known.where(near).withColumn("is_new", F.lit(False)).union(
-                arrived.withColumn("is_new", F.lit(True))
-            )
-            starts = F.explode(F.sequence(F.date_sub(day, days - 1), day)).alias("period_start")
-            gains = _only_new(both.select("job_hash", starts, "job_role", "is_new"))
-            deltas = gains.groupBy("period_start", "job_role").agg(F.count("*").alias("job_count"))
-            side_by_side(
-                draft.spark,
-                lambda: draft.append(_ROLE_DAYS, _only_new(both)),
-                lambda: _add_to(draft, ROLE_DEMAND, deltas),
-            )
+        arrived, mentioned = prepare_lookup(listed.distinct(), "job_hash")
+        both = known_and_new(stored_or_empty(draft, _ROLE_DAYS, arrived, mentioned), arrived)
+        starts = F.explode(F.sequence(F.date_sub("day", days - 1), "day")).alias("period_start")
+        gains = _only_new(both.select("job_hash", starts, "job_role", "is_new"))
+        deltas = gains.groupBy("period_start", "job_role").agg(F.count("*").alias("job_count"))
+        side_by_side(
+            draft.spark,
+            lambda: draft.append(_ROLE_DAYS, _only_new(both)),
+            lambda: _add_to(draft, ROLE_DEMAND, deltas),
+        )
 
     return follow(cards, store, "role_demand", apply, every)
 
@@ -105,14 +99,15 @@ def _track_postings(
 ) -> None:
     """Merge the cards' ``fields`` into the table ``state``; pass ``adjust`` the signed changes."""
     narrow = with_keys(cards).select("run_ts", "row_no", "job_hash", *fields)
-    with cached(merge.card_extremes(narrow)) as incoming:
-        mentioned = prefilter(incoming, "job_hash", incoming.count())
-        stored = stored_or_empty(draft, state, incoming, mentioned)
-        updates = merge.updated_rows(stored, incoming, merge.newest_wins)
-        inserts = merge.as_inserts(stored, merge.unmatched_rows(stored, incoming))
-        with cached(updates.union(inserts)) as changes:
-            draft.upsert(state, changes.select("after.*"), key=["job_hash"])
-            adjust(draft, merge.signed_rows(changes))
+    incoming, mentioned = prepare_lookup(merge.card_extremes(narrow), "job_hash")
+    stored = stored_or_empty(draft, state, incoming, mentioned)
+    inserts = merge.as_inserts(stored, merge.unmatched_rows(stored, incoming))
+    changes = checkpoint(merge.updated_rows(stored, incoming, merge.newest_wins).union(inserts))
+    side_by_side(
+        draft.spark,
+        lambda: draft.upsert(state, changes.select("after.*"), key=["job_hash"]),
+        lambda: adjust(draft, merge.signed_rows(changes)),
+    )
 
 
 def _add_to(draft: Draft, name: str, deltas: DataFrame) -> None:

@@ -1,0 +1,96 @@
+"""Small input tables, made up to hold every edge case that the generated ones may lack."""
+
+import random
+from datetime import timedelta
+
+from tests.support import day, listing
+
+KEYS = [None, None, "", "hot", "hot", "hot", "HOT", *"abcdefghij"]
+COMPANIES = [None, "", "N/A", " n/a", "Acme", "Acme", "Acme", "ACME ", "B_C", "C", "💰" * 255]
+TITLES = [
+    None,
+    "",
+    "N/A",
+    "---",
+    "A",
+    "A_B",
+    "\tSr Tester",
+    "THỰC TẬP Sinh PHP ",
+    "50% [Remote] C++ dev",
+    "Senior Java Developer Payments",
+    "payments developer, java (senior)",
+    "Senior Java Developer Payments Remote",
+    "Senior Java Developer Payments Remote English",
+    "Senior Java Developer Remote English",
+    'Lead "iOS"\nEngineer',
+]
+SALARIES = [
+    *(None, "", "N/A", "Paid in USD", "- 900 USD", "1 USD", "2 USD", "1 - 2 USD", "2 - 1 usd"),
+    *("70,000 - 140,000 USD", "1.5k - 2k USD", "900 – 1,200 USD", "20 - 30 triệu", "Up to 900$"),
+    *("2147483647 - 2147483647 USD", "99999999999 USD", "１２５０ USD"),
+]
+SKILLS = [
+    *(None, "", "N/A", " N/A ", ", ,", "N/A,Go", "-, .", "\tGo,go", "Node.js, NodeJS,nodejs"),
+    *["Go, SQL, Ｚ, 💰, Docker, Go", "Go,SQL ,Docker"] * 3,
+]
+# In days: gaps of exactly and of just over a week, a change of clocks, and a month without runs.
+RUNS = [0, 0.25, 7.25, 14.25 + 1e-9, 20.999999, 21, 62.1, 125, 150, 160]
+
+RULES = [
+    (1, "mode", 5, "Remote", "[REMOTE]", False),
+    (2, "mode", 5, "Remote", "[remote]", False),
+    (3, "mode", 1, "Part", "50%", True),
+    (4, "mode", 1, "Never", "_ava", False),
+    (5, "stage", 9, "Other", "", True),
+    (6, "stage", -1, "Student", "THỰC TẬP", False),
+    (7, "stage", 2, "Senior", "senior ", True),
+    (8, "it's ${odd}", 0, "\\", '"ios"\n', False),
+]
+
+
+def awkward_tables() -> dict[str, list[tuple]]:
+    pick = random.Random(7)
+
+    def fields() -> list:
+        return [pick.choice(values) for values in (KEYS, TITLES, COMPANIES, SALARIES, SKILLS)]
+
+    def csv_body(columns: list[int]) -> bytes:
+        names = ["job_hash", "job_title", "company", "salary", "skills"]
+        lines = [names, *(fields() for _ in range(12)), ["long", "", "", "9" * 101, ""]]
+        quoted = (['"' + (line[at] or "").replace('"', '""') + '"' for at in columns] for line in lines)
+        return "\r\n".join(map(",".join, quoted)).encode()
+
+    times = [None, day(-5), day(21), day(999)]
+    postings = [(3 * n - 9, *fields(), pick.choice(times)) for n in range(150)]
+    postings = [(id, f"own{id}" if key in tuple("efghij") else key, *rest) for id, key, *rest in postings]
+    cards = [
+        (day(run), 2 * n - 4, *fields(), day(run) + timedelta(days=pick.choice([-0.1, 0, 0, 9])))
+        for run in RUNS
+        for n in range(25)
+    ]
+    cards += [*cards[::7], (day(21), 99, "long", "T" * 256, None, "9" * 101, None, day(21))]
+    return {
+        "raw_jobs": postings,
+        "scraped_jobs": cards,
+        "title_rules": RULES,
+        "role_labels": [(n, pick.choice(["Backend Engineer", "Gardener"])) for n in range(0, 200, 2)],
+        "crawl_pages": [
+            (day(0), 1, "u", 200, listing("PHP Dev", "", salary="1 - 2")),
+            (day(0), 2, "u", 200, ""),
+            (day(1), 1, "u", None, None),
+        ],
+        "lake_files": [
+            ("raw/jobs_20250127_000000.csv", day(30), csv_body([0, 1, 2, 3, 4])),
+            ("raw/x/jobs_20250127_000000.csv", day(22), b"\xef\xbb\xbf" + csv_body([4, 3, 0])),
+            ("raw/jobs_20250309_023000.csv", day(70), csv_body([1, 2, 3, 3, 4])),
+            ("raw/jobs_20251301_000000.csv", day(1), csv_body([0, 1, 2, 3, 4])),
+            ("raw/header only.csv", day(2), b'"job_hash,salary",x'),
+            ("raw/empty.csv", day(2), b""),
+            ("raw/surplus.csv", day(2), b"job_hash\na,"),
+            ("raw/open.csv", day(2), b'job_hash\n"a'),
+            ("raw/latin.csv", day(2), b"job_hash\n\xe9"),
+            ("data/raw/B.csv", day(2), csv_body([1, 2, 3, 4])),
+            ("data/raw/a.csv", day(1), csv_body([0, 1, 2, 3, 4])),
+            ("data/raw/old/a.csv", day(2), csv_body([0, 3])),
+        ],
+    }

@@ -2,7 +2,9 @@ import os
 
 import pytest
 
+from hirelake.plans.postings import PostingsTable
 from hirelake.session import get_session
+from hirelake.sources.store import TableStore
 
 
 @pytest.fixture(scope="session")
@@ -26,3 +28,13 @@ def spark():
 def tables_dir() -> str:
     """A folder of generated input tables, large enough to learn from."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture
+def store(spark, tmp_path) -> TableStore:
+    return TableStore(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def table(spark, tmp_path) -> PostingsTable:
+    return PostingsTable(spark, str(tmp_path / "postings"))

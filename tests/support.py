@@ -3,6 +3,7 @@
 from collections import Counter
 from collections.abc import Iterable
 from datetime import datetime, timedelta
+from itertools import count
 
 import duckdb
 import pyarrow as pa
@@ -40,6 +41,26 @@ def card(run, row_no, key, title="Dev", company="Acme", salary=None, skills=None
     return day(run), row_no, key, title, company, salary, skills, day(landed or run)
 
 
+def listing(*titles: str, salary: str = "Negotiable") -> str:
+    """A made-up listing page with one card per title."""
+    details = f'<a class="text-rich-grey">Acme</a><div class="salary">{salary}</div>'
+    return "".join(f'<div><h3 class="imt-3">{title}</h3>{details}</div>' for title in titles)
+
+
+def crash_once(monkeypatch, owner, name: str, after: bool = False) -> None:
+    """Make the next call of a function fail, instead of doing its work or ``after`` it."""
+    original, calls = getattr(owner, name), count()
+
+    def unreliable(*args, **kwargs):
+        if next(calls):
+            return original(*args, **kwargs)
+        if after:
+            original(*args, **kwargs)
+        raise ConnectionError("a failure made up for the test")
+
+    monkeypatch.setattr(owner, name, unreliable)
+
+
 def as_arrow(schema: str, rows: Iterable[tuple]) -> pa.Table:
     """Rows under a DDL schema, or under the schema of the input table of that name."""
     fields = to_arrow_schema(StructType.fromDDL(TABLE_SCHEMAS.get(schema, schema)))
@@ -80,10 +101,10 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def sql_rows(folder: str, statement: str) -> list[tuple]:
+def sql_rows(folder: str, statement: str, columns: str = "*") -> list[tuple]:
     """The rows of one of the library's SQL statements."""
     with connect(folder) as connection:
-        return connection.sql(sql_statement(statement)).fetchall()
+        return connection.sql(f"SELECT {columns} FROM ({sql_statement(statement)})").fetchall()
 
 
 def assert_matches_sql(actual: DataFrame, folder: str, statement: str) -> None:
