@@ -11,7 +11,7 @@ import logging
 import os
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,10 +24,9 @@ from hirelake.sources.archive import archive_cards
 from hirelake.sources.database import Database
 from hirelake.sources.lake import RAW, files_directly_in, read_files, stream_files
 from hirelake.sources.store import TableStore
-from hirelake.sources.tables import read_parquet
+from hirelake.sources.tables import read_parquet, stream_parquet
 from hirelake.streaming import feeds, ingest
 from hirelake.streaming import marts as live_marts
-from hirelake.streaming.increments import stream_parquet
 
 CHECKS_FAILED = 3
 
@@ -56,7 +55,7 @@ _OPTIONS = {
     "job": {"choices": list(_CARD_FOLLOWERS), "help": "what to keep current"},
     "every": {"help": 'keep running at this interval, such as "5 minutes", instead of catching up'},
     "max_files": {"type": int, "help": "most files to take per increment"},
-    "batch_time": {"type": datetime.fromisoformat, "help": "scraped_at of the rows; default now"},
+    "batch_time": {"type": datetime.fromisoformat, "help": "time to store; default: now in UTC"},
     "retry_delay": {"type": float, "help": "seconds before a failed stage is tried again"},
     "keep_known": {"action": "store_true", "help": "never let a missing value erase a known one"},
     "keep_changes": {"action": "store_true", "help": "record what each merge changes"},
@@ -82,7 +81,7 @@ def daily(spark, pages, lake, table, marts, retry_delay=daily_jobs.RETRY_DELAY_S
 @_command
 def rebuild(spark, lake, table, marts, batch_time=None):
     """Recreate the postings and marts from the lake."""
-    files, batch_time = read_files(spark, lake, RAW), batch_time or datetime.now()
+    files, batch_time = read_files(spark, lake, RAW), batch_time or _now()
     target, store = PostingsTable(spark, table), TableStore(spark, marts)
     return _print(daily_jobs.rebuild(files, target, store, batch_time)).failed_checks
 
@@ -117,14 +116,14 @@ def load_runs(spark, cards, table, keep_known=False):
 def load_lake(spark, lake, table, batch_time=None):
     """Merge every CSV file of the lake."""
     files = read_files(spark, lake, RAW)
-    _print(loads.load_files(files, _target(spark, table), batch_time or datetime.now()))
+    _print(loads.load_files(files, _target(spark, table), batch_time or _now()))
 
 
 @_command
 def load_csv(spark, folder, table, batch_time=None):
     """Merge the CSV files that lie directly in a folder."""
     files = files_directly_in(read_files(spark, folder), "")
-    _print(loads.load_files(files, _target(spark, table), batch_time or datetime.now()))
+    _print(loads.load_files(files, _target(spark, table), batch_time or _now()))
 
 
 @_command
@@ -283,6 +282,10 @@ def _postings(spark: SparkSession, location: str) -> DataFrame:
     return PostingsTable(spark, location).read()
 
 
+def _now() -> datetime:
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def _print(report):
     print(json.dumps(asdict(report)))
     return report

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.salary import dollar_bounds
 from hirelake.learning import features
-from hirelake.sources.scratch import materialize, measuring
+from hirelake.sources.scratch import checkpoint, measuring
 
 # Stated minimums outside this range of dollars a month are yearly sums or mistakes.
 PLAUSIBLE_USD = (100, 10_000)
@@ -20,7 +20,7 @@ PLAUSIBLE_USD = (100, 10_000)
 FEATURE_WIDTH = 1 << 16
 
 # A term's effect is shrunk as if this many further postings had shown it to have none.
-PRIOR_POSTINGS = 3.0
+PRIOR_POSTINGS = 2.0
 
 
 def estimate_pay(staging: DataFrame) -> DataFrame:
@@ -28,31 +28,34 @@ def estimate_pay(staging: DataFrame) -> DataFrame:
 
     The model never sees the postings marked ``test``, which therefore show how good it is.
     """
-    stated, _ = dollar_bounds(F.col("raw_salary"))
-    terms = F.concat(
-        features.title_terms("title"),
-        features.skill_terms("raw_skills"),
-        features.company_terms("company_name"),
-    )
-    is_training = F.col("data_split") == "train"
-    label = F.when(is_training, F.log("known_usd"))
+    label = F.col("label")
     postings, (count, mean, deviation) = measuring(
-        materialize,
-        staging.select("job_id", terms.alias("terms"), stated.alias("known_usd"))
-        .withColumn("known_usd", F.when(F.col("known_usd").between(*PLAUSIBLE_USD), F.col("known_usd")))
-        .withColumn("data_split", features.data_split(F.col("known_usd").isNotNull(), "unknown")),
-        F.struct(F.count(label), F.avg(label), F.stddev_pop(label)),
+        checkpoint, _examples(staging), F.struct(F.count(label), F.avg(label), F.stddev_pop(label))
     )
     lowest, highest = map(log, PLAUSIBLE_USD)
     if deviation:
-        postings = features.with_features(postings, F.col("terms"), FEATURE_WIDTH)
         # MLlib averages the loss over the rows and divides the penalty by the labels' deviation.
-        regression = LinearRegression(
-            regParam=PRIOR_POSTINGS * deviation / count, standardization=False, maxIter=40, tol=1e-4
-        )
-        model = regression.fit(postings.where(is_training).withColumn("label", label))
-        scored = model.transform(postings)
+        penalty = PRIOR_POSTINGS * deviation / count
+        regression = LinearRegression(regParam=penalty, standardization=False, maxIter=40, tol=1e-3)
+        scored = regression.fit(postings.where(label.isNotNull())).transform(postings)
     else:
         scored = postings.withColumn("prediction", F.lit(mean or (lowest + highest) / 2))
     estimate = F.exp(F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest)))
     return scored.select("job_id", "data_split", "known_usd", estimate.alias("predicted_usd"))
+
+
+def _examples(staging: DataFrame) -> DataFrame:
+    """Every posting's ``features``; only training rows have a ``label``."""
+    stated, _ = dollar_bounds(F.col("raw_salary"))
+    terms = F.concat(
+        features.title_terms("title"),
+        features.skill_terms("raw_skills"),
+        features.company_terms("company_name"),
+    )
+    return (
+        features.with_features(staging, terms, FEATURE_WIDTH)
+        .select("job_id", "features", stated.alias("stated"))
+        .withColumn("known_usd", F.when(F.col("stated").between(*PLAUSIBLE_USD), F.col("stated")))
+        .withColumn("data_split", features.data_split(F.isnotnull("known_usd"), "unknown"))
+        .withColumn("label", F.when(F.col("data_split") == "train", F.log("known_usd")))
+    )

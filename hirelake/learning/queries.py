@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelake.learning import forecast, pay, roles, segments, tags
+from hirelake.learning import forecast, pay, roles, segments, substitutes, tags
 from hirelake.plans.models import staged
 from hirelake.sources.tables import read_table, spread
 
@@ -24,7 +24,7 @@ def suggest_missing_skills(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def skill_substitutes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each skill, up to five that stand in for it, such as rival frameworks."""
-    return tags.substitutes(_staging(spark, sf_dir))
+    return substitutes.find_substitutes(_staging(spark, sf_dir))
 
 
 def job_segments(spark: SparkSession, sf_dir: str) -> DataFrame:

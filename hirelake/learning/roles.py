@@ -1,13 +1,18 @@
-"""Learning roles from hand-checked labels, also for titles that the keyword rules miss."""
+"""Learning roles from hand-checked labels, also for titles that the keyword rules miss.
 
-from pyspark.ml.classification import LogisticRegression
+The model is naive Bayes over title terms and skills. It trains in one pass, and a few mistaken
+labels barely move its counts.
+"""
+
+from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.learning import features
-from hirelake.sources.scratch import materialize
+from hirelake.sources.scratch import checkpoint
 
 FEATURE_WIDTH = 1 << 14
+SMOOTHING = 0.1
 
 # The model holds one weight per role and feature, so free text in the labels has to be refused.
 MAX_ROLES = 500
@@ -16,28 +21,29 @@ MAX_ROLES = 500
 def predict_roles(staging: DataFrame, labels: DataFrame) -> DataFrame:
     """Every posting with its label, if any, and the role predicted from its title and skills.
 
-    The model is a regularised logistic regression, which a few mistaken labels do not mislead. It
-    never sees the postings marked ``test``.
+    The model never sees the postings marked ``test``, which therefore show how good it is.
     """
     terms = F.concat(features.title_terms("title"), features.skill_terms("raw_skills"))
-    split = features.data_split(F.col("reviewed_role").isNotNull(), "unlabeled")
-    postings = materialize(
-        staging.select("job_id", terms.alias("terms"))
-        .join(labels, "job_id", "left")
-        .withColumn("data_split", split)
+    postings = (
+        staging.join(labels, "job_id", "left")
+        .withColumn("data_split", features.data_split(F.isnotnull("reviewed_role"), "unlabeled"))
+        .transform(features.with_features, terms, FEATURE_WIDTH)
     )
-    postings = features.with_features(postings, F.col("terms"), FEATURE_WIDTH)
-    training = postings.where("data_split = 'train'")
-    roles = sorted(role for (role,) in training.select("reviewed_role").distinct().take(MAX_ROLES + 1))
-    if len(roles) > MAX_ROLES:
-        raise ValueError(f"the labels name more than {MAX_ROLES} roles")
-
+    training = checkpoint(postings.where("data_split = 'train'").select("features", "reviewed_role"))
+    roles = _roles(training)
     names = F.lit(roles).cast("array<string>")
-    if len(roles) > 1:
+    if roles:
         label = F.array_position(names, F.col("reviewed_role")) - 1
-        regression = LogisticRegression(regParam=0.002, standardization=False, maxIter=25, tol=1e-3)
-        scored = regression.fit(training.withColumn("label", label)).transform(postings)
+        model = NaiveBayes(smoothing=SMOOTHING).fit(training.withColumn("label", label))
+        scored = model.transform(postings)
     else:
-        scored = postings.withColumn("prediction", F.lit(0))
+        scored = postings.withColumn("prediction", F.lit(None))
     predicted = F.get(names, F.col("prediction").cast("int")).alias("predicted_role")
     return scored.select("job_id", "data_split", "reviewed_role", predicted)
+
+
+def _roles(training: DataFrame) -> list[str]:
+    found = training.select("reviewed_role").distinct().take(MAX_ROLES + 1)
+    if len(found) > MAX_ROLES:
+        raise ValueError(f"the labels name more than {MAX_ROLES} roles")
+    return sorted(row.reviewed_role for row in found)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from hirelake.analytics.skills import MIN_POSTINGS
 from hirelake.learning import features
 from hirelake.plans.models import skill_links, skill_mart
-from hirelake.sources.scratch import counting, materialize
+from hirelake.sources.scratch import checkpoint, counting, materialize
 
 FEATURE_WIDTH = 1 << 14
 
@@ -15,21 +15,28 @@ FEATURE_WIDTH = 1 << 14
 def segment_postings(staging: DataFrame, segments: int = 12, seed: int = 0) -> DataFrame:
     """The ``segment`` of every posting that lists a skill which several postings ask for.
 
-    Runs k-means on vectors with a 1 per such skill, so postings with the same skills always fall
-    in the same segment.
+    Runs k-means on vectors with a 1 per such skill. Equal vectors are clustered once, with their
+    number as weight, and always fall in the same segment.
     """
     common = materialize(skill_mart(staging).where(F.col("job_count") >= MIN_POSTINGS))
-    described, count = counting(
-        materialize,
+    described = checkpoint(
         skill_links(staging)
         .join(common, "skill_name", "left_semi")
         .groupBy("job_id")
         .agg(F.collect_list("skill_name").alias("skills"))
+        .transform(features.with_features, F.col("skills"), FEATURE_WIDTH)
+        .select("job_id", F.size("skills").alias("skill_count"), "features")
     )
-    if count:
-        vectors = features.with_features(described, F.col("skills"), FEATURE_WIDTH)
-        clustering = KMeans(k=segments, seed=seed, maxIter=10, predictionCol="segment")
-        placed = clustering.fit(vectors).transform(vectors)
-    else:
-        placed = described.withColumn("segment", F.lit(0))
-    return placed.select("job_id", F.size("skills").alias("skill_count"), "segment")
+    points, count = counting(checkpoint, described.groupBy("features").count())
+    if count < 2:
+        return described.select("job_id", "skill_count", F.lit(0).alias("segment"))
+    clustering = KMeans(
+        k=min(segments, count),
+        initMode="random",
+        maxIter=15,
+        tol=0.01,
+        seed=seed,
+        weightCol="count",
+        predictionCol="segment",
+    )
+    return clustering.fit(points).transform(described).drop("features")

@@ -1,24 +1,16 @@
-"""Learning about skill tags: which a title implies, and which stand in for one another."""
+"""Suggesting skill tags from the title, for postings that list none."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.analytics.skills import MIN_POSTINGS
-from hirelake.functions.skills import skill_list, spelling_key
-from hirelake.functions.titles import title_words
+from hirelake.functions.skills import skill_list
 from hirelake.learning import features
-from hirelake.operators.joins import join_totals
 from hirelake.operators.ranking import top_per_group
-from hirelake.sources.scratch import counting, materialize
+from hirelake.sources.scratch import materialize
 
 # A term's evidence is damped as if this many further postings had it without the skill.
 PRIOR_POSTINGS = 5
 
-# A context is described by this many skills: those that are most typical of it.
-SKILLS_PER_CONTEXT = 30
-
-_TAG = "tag:"
-
 
 def suggest_skills(staging: DataFrame, limit: int = 3) -> DataFrame:
     """The likeliest skills, by title alone, of the postings that list none or are held out.
@@ -51,76 +43,3 @@ def suggest_skills(staging: DataFrame, limit: int = 3) -> DataFrame:
     return top_per_group(scores, ["job_id"], limit, order, "suggestion_rank").select(
         "job_id", "suggestion_rank", "data_split", "skill_name"
     )
-
-
-def substitutes(staging: DataFrame, limit: int = 5, min_postings: int = MIN_POSTINGS) -> DataFrame:
-    """For each skill, those that appear in the same surroundings but seldom beside it.
-
-    A skill's surroundings are the title words and other tags of its postings, weighted by
-    positive pointwise mutual information. ``context_similarity`` is the cosine of two such
-    profiles, and ``overlap`` the share of the rarer skill's postings that list both. ``score`` is
-    the similarity times one minus the overlap: high for rival frameworks, low for a language and
-    its own framework. Mere respellings are left out.
-    """
-    postings, total = counting(
-        materialize,
-        staging.select(skill_list("raw_skills").alias("skills"), title_words("title").alias("words"))
-        .where(F.size("skills") > 0)
-    )
-    tags = F.transform("skills", lambda skill: F.concat(F.lit(_TAG), skill))
-    contexts = postings.select("skills", F.explode(F.concat("words", tags)).alias("context"))
-    context_sizes = materialize(
-        contexts.groupBy("context")
-        .agg(F.count("*").alias("context_jobs"))
-        .where(F.col("context_jobs") >= min_postings)
-    )
-    tagged = F.substr("context", F.lit(len(_TAG) + 1))
-    is_tag = F.col("context").startswith(_TAG)
-    skill_sizes = context_sizes.where(is_tag).select(tagged, "context_jobs")
-    together = materialize(
-        contexts.join(context_sizes, "context")
-        .select("context", "context_jobs", F.explode("skills").alias("skill_name"))
-        .where(F.col("context") != F.concat(F.lit(_TAG), "skill_name"))
-        .groupBy("skill_name", "context", "context_jobs")
-        .agg(F.count("*").alias("shared_jobs"))
-        .join(skill_sizes.toDF("skill_name", "skill_jobs"), "skill_name")
-    )
-    overlaps = together.where(is_tag).select(
-        "skill_name",
-        tagged.alias("substitute"),
-        (F.col("shared_jobs") / F.least("skill_jobs", "context_jobs")).alias("overlap"),
-    )
-    scored = (
-        _context_similarities(together, total)
-        .where(spelling_key("skill_name") != spelling_key("substitute"))
-        .join(overlaps, ["skill_name", "substitute"], "left")
-        .fillna(0.0, "overlap")
-        .withColumn("score", F.round(F.col("context_similarity") * (1 - F.col("overlap")), 9))
-    )
-    order = [F.desc("score"), "substitute"]
-    return top_per_group(scored.where("score > 0"), ["skill_name"], limit, order, "substitute_rank")
-
-
-def _context_similarities(together: DataFrame, postings: int) -> DataFrame:
-    """The cosine of every two skills' profiles that have a context in common."""
-    shared = F.col("shared_jobs")
-    information = F.log(shared / F.col("skill_jobs") * postings / F.col("context_jobs"))
-    weighted = together.where((shared > 1) & (information > 0)).select(
-        "skill_name",
-        "context",
-        (information * shared / (shared + PRIOR_POSTINGS)).alias("weight"),
-        (information * shared).alias("evidence"),
-    )
-    order = [F.desc("evidence"), "skill_name"]
-    profiles = top_per_group(weighted, ["context"], SKILLS_PER_CONTEXT, order, "position")
-    lengths = profiles.groupBy("skill_name").agg(F.sqrt(F.sum(F.pow("weight", 2))).alias("length"))
-    units = materialize(
-        join_totals(profiles, lengths, "skill_name").selectExpr(
-            "context", "skill_name", "weight / length AS weight"
-        )
-    )
-    return (
-        units.join(units.toDF("context", "substitute", "other_weight"), "context")
-        .groupBy("skill_name", "substitute")
-        .agg(F.sum(F.col("weight") * F.col("other_weight")).alias("context_similarity"))
-    )

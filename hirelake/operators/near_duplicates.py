@@ -81,9 +81,10 @@ def _meet_on_cores(cores: DataFrame, partners: DataFrame, threshold: Fraction) -
     partner_dropped = F.explode(F.sequence(F.lit(0), F.least(dropped, allowance - dropped)))
     others = partners.selectExpr("scope", "core", "dropped AS partner_dropped", "set_id AS partner")
     similarity = size / (size + dropped + F.col("partner_dropped"))
+    # Spark does not see how far exploding grows a table, so it is told not to broadcast one.
     return (
         cores.withColumn("partner_dropped", partner_dropped)
-        .join(others, ["scope", "core", "partner_dropped"])
+        .join(others.hint("merge"), ["scope", "core", "partner_dropped"])
         .select("set_id", "partner", similarity.alias("similarity"))
     )
 

@@ -84,4 +84,5 @@ def _through_subsets(ordered: DataFrame, k: int) -> DataFrame:
     )
     smallest = top_per_group(subsets, ["subset"], k + 1, ["size", "set_id"], "position")
     holders = smallest.selectExpr("subset", "set_id AS partner")
-    return join_totals(subsets, holders, "subset").select("set_id", "partner")
+    # Spark does not see how far exploding grows a table, so it is told not to broadcast one.
+    return join_totals(subsets.hint("merge"), holders, "subset").select("set_id", "partner")

@@ -12,8 +12,11 @@ _DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Split hot join keys even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python line of every column expression makes building plans several times slower.
+    # Recording the Python line of every expression makes building plans several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

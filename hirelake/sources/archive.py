@@ -24,6 +24,7 @@ ROWS_PER_FILE = 50_000
 # Where the earlier copy of a run goes when the run is written again.
 REPLACED = "replaced/"
 
+_ARCHIVED_FILE = rf"\A{RAW}(jobs_[0-9_]{{15}})(/[0-9]+_\1)?\.csv\z"
 _PARALLEL_RENAMES = 8
 
 _RFC_4180 = {
@@ -74,14 +75,13 @@ def archive_runs(cards: DataFrame, lake: str, file_no: Column, replace: bool) ->
 
 def read_archive(spark: SparkSession, lake: str) -> DataFrame:
     """The archived cards exactly as written, numbered from 1 within each run name."""
-    parsed = parse_files(read_files(spark, lake, RAW)).where(F.col("run_ts").isNotNull())
-    files_so_far = Window.partitionBy("run_ts").orderBy("object_key")
-    rows_before = F.sum("row_count").over(files_so_far) - F.col("row_count")
-    offsets = materialize(
-        parsed.select("object_key", rows_before.alias("rows_before")).where("rows_before > 0")
-    )
+    parts = parse_files(read_files(spark, lake, RAW, "[0-9]*_jobs_*.csv"))
+    parts_so_far = Window.partitionBy("run_ts").orderBy("object_key")
+    rows_before = F.sum("row_count").over(parts_so_far) - F.col("row_count")
+    offsets = materialize(parts.select("object_key", rows_before.alias("rows_before")))
+    archived = read_files(spark, lake, RAW).where(F.col("object_key").rlike(_ARCHIVED_FILE))
     return (
-        file_rows(parsed, null_tokens=("",))
+        file_rows(parse_files(archived), null_tokens=("",))
         .join(offsets, "object_key", "left")
         .select(
             run_name(F.col("file_time")).alias("run_name"),

@@ -17,7 +17,7 @@ from hirelake.schemas import POSTING_FIELDS
 from hirelake.sources import records
 from hirelake.sources.files import Folder
 from hirelake.sources.helpers import per_row
-from hirelake.sources.tables import spread
+from hirelake.sources.tables import file_stream_reader, spread
 
 # The folder of a lake that holds the runs.
 RAW = "raw/"
@@ -50,20 +50,19 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, c
 _CONTENT = pa.struct({"status": pa.string(), "records": pa.list_(pa.list_(pa.string()))})
 
 
-def read_files(spark: SparkSession, location: str, prefix: str = "") -> DataFrame:
-    """The CSV files below ``location`` + ``prefix``, keyed by their path within ``location``.
+def read_files(
+    spark: SparkSession, location: str, prefix: str = "", names: str = "*.csv"
+) -> DataFrame:
+    """The files below ``location`` + ``prefix`` that match ``names``, keyed by path in ``location``.
 
     As with all of Spark's file sources, hidden files and files of zero bytes are not listed.
     """
-    return _load_files(spark.read, Folder(spark, location), prefix)
+    return _load_files(spark.read, Folder(spark, location), prefix, names)
 
 
 def stream_files(spark: SparkSession, lake: str, max_files: int | None = None) -> DataFrame:
     """The lake's CSV files as a stream, at most ``max_files`` per increment."""
-    reader = spark.readStream
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return _load_files(reader, Folder(spark, lake), RAW)
+    return _load_files(file_stream_reader(spark, max_files), Folder(spark, lake), RAW, "*.csv")
 
 
 def run_files(files: DataFrame) -> DataFrame:
@@ -130,11 +129,11 @@ def scan_lake(files: DataFrame) -> DataFrame:
     return file_rows(parse_files(run_files(files)))
 
 
-def _load_files(reader, root: Folder, prefix: str) -> DataFrame:
+def _load_files(reader, root: Folder, prefix: str, names: str) -> DataFrame:
     files = (
         reader.format("binaryFile")
         .schema(_BINARY_FILE_SCHEMA)
-        .options(pathGlobFilter="*.csv", recursiveFileLookup=True)
+        .options(pathGlobFilter=names, recursiveFileLookup=True)
         .load(root / prefix)
     )
     return files.select(

@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hirelake.schemas import TABLE_SCHEMAS
 from hirelake.sources.scratch import scratch_location
 from hirelake.sources.store import Draft, RowFilter, TableStore
-from hirelake.sources.tables import no_rows, read_parquet
+from hirelake.sources.tables import no_rows, read_parquet, stream_parquet
 
 REPLAY_INCREMENTS = 3
 
@@ -26,16 +25,6 @@ _ARRIVAL_ORDER = {
 }
 
 
-def stream_parquet(
-    spark: SparkSession, location: str, table: str, max_files: int | None = None
-) -> DataFrame:
-    """The Parquet files arriving in a folder, as a stream with the columns of ``table``."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[table])
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(location)
-
-
 def replay(
     spark: SparkSession, location: str, table: str, increments: int = REPLAY_INCREMENTS
 ) -> DataFrame:

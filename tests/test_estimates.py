@@ -11,7 +11,7 @@ import pytest
 from hirelake.analytics import demand
 from hirelake.analytics import queries as analytics
 from hirelake.learning import queries as learning
-from hirelake.learning import tags
+from hirelake.learning.substitutes import find_substitutes
 from hirelake.plans.models import staged
 from tests.brute_force import modularity, pagerank
 from tests.support import assert_rows, card, frame, posting, sql_rows
@@ -166,5 +166,6 @@ def test_rivals_are_substitutes_and_companions_are_not(spark):
     ]
     lists = [(title, f"{basics}, {rival}") for title, basics, rivals in trades for rival in rivals]
     rows = [posting(n, title=title, skills=skills) for n, (title, skills) in enumerate(lists * 10)]
-    best = tags.substitutes(staged(frame(spark, "raw_jobs", rows))).select("skill_name", "substitute")
-    assert_rows(best, [tuple(rivals[::step]) for *_, rivals in trades for step in (1, -1)])
+    found = find_substitutes(staged(frame(spark, "raw_jobs", rows)))
+    both_ways = [tuple(rivals[::step]) for *_, rivals in trades for step in (1, -1)]
+    assert_rows(found.select("skill_name", "substitute"), both_ways)

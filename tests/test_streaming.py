@@ -12,8 +12,9 @@ from hirelake.plans.models import SALARY_MART, SKILL_MART
 from hirelake.plans.trial import with_old_ids
 from hirelake.sources.lake import stream_files
 from hirelake.sources.store import Draft
+from hirelake.sources.tables import stream_parquet
 from hirelake.streaming import feeds, ingest, marts, queries
-from hirelake.streaming.increments import replay, stream_parquet
+from hirelake.streaming.increments import replay
 from tests.support import (
     as_arrow,
     assert_matches_sql,
