@@ -7,6 +7,9 @@ from hirelake.functions.postings import is_known
 from hirelake.plans.models import skill_links, with_classes
 from hirelake.schemas import MISSING
 
+# Legal forms, in lower case: the Vietnamese ones lead a name and the English ones end it.
+_LEGAL_FORM = r"^công ty (?:tnhh |cổ phần )?|,? (?:co\.?,? ltd|ltd|jsc|llc|inc|corp)\.?$"
+
 
 def hiring_profiles(staging: DataFrame) -> DataFrame:
     """Per named employer: postings, openness about pay, main role and breadth of skills."""
@@ -39,6 +42,27 @@ def hiring_profiles(staging: DataFrame) -> DataFrame:
     )
 
 
+def folded_names(staging: DataFrame) -> DataFrame:
+    """Employers with their names merged across case, spacing and legal form.
+
+    Each spelling gives a vacancy another business key, so ``spelling_count`` shows where the
+    warehouse may count one vacancy more than once.
+    """
+    spaced = F.trim(F.regexp_replace(F.lower("company_name"), r"[ \t\r\n\xA0]+", " "))
+    commonest = F.min_by("company_name", F.struct(-F.col("count"), "company_name"))
+    return (
+        staging.groupBy("company_name")
+        .count()
+        .groupBy(F.regexp_replace(spaced, _LEGAL_FORM, "").alias("company_key"))
+        .agg(
+            commonest.alias("display_name"),
+            F.count("*").alias("spelling_count"),
+            F.sum("count").alias("job_count"),
+        )
+        .where(~F.col("company_key").isin("", MISSING.lower()))
+    )
+
+
 def dominant_companies(cards: DataFrame, one_in: int = 100) -> DataFrame:
     """The employers with at least one in ``one_in`` of the delivered cards that name one.
 

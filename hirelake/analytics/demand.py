@@ -1,12 +1,16 @@
 """Demand for skills over time."""
 
-from pyspark.sql import DataFrame, Window
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirelake.analytics.history import MAX_ABSENCE
 from hirelake.functions.postings import is_known
 from hirelake.functions.runs import month_start, week_start
 from hirelake.functions.skills import skill_list
 from hirelake.operators.dedup import sightings, with_keys
+from hirelake.operators.merge import card_extremes
 from hirelake.operators.ranking import top
 from hirelake.sources.scratch import materialize
 from hirelake.sources.store import TableStore
@@ -19,15 +23,12 @@ SKETCH_BITS = 13
 
 def weekly_demand(cards: DataFrame) -> DataFrame:
     """Per week and skill: its postings, their share of the week's, and the week before's count."""
+    weeks = _skills_per_period(cards, week_start(F.col("run_ts")).alias("week_start"))
     # Every posting also counts under the empty name, which no skill has: the size of the market.
-    skills = F.explode(F.array_prepend(skill_list("skills"), "")).alias("skill_name")
     counts = materialize(
-        sightings(cards, "skills")
-        .select(week_start(F.col("run_ts")).alias("week_start"), "job_hash", "skills")
-        .distinct()
-        .select("week_start", "job_hash", skills)
+        weeks.withColumn("skill_name", F.explode(F.array_prepend("skills", "")))
         .groupBy("week_start", "skill_name")
-        .agg(F.count_distinct("job_hash").alias("job_count"))
+        .agg(F.count("*").alias("job_count"))
     )
     market = counts.where("skill_name = ''").selectExpr("week_start", "job_count AS market")
     week_before = (
@@ -49,20 +50,15 @@ def rising(cards: DataFrame, days: int = 28, limit: int = 20) -> DataFrame:
     """The skills that gained most postings in the last ``days`` against the ``days`` before."""
     (last_day,) = cards.agg(F.max("run_ts").cast("date")).first()
 
-    def within(count: int):
+    def within(count: int) -> Column:
         """A comparison with a constant, so that the scan skips older files."""
         first_day = F.date_sub(F.lit(last_day).cast("date"), count - 1)
         return F.col("run_ts") >= first_day.cast("timestamp_ntz")
 
-    listings = (
-        sightings(cards.where(within(2 * days)), "skills")
-        .select("job_hash", "skills", within(days).alias("is_recent"))
-        .distinct()
-        .select("job_hash", "is_recent", F.explode(skill_list("skills")).alias("skill_name"))
-        .distinct()
-    )
+    periods = _skills_per_period(cards.where(within(2 * days)), within(days).alias("is_recent"))
     gains = (
-        listings.groupBy("skill_name")
+        periods.withColumn("skill_name", F.explode("skills"))
+        .groupBy("skill_name")
         .agg(
             F.count_if("is_recent").alias("recent_jobs"),
             F.count_if(~F.col("is_recent")).alias("earlier_jobs"),
@@ -72,6 +68,22 @@ def rising(cards: DataFrame, days: int = 28, limit: int = 20) -> DataFrame:
     return top(gains.where("gain > 0"), limit, [F.desc("gain"), "skill_name"], "skill_rank")
 
 
+def open_demand(cards: DataFrame, max_absence: timedelta = MAX_ABSENCE) -> DataFrame:
+    """Per skill, the postings whose newest card lists it, and how many of them are still open.
+
+    The warehouse never deletes a posting, so its skills mart also counts filled vacancies.
+    """
+    absence = cards.agg(F.max("run_ts")).scalar() - F.col("scraped_at")
+    newest = card_extremes(with_keys(cards).select("run_ts", "row_no", "job_hash", "skills"))
+    return (
+        newest.withColumn("is_open", absence <= F.lit(max_absence))
+        .withColumn("skill_name", F.explode(skill_list("skills")))
+        .groupBy("skill_name")
+        .agg(F.count("*").alias("job_count"), F.count_if("is_open").alias("open_jobs"))
+        .withColumn("open_share", F.col("open_jobs") / F.col("job_count"))
+    )
+
+
 def store_reach_sketches(cards: DataFrame, store: TableStore) -> DataFrame:
     """Store HyperLogLog sketches of each skill's postings and employers per ``month``.
 
@@ -112,3 +124,10 @@ def reach_by_period(sketches: DataFrame) -> DataFrame:
     """:func:`reach` for every month as ``YYYY-MM``, and for ``all`` of them together."""
     periods = F.array(F.substring(F.col("month").cast("string"), 1, 7), F.lit("all"))
     return reach(sketches.withColumn("period", F.explode(periods)), "period")
+
+
+def _skills_per_period(cards: DataFrame, period: Column) -> DataFrame:
+    """Per period and posting, the distinct ``skills`` of its sightings, at most one per run."""
+    lists = F.transform(F.collect_set("skills"), skill_list)
+    skills = F.array_distinct(F.flatten(lists)).alias("skills")
+    return sightings(cards, "skills").groupBy(period, "job_hash").agg(skills)

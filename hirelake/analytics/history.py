@@ -122,6 +122,29 @@ def daily_stock(spells: DataFrame) -> DataFrame:
     )
 
 
+def time_on_market(cards: DataFrame, max_absence: timedelta = MAX_ABSENCE) -> DataFrame:
+    """Per role, the share of postings that stay listed for more than ``days_listed`` days.
+
+    An average over closed postings would leave out the slowest, which are still open. This is
+    the Kaplan-Meier estimate, in which an open posting counts for as long as it has been seen.
+    Postings that may have been listed before the first run have no known age and are left out.
+    """
+    first_run = cards.agg(F.min("run_ts")).scalar()
+    has_known_age = F.col("first_seen") - first_run > F.lit(max_absence)
+    aged = lifecycles(cards, max_absence).where(has_known_age)
+    # The windows see one row per role and number of days.
+    by_role = Window.partitionBy("job_role")
+    staying = F.product(1 - F.col("closed_jobs") / F.col("observed_jobs"))
+    return (
+        with_classes(aged, "job_title")
+        .groupBy("job_role", F.datediff("last_seen", "first_seen").alias("days_listed"))
+        .agg(F.count("*").alias("jobs"), F.count_if(~F.col("is_open")).alias("closed_jobs"))
+        .withColumn("observed_jobs", F.sum("jobs").over(by_role.orderBy(F.desc("days_listed"))))
+        .withColumn("listed_share", staying.over(by_role.orderBy("days_listed")))
+        .select("job_role", "days_listed", "observed_jobs", "closed_jobs", "listed_share")
+    )
+
+
 def cohort_survival(cards: DataFrame) -> DataFrame:
     """Of the postings first seen in each week, how many are listed in each later week."""
     weeks = with_keys(cards).select("job_hash", runs.week_start(F.col("run_ts")).alias("week"))
@@ -160,7 +183,7 @@ def salary_mart_by_month(cards: DataFrame) -> DataFrame:
         .where("min_salary_estimate IS NOT NULL")
     )
     months = cards.agg(F.collect_set(month)).scalar()
-    covered = F.filter("months", lambda each: each.between(F.col("since"), F.coalesce("until", each)))
+    covered = F.expr("filter(months, month -> month BETWEEN since AND coalesce(until, month))")
     offers = (
         with_classes(held)
         .groupBy("since", "until", *CLASSES, *ESTIMATES)
@@ -169,24 +192,3 @@ def salary_mart_by_month(cards: DataFrame) -> DataFrame:
         .withColumn("month_start", F.explode(covered))
     )
     return weighted_salary_mart(offers, "month_start")
-
-
-def late_arrivals(cards: DataFrame) -> DataFrame:
-    """Per run: how late it was complete, and how many sightings a newer run had overtaken."""
-    landings = (
-        with_keys(cards)
-        .groupBy("run_ts", "job_hash")
-        .agg(F.min_by("landed_at", "row_no").alias("landed"), F.max("landed_at").alias("complete"))
-    )
-    # The frame includes the row itself, which did not land before itself.
-    newer_runs = Window.partitionBy("job_hash").orderBy(F.desc("run_ts"))
-    return (
-        landings.withColumn("is_stale", F.min("landed").over(newer_runs) < F.col("landed"))
-        .groupBy("run_ts")
-        .agg(
-            F.max("complete").alias("completed_at"),
-            runs.seconds_between(F.col("run_ts"), F.max("complete")).alias("delay_seconds"),
-            F.count("*").alias("sighting_count"),
-            F.count_if("is_stale").alias("stale_count"),
-        )
-    )

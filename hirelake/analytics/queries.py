@@ -2,7 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelake.analytics import companies, demand, history, reposts, salaries, skills, titles
+from hirelake.analytics import (
+    companies,
+    deliveries,
+    demand,
+    history,
+    reposts,
+    salaries,
+    skills,
+    titles,
+)
 from hirelake.plans import models
 from hirelake.plans.queries import int_jobs_categorized, stg_jobs
 from hirelake.plans.trial import scratch_store
@@ -87,6 +96,11 @@ def salary_by_skill(spark: SparkSession, sf_dir: str) -> DataFrame:
     return salaries.medians_by_skill(stg_jobs(spark, sf_dir))
 
 
+def skill_pay_premium(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each skill pays relative to other postings of the same role and level."""
+    return salaries.skill_premiums(stg_jobs(spark, sf_dir))
+
+
 def salary_disclosure_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The share of postings that state pay, by role and level, with subtotals."""
     return salaries.disclosure_rates(int_jobs_categorized(spark, sf_dir))
@@ -137,6 +151,11 @@ def company_hiring_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     return companies.hiring_profiles(stg_jobs(spark, sf_dir))
 
 
+def fold_company_names(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Postings per employer, with names that differ in case, spacing or legal form as one."""
+    return companies.folded_names(stg_jobs(spark, sf_dir))
+
+
 def approx_dominant_companies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The employers with at least one percent of all delivered cards."""
     return companies.dominant_companies(read_table(spark, sf_dir, "scraped_jobs"))
@@ -178,6 +197,11 @@ def posting_cohort_survival(spark: SparkSession, sf_dir: str) -> DataFrame:
     return history.cohort_survival(read_table(spark, sf_dir, "scraped_jobs"))
 
 
+def time_on_market(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How long each role's postings stay listed, allowing for those that are still open."""
+    return history.time_on_market(read_table(spark, sf_dir, "scraped_jobs"))
+
+
 def salary_mart_as_of(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The salary mart as it would have stood at the end of each month."""
     return history.salary_mart_by_month(read_table(spark, sf_dir, "scraped_jobs"))
@@ -185,7 +209,17 @@ def salary_mart_as_of(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def late_arrival_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How late each run arrived, and how many postings a merge on arrival would roll back."""
-    return history.late_arrivals(read_table(spark, sf_dir, "scraped_jobs"))
+    return deliveries.late_arrivals(read_table(spark, sf_dir, "scraped_jobs"))
+
+
+def crawl_volume_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every date's postings, flagged where the crawl was missed or fell far below the usual."""
+    return deliveries.volume_alerts(read_table(spark, sf_dir, "scraped_jobs"))
+
+
+def open_skill_demand(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each skill's demand comes from postings that are still open."""
+    return demand.open_demand(read_table(spark, sf_dir, "scraped_jobs"))
 
 
 def weekly_skill_demand(spark: SparkSession, sf_dir: str) -> DataFrame:

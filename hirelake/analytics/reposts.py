@@ -15,7 +15,7 @@ from hirelake.operators.joins import join_totals
 from hirelake.operators.near_duplicates import similar_pairs, spanning_pairs
 from hirelake.schemas import MISSING
 from hirelake.session import shuffle_partitions
-from hirelake.sources.scratch import materialize
+from hirelake.sources.scratch import checkpoint, materialize
 from hirelake.sources.tables import spread
 
 MIN_SIMILARITY = Fraction(4, 5)
@@ -81,9 +81,8 @@ def _titles(staging: DataFrame) -> DataFrame:
     """Each posting's title words, and its employer as ``scope``: null if it cannot be compared."""
     company = F.lower("company_name")
     comparable = ~company.isin("", MISSING.lower()) & (F.size("items") > 0)
-    return staging.withColumn("items", F.sort_array(title_words("title"))).select(
-        "job_id", F.when(comparable, company).alias("scope"), "items"
-    )
+    worded = staging.withColumn("items", F.sort_array(title_words("title")))
+    return checkpoint(worded.select("job_id", F.when(comparable, company).alias("scope"), "items"))
 
 
 def _wordings(titles: DataFrame) -> DataFrame:

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions import salary
+from hirelake.functions.skills import MIN_POSTINGS
 from hirelake.operators.ranking import exact_quantiles
-from hirelake.plans.models import CLASSES, ESTIMATES, salary_estimates, skill_links
+from hirelake.plans.models import CLASSES, ESTIMATES, salary_estimates, skill_links, with_classes
+from hirelake.sources.scratch import materialize
 
 TOTAL = "(total)"
 PERCENTILES = (10, 25, 50, 75, 90)
@@ -94,6 +96,29 @@ def medians_by_skill(staging: DataFrame) -> DataFrame:
     )
 
 
+def skill_premiums(staging: DataFrame, min_postings: int = MIN_POSTINGS) -> DataFrame:
+    """How much more the postings with a skill offer than others of the same role and level.
+
+    A skill's median pay mostly reflects who asks for it. ``pay_ratio`` removes that: it is the
+    geometric mean, over the skill's postings, of the dollar minimum relative to their class's.
+    """
+    stated, _ = salary.dollar_bounds(F.col("raw_salary"))
+    priced = materialize(
+        with_classes(staging.where(salary.currency(F.col("raw_salary")).isNotNull())).select(
+            "job_id", *CLASSES, "raw_skills", stated.alias("usd")
+        )
+    ).where(F.col("usd").between(*salary.PLAUSIBLE_USD))
+    classes = priced.groupBy(*CLASSES).agg(F.avg(F.log("usd")).alias("typical"))
+    # One row per role and level, so the taxonomies bound the broadcast.
+    relative = priced.join(F.broadcast(classes), list(CLASSES))
+    return (
+        skill_links(relative.withColumn("excess", F.log("usd") - F.col("typical")), "excess")
+        .groupBy("skill_name")
+        .agg(F.count("*").alias("job_count"), F.exp(F.avg("excess")).alias("pay_ratio"))
+        .where(F.col("job_count") >= min_postings)
+    )
+
+
 def salary_bands(categories: DataFrame, accuracy: int = 2_000) -> DataFrame:
     """Percentiles of the minimum per role and level, off by at most 1/``accuracy`` in rank."""
     shares = [percentile / 100 for percentile in PERCENTILES]

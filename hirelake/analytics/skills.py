@@ -5,16 +5,13 @@ from math import ceil
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelake.functions.skills import skill_list, spelling_key
+from hirelake.functions.skills import MIN_POSTINGS, skill_list, spelling_key
 from hirelake.operators import baskets, graphs
 from hirelake.operators.neighbours import nearest_rows
 from hirelake.operators.ranking import top, top_per_group
 from hirelake.plans.models import with_classes
 from hirelake.sources.scratch import materialize, measuring
 
-# Fewer postings than this are taken for chance.
-MIN_POSTINGS = 5
-
 
 def most_demanded(skill_mart: DataFrame, limit: int = 20) -> DataFrame:
     """The first rows of the skills mart by demand."""
@@ -118,5 +115,5 @@ def families(staging: DataFrame) -> DataFrame:
 
 def similar_postings(staging: DataFrame, limit: int = 5) -> DataFrame:
     """For each posting, the others whose skills overlap most with its own."""
-    listed = staging.select(F.col("job_id").alias("row_id"), skill_list("raw_skills").alias("items"))
+    listed = staging.select("job_id", skill_list("raw_skills")).toDF("row_id", "items")
     return nearest_rows(listed, limit).toDF("job_id", "similar_job_id", "match_rank", "similarity")

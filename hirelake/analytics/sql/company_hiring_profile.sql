@@ -1,5 +1,6 @@
 WITH postings AS (
-    SELECT categories.*, scraped_at, count(*) OVER (PARTITION BY company_name, job_role) AS role_jobs
+    SELECT categories.*, scraped_at,
+           count(*) OVER (PARTITION BY company_name, job_role) AS role_jobs
     FROM {{int_jobs_categorized}} AS categories JOIN raw_jobs ON id = job_id
     WHERE company_name NOT IN ('', 'N/A')
 ),

@@ -1,7 +1,8 @@
 WITH months AS (SELECT DISTINCT date_trunc('month', run_ts)::DATE AS month_start FROM scraped_jobs),
 raw_jobs AS (
-    SELECT month_start AS id, job_hash, first(job_title ORDER BY run_ts) AS job_title, '' AS company,
-           last(salary ORDER BY run_ts) AS salary, '' AS skills, max(run_ts) AS scraped_at
+    SELECT month_start AS id, job_hash, first(job_title ORDER BY run_ts) AS job_title,
+           '' AS company, last(salary ORDER BY run_ts) AS salary, '' AS skills,
+           max(run_ts) AS scraped_at
     FROM {{sightings}} JOIN months ON run_ts < month_start + INTERVAL 1 MONTH
     GROUP BY month_start, job_hash
 )

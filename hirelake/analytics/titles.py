@@ -7,6 +7,7 @@ from hirelake.functions.titles import ROLES, title_words
 from hirelake.operators.ranking import top
 from hirelake.operators.rules import match_rules
 from hirelake.plans.models import with_classes
+from hirelake.sources.tables import spread
 
 
 def class_shares(categories: DataFrame, column: str) -> DataFrame:
@@ -55,7 +56,7 @@ def role_confusion(categories: DataFrame, labels: DataFrame) -> DataFrame:
 def label_postings(postings: DataFrame, rules: DataFrame) -> DataFrame:
     """Every posting's label and deciding rule in each taxonomy; both null if none matches."""
     winner = F.get("matches", 0)
-    return match_rules(postings.select("id", "job_title"), rules, "job_title").select(
+    return _matches(postings, rules).select(
         F.col("id").alias("job_id"),
         "taxonomy",
         winner.label.alias("label"),
@@ -66,12 +67,12 @@ def label_postings(postings: DataFrame, rules: DataFrame) -> DataFrame:
 def rule_usage(postings: DataFrame, rules: DataFrame) -> DataFrame:
     """Per rule: the postings it matches, those it decides, and whether it is of any use."""
     usage = (
-        match_rules(postings.groupBy("job_title").count(), rules, "job_title")
-        .select("count", F.posexplode("matches.rule_id").alias("place", "rule_id"))
+        _matches(postings, rules)
+        .select(F.posexplode("matches.rule_id").alias("place", "rule_id"))
         .groupBy("rule_id")
         .agg(
-            F.sum("count").alias("matched_jobs"),
-            F.sum(F.when(F.col("place") == 0, F.col("count"))).alias("decided_jobs"),
+            F.count("*").alias("matched_jobs"),
+            F.count_if(F.col("place") == 0).alias("decided_jobs"),
         )
     )
     status = (
@@ -85,3 +86,7 @@ def rule_usage(postings: DataFrame, rules: DataFrame) -> DataFrame:
         .fillna(0, ["matched_jobs", "decided_jobs"])
         .withColumn("status", status)
     )
+
+
+def _matches(postings: DataFrame, rules: DataFrame) -> DataFrame:
+    return match_rules(spread(postings.select("id", "job_title")), rules, "job_title")

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 VND_PER_USD = 25_000
 
+# Monthly dollar amounts outside this range are yearly sums or mistakes.
+PLAUSIBLE_USD = (100, 10_000)
+
 _MILLION = "triệu"
 _AMOUNT = r"[0-9]++(?:[.,][0-9]++)*+k?"
 # Every separator but the last groups thousands; the last does if exactly three digits follow.

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from hirelake.schemas import MISSING
 
+# What fewer postings than this say about a skill is taken for chance.
+MIN_POSTINGS = 5
+
 
 def skill_list(skills: Column | str) -> Column:
     """The distinct, non-empty tags without outer spaces; an empty array if none is listed.

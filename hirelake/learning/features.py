@@ -22,10 +22,14 @@ def data_split(has_answer: Column, without_answer: str) -> Column:
 
 def title_terms(title: Column | str) -> Column:
     """The distinct words of a title and its pairs of adjacent words."""
-    words = word_sequence(title)
-    following = F.slice(words, 2, F.size(words))
-    pairs = F.zip_with(words, following, lambda first, second: F.concat_ws(" ", first, second))
-    return F.array_union(words, pairs)
+
+    def with_pairs(words: Column) -> Column:
+        following = F.slice(words, 2, F.size(words))
+        pairs = F.zip_with(words, following, lambda first, second: F.concat_ws(" ", first, second))
+        return F.array_union(words, pairs)
+
+    # Passed as a lambda's argument, the title is split once instead of at every mention.
+    return F.transform(F.array(word_sequence(title)), with_pairs)[0]
 
 
 def skill_terms(skills: Column | str) -> Column:

@@ -10,13 +10,10 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.functions.salary import dollar_bounds
+from hirelake.functions.salary import PLAUSIBLE_USD, dollar_bounds
 from hirelake.learning import features
 from hirelake.sources.scratch import checkpoint, measuring
 
-# Stated minimums outside this range of dollars a month are yearly sums or mistakes.
-PLAUSIBLE_USD = (100, 10_000)
-
 FEATURE_WIDTH = 1 << 16
 
 # A term's effect is shrunk as if this many further postings had shown it to have none.
@@ -36,7 +33,7 @@ def estimate_pay(staging: DataFrame) -> DataFrame:
     if deviation:
         # MLlib averages the loss over the rows and divides the penalty by the labels' deviation.
         penalty = PRIOR_POSTINGS * deviation / count
-        regression = LinearRegression(regParam=penalty, standardization=False, maxIter=40, tol=1e-3)
+        regression = LinearRegression(regParam=penalty, standardization=False, maxIter=25, tol=1e-3)
         scored = regression.fit(postings.where(label.isNotNull())).transform(postings)
     else:
         scored = postings.withColumn("prediction", F.lit(mean or (lowest + highest) / 2))

@@ -29,7 +29,8 @@ def predict_roles(staging: DataFrame, labels: DataFrame) -> DataFrame:
         .withColumn("data_split", features.data_split(F.isnotnull("reviewed_role"), "unlabeled"))
         .transform(features.with_features, terms, FEATURE_WIDTH)
     )
-    training = checkpoint(postings.where("data_split = 'train'").select("features", "reviewed_role"))
+    labelled = postings.where("data_split = 'train'")
+    training = checkpoint(labelled.select("features", "reviewed_role"))
     roles = _roles(training)
     names = F.lit(roles).cast("array<string>")
     if roles:

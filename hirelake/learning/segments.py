@@ -4,7 +4,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.analytics.skills import MIN_POSTINGS
+from hirelake.functions.skills import MIN_POSTINGS
 from hirelake.learning import features
 from hirelake.plans.models import skill_links, skill_mart
 from hirelake.sources.scratch import checkpoint, counting, materialize

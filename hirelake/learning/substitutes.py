@@ -8,8 +8,8 @@ are listed together more often than by chance. Spellings of a skill count as one
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.analytics.skills import MIN_POSTINGS, folded_mart
-from hirelake.functions.skills import skill_list, spelling_key
+from hirelake.analytics.skills import folded_mart
+from hirelake.functions.skills import MIN_POSTINGS, skill_list, spelling_key
 from hirelake.functions.titles import title_words
 from hirelake.operators.joins import join_totals
 from hirelake.operators.ranking import top_per_group

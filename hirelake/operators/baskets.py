@@ -51,7 +51,7 @@ def pair_counts(baskets: DataFrame) -> DataFrame:
         baskets.where(size > TILE_SIZE)
         .select("*", F.explode(starts).alias("first"))
         .select("*", F.explode(F.sequence("first", size, F.lit(TILE_SIZE))).alias("second"))
-        .select(F.slice("items", "first", TILE_SIZE), F.slice("items", "second", TILE_SIZE), "weight")
+        .select(*(F.slice("items", start, TILE_SIZE) for start in ("first", "second")), "weight")
         .repartition(baskets.sparkSession.sparkContext.defaultParallelism)
     )
     return (

@@ -2,7 +2,7 @@
 
 A link has two different ends, ``node_a`` and ``node_b``, and for the weighted algorithms a
 positive ``weight``. Nodes and links stay distributed throughout: each step is joins and
-aggregations, ends in a written table, and hands the loop only a few numbers.
+aggregations, ends in the shared folder, and hands the loop only a few numbers.
 """
 
 from decimal import Decimal
@@ -77,7 +77,8 @@ def pagerank(
         .join(nodes.selectExpr("node AS neighbour", "id AS neighbour_id"), "neighbour")
         .select("id", "neighbour_id", "weight")
     )
-    # Scaled so that every node's equation has 1 on its right-hand side.
+    # Scaled so that every node's equation has 1 on its right-hand side. The solution moves along
+    # `heading`, and `effect` is what one unit of that takes off the residual.
     state = nodes.selectExpr(
         "id", "degree", "0D AS solution", "1 / degree AS residual", "0D AS heading", "0D AS effect"
     )
@@ -110,9 +111,10 @@ def pagerank(
 def _with_image(state: DataFrame, arcs: DataFrame, damping: float, is_small: bool) -> DataFrame:
     """Add ``image``: the residual less the damped, weighted mean of its neighbours' residuals."""
     residuals = state.selectExpr("id AS neighbour_id", "residual")
-    inflow = arcs.join(F.broadcast(residuals) if is_small else residuals, "neighbour_id")
+    reached = arcs.join(F.broadcast(residuals) if is_small else residuals, "neighbour_id")
+    inflow = reached.selectExpr("id", "weight * residual AS inflow")
     # A node's own row goes through the same aggregation as its inflow, which saves a join.
-    parts = state.unionByName(inflow.selectExpr("id", "weight * residual AS inflow"), True)
+    parts = state.unionByName(inflow, allowMissingColumns=True)
     return (
         parts.groupBy("id")
         .agg(*(F.expr(f"sum({name}) AS {name}") for name in parts.columns[1:]))
@@ -140,7 +142,8 @@ def communities(links: DataFrame, min_gain: float = 0.002) -> DataFrame:
     best, best_modularity, stalled, to_heavier = state, Decimal(-1), 0, True
     while stalled < 2:
         division = state.selectExpr("node", "degree", "destination AS community")
-        state, reached = measuring(materialize, _moves(division, arcs, total, to_heavier), modularity)
+        moves = _moves(division, arcs, total, to_heavier)
+        state, reached = measuring(materialize, moves, modularity)
         stalled = 0 if reached - best_modularity >= min_gain else stalled + 1
         if reached > best_modularity:
             best, best_modularity = state, reached
@@ -150,7 +153,11 @@ def communities(links: DataFrame, min_gain: float = 0.002) -> DataFrame:
 
 
 def _moves(division: DataFrame, arcs: DataFrame, total: int, to_heavier: bool) -> DataFrame:
-    """Per node, its ``contribution`` to the division's modularity and its best ``destination``."""
+    """Per node, its ``contribution`` to the division's modularity and its best ``destination``.
+
+    A node's *surplus* with a community is the weight of its links into it, less what the
+    community's volume (its members' total degree) would give by chance.
+    """
     volumes = division.groupBy("community").agg(F.sum("degree").alias("volume"))
     placed = join_totals(division, volumes, "community").selectExpr(
         "node", "degree", "struct(volume, community) AS home"

@@ -20,6 +20,8 @@ from hirelake.operators.joins import join_totals
 
 MAX_SHORT_SIZE = 14
 
+_CORE = ("core_high", "core_low")
+
 
 def jaccard(first: Column | str, second: Column | str) -> Column:
     """The items that two arrays share, as a share of the items that either has."""
@@ -41,7 +43,7 @@ def spanning_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
     million variants of one set give a million links.
     """
     cores = _cores(sets, threshold)
-    hubs = cores.groupBy("scope", "core", "dropped").agg(F.min("set_id").alias("set_id"))
+    hubs = cores.groupBy(*_CORE, "size", "dropped").agg(F.min("set_id").alias("set_id"))
     matches = _meet_on_cores(cores, hubs.hint("rebalance"), threshold)
     return _ordered(matches.union(_long_matches(sets, threshold))).drop("similarity").distinct()
 
@@ -52,40 +54,46 @@ def _spare_items(size: Column, threshold: Fraction) -> Column:
 
 
 def _cores(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Every ``core`` of every short set, with the number of items ``dropped`` to reach it."""
+    """Every core of every short set: its ``size``, and how many items were ``dropped`` for it.
+
+    A core is shuffled as a 128-bit fingerprint of its scope and items, in the ``_CORE`` columns.
+    """
     core, dropped, position = F.col("core"), F.col("dropped"), F.col("position")
+    size = F.size(core)
+    # Items are dropped from left to right; position 0 means that the set drops no more.
+    may_drop = position.between(1, size) & (dropped < _spare_items(size + dropped, threshold))
+    choices = F.when(may_drop, F.array_prepend(F.sequence(position, size), 0)).otherwise(F.lit([0]))
+    without = F.concat(F.slice(core, 1, position - 1), F.slice(core, position + 1, size))
+    shrunk = {
+        "core": F.when(position > 0, without).otherwise(core),
+        "dropped": dropped + (position > 0).cast("int"),
+    }
     cores = sets.where(F.size("items") <= MAX_SHORT_SIZE).selectExpr(
         "scope", "set_id", "items AS core", "0 AS dropped", "1 AS position"
     )
     for _ in range(int(MAX_SHORT_SIZE * (1 - threshold))):
-        # Items are dropped from left to right; position 0 means that the set drops no more.
-        may_drop = position.between(1, F.size(core)) & (
-            dropped < _spare_items(F.size(core) + dropped, threshold)
-        )
-        choices = F.when(may_drop, F.array_prepend(F.sequence(position, F.size(core)), 0))
-        without = F.concat(F.slice(core, 1, position - 1), F.slice(core, position + 1, F.size(core)))
-        cores = cores.withColumn("position", F.explode(choices.otherwise(F.lit([0])))).withColumns(
-            {
-                "core": F.when(position > 0, without).otherwise(core),
-                "dropped": dropped + (position > 0).cast("int"),
-            }
-        )
-    return cores.drop("position")
+        cores = cores.withColumn("position", F.explode(choices)).withColumns(shrunk)
+    fingerprint = F.xxhash64("scope", core), F.xxhash64(core, "scope")
+    return cores.select(*fingerprint, "set_id", size, dropped).toDF(
+        *_CORE, "set_id", "size", "dropped"
+    )
 
 
 def _meet_on_cores(cores: DataFrame, partners: DataFrame, threshold: Fraction) -> DataFrame:
     """Match each core with the partners that dropped no more, and few enough in total."""
-    size, dropped = F.size("core"), F.col("dropped")
+    size, dropped = F.col("size"), F.col("dropped")
     odds = (1 - threshold) / threshold
     allowance = F.floor(size * odds.numerator / odds.denominator).cast("int")
     partner_dropped = F.explode(F.sequence(F.lit(0), F.least(dropped, allowance - dropped)))
-    others = partners.selectExpr("scope", "core", "dropped AS partner_dropped", "set_id AS partner")
-    similarity = size / (size + dropped + F.col("partner_dropped"))
+    others = partners.where(2 * dropped <= allowance).selectExpr(
+        *_CORE, "dropped AS partner_dropped", "set_id AS partner"
+    )
     # Spark does not see how far exploding grows a table, so it is told not to broadcast one.
     return (
-        cores.withColumn("partner_dropped", partner_dropped)
-        .join(others.hint("merge"), ["scope", "core", "partner_dropped"])
-        .select("set_id", "partner", similarity.alias("similarity"))
+        cores.where(dropped > 0)
+        .withColumn("partner_dropped", partner_dropped)
+        .join(others.hint("merge"), [*_CORE, "partner_dropped"])
+        .selectExpr("set_id", "partner", "size / (size + dropped + partner_dropped) AS similarity")
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hirelake.operators.joins import join_totals
 from hirelake.operators.near_duplicates import jaccard
 from hirelake.operators.ranking import top_per_group
-from hirelake.sources.scratch import materialize
+from hirelake.sources.scratch import checkpoint, materialize
 from hirelake.sources.tables import spread
 
 HEAD_SIZE = 10
@@ -27,36 +27,29 @@ def nearest_rows(rows: DataFrame, k: int) -> DataFrame:
     Returns ``row_id``, ``neighbour_id``, ``rank`` and a ``similarity`` above zero. ``items`` is
     an array of distinct values. Which of several equally similar rows make the cut is arbitrary.
     """
-    rows = rows.select("row_id", F.sort_array("items").alias("items")).where(F.size("items") > 0)
+    rows = checkpoint(rows.select("row_id", F.sort_array("items").alias("items")))
     # Rows with equal items have the same neighbours, and no row can use more than k + 1 of them.
     sets = materialize(
-        top_per_group(rows, ["items"], k + 1, ["row_id"], "position")
+        top_per_group(rows.where("size(items) > 0"), ["items"], k + 1, ["row_id"], "position")
         .groupBy("items")
         .agg(F.min("row_id").alias("set_id"), F.collect_list("row_id").alias("members"))
     )
-    partners = sets.selectExpr("set_id AS partner", "items AS partner_items", "members")
     scored = (
-        _candidates(sets, k)
-        .join(partners, "partner")
-        .join(sets.drop("members"), "set_id")
-        .withColumn("similarity", jaccard("items", "partner_items"))
-        .select("set_id", "similarity", F.explode("members").alias("neighbour_id"))
-    )
-    nearest = top_per_group(scored, ["set_id"], k + 1, [F.desc("similarity"), "neighbour_id"], "at")
-    ranked = F.sort_array(F.collect_list(F.struct("at", "neighbour_id", "similarity")))
-    lists = materialize(
-        nearest.groupBy("set_id").agg(ranked.alias("nearest")).join(sets.drop("members"), "set_id")
+        _with_items(_nearest_sets(sets, k), sets)
+        .withColumn("neighbour_id", F.explode("members"))
+        .selectExpr("items", "struct(-similarity, neighbour_id, similarity) AS entry")
     )
+    best = F.slice(F.sort_array(F.collect_list("entry")), 1, k + 1).alias("nearest")
     others = F.filter("nearest", lambda entry: entry.neighbour_id != F.col("row_id"))
     return (
-        rows.join(lists, "items")
+        rows.join(materialize(scored.groupBy("items").agg(best)), "items")
         .select("row_id", F.posexplode(F.slice(others, 1, k)).alias("index", "entry"))
         .selectExpr("row_id", "entry.neighbour_id", "index + 1 AS rank", "entry.similarity")
     )
 
 
-def _candidates(sets: DataFrame, k: int) -> DataFrame:
-    """Pairs of ``set_id`` and ``partner`` that include each set itself and its ``k`` nearest."""
+def _nearest_sets(sets: DataFrame, k: int) -> DataFrame:
+    """Pair each ``set_id`` with itself and with its ``k`` nearest sets as ``partner``."""
     entries = sets.select("set_id", F.explode("items").alias("item"))
     by_popularity = F.sort_array(F.collect_list(F.struct("count", "item")), asc=False)["item"]
     ordered = materialize(
@@ -65,24 +58,49 @@ def _candidates(sets: DataFrame, k: int) -> DataFrame:
         .agg(by_popularity.alias("items"))
     )
     tail = F.slice("items", HEAD_SIZE + 1, F.size("items"))
-    through_tails = (
+    sharing_a_tail_item = (
         ordered.select("set_id", F.explode(tail).alias("item"))
         .join(entries.withColumnRenamed("set_id", "partner"), "item")
         .selectExpr("stack(2, set_id, partner, partner, set_id) AS (set_id, partner)")
+        .distinct()
     )
-    return _through_subsets(spread(ordered), k).union(through_tails).distinct()
+    candidates = (
+        _through_subsets(spread(ordered), k)
+        .union(_with_items(sharing_a_tail_item, sets).select("set_id", "partner", "similarity"))
+        .groupBy("set_id", "partner")
+        .agg(F.max("similarity").alias("similarity"))
+    )
+    nearest = top_per_group(candidates, ["set_id"], k + 1, [F.desc("similarity"), "partner"], "at")
+    return nearest.select("set_id", "partner")
 
 
 def _through_subsets(ordered: DataFrame, k: int) -> DataFrame:
-    """Pair each set with the ``k`` + 1 smallest holders of every subset of its head."""
+    """Pair each set with the ``k`` + 1 smallest holders of every subset of its head.
+
+    ``similarity`` is what the pair would have if it shared only that subset. Where it shares
+    more, the larger subset gives either the same pair its true value or k + 1 better partners.
+    """
     head = F.sort_array(F.transform(F.slice("items", 1, HEAD_SIZE), lambda item: F.xxhash64(item)))
     chosen = F.filter("head", lambda _, index: F.bit_get("mask", index) == 1)
     subsets = (
         ordered.select("set_id", F.size("items").alias("size"), head.alias("head"))
         .withColumn("mask", F.explode(F.expr("sequence(1, shiftleft(1, size(head)) - 1)")))
-        .select("set_id", "size", F.xxhash64(chosen).alias("subset"))
+        .withColumns({"subset": F.xxhash64(chosen), "shared": F.bit_count("mask")})
+        .drop("head", "mask")
     )
     smallest = top_per_group(subsets, ["subset"], k + 1, ["size", "set_id"], "position")
-    holders = smallest.selectExpr("subset", "set_id AS partner")
+    holders = smallest.selectExpr("subset", "set_id AS partner", "size AS partner_size")
     # Spark does not see how far exploding grows a table, so it is told not to broadcast one.
-    return join_totals(subsets.hint("merge"), holders, "subset").select("set_id", "partner")
+    return join_totals(subsets.hint("merge"), holders, "subset").selectExpr(
+        "set_id", "partner", "shared / (size + partner_size - shared) AS similarity"
+    )
+
+
+def _with_items(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add the set's ``items``, the partner's ``members`` and their exact ``similarity``."""
+    partners = sets.selectExpr("set_id AS partner", "items AS partner_items", "members")
+    return (
+        pairs.join(sets.drop("members"), "set_id")
+        .join(partners, "partner")
+        .withColumn("similarity", jaccard("items", "partner_items"))
+    )

@@ -6,10 +6,10 @@ with ``at_start``, begin with; case is ignored. Among a taxonomy's matching rule
 """
 
 import json
-from collections import defaultdict
+from itertools import groupby
 from operator import attrgetter
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from hirelake.functions.titles import folded_title
@@ -37,25 +37,24 @@ def match_rules(rows: DataFrame, rules: DataFrame, title: str) -> DataFrame:
 
 
 def _inline(titled: DataFrame, rules: list[Row]) -> DataFrame:
-    """Test all rules within the row, as generated code and without a shuffle."""
+    """Test all rules within the row, without a shuffle."""
     folded, no_match = F.col("folded"), F.lit(-1)
-    rules = sorted(rules, key=attrgetter("taxonomy", "priority", "rule_id"))
-    tests = defaultdict(list)
-    for index, rule in enumerate(rules):
-        test = F.startswith if rule.at_start else F.contains
-        tests[rule.taxonomy].append(
-            F.coalesce(F.when(test(folded, F.lit(rule.pattern)), index), no_match)
+
+    def matches(members: list[Row]) -> Column:
+        tests = (
+            (F.startswith if rule.at_start else F.contains)(folded, F.lit(rule.pattern))
+            for rule in members
         )
-    found = (
-        F.struct(F.lit(name).alias("taxonomy"), F.array_remove(F.array(each), -1).alias("found"))
-        for name, each in tests.items()
-    )
-    verdicts = F.from_json(F.lit(json.dumps([rule.asDict() for rule in rules])), _MATCHES_TYPE)
-    return (
-        titled.select("*", F.inline(F.array(*found)))
-        .withColumn("matches", F.transform("found", lambda index: verdicts[index]))
-        .drop("found")
-    )
+        places = [F.coalesce(F.when(test, place), no_match) for place, test in enumerate(tests)]
+        listed = F.from_json(F.lit(json.dumps([rule.asDict() for rule in members])), _MATCHES_TYPE)
+        return F.transform(F.array_remove(F.array(places), no_match), lambda place: listed[place])
+
+    in_order = sorted(rules, key=attrgetter("taxonomy", "priority", "rule_id"))
+    taxonomies = [
+        F.struct(F.lit(name).alias("taxonomy"), matches(list(members)).alias("matches"))
+        for name, members in groupby(in_order, attrgetter("taxonomy"))
+    ]
+    return titled.select("*", F.inline(F.array(taxonomies)))
 
 
 def _joined(titled: DataFrame, rules: DataFrame) -> DataFrame:

@@ -128,7 +128,8 @@ def _register(published: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 def _write_report(draft: Draft, candidates: Mapping[str, DataFrame]) -> int:
     report = run_checks(candidates, models.CHECKS).withColumn("version", F.lit(draft.version + 1))
-    _, failed = measuring(partial(draft.append, CHECK_REPORTS), report, F.count_if(~F.col("passed")))
+    failures = F.count_if(~F.col("passed"))
+    _, failed = measuring(partial(draft.append, CHECK_REPORTS), report, failures)
     if failed:
         log.warning("%d data checks failed; see the table %s", failed, CHECK_REPORTS)
     return failed

@@ -1,5 +1,6 @@
 WITH batch AS (
-    SELECT job_hash, first(salary ORDER BY run_ts) AS salary, first(skills ORDER BY run_ts) AS skills,
+    SELECT job_hash,
+           first(salary ORDER BY run_ts) AS salary, first(skills ORDER BY run_ts) AS skills,
            last(salary ORDER BY run_ts) FILTER (salary <> 'N/A') AS known_salary,
            last(skills ORDER BY run_ts) FILTER (skills <> 'N/A') AS known_skills
     FROM {{accepted_sightings}} GROUP BY job_hash

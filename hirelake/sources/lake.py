@@ -53,7 +53,7 @@ _CONTENT = pa.struct({"status": pa.string(), "records": pa.list_(pa.list_(pa.str
 def read_files(
     spark: SparkSession, location: str, prefix: str = "", names: str = "*.csv"
 ) -> DataFrame:
-    """The files below ``location`` + ``prefix`` that match ``names``, keyed by path in ``location``.
+    """The files with such ``names`` below a ``prefix``, keyed by their path in ``location``.
 
     As with all of Spark's file sources, hidden files and files of zero bytes are not listed.
     """

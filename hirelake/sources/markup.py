@@ -6,7 +6,8 @@ the rest. Stray end tags, comments, scripts and styles are ignored.
 """
 
 import re
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator
 from html import unescape
 
 # The element name and class token that mark each field of a card.
@@ -23,7 +24,8 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+(?:>|\Z)"""
 _MARKUP = re.compile(
     rf"""(<(?:
-        !--.*?(?:-->|\Z)
+        /[a-z]++>
+      | !--.*?(?:-->|\Z)
       | script(?=[\s/>]){_TAG_REST}.*?(?:</script\s*>|\Z)
       | style(?=[\s/>]){_TAG_REST}.*?(?:</style\s*>|\Z)
       | /?[a-z]{_TAG_REST}
@@ -35,64 +37,58 @@ _TAG_NAME = re.compile(r"<(/?)(?!(?:script|style)[\s/>])([a-z][^\s/>]*)", re.IGN
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
 
 
-class _Element:
-    """An element as the range of the page's text pieces that lie inside it."""
-
-    __slots__ = ("name", "parent", "start", "end")
-
-    def __init__(self, name: str, parent: "_Element | None", start: int, end: int):
-        self.name, self.parent, self.start, self.end = name, parent, start, end
-
-
 def find_cards(page: str) -> list[dict]:
     """The cards in document order. A card is the parent element of a title heading.
 
     Company and salary are ``None`` where the card has no such element; skills is a list.
     """
     pieces = _MARKUP.split(page)
-    texts = pieces[0::2]
-    marked = _marked_elements(pieces[1::2])
-    starts = {field: [each.start for each in elements] for field, elements in marked.items()}
+    texts = [_decode(text) if "&" in text else text for text in pieces[0::2]]
+    marked, parent, end = _nest(pieces[1::2])
 
-    def text(element: _Element) -> str:
-        return "".join(map(unescape, texts[element.start : element.end])).strip()
+    def text(element: int) -> str:
+        return "".join(texts[element : end[element]]).strip()
 
-    def texts_inside(card: _Element, field: str):
-        first, last = (bisect_right(starts[field], edge) for edge in (card.start, card.end - 1))
-        return map(text, marked[field][first:last])
+    def texts_inside(card: int, field: str) -> Iterator[str]:
+        elements = marked[field]
+        return map(text, elements[bisect_right(elements, card) : bisect_left(elements, end[card])])
 
     return [
         {
             "job_title": text(title),
-            "company": next(texts_inside(title.parent, "company"), None),
-            "salary": next(texts_inside(title.parent, "salary"), None),
-            "skills": list(texts_inside(title.parent, "skills")),
+            "company": next(texts_inside(parent[title], "company"), None),
+            "salary": next(texts_inside(parent[title], "salary"), None),
+            "skills": list(texts_inside(parent[title], "skills")),
         }
         for title in marked["job_title"]
     ]
 
 
-def _marked_elements(tags: list[str]) -> dict[str, list[_Element]]:
-    """Nest the tags, and list the elements that mark each field in document order."""
+def _nest(tags: list[str]) -> tuple[dict[str, list[int]], list[int], list[int]]:
+    """The elements that mark each field, and for every element its parent and where it ends.
+
+    An element goes by the number of its start tag, counted from 1; the page itself is 0.
+    """
     meanings = {tag: _meaning(tag) for tag in set(tags)}
     marked = {field: [] for field in _FIELD_MARKERS.values()}
-    open_count = {name: 0 for name, _, _ in meanings.values()}
+    open_by_name = {name: [] for name, _, _ in meanings.values()}
     page_end = len(tags) + 1
-    current = _Element("", None, 0, page_end)
-    for position, tag in enumerate(tags, 1):
-        name, closes, fields = meanings[tag]
+    parent, end = [0] * page_end, [page_end] * page_end
+    current = 0
+    for number, (name, closes, fields) in enumerate(map(meanings.get, tags), 1):
         if closes:
-            still_open = open_count[name] - 1
-            while open_count[name] > still_open >= 0:
-                open_count[current.name] -= 1
-                current.end = position
-                current = current.parent
+            target = open_by_name[name][-1] if open_by_name[name] else page_end
+            while current >= target:
+                open_by_name[meanings[tags[current - 1]][0]].pop()
+                end[current] = number
+                current = parent[current]
         elif name:
-            current = _Element(name, current, position, page_end)
-            open_count[name] += 1
+            parent[number] = current
+            current = number
+            open_by_name[name].append(number)
             for field in fields:
-                marked[field].append(current)
-    return marked
+                marked[field].append(number)
+    return marked, parent, end
 
 
 def _meaning(tag: str) -> tuple[str, bool, set[str]]:
@@ -100,7 +96,17 @@ def _meaning(tag: str) -> tuple[str, bool, set[str]]:
     named = _TAG_NAME.match(tag)
     if not named or not tag.endswith(">") or (name := named[2].lower()) in _VOID:
         return "", False, set()
+    if named[1] or "class" not in tag.lower():
+        return name, bool(named[1]), set()
     attributes = _ATTRIBUTE.findall(tag, named.end())
     classes = next(("".join(value) for key, *value in attributes if key.lower() == "class"), "")
-    markers = {(name, token) for token in unescape(classes).split()} & _FIELD_MARKERS.keys()
-    return name, bool(named[1]), {_FIELD_MARKERS[marker] for marker in markers}
+    markers = {(name, token) for token in _decode(classes).split()} & _FIELD_MARKERS.keys()
+    return name, False, {_FIELD_MARKERS[marker] for marker in markers}
+
+
+def _decode(text: str) -> str:
+    try:
+        return unescape(text)
+    except ValueError:
+        # An entity with thousands of digits must not stop the job.
+        return text

@@ -30,7 +30,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     have no cards, whatever their body holds. Works on batches and on streams.
     """
     fetched = F.coalesce((F.col("http_status") < 400) & F.col("html").isNotNull(), F.lit(False))
-    body = F.when(fetched, F.col("html")).otherwise("").alias("body")
+    body = F.when(fetched, F.make_valid_utf8("html")).otherwise("").alias("body")
     bodies = spread(pages.select("run_ts", "page_no", (~fetched).alias("failed"), body))
     cards = per_row(markup.find_cards, _CARDS, F.col("body"))
     return bodies.withColumn("cards", cards).drop("body")

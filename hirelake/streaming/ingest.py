@@ -22,7 +22,9 @@ from hirelake.streaming.increments import follow
 OVERLONG_CARDS = "overlong_cards"
 
 
-def ingest_cards(cards: DataFrame, table: PostingsTable, every: str | None = None) -> StreamingQuery:
+def ingest_cards(
+    cards: DataFrame, table: PostingsTable, every: str | None = None
+) -> StreamingQuery:
     """Merge a stream of scraped cards. Those too long for the warehouse are set aside."""
 
     def apply(draft: Draft, increment: DataFrame) -> None:
@@ -36,7 +38,9 @@ def ingest_cards(cards: DataFrame, table: PostingsTable, every: str | None = Non
     return follow(cards, table.store, "ingest_cards", apply, every)
 
 
-def ingest_files(files: DataFrame, table: PostingsTable, every: str | None = None) -> StreamingQuery:
+def ingest_files(
+    files: DataFrame, table: PostingsTable, every: str | None = None
+) -> StreamingQuery:
     """Merge a stream of lake files, each as a run at the time in its name or else of its upload.
 
     Unreadable files and overlong rows are recorded as in a batch load of files.

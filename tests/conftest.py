@@ -5,6 +5,8 @@ import pytest
 from hirelake.plans.postings import PostingsTable
 from hirelake.session import get_session
 from hirelake.sources.store import TableStore
+from tests.small_tables import awkward_tables, patterned_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +17,8 @@ def spark():
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.default.parallelism": "3",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             # A zone with daylight saving time, to show that no result depends on the zone.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",
@@ -30,6 +34,14 @@ def tables_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture
+def folder(request, spark, tmp_path_factory) -> str:
+    if request.param == "generated":
+        return request.getfixturevalue("tables_dir")
+    tables = {"awkward": awkward_tables, "patterned": patterned_tables, "empty": dict}
+    return write_tables(tmp_path_factory.mktemp(request.param), **tables[request.param]())
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> TableStore:
     return TableStore(spark, str(tmp_path / "store"))

@@ -1,12 +1,17 @@
-"""Small input tables, made up to hold every edge case that the generated ones may lack."""
+"""Small sets of input tables. All their content, broken files and pages included, is made up."""
 
+import csv
+import io
 import random
 from datetime import timedelta
 
-from tests.support import day, listing
+from tests.support import card, day, listing, posting
 
 KEYS = [None, None, "", "hot", "hot", "hot", "HOT", *"abcdefghij"]
-COMPANIES = [None, "", "N/A", " n/a", "Acme", "Acme", "Acme", "ACME ", "B_C", "C", "💰" * 255]
+COMPANIES = [
+    *(None, "", "N/A", " n/a", "B_C", "C", "💰" * 255),
+    *("Acme", "Acme", "Acme", "ACME ", "CÔNG TY TNHH\N{NO-BREAK SPACE} Acme Co., Ltd."),
+]
 TITLES = [
     None,
     "",
@@ -49,6 +54,7 @@ RULES = [
 
 
 def awkward_tables() -> dict[str, list[tuple]]:
+    """Every edge case that the generated tables may lack, thrown together at random."""
     pick = random.Random(7)
 
     def fields() -> list:
@@ -57,12 +63,13 @@ def awkward_tables() -> dict[str, list[tuple]]:
     def csv_body(columns: list[int]) -> bytes:
         names = ["job_hash", "job_title", "company", "salary", "skills"]
         lines = [names, *(fields() for _ in range(12)), ["long", "", "", "9" * 101, ""]]
-        quoted = (['"' + (line[at] or "").replace('"', '""') + '"' for at in columns] for line in lines)
-        return "\r\n".join(map(",".join, quoted)).encode()
+        text = io.StringIO()
+        csv.writer(text).writerows([line[index] for index in columns] for line in lines)
+        return text.getvalue().encode()
 
     times = [None, day(-5), day(21), day(999)]
     postings = [(3 * n - 9, *fields(), pick.choice(times)) for n in range(150)]
-    postings = [(id, f"own{id}" if key in tuple("efghij") else key, *rest) for id, key, *rest in postings]
+    postings[::3] = [(id, f"own{id}", *rest) for id, _, *rest in postings[::3]]
     cards = [
         (day(run), 2 * n - 4, *fields(), day(run) + timedelta(days=pick.choice([-0.1, 0, 0, 9])))
         for run in RUNS
@@ -73,11 +80,17 @@ def awkward_tables() -> dict[str, list[tuple]]:
         "raw_jobs": postings,
         "scraped_jobs": cards,
         "title_rules": RULES,
-        "role_labels": [(n, pick.choice(["Backend Engineer", "Gardener"])) for n in range(0, 200, 2)],
+        "role_labels": [(n, pick.choice(["Backend Engineer", "Cook"])) for n in range(0, 200, 2)],
         "crawl_pages": [
-            (day(0), 1, "u", 200, listing("PHP Dev", "", salary="1 - 2")),
-            (day(0), 2, "u", 200, ""),
-            (day(1), 1, "u", None, None),
+            (day(0), 1, "u", 200, listing("PHP Dev", "", "PHP Dev", salary="1 - 2")),
+            (day(0), 2, "u", 500, listing("On an error page")),
+            (day(0), 4, "u", 200, listing("PHP Dev", "R&amp;D&nbsp;", salary="3")),
+            (day(0), 5, "u", 200, ""),
+            (day(0), 6, "u", 200, listing("After the end")),
+            (day(0.5), 1, "u", None, None),
+            (day(1), 1, "u", 200, listing("In a rejected run", "T" * 256)),
+            (day(62.1), 9, "u", 200, "<H3 CLASS=imt-3>UX</h3><a class=itag></a><a class=itag>C"),
+            (day(62.1), 10, "u", 200, listing("PHP Dev", salary="7 - 8")),
         ],
         "lake_files": [
             ("raw/jobs_20250127_000000.csv", day(30), csv_body([0, 1, 2, 3, 4])),
@@ -94,3 +107,20 @@ def awkward_tables() -> dict[str, list[tuple]]:
             ("data/raw/old/a.csv", day(2), csv_body([0, 3])),
         ],
     }
+
+
+def patterned_tables() -> dict[str, list[tuple]]:
+    """Postings whose role, pay and skills follow from their titles, among some awkward ones."""
+    pick = random.Random(11)
+    postings, labels, cards = awkward_tables()["raw_jobs"][:30], [(-1, "No such posting")], []
+    for number in range(100, 800):
+        trade, (level, factor) = number % 14, pick.choice([("Junior", 1), ("Senior", 3)])
+        skills = ", ".join(f"Tool {trade}{kind}" for kind in pick.sample("abcd", 3))
+        pay = int((300 + 60 * trade) * factor * pick.uniform(0.9, 1.1))
+        fields = f"k{number}", f"{level} Trade{trade} Expert", "Acme", f"{pay} USD", skills
+        postings.append(posting(number, *fields))
+        labels.append((number, f"Role {trade if number % 31 else 0}"))
+        week = int((number - 100) ** 0.5 / 2.65)
+        cards.append(card(7 * week, number, *fields))
+    cards += [card(0, 1, None, None, None), card(7, 1, "", skills="Gone, N/A")] * 2
+    return {"raw_jobs": postings, "role_labels": labels, "scraped_jobs": cards}

@@ -8,6 +8,7 @@ from itertools import count
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -26,6 +27,11 @@ _DUCKDB_TYPES = {
 }
 
 
+def on_tables(*kinds: str):
+    """Run a test with ``folder`` holding generated, awkward, patterned or empty input tables."""
+    return pytest.mark.parametrize("folder", kinds, indirect=True)
+
+
 def day(number: float) -> datetime:
     """So many days after the start of Monday, 6 January 2025."""
     return datetime(2025, 1, 6) + timedelta(days=number)

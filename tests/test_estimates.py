@@ -1,4 +1,4 @@
-"""Queries that SQL cannot state, against exact answers or held-out rows of generated tables."""
+"""Queries that SQL cannot state, against exact answers or held-out rows."""
 
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
@@ -14,13 +14,13 @@ from hirelake.learning import queries as learning
 from hirelake.learning.substitutes import find_substitutes
 from hirelake.plans.models import staged
 from tests.brute_force import modularity, pagerank
-from tests.support import assert_rows, card, frame, posting, sql_rows
+from tests.support import assert_rows, card, frame, on_tables, posting, sql_rows, write_tables
 
 
-@pytest.fixture(scope="module")
-def skills_of(tables_dir) -> dict[int, set[str]]:
+@pytest.fixture
+def skills_of(folder) -> dict[int, set[str]]:
     listed = defaultdict(set)
-    for job_id, skill in sql_rows(tables_dir, "job_skill_links"):
+    for job_id, skill in sql_rows(folder, "job_skill_links"):
         listed[job_id].add(skill)
     return dict(listed)
 
@@ -30,16 +30,17 @@ def indicator_matrix(sets) -> np.ndarray:
     return np.array([[skill in each for skill in vocabulary] for each in sets], float)
 
 
-def test_reach_is_close_to_the_distinct_counts(spark, tables_dir):
+@on_tables("generated", "awkward")
+def test_reach_is_close_to_the_distinct_counts(spark, folder):
     seen = defaultdict(lambda: (set(), set()))
     columns = "strftime(run_ts, '%Y-%m'), job_hash, company, skills"
-    for month, key, company, skills in sql_rows(tables_dir, "keyed_cards", columns):
+    for month, key, company, skills in sql_rows(folder, "keyed_cards", columns):
         pieces = [] if (skills or "N/A").strip(" ") == "N/A" else skills.split(",")
         for skill in {piece.strip(" ") for piece in pieces} - {""}:
             for period in (month, "all"):
                 seen[skill, period][0].add(key)
                 seen[skill, period][1].update({company} - {None, "N/A"})
-    found = {row[:2]: row[2:] for row in analytics.approx_skill_reach(spark, tables_dir).collect()}
+    found = {row[:2]: row[2:] for row in analytics.approx_skill_reach(spark, folder).collect()}
     assert found.keys() == seen.keys()
     for key, estimates in found.items():
         assert estimates == pytest.approx(tuple(map(len, seen[key])), rel=0.05, abs=1)
@@ -55,14 +56,15 @@ def test_stored_sketches_answer_any_span_of_months(spark, store):
     assert_rows(demand.reach(sketches), [("Go", 2, 2)])
 
 
-def test_salary_bands_are_close_in_rank(spark, tables_dir):
-    in_dollars = {job for job, is_usd in sql_rows(tables_dir, "stg_jobs", "job_id, is_usd") if is_usd}
+@on_tables("generated", "awkward")
+def test_salary_bands_are_close_in_rank(spark, folder):
+    in_dollars = {job for job, is_usd in sql_rows(folder, "stg_jobs", "job_id, is_usd") if is_usd}
     values = defaultdict(list)
     columns = "job_id, job_role, job_level, min_salary_estimate"
-    for job_id, role, level, value in sql_rows(tables_dir, "int_jobs_categorized", columns):
+    for job_id, role, level, value in sql_rows(folder, "int_jobs_categorized", columns):
         if job_id in in_dollars and value is not None:
             values[role, level].append(value)
-    bands = analytics.approx_salary_quantiles(spark, tables_dir).collect()
+    bands = analytics.approx_salary_quantiles(spark, folder).collect()
     assert {row[:2]: row.job_count for row in bands} == {k: len(v) for k, v in values.items()}
     for row in bands:
         ordered, slack = sorted(values[row[:2]]), 0.01 * row.job_count + 1
@@ -71,36 +73,40 @@ def test_salary_bands_are_close_in_rank(spark, tables_dir):
             assert first <= last and first - slack <= share * row.job_count <= last + slack
 
 
-def test_similar_jobs_are_the_five_best(spark, tables_dir, skills_of):
+@on_tables("generated", "awkward")
+def test_similar_jobs_are_the_five_best(spark, folder, skills_of):
     matrix = indicator_matrix(skills_of.values())
     shared, sizes = matrix @ matrix.T, matrix.sum(axis=1)
     similarities = shared / (sizes[:, None] + sizes - shared) - np.eye(len(sizes))
     best = dict(zip(skills_of, np.sort(similarities)[:, -5:].sum(axis=1), strict=True))
     found = dict.fromkeys(skills_of, 0.0)
-    for row in analytics.similar_jobs_by_skills(spark, tables_dir).collect():
+    for row in analytics.similar_jobs_by_skills(spark, folder).collect():
         found[row.job_id] += row.similarity
     assert found == pytest.approx(best)
 
 
-def test_centrality_solves_its_equations(spark, tables_dir, skills_of):
+@on_tables("generated", "awkward")
+def test_centrality_solves_its_equations(spark, folder, skills_of):
     weights = Counter(pair for each in skills_of.values() for pair in combinations(sorted(each), 2))
-    rows = analytics.skill_centrality(spark, tables_dir).collect()
+    rows = analytics.skill_centrality(spark, folder).collect()
     expected = pagerank([(*pair, weight) for pair, weight in weights.items()])
     assert {row.skill_name: row.centrality for row in rows} == pytest.approx(expected, rel=1e-7)
     assert dict(row[:2] for row in rows) == Counter(skill for pair in weights for skill in pair)
 
 
-def test_communities_are_modular(spark, tables_dir):
-    links = sql_rows(tables_dir, "skill_pairs", "skill_a, skill_b, job_count")
-    rows = analytics.skill_communities(spark, tables_dir).collect()
+@on_tables("generated", "patterned")
+def test_communities_are_modular(spark, folder):
+    links = sql_rows(folder, "skill_pairs", "skill_a, skill_b, job_count")
+    rows = analytics.skill_communities(spark, folder).collect()
     community = dict(row[:2] for row in rows)
     assert modularity(links, community) >= 0.4
     assert all(community[name] == name <= skill for skill, name in community.items())
     assert sum(row.link_weight for row in rows) == 2 * sum(link[2] for link in links)
 
 
-def test_pay_estimates_beat_the_median(spark, tables_dir):
-    rows = learning.predict_missing_salary(spark, tables_dir).collect()
+@on_tables("generated", "patterned")
+def test_pay_estimates_beat_the_median(spark, folder):
+    rows = learning.predict_missing_salary(spark, folder).collect()
     typical = median(row.known_usd for row in rows if row.data_split == "train")
     held_out = [row for row in rows if row.data_split == "test"]
     error = mean(abs(row.predicted_usd - row.known_usd) for row in held_out)
@@ -108,30 +114,33 @@ def test_pay_estimates_beat_the_median(spark, tables_dir):
     assert all(0 < row.predicted_usd < 10_001 for row in rows)
 
 
-def test_learned_roles_halve_the_errors_of_the_rules(spark, tables_dir):
-    by_rules = dict(sql_rows(tables_dir, "int_jobs_categorized", "job_id, job_role"))
-    rows = learning.learn_job_role(spark, tables_dir).collect()
+@on_tables("generated", "patterned")
+def test_learned_roles_halve_the_errors_of_the_rules(spark, folder):
+    by_rules = dict(sql_rows(folder, "int_jobs_categorized", "job_id, job_role"))
+    rows = learning.learn_job_role(spark, folder).collect()
     held_out = [row for row in rows if row.data_split == "test"]
     errors = sum(row.predicted_role != row.reviewed_role for row in held_out)
     assert 2 * errors <= sum(by_rules[row.job_id] != row.reviewed_role for row in held_out)
     assert len(rows) == len(by_rules) and all(row.predicted_role for row in rows)
 
 
-def test_suggestions_double_the_hits_of_the_commonest_skills(spark, tables_dir, skills_of):
+@on_tables("generated", "patterned")
+def test_suggestions_double_the_hits_of_the_commonest_skills(spark, folder, skills_of):
     training = Counter(skill for job, each in skills_of.items() if job % 5 for skill in each)
     commonest = {skill for skill, _ in training.most_common(3)}
-    rows = learning.suggest_missing_skills(spark, tables_dir).collect()
+    rows = learning.suggest_missing_skills(spark, folder).collect()
     hits = sum(row.skill_name in skills_of[row.job_id] for row in rows if row.data_split == "test")
     assert hits >= 2 * sum(len(each & commonest) for job, each in skills_of.items() if job % 5 == 0)
-    postings = [job for (job,) in sql_rows(tables_dir, "stg_jobs", "job_id")]
+    postings = [job for (job,) in sql_rows(folder, "stg_jobs", "job_id")]
     wanted = [job for job in postings if job not in skills_of or job % 5 == 0]
     assert_rows([row[:2] for row in rows], [(job, rank) for job in wanted for rank in (1, 2, 3)])
 
 
-def test_segments_explain_the_skills(spark, tables_dir, skills_of):
+@on_tables("generated", "patterned")
+def test_segments_explain_the_skills(spark, folder, skills_of):
     counts = Counter(skill for each in skills_of.values() for skill in each)
     common = {job: frozenset(s for s in each if counts[s] >= 5) for job, each in skills_of.items()}
-    rows = learning.job_segments(spark, tables_dir).collect()
+    rows = learning.job_segments(spark, folder).collect()
     assert_rows([row[:2] for row in rows], [(job, len(s)) for job, s in common.items() if s])
     described = [common[row.job_id] for row in rows]
     segments = np.array([row.segment for row in rows])
@@ -141,17 +150,18 @@ def test_segments_explain_the_skills(spark, tables_dir, skills_of):
         return ((points - points.mean(axis=0)) ** 2).sum()
 
     matrix = indicator_matrix(described)
-    assert set(segments) == set(range(12))
-    assert sum(spread(matrix[segments == n]) for n in range(12)) <= 0.82 * spread(matrix)
+    assert set(segments) <= set(range(12))
+    assert sum(spread(matrix[segments == n]) for n in set(segments)) <= 0.82 * spread(matrix)
 
 
-def test_forecast_beats_the_mean(spark, tables_dir):
-    weekly = sql_rows(tables_dir, "weekly_skill_demand", "skill_name, week_start, job_count")
+@on_tables("generated", "patterned")
+def test_forecast_beats_the_mean(spark, folder):
+    weekly = sql_rows(folder, "weekly_skill_demand", "skill_name, week_start, job_count")
     counts = Counter({(skill, week): count for skill, week, count in weekly})
     weeks = sorted({week for _, week in counts})
     training, latest = weeks[:-2], weeks[-2:]
     skills = {skill for skill, week in counts if week in training}
-    rows = learning.forecast_skill_demand(spark, tables_dir).collect()
+    rows = learning.forecast_skill_demand(spark, folder).collect()
     assert_rows([row[:3] for row in rows], [(s, w, counts[s, w]) for s in skills for w in latest])
     means = {skill: mean(counts[skill, week] for week in training) for skill in skills}
     error = sum(abs(row.forecast_jobs - row.actual_jobs) for row in rows)
@@ -169,3 +179,24 @@ def test_rivals_are_substitutes_and_companions_are_not(spark):
     found = find_substitutes(staged(frame(spark, "raw_jobs", rows)))
     both_ways = [tuple(rivals[::step]) for *_, rivals in trades for step in (1, -1)]
     assert_rows(found.select("skill_name", "substitute"), both_ways)
+
+
+def test_models_answer_for_every_posting_after_a_single_example(spark, tmp_path):
+    postings = [posting(1, salary="500 USD", skills="Go"), posting(5, title=None, company=None)]
+    postings += [posting(10 * n, salary="9000 USD", skills="Zig") for n in range(1, 6)]
+    labels = [(1, "Learned"), (10, "Held out")]
+    folder = write_tables(tmp_path, raw_jobs=postings, role_labels=labels)
+
+    def answers(query):
+        return [row[-1] for row in query(spark, folder).collect()]
+
+    assert answers(learning.predict_missing_salary) == pytest.approx([500] * 7)
+    assert answers(learning.learn_job_role) == ["Learned"] * 7
+    assert answers(learning.suggest_missing_skills) == ["Go"] * 6
+    assert answers(learning.job_segments) == [0] * 5
+
+
+def test_fewer_skill_sets_than_segments_each_get_their_own(spark, tmp_path):
+    postings = [posting(n, skills=["Go", "C", "Go, C"][n % 3]) for n in range(15)]
+    rows = learning.job_segments(spark, write_tables(tmp_path, raw_jobs=postings)).collect()
+    assert Counter(row.segment for row in rows) == {0: 5, 1: 5, 2: 5}

@@ -11,7 +11,7 @@ from hirelake.functions.postings import business_key, is_overlong
 from hirelake.functions.skills import skill_list, spelling_key
 from hirelake.functions.titles import Rule, Taxonomy, title_words
 from hirelake.plans.models import with_classes
-from tests.support import frame
+from tests.support import frame, posting
 
 OTHER = "Software Engineer / Other"
 
@@ -147,7 +147,7 @@ def test_null_and_placeholder_give_the_same_key(spark):
 
 @pytest.mark.parametrize(("length", "expected"), [(100, False), (101, True)])
 def test_limits_count_code_points(spark, length, expected):
-    row = frame(spark, "job_title string, company string, salary string", [(None, "", "💰" * length)])
+    row = frame(spark, "raw_jobs", [posting(1, title=None, salary="💰" * length)])
     assert row.select(is_overlong()).first()[0] is expected
 
 

@@ -12,7 +12,8 @@ from hypothesis import strategies as st
 from hirelake.plans import lake_care, queries
 from hirelake.sources import archive, lake
 from hirelake.sources.records import split_records
-from tests.support import assert_rows, card, day, frame
+from hirelake.sources.tables import read_table
+from tests.support import assert_rows, card, day, frame, on_tables
 
 
 @pytest.mark.parametrize(
@@ -68,9 +69,10 @@ def test_columns_bind_to_each_files_own_header(spark):
 
 
 def test_awkward_texts_survive_the_archive(spark, tmp_path):
-    pieces = ['"', ",", "\n", "\r", "\r\n", "\\", " ", "\t", "#", "N/A", "ệ", "💰", "﻿", "\0"]
+    pieces = [*'",\n\r\\ \t#ệ💰\ufeff\0', "\r\n", "N/A"]
     pick = random.Random(0)
-    texts = [["".join(pick.choices(pieces, k=pick.randrange(4))) for _ in range(5)] for _ in range(400)]
+    values = ["".join(pick.choices(pieces, k=pick.randrange(4))) for _ in range(2000)]
+    texts = [values[start : start + 5] for start in range(0, len(values), 5)]
     texts.append([None] * 5)
     cards = frame(spark, "scraped_jobs", [card(0, 3 * n, *row) for n, row in enumerate(texts)] * 2)
     archive.archive_cards(cards, str(tmp_path))
@@ -102,10 +104,16 @@ def test_writing_a_run_again_replaces_only_that_run(spark, tmp_path):
     assert not list(tmp_path.glob("_staging*"))
 
 
-def test_generated_runs_survive_the_archive(spark, tables_dir):
-    cards = sorted(set(spark.read.parquet(f"{tables_dir}/scraped_jobs.parquet").collect()))
-    stored = sorted(queries.lake_roundtrip(spark, tables_dir).collect())
-    assert [row[2:] for row in stored] == [(c[0], *(text or None for text in c[2:7])) for c in cards]
+@on_tables("generated", "awkward")
+def test_all_runs_survive_the_archive(spark, folder):
+    cards = sorted(set(read_table(spark, folder, "scraped_jobs").collect()))
+    stored = sorted(queries.lake_roundtrip(spark, folder).collect())
+    # A run's name gives its time to the second.
+    expected = [
+        (each.run_ts.replace(microsecond=0), *(text or None for text in each[2:7]))
+        for each in cards
+    ]
+    assert [row[2:] for row in stored] == expected
 
 
 def test_compaction_replaces_the_dates_it_is_given(spark, store):

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from hirelake.operators import baskets, graphs, neighbours, rules
 from hirelake.operators.near_duplicates import similar_pairs, spanning_pairs
 from hirelake.operators.ranking import exact_quantiles
-from tests.awkward_tables import RULES, TITLES
 from tests.brute_force import components, jaccard, modularity, pagerank
+from tests.small_tables import RULES, TITLES
 from tests.support import assert_rows, frame
 
 SETS = "set_id bigint, scope int, items array<int>"
@@ -61,7 +61,7 @@ def test_nearest_rows_are_the_best_possible(spark, monkeypatch, head_size):
         found[row.row_id].append((-row.similarity, row.neighbour_id))
         assert row.rank == len(found[row.row_id]) and row.neighbour_id != row.row_id
     for row_id, items in sets.items():
-        others = (sets[other] for other in sets if other != row_id and set(sets[other]) & set(items))
+        others = (other for id, other in sets.items() if id != row_id and set(other) & set(items))
         best = sorted(-float(jaccard(items, other)) for other in others)[:5]
         assert [similarity for similarity, _ in found[row_id]] == best
         assert found[row_id] == sorted(set(found[row_id]))
@@ -85,8 +85,9 @@ def test_pair_counts(shopping, monkeypatch, tile_size):
 def test_frequent_sets(shopping):
     lists, table = shopping
     counts = Counter(s for items in lists for size in (2, 3, 4) for s in combinations(items, size))
-    found = [(tuple(items), weight) for items, weight in baskets.frequent_sets(table, 6, 4).collect()]
-    assert_rows(found, [item for item in counts.items() if item[1] >= 6])
+    found = baskets.frequent_sets(table, min_weight=6, max_size=4).collect()
+    expected = [(items, count) for items, count in counts.items() if count >= 6]
+    assert_rows([(tuple(items), weight) for items, weight in found], expected)
 
 
 def test_components_of_a_long_chain_and_a_random_graph(spark):
@@ -115,7 +116,7 @@ def test_communities_find_cliques_joined_in_a_ring(spark):
     cliques = [range(start, start + 5) for start in range(0, 20, 5)]
     links = [(a, b, 3) for clique in cliques for a, b in combinations(clique, 2)]
     links += [(clique[-1], (clique[-1] + 1) % 20, 1) for clique in cliques]
-    found = {row.node: row.community for row in graphs.communities(frame(spark, LINKS, links)).collect()}
+    found = dict(graphs.communities(frame(spark, LINKS, links)).drop("degree").collect())
     assert found == {node: clique[0] for clique in cliques for node in clique}
     assert modularity(links, found) > 0.7
 

@@ -1,8 +1,12 @@
 """Card extraction and the end of a crawl. The markup, broken parts included, is made up."""
 
+from collections import defaultdict
 from hashlib import md5
 from html.parser import HTMLParser
+from itertools import groupby, takewhile
+from operator import itemgetter
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -11,7 +15,18 @@ from hypothesis import strategies as st
 from hirelake.plans import queries
 from hirelake.sources import pages
 from hirelake.sources.markup import find_cards
-from tests.support import assert_rows, day, frame, listing
+from hirelake.sources.tables import read_table
+from hirelake.streaming.queries import stream_crawl_health
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    day,
+    frame,
+    listing,
+    on_tables,
+    sql_rows,
+    write_tables,
+)
 
 
 class TreeBuilder(HTMLParser):
@@ -71,7 +86,8 @@ def cards_by_tree(page):
 
 
 FRAGMENTS = [
-    *("<div>", "</div>", "<div/>", "<p>", "</p>", "</a>", "</h3>", "</H3 >", "</b>", "<br>", "</br>"),
+    *("<div>", "</div>", "<div/>", "<p>", "</p>", "<br>", "</br>"),
+    *("</a>", "</h3>", "</H3 >", "</b>"),
     '<h3 class="x imt-3">',
     "<H3 CLASS=imt-3>",
     "<h3 data-tip='a > b' class = 'imt-3'>",
@@ -107,18 +123,62 @@ def test_deep_nesting_and_stray_end_tags_take_linear_time():
     assert len(find_cards(page)) == 1
 
 
-def test_generated_pages_read_like_a_full_tree(spark, tables_dir):
-    expected = []
-    for page in pq.read_table(f"{tables_dir}/crawl_pages.parquet").to_pylist():
-        if page["html"] is None or page["http_status"] is None or page["http_status"] >= 400:
-            continue
-        for number, found in enumerate(cards_by_tree(page["html"]), 1):
-            found["skills"] = ", ".join(found["skills"]) if found["skills"] else None
-            texts = ["N/A" if text is None else text for text in found.values()]
-            key = md5(f"{texts[0]}_{texts[1]}".encode()).hexdigest()
-            expected.append((page["run_ts"], page["page_no"], number, key, *texts))
-    assert len(expected) > 1000
-    assert_rows(queries.extract_job_cards(spark, tables_dir), expected)
+def test_an_absurd_entity_is_left_as_text():
+    entity = f"&#{'9' * 5000};"
+    assert find_cards(f"<h3 class=imt-3>{entity}")[0]["job_title"] == entity
+
+
+def pages_by_tree(folder):
+    """Run time, number and cards of every page in order; the cards are ``None`` if it failed."""
+    table = pq.read_table(f"{folder}/crawl_pages.parquet")
+    for page in sorted(table.to_pylist(), key=itemgetter("run_ts", "page_no")):
+        failed = page["html"] is None or page["http_status"] is None or page["http_status"] >= 400
+        cards = None if failed else list(map(as_fields, cards_by_tree(page["html"])))
+        yield page["run_ts"], page["page_no"], cards
+
+
+def as_fields(found):
+    found["skills"] = ", ".join(found["skills"]) if found["skills"] else None
+    texts = ["N/A" if text is None else text for text in found.values()]
+    return md5(f"{texts[0]}_{texts[1]}".encode()).hexdigest(), *texts
+
+
+@on_tables("generated", "awkward")
+def test_extracted_cards(spark, folder):
+    expected = [
+        (run_ts, page_no, card_no, *fields)
+        for run_ts, page_no, cards in pages_by_tree(folder)
+        for card_no, fields in enumerate(cards or [], 1)
+    ]
+    assert_rows(queries.extract_job_cards(spark, folder), expected)
+
+
+@on_tables("generated", "awkward")
+def test_crawl_health(spark, folder):
+    days = defaultdict(lambda: np.zeros(7, int))
+    for run_ts, _, cards in pages_by_tree(folder):
+        lacking = [sum(fields[at] == "N/A" for fields in cards or []) for at in (2, 3, 4)]
+        days[run_ts.date()] += [1, cards is None, cards == [], len(cards or []), *lacking]
+    expected = [(date, *counts.tolist()) for date, counts in days.items()]
+    assert_rows(stream_crawl_health(spark, folder), expected)
+
+
+@on_tables("generated", "awkward")
+def test_crawls_load_like_their_cards(spark, folder, tmp_path):
+    scraped = []
+    for run_ts, run in groupby(pages_by_tree(folder), itemgetter(0)):
+        for cards in takewhile(lambda cards: cards != [], map(itemgetter(2), run)):
+            for fields in cards or []:
+                scraped.append((run_ts, len(scraped), *fields, run_ts))
+    stored = read_table(spark, folder, "raw_jobs").collect()
+    as_cards = write_tables(tmp_path, scraped_jobs=scraped, raw_jobs=stored)
+    merged = queries.crawl_run_load(spark, folder)
+    assert_matches_sql(merged.drop("id"), as_cards, "runs_merged")
+
+    afterwards = write_tables(tmp_path, raw_jobs=merged.drop("old_id").collect())
+    failed = sum(not passed for *_, passed in sql_rows(afterwards, "quality_checks"))
+    expected = [(*row, failed) for row in sql_rows(afterwards, "fct_salary_by_role_level")]
+    assert_rows(queries.daily_run(spark, folder), expected)
 
 
 @pytest.fixture

@@ -31,7 +31,7 @@ def test_nothing_is_visible_before_the_commit(spark, store):
 def test_a_failed_write_leaves_the_table_as_it_was(spark, store):
     store.publish("a", pairs(spark, (1, "x")))
     with pytest.raises(Exception, match="disk on fire"):
-        store.publish("a", spark.range(3).select(F.raise_error("disk on fire").cast("int").alias("k")))
+        store.publish("a", spark.range(3).selectExpr("int(raise_error('disk on fire')) AS k"))
     assert_rows(store.read("a"), [(1, "x")])
 
 

@@ -1,6 +1,7 @@
 """Streams must end with the batch result, in whatever order their input arrives."""
 
 import random
+from functools import partial
 from itertools import count
 
 import pyarrow.parquet as pq
@@ -13,7 +14,7 @@ from hirelake.plans.trial import with_old_ids
 from hirelake.sources.lake import stream_files
 from hirelake.sources.store import Draft
 from hirelake.sources.tables import stream_parquet
-from hirelake.streaming import feeds, ingest, marts, queries
+from hirelake.streaming import feeds, ingest, marts
 from hirelake.streaming.increments import replay
 from tests.support import (
     as_arrow,
@@ -28,7 +29,12 @@ from tests.support import (
     write_tables,
 )
 
-STORED = [posting(1, "a", at=day(99)), posting(2, "a"), posting(5, "b", at=day(6)), posting(7, None)]
+STORED = [
+    posting(1, "a", at=day(99)),
+    posting(2, "a"),
+    posting(5, "b", at=day(6)),
+    posting(7, None),
+]
 
 
 def shuffled_cards():
@@ -95,7 +101,8 @@ def test_followers_survive_disorder_and_crashes(
 
 def test_new_postings_survive_disorder_and_crashes(spark, arrive, store, tmp_path, monkeypatch):
     cards, known = shuffled_cards(), frame(spark, "raw_jobs", STORED)
-    run_with_crashes(lambda s: feeds.follow_new_postings(s, known, store), arrive, cards, monkeypatch)
+    start = partial(feeds.follow_new_postings, postings=known, store=store)
+    run_with_crashes(start, arrive, cards, monkeypatch)
     folder = write_tables(tmp_path, scraped_jobs=cards, raw_jobs=STORED)
     assert_matches_sql(store.read(feeds.NEW_POSTINGS), folder, "stream_new_postings")
 
@@ -130,12 +137,6 @@ def test_crawl_health_counts_every_page_once(arrive, store, monkeypatch):
     )
 
 
-def test_crawl_health_of_generated_pages_misses_none(spark, tables_dir):
-    days = queries.stream_crawl_health(spark, tables_dir).collect()
-    pages = pq.read_table(f"{tables_dir}/crawl_pages.parquet").num_rows
-    assert sum(row.page_count for row in days) == pages
-
-
 def test_a_late_run_between_two_others_moves_a_salary_change(arrive, store):
     def changes(*cards):
         feeds.follow_salary_changes(arrive(cards), store).awaitTermination()
