@@ -41,7 +41,7 @@ _CARD_FOLLOWERS = {
 _OPTIONS = {
     "table": {"help": "location of the postings table"},
     "marts": {"help": "location of the marts and their check reports"},
-    "store": {"help": "location of the job's stored tables"},
+    "store": {"help": "location of stored tables"},
     "lake": {"help": "location of the CSV lake, the parent of raw/"},
     "pages": {"help": "Parquet folder of crawled listing pages"},
     "cards": {"help": "Parquet folder of scraped cards"},
@@ -49,7 +49,7 @@ _OPTIONS = {
     "folder": {"help": "folder of exported CSV files"},
     "tables": {"help": "folder of Parquet input tables"},
     "output": {"help": "new folder to write the result to as Parquet; without it, rows are shown"},
-    "name": {"help": "one of the names that list-queries shows"},
+    "name": {"help": "name of the stored table, or of a query that list-queries shows"},
     "statement": {"help": "Spark SQL over the four models"},
     "url": {"help": "JDBC URL; HIRELAKE_DB_USER and HIRELAKE_DB_PASSWORD give the login"},
     "job": {"choices": list(_CARD_FOLLOWERS), "help": "what to keep current"},
@@ -225,6 +225,12 @@ def sql(spark, statement, table, marts, output=None):
     _deliver(spark.sql(statement), output)
 
 
+@_command
+def export(spark, store, name, output=None):
+    """Show a stored table, or copy it to a plain Parquet folder."""
+    _deliver(TableStore(spark, store).read(name), output)
+
+
 @_command
 def query(spark, name, tables, output=None):
     """Run a named query over a folder of input tables."""

@@ -31,7 +31,11 @@ WITHDRAWN = "withdrawn"
 MAX_PATCHES = 16
 MAX_PATCH_SHARE = 0.2
 
+# Up to this many patched rows, fixed-width keys are broadcast and a read shuffles no base rows.
+MAX_BROADCAST_ROWS = 5_000_000
+
 _WRITE_ID = "write_id"
+_FIXED_WIDTH = {"int", "bigint", "date", "timestamp_ntz"}
 
 RowFilter = Callable[[DataFrame], DataFrame]
 
@@ -123,13 +127,13 @@ class Draft:
         of a large table out of every shuffle. It must treat all versions of a row alike.
         """
         if name not in self:
-            raise LookupError(f"no table {name} at {self._folder.uri}")
+            raise LookupError(f"no table {name} at {self._folder.uri}, which holds {self.names()}")
         table = self._tables[name]
         rows = only(self._scan(name, table.base))
         if table.patches:
             patches = only(self._scan(name, table.patches))
             if table.key:
-                rows = rows.join(patches, table.key, "left_anti")
+                rows = rows.join(_patched_keys(patches, table), table.key, "left_anti")
             rows = rows.unionByName(_latest(patches, table))
         live = ~F.col(WITHDRAWN).eqNullSafe(True)
         return rows.where(live).select(StructType.fromJson(table.schema).names)
@@ -215,6 +219,12 @@ def _commit_file(version: int) -> str:
     return f"_commits/{version:010d}.json"
 
 
+def _patched_keys(patches: DataFrame, table: _Table) -> DataFrame:
+    keys = patches.select(table.key)
+    is_narrow = all(kind in _FIXED_WIDTH for _, kind in keys.dtypes)
+    return F.broadcast(keys) if is_narrow and table.patch_rows <= MAX_BROADCAST_ROWS else keys
+
+
 def _latest(patches: DataFrame, table: _Table) -> DataFrame:
     """The last written version of every row in the table's patches."""
     key = table.key

@@ -8,7 +8,6 @@ from hirelake import cli
 from hirelake.catalog import named_queries
 from hirelake.plans.postings import PostingsTable
 from hirelake.sources.database import embedded_database
-from hirelake.sources.store import TableStore
 from tests.support import assert_rows, card, day, frame, listing, posting, write_tables
 
 CARDS = [card(0, 1, "a", salary="1", skills="Go"), card(1, 1, "a", salary="2", skills="N/A")]
@@ -82,7 +81,8 @@ def test_cards_through_the_lake(spark, run, postings, tmp_path):
 
     run("inspect-lake", "lake", "store")
     run("compact-lake", "lake", "store")
-    assert TableStore(spark, str(tmp_path / "store")).read("card_history").count() == 2
+    run("export", "store", "output", name="card_history")
+    assert spark.read.parquet(str(tmp_path / "output")).count() == 2
 
 
 def test_followers_can_take_turns_on_one_store(run, store):
