@@ -12,7 +12,7 @@ from hirelake.analytics import (
     skills,
     titles,
 )
-from hirelake.plans import models
+from hirelake.plans import dashboard, models
 from hirelake.plans.queries import int_jobs_categorized, stg_jobs
 from hirelake.plans.trial import scratch_store
 from hirelake.sources.tables import read_table
@@ -20,17 +20,17 @@ from hirelake.sources.tables import read_table
 
 def top_skills(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Dashboard: the twenty most demanded skills."""
-    return skills.most_demanded(models.skill_mart(stg_jobs(spark, sf_dir)))
+    return dashboard.most_demanded(models.skill_mart(stg_jobs(spark, sf_dir)))
 
 
 def jobs_by_role(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Dashboard: the number and share of postings in each role."""
-    return titles.class_shares(int_jobs_categorized(spark, sf_dir), "job_role")
+    return dashboard.class_shares(int_jobs_categorized(spark, sf_dir), "job_role")
 
 
 def jobs_by_level(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Dashboard: the number and share of postings at each seniority level."""
-    return titles.class_shares(int_jobs_categorized(spark, sf_dir), "job_level")
+    return dashboard.class_shares(int_jobs_categorized(spark, sf_dir), "job_level")
 
 
 def classify_level(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -114,7 +114,7 @@ def skill_premiums(staging: DataFrame, min_postings: int = MIN_POSTINGS) -> Data
     return (
         skill_links(relative.withColumn("excess", F.log("usd") - F.col("typical")), "excess")
         .groupBy("skill_name")
-        .agg(F.count("*").alias("job_count"), F.exp(F.avg("excess")).alias("pay_ratio"))
+        .agg(F.count("*").alias("job_count"), F.round(F.exp(F.avg("excess")), 4).alias("pay_ratio"))
         .where(F.col("job_count") >= min_postings)
     )
 

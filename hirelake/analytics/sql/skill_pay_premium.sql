@@ -3,6 +3,6 @@ WITH priced AS (
     FROM {{normalize_salary_usd}} JOIN {{int_jobs_categorized}} USING (job_id)
     WHERE min_usd BETWEEN 100 AND 10000
 )
-SELECT skill_name, count(*) AS job_count, exp(avg(ln(ratio))) AS pay_ratio
+SELECT skill_name, count(*) AS job_count, round(exp(avg(ln(ratio))), 4) AS pay_ratio
 FROM priced JOIN {{job_skill_links}} USING (job_id)
 GROUP BY skill_name HAVING count(*) >= 5

@@ -1,4 +1,4 @@
-"""Who is being hired, and how well the keyword rules describe the titles."""
+"""What the built-in and the user's own rules make of the titles, and how well they do."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,14 +10,6 @@ from hirelake.plans.models import with_classes
 from hirelake.sources.tables import spread
 
 
-def class_shares(categories: DataFrame, column: str) -> DataFrame:
-    """The number and share of postings per ``job_role`` or ``job_level``."""
-    counts = categories.groupBy(column).agg(F.count("*").alias("job_count"))
-    # The window sees one row per class.
-    everything = F.sum("job_count").over(Window.partitionBy())
-    return counts.withColumn("job_share", F.col("job_count") / everything)
-
-
 def title_classes(staging: DataFrame, column: str) -> DataFrame:
     """Every distinct title with its ``job_role`` or ``job_level`` and its number of postings."""
     titles = staging.groupBy("title").agg(F.count("*").alias("job_count"))

@@ -1,13 +1,14 @@
 """An exact search for sets that are nearly equal, by Jaccard similarity.
 
 The input has a unique ``set_id``, a ``scope`` within which sets are compared, and a sorted,
-non-empty array of distinct ``items``. No two rows of a scope have the same items.
+non-empty array of distinct ``items``. No two rows of a scope have the same items. The threshold
+must be at least one half.
 
 Two nearly equal sets become equal once each drops a few items. So every short set lists the
 *cores* it can shrink to, and sets meet on a core together with the numbers of items dropped. Each
 row of that join is a true match: the work follows the result, not the square of the scope. Long
-sets have too many cores and meet on their rarest items instead (prefix filtering; Chaudhuri,
-Ganti and Kaushik, ICDE 2006).
+sets have too many cores and meet on two of their rarest items instead (prefix filtering; Wang, Li
+and Feng, SIGMOD 2012).
 """
 
 from fractions import Fraction
@@ -16,6 +17,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.operators.dedup import keep_first
 from hirelake.operators.joins import join_totals
 
 MAX_SHORT_SIZE = 14
@@ -31,21 +33,29 @@ def jaccard(first: Column | str, second: Column | str) -> Column:
 
 def similar_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Every pair ``set_a`` < ``set_b`` of one scope whose ``similarity`` reaches the threshold."""
-    cores = _cores(sets, threshold)
-    matches = _meet_on_cores(cores, cores, threshold).union(_long_matches(sets, threshold))
-    return _ordered(matches).groupBy("set_a", "set_b").agg(F.max("similarity").alias("similarity"))
+    cores, ranked = _cores(sets, threshold), _rarest_first(sets, threshold)
+    short = _meet_on_cores(cores, cores, threshold)
+    matches = _ordered(short.union(_meet_on_rare_items(ranked, ranked, threshold)))
+    return matches.groupBy("set_a", "set_b").agg(F.max("similarity").alias("similarity"))
 
 
 def spanning_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Enough of :func:`similar_pairs` to connect the same sets.
 
-    Short sets that share a core are linked to one of their number instead of to each other, so a
-    million variants of one set give a million links.
+    Sets that are interchangeable are met through one of their number, so a million variants of a
+    set give a million links. Short sets are interchangeable on a core that they share; long sets
+    of one size, if they differ only in items that no other set has.
     """
-    cores = _cores(sets, threshold)
+    cores, ranked = _cores(sets, threshold), _rarest_first(sets, threshold)
     hubs = cores.groupBy(*_CORE, "size", "dropped").agg(F.min("set_id").alias("set_id"))
-    matches = _meet_on_cores(cores, hubs.hint("rebalance"), threshold)
-    return _ordered(matches.union(_long_matches(sets, threshold))).drop("similarity").distinct()
+    short = _meet_on_cores(cores, hubs.hint("rebalance"), threshold)
+
+    size = F.size("items")
+    shared = F.slice("items", F.col("unshared") + 1, size)
+    kind = F.struct(size, F.when(size > MAX_SHORT_SIZE, shared).otherwise(F.col("items")))
+    delegates = keep_first(ranked.withColumn("kind", kind), ["scope", "kind"], ["set_id"])
+    matches = _ordered(short.union(_meet_on_rare_items(ranked, delegates, threshold)))
+    return matches.drop("similarity").distinct()
 
 
 def _spare_items(size: Column, threshold: Fraction) -> Column:
@@ -97,22 +107,41 @@ def _meet_on_cores(cores: DataFrame, partners: DataFrame, threshold: Fraction) -
     )
 
 
-def _long_matches(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The similar pairs of which at least one set is long."""
-    size = F.size("items")
-    eligible = sets.where(size >= ceil((MAX_SHORT_SIZE + 1) * threshold))
+def _rarest_first(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The sets that could match a long one, their items ordered by rarity within the scope.
+
+    ``unshared`` counts the items that no other of these sets has.
+    """
+    eligible = sets.where(F.size("items") >= ceil((MAX_SHORT_SIZE + 1) * threshold))
     entries = eligible.select("scope", "set_id", F.explode("items").alias("item"))
-    holders = entries.groupBy("scope", "item").count()
-    prefixes = (
-        join_totals(entries, holders, ["scope", "item"])
+    return (
+        join_totals(entries, entries.groupBy("scope", "item").count(), ["scope", "item"])
         .groupBy("scope", "set_id")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "item")))["item"].alias("items"))
-        .withColumn("item", F.explode(F.slice("items", 1, _spare_items(size, threshold) + 1)))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("count", "item")))["item"].alias("items"),
+            F.count_if(F.col("count") == 1).cast("int").alias("unshared"),
+        )
+    )
+
+
+def _meet_on_rare_items(ranked: DataFrame, partners: DataFrame, threshold: Fraction) -> DataFrame:
+    """Match each long set with the partners that are similar enough.
+
+    The two rarest items that similar sets share can be preceded by spare items only.
+    """
+    size = F.size("items")
+    prefix = F.slice("items", 1, _spare_items(size, threshold) + 2)
+
+    def by_item_pair(sets: DataFrame) -> DataFrame:
+        firsts = sets.withColumn("first", F.explode(prefix))
+        return firsts.withColumn("second", F.explode(prefix)).where("first < second")
+
+    others = by_item_pair(partners).selectExpr(
+        "scope", "first", "second", "set_id AS partner", "items AS partner_items"
     )
-    others = prefixes.selectExpr("scope", "item", "set_id AS partner", "items AS partner_items")
     return (
-        prefixes.where(size > MAX_SHORT_SIZE)
-        .join(others, ["scope", "item"])
+        by_item_pair(ranked.where(size > MAX_SHORT_SIZE))
+        .join(others.hint("merge"), ["scope", "first", "second"])
         .select("set_id", "partner", jaccard("items", "partner_items").alias("similarity"))
         .where(F.col("similarity") >= float(threshold))
     )

@@ -41,7 +41,9 @@ _RFC_4180 = {
 def archive_cards(cards: DataFrame, lake: str, rows_per_file: int = ROWS_PER_FILE) -> int:
     """Archive scraped cards, those delivered twice only once, in place of earlier copies."""
     distinct = cards.select("run_ts", "row_no", *POSTING_FIELDS).distinct()
-    return archive_runs(distinct, lake, F.expr(f"row_no div {rows_per_file}"), replace=True)
+    large_runs = materialize(cards.groupBy("run_ts").count().where(F.col("count") > rows_per_file))
+    file_no = F.expr(f"if(count IS NULL, 0, row_no div {rows_per_file})")
+    return archive_runs(distinct.join(large_runs, "run_ts", "left"), lake, file_no, replace=True)
 
 
 def archive_runs(cards: DataFrame, lake: str, file_no: Column, replace: bool) -> int:

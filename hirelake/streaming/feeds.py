@@ -10,7 +10,7 @@ from hirelake.operators.joins import prepare_lookup
 from hirelake.operators.merge import unmatched_rows
 from hirelake.plans.models import with_classes
 from hirelake.schemas import MISSING
-from hirelake.session import side_by_side
+from hirelake.session import configured, side_by_side
 from hirelake.sources.pages import card_fields, parse_pages
 from hirelake.sources.scratch import checkpoint
 from hirelake.sources.store import WITHDRAWN, Draft, TableStore
@@ -50,7 +50,10 @@ def follow_crawl_health(
     def apply(draft: Draft, changed_days: DataFrame) -> None:
         draft.upsert(CRAWL_HEALTH, changed_days, key=["run_date"])
 
-    return follow(daily, store, CRAWL_HEALTH, apply, every)
+    # A query keeps the settings it starts with. This one's state is a row per date, and its tasks
+    # shuffle only their sums, so a state store per shuffle partition would be pure overhead.
+    with configured(pages.sparkSession, {"spark.sql.shuffle.partitions": "2"}):
+        return follow(daily, store, CRAWL_HEALTH, apply, every)
 
 
 def follow_new_postings(

@@ -87,4 +87,5 @@ def stored_or_empty(
 
 def known_and_new(known: DataFrame, arrived: DataFrame) -> DataFrame:
     """Stored and arriving rows together, told apart by ``is_new``."""
-    return known.withColumn("is_new", F.lit(False)).union(arrived.withColumn("is_new", F.lit(True)))
+    old, new = known.withColumn("is_new", F.lit(False)), arrived.withColumn("is_new", F.lit(True))
+    return old.unionByName(new)

@@ -74,8 +74,8 @@ def test_awkward_texts_survive_the_archive(spark, tmp_path):
     values = ["".join(pick.choices(pieces, k=pick.randrange(4))) for _ in range(2000)]
     texts = [values[start : start + 5] for start in range(0, len(values), 5)]
     texts.append([None] * 5)
-    cards = frame(spark, "scraped_jobs", [card(0, 3 * n, *row) for n, row in enumerate(texts)] * 2)
-    archive.archive_cards(cards, str(tmp_path))
+    cards = [card(0, n * 10**9, *row) for n, row in enumerate(texts)]
+    archive.archive_cards(frame(spark, "scraped_jobs", cards * 2), str(tmp_path))
 
     expected = [(n, *(text or None for text in row)) for n, row in enumerate(texts, 1)]
     assert_rows(archive.read_archive(spark, str(tmp_path)).drop("run_name", "run_ts"), expected)
@@ -95,7 +95,7 @@ def test_a_large_run_is_split_and_keeps_its_order(spark, tmp_path):
 
 def test_writing_a_run_again_replaces_only_that_run(spark, tmp_path):
     first = [card(0, 1, "old"), card(0, 9, "old"), card(1, 1, "other")]
-    archive.archive_cards(frame(spark, "scraped_jobs", first), str(tmp_path), rows_per_file=2)
+    archive.archive_cards(frame(spark, "scraped_jobs", first), str(tmp_path), rows_per_file=1)
     archive.archive_cards(frame(spark, "scraped_jobs", [card(0, 1, "new")]), str(tmp_path))
 
     stored = archive.read_archive(spark, str(tmp_path))

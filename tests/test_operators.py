@@ -34,6 +34,8 @@ def variants(seed, sizes, count):
 @pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(2, 3)])
 def test_near_duplicates_miss_no_pair(spark, threshold):
     sets = variants(0, sizes=[2, 5, 9, 12, 14, 15, 16, 30], count=25)
+    with_own_items = enumerate(sets[::3] * 2, start=10)
+    sets += [(*items, *range(10 * n, 10 * n + 1 + n % 3)) for n, items in with_own_items]
     rows = [(n, n % 7 // 6, list(items)) for n, items in enumerate(sets)]
     expected = [
         (a[0], b[0], float(jaccard(a[2], b[2])))
@@ -45,8 +47,9 @@ def test_near_duplicates_miss_no_pair(spark, threshold):
     assert components(spanning) == components(pair[:2] for pair in expected)
 
 
-def test_variants_of_one_set_are_spanned_by_as_many_links(spark):
-    rows = [(n, 0, [*range(9), 100 + n]) for n in range(300)]
+@pytest.mark.parametrize("size", [9, 20])
+def test_variants_of_one_set_are_spanned_by_as_many_links(spark, size):
+    rows = [(n, 0, [*range(size), 100 + n]) for n in range(300)]
     assert spanning_pairs(frame(spark, SETS, rows), Fraction(4, 5)).count() == 299
 
 

@@ -1,7 +1,6 @@
 """Properties of the physical plans on which running at scale depends."""
 
 import re
-from contextlib import contextmanager
 from types import SimpleNamespace
 
 import pytest
@@ -12,6 +11,7 @@ from hirelake.catalog import named_queries
 from hirelake.operators.dedup import run_batches
 from hirelake.operators.joins import join_totals, prepare_lookup
 from hirelake.plans import models
+from hirelake.session import configured
 from hirelake.sources.scratch import shared_folder
 from hirelake.sources.tables import read_table, spread
 from tests.support import frame, on_tables, posting
@@ -22,18 +22,6 @@ def plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-@contextmanager
-def configured(spark, settings):
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 @pytest.mark.parametrize(
     ("mart", "columns"),
     [(models.SKILL_MART, "skills:string"), (models.SALARY_MART, "job_title:string,salary:string")],
