@@ -19,6 +19,8 @@ from hirelake.plans.models import (
     with_classes,
 )
 
+POSTING_VERSIONS = "posting_versions"
+
 # A posting that is not seen for longer than this has left the listing.
 MAX_ABSENCE = timedelta(hours=168)
 

@@ -44,24 +44,38 @@ def classify_role(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def classify_by_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every posting's label in each taxonomy of the rule table."""
+    """Every posting's label in each taxonomy of the rule table.
+
+    The matching rule with the lowest priority, then the lowest id, decides. Without a match, label
+    and rule are null.
+    """
     rules = read_table(spark, sf_dir, "title_rules")
     return titles.label_postings(read_table(spark, sf_dir, "raw_jobs"), rules)
 
 
 def rule_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Which rules of the rule table decide postings, are shadowed or never match."""
+    """Which rules of the rule table decide postings, are shadowed or never match.
+
+    ``status`` is ``active``, ``shadowed`` (it matches, but an earlier rule always wins) or
+    ``unused``.
+    """
     rules = read_table(spark, sf_dir, "title_rules")
     return titles.rule_usage(read_table(spark, sf_dir, "raw_jobs"), rules)
 
 
 def unclassified_title_words(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The hundred commonest words in titles that fall to the default role."""
+    """The hundred commonest words in titles that fall to the default role.
+
+    A word whose ``other_jobs`` comes close to its ``all_jobs`` would make a good new rule.
+    """
     return titles.unclassified_words(int_jobs_categorized(spark, sf_dir))
 
 
 def role_rule_accuracy(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The built-in role rules against hand-checked labels, as a confusion table."""
+    """The built-in role rules against hand-checked labels, as a confusion table.
+
+    ``label_share`` is the row's share of all postings with that ``reviewed_role``.
+    """
     labels = read_table(spark, sf_dir, "role_labels")
     return titles.role_confusion(int_jobs_categorized(spark, sf_dir), labels)
 
@@ -72,7 +86,11 @@ def parse_salary(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def salary_parse_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How often the staging rule finds nothing, overflows, fuses numbers or gets a range."""
+    """How often the staging rule finds nothing, overflows, fuses numbers or gets a range.
+
+    ``outcome`` is ``no_number``, ``overflow``, ``fused`` (separate numbers read as one),
+    ``max_only``, ``min_only``, ``inverted`` or ``range``.
+    """
     return salaries.parse_audit(stg_jobs(spark, sf_dir))
 
 
@@ -82,12 +100,19 @@ def salary_mart_usd_only(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def normalize_salary_usd(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every posting's salary, read with its units and currency, as dollar bounds."""
+    """Every posting's salary, read with its units and currency, as dollar bounds.
+
+    Understands any dash, ``k``, ``triệu`` and "up to", at 25,000 VND to the dollar. Text that names
+    no currency gives no bounds.
+    """
     return salaries.in_dollars(read_table(spark, sf_dir, "raw_jobs"))
 
 
 def salary_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The postings whose parsed salary distorts the averages of their role and level."""
+    """The postings whose parsed salary distorts the averages of their role and level.
+
+    These are the minimums more than one and a half interquartile ranges beyond the quartiles.
+    """
     return salaries.outliers(int_jobs_categorized(spark, sf_dir))
 
 
@@ -97,12 +122,19 @@ def salary_by_skill(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def skill_pay_premium(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What each skill pays relative to other postings of the same role and level."""
+    """What each skill pays relative to other postings of the same role and level.
+
+    A ``pay_ratio`` of 1.1 means a tenth more. Skills with fewer than five stated salaries are left
+    out.
+    """
     return salaries.skill_premiums(stg_jobs(spark, sf_dir))
 
 
 def salary_disclosure_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The share of postings that state pay, by role and level, with subtotals."""
+    """The share of postings that state pay, by role and level, with subtotals.
+
+    Shows how few postings the salary mart rests on. A summed-over column holds ``(total)``.
+    """
     return salaries.disclosure_rates(int_jobs_categorized(spark, sf_dir))
 
 
@@ -117,32 +149,50 @@ def top_skills_by_role(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def fold_skill_spellings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A skills mart in which the spellings of a skill count as one."""
+    """A skills mart in which the spellings of a skill count as one.
+
+    Case, spaces, dots and hyphens are ignored; the commonest spelling is the ``display_name``.
+    """
     return skills.folded_mart(stg_jobs(spark, sf_dir))
 
 
 def skill_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Skills that are asked for together, and how much more often than by chance."""
+    """Skills that are asked for together, and how much more often than by chance.
+
+    A pair needs five postings. A ``lift`` of 1 is what independent skills would have.
+    """
     return skills.pairs(stg_jobs(spark, sf_dir))
 
 
 def skill_bundles(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Technology stacks: sets of two to four skills that many postings list together."""
+    """Technology stacks: sets of two to four skills that many postings list together.
+
+    A set needs five postings, and half a percent of those that list any skill.
+    """
     return skills.bundles(stg_jobs(spark, sf_dir))
 
 
 def skill_centrality(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How central each skill is in the network of skills asked for together."""
+    """How central each skill is in the network of skills asked for together.
+
+    ``centrality`` is PageRank with links weighted by shared postings; it adds up to 1.
+    """
     return skills.centrality(stg_jobs(spark, sf_dir))
 
 
 def skill_communities(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Families of technologies that are mostly asked for with one another."""
+    """Families of technologies that are mostly asked for with one another.
+
+    Divides the network of ``skill_pairs``. A community goes by its alphabetically first skill.
+    """
     return skills.families(stg_jobs(spark, sf_dir))
 
 
 def similar_jobs_by_skills(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """For each posting, the five others with the most similar skills."""
+    """For each posting, the five others with the most similar skills.
+
+    ``similarity`` is the share of the two postings' skills that both list.
+    """
     return skills.similar_postings(stg_jobs(spark, sf_dir))
 
 
@@ -162,7 +212,10 @@ def approx_dominant_companies(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def reworded_posting_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Pairs of postings by one employer whose titles have nearly the same words."""
+    """Pairs of postings by one employer whose titles have nearly the same words.
+
+    Such reposts get a new business key. Four fifths of the two titles' words must be in both.
+    """
     return reposts.reworded_pairs(stg_jobs(spark, sf_dir))
 
 
@@ -172,23 +225,35 @@ def posting_families(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def posting_lifecycle(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """When each posting was first and last seen, how often, and whether it is still open."""
+    """When each posting was first and last seen, how often, and whether it is still open.
+
+    Open means seen within the week before the latest run.
+    """
     return history.lifecycles(read_table(spark, sf_dir, "scraped_jobs"))
 
 
 def posting_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Write the history of each posting's salary and skills, with their validity periods."""
+    """Write the history of each posting's salary and skills, with their validity periods.
+
+    A version lasts until the next begins; the current one has no ``valid_to``.
+    """
     versions = history.versions(read_table(spark, sf_dir, "scraped_jobs"))
-    return scratch_store(spark).publish("posting_versions", versions)
+    return scratch_store(spark).publish(history.POSTING_VERSIONS, versions)
 
 
 def listing_spells(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each posting's spells on the listing, which reveal reposts and time on the market."""
+    """Each posting's spells on the listing, which reveal reposts and time on the market.
+
+    An absence of more than a week starts a new spell.
+    """
     return history.spells(read_table(spark, sf_dir, "scraped_jobs"))
 
 
 def daily_open_postings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The postings opened, ended and open on every date."""
+    """The postings opened, ended and open on every date.
+
+    Counts the spells of ``listing_spells``; dates without a run are included.
+    """
     return history.daily_stock(listing_spells(spark, sf_dir))
 
 
@@ -198,7 +263,11 @@ def posting_cohort_survival(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def time_on_market(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How long each role's postings stay listed, allowing for those that are still open."""
+    """How long each role's postings stay listed, allowing for those that are still open.
+
+    Of the ``observed_jobs`` known to have lasted ``days_listed`` days, ``closed_jobs`` ended then.
+    ``listed_share`` estimates how many of all last longer.
+    """
     return history.time_on_market(read_table(spark, sf_dir, "scraped_jobs"))
 
 
@@ -208,12 +277,18 @@ def salary_mart_as_of(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def late_arrival_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How late each run arrived, and how many postings a merge on arrival would roll back."""
+    """How late each run arrived, and how many postings a merge on arrival would roll back.
+
+    A sighting is stale if a later run's sighting of its posting had already landed.
+    """
     return deliveries.late_arrivals(read_table(spark, sf_dir, "scraped_jobs"))
 
 
 def crawl_volume_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every date's postings, flagged where the crawl was missed or fell far below the usual."""
+    """Every date's postings, flagged where the crawl was missed or fell far below the usual.
+
+    ``status`` is ``missed``, ``low`` (under half the median of the week before) or ``ok``.
+    """
     return deliveries.volume_alerts(read_table(spark, sf_dir, "scraped_jobs"))
 
 
@@ -223,12 +298,18 @@ def open_skill_demand(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def weekly_skill_demand(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Demand for every skill week by week, as a count and as a share of the market."""
+    """Demand for every skill week by week, as a count and as a share of the market.
+
+    Weeks start on Monday, and a posting counts once a week however often it is seen.
+    """
     return demand.weekly_demand(read_table(spark, sf_dir, "scraped_jobs"))
 
 
 def rising_skills(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The twenty skills that gained the most postings in the last four weeks."""
+    """The twenty skills that gained the most postings in the last four weeks.
+
+    ``gain`` compares them with the four weeks before.
+    """
     return demand.rising(read_table(spark, sf_dir, "scraped_jobs"))
 
 

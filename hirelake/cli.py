@@ -11,10 +11,11 @@ import logging
 import os
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hirelake.analytics import demand, history
 from hirelake.catalog import named_queries
 from hirelake.plans import daily as daily_jobs
 from hirelake.plans import database_sync, lake_care, loads, publishing
@@ -37,6 +38,11 @@ _CARD_FOLLOWERS = {
     "salary-changes": feeds.follow_salary_changes,
 }
 
+
+def _month(text: str) -> date:
+    return date.fromisoformat(f"{text}-01")
+
+
 # A command's options are the parameters of its function; those without a default are required.
 _OPTIONS = {
     "table": {"help": "location of the postings table"},
@@ -56,6 +62,8 @@ _OPTIONS = {
     "every": {"help": 'keep running at this interval, such as "5 minutes", instead of catching up'},
     "max_files": {"type": int, "help": "most files to take per increment"},
     "batch_time": {"type": datetime.fromisoformat, "help": "time to store; default: now in UTC"},
+    "first_month": {"type": _month, "help": "first month of the span, as YYYY-MM"},
+    "last_month": {"type": _month, "help": "last month of the span, as YYYY-MM"},
     "retry_delay": {"type": float, "help": "seconds before a failed stage is tried again"},
     "keep_known": {"action": "store_true", "help": "never let a missing value erase a known one"},
     "keep_changes": {"action": "store_true", "help": "record what each merge changes"},
@@ -183,6 +191,27 @@ def sync_database(spark, cards, url):
     database_sync.sync_database(read_parquet(spark, cards, "scraped_jobs"), database)
 
 
+@_command
+def build_history(spark, cards, store):
+    """Store every posting's successive salaries and skills as posting_versions."""
+    versions = history.versions(read_parquet(spark, cards, "scraped_jobs"))
+    TableStore(spark, store).publish(history.POSTING_VERSIONS, versions)
+
+
+@_command
+def sketch_reach(spark, cards, store):
+    """Store sketches of each skill's postings and employers for the cards' months."""
+    scraped = read_parquet(spark, cards, "scraped_jobs")
+    demand.store_reach_sketches(scraped, TableStore(spark, store))
+
+
+@_command
+def reach(spark, store, first_month, last_month, output=None):
+    """Estimate each skill's postings and employers in a span of sketched months."""
+    sketches = TableStore(spark, store).read(demand.REACH_SKETCHES)
+    _deliver(demand.reach(sketches.where(sketches.month.between(first_month, last_month))), output)
+
+
 @_command
 def ingest_lake(spark, lake, table, every=None, max_files=None):
     """Merge the lake files that have not been merged yet."""

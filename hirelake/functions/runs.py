@@ -49,4 +49,4 @@ def oldest_first(*run: str) -> Column:
 
 def newest_last(*run: str) -> Column:
     """Sort key that is greatest for the first card of the latest run."""
-    return F.struct(*run, F.bitwise_not("row_no").alias("row_priority"))
+    return F.struct(*run, (-1 - F.col("row_no")).alias("row_priority"))

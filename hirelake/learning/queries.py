@@ -8,22 +8,35 @@ from hirelake.sources.tables import read_table, spread
 
 
 def predict_missing_salary(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Estimated pay for every posting, learned from those that state theirs."""
+    """Estimated pay for every posting, learned from those that state theirs.
+
+    ``data_split`` is ``train``, ``test`` (stated, but held out) or ``unknown``.
+    """
     return pay.estimate_pay(_staging(spark, sf_dir))
 
 
 def learn_job_role(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every posting's role, learned from hand-checked labels."""
+    """Every posting's role, learned from hand-checked labels.
+
+    ``data_split`` is ``train``, ``test`` (labelled, but held out) or ``unlabeled``.
+    """
     return roles.predict_roles(_staging(spark, sf_dir), read_table(spark, sf_dir, "role_labels"))
 
 
 def suggest_missing_skills(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Three likely skill tags, from the title, for postings that list none."""
+    """Three likely skill tags, from the title, for postings that list none.
+
+    Those have ``data_split`` ``unknown``. A fifth of the others are held out as ``test``, so that
+    the suggestions can be scored.
+    """
     return tags.suggest_skills(_staging(spark, sf_dir))
 
 
 def skill_substitutes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """For each skill, up to five that stand in for it, such as rival frameworks."""
+    """For each skill, up to five that stand in for it, such as rival frameworks.
+
+    ``score`` is the ``similarity`` of their surroundings times their ``avoidance`` of each other.
+    """
     return substitutes.find_substitutes(_staging(spark, sf_dir))
 
 

@@ -55,18 +55,29 @@ def fct_salary_by_role_level(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def build_models(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Publish the two views and the two marts, and measure what was published."""
+    """Publish the two views and the two marts, and measure what was published.
+
+    ``job_total`` is how many postings a model accounts for; in the skills mart, once per skill.
+    """
     postings = read_table(spark, sf_dir, "raw_jobs")
     return publishing.model_summary(publishing.build_models(postings, scratch_store(spark)))
 
 
 def quality_checks(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The verdicts of the four declared data checks."""
+    """The verdicts of the four declared data checks.
+
+    Keys must be unique and present, titles present, and skill names present. ``failures`` counts
+    repeated keys for the first and rows for the others.
+    """
     return run_checks(models.all_models(read_table(spark, sf_dir, "raw_jobs")), models.CHECKS)
 
 
 def gated_mart_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Publish the valid postings, then try all of them; show what readers see after each."""
+    """Publish the valid postings, then try all of them; show what readers see after each.
+
+    Shows what the gate protects against: an attempt with failed checks leaves the live totals where
+    the attempt before put them.
+    """
     postings, marts = read_table(spark, sf_dir, "raw_jobs"), scratch_store(spark)
 
     def attempt(number: int, candidates: DataFrame) -> DataFrame:
@@ -86,7 +97,10 @@ def gated_mart_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def extract_job_cards(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every job card on the fetched listing pages, with its business key."""
+    """Every job card on the fetched listing pages, with its business key.
+
+    Failed pages give nothing. A card that lacks company, salary or skills has ``N/A`` there.
+    """
     return pages.page_cards(pages.parse_pages(read_table(spark, sf_dir, "crawl_pages")))
 
 
@@ -96,12 +110,19 @@ def truncate_at_first_empty_page(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def crawl_stop_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Where each crawl ended, and how many cards that keeps and loses."""
+    """Where each crawl ended, and how many cards that keeps and loses.
+
+    ``stop_page`` is the first page that loaded but had no cards, or null. Many ``cards_ignored``
+    suggest that the crawler was blocked for a moment rather than at the end of the listing.
+    """
     return pages.stop_report(read_table(spark, sf_dir, "crawl_pages"))
 
 
 def crawl_run_load(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Extract the crawled cards, archive each run as CSV, and merge the runs into the postings."""
+    """Extract the crawled cards, archive each run as CSV, and merge the runs into the postings.
+
+    Like all loads, it returns the whole table afterwards; ``old_id`` is null for new postings.
+    """
     table = table_copy(spark, sf_dir)
     crawled = read_table(spark, sf_dir, "crawl_pages")
     loads.load_crawl(crawled, scratch_location(spark, "lake"), table)
@@ -109,7 +130,10 @@ def crawl_run_load(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def daily_run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Load crawled pages, rebuild the models and check them; return the salary mart."""
+    """Load crawled pages, rebuild the models and check them; return the salary mart.
+
+    The marts are published even if checks fail; ``failed_checks`` says how many did.
+    """
     crawled, marts = read_table(spark, sf_dir, "crawl_pages"), scratch_store(spark)
     table = table_copy(spark, sf_dir)
     outcome = daily.run_daily(crawled, scratch_location(spark, "lake"), table, marts, retry_delay=0)
@@ -117,7 +141,10 @@ def daily_run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def lake_replay_load(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Merge every CSV file of the lake into the postings, without crawling again."""
+    """Merge every CSV file of the lake into the postings, without crawling again.
+
+    A posting takes its first row by file name. Unreadable files and overlong rows are set aside.
+    """
     table = table_copy(spark, sf_dir)
     files = lake.run_files(read_table(spark, sf_dir, "lake_files"))
     loads.load_files(files, table, TRIAL_BATCH_TIME)
@@ -125,7 +152,10 @@ def lake_replay_load(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def local_csv_load(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Merge the folder of CSV exports, many without business keys, into the postings."""
+    """Merge the folder of CSV exports, many without business keys, into the postings.
+
+    Only files directly in ``data/raw/`` count. Missing keys are computed from title and company.
+    """
     table = table_copy(spark, sf_dir)
     files = lake.files_directly_in(read_table(spark, sf_dir, "lake_files"), EXPORT_FOLDER)
     loads.load_files(files, table, TRIAL_BATCH_TIME)
@@ -151,17 +181,26 @@ def warehouse_database_sync(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def quarantine_bad_files(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every lake file's status, record count and run time; unreadable files go on a list."""
+    """Every lake file's status, record count and run time; unreadable files go on a list.
+
+    ``status`` is ``ok``, ``bad_encoding``, ``empty``, ``open_quote`` or ``surplus_fields``.
+    """
     return lake_care.quarantine_files(read_table(spark, sf_dir, "lake_files"), scratch_store(spark))
 
 
 def scan_csv_lake(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The records of all readable lake files, whatever their headers, with file and position."""
+    """The records of all readable lake files, whatever their headers, with file and position.
+
+    Absent columns and the usual spellings of a missing value are null; keys are not filled in.
+    """
     return lake.scan_lake(read_table(spark, sf_dir, "lake_files")).drop("file_time")
 
 
 def lake_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Archive every run's cards as CSV, and return what reading the archive gives."""
+    """Archive every run's cards as CSV, and return what reading the archive gives.
+
+    Text survives unchanged, except that CSV cannot tell empty text from null.
+    """
     location = scratch_location(spark, "lake")
     archive.archive_cards(read_table(spark, sf_dir, "scraped_jobs"), location)
     return archive.read_archive(spark, location)
@@ -179,13 +218,20 @@ def lake_compaction(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def lake_warehouse_reconcile(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per posting, whether the lake and the warehouse hold it and agree on its offer."""
+    """Per posting, whether the lake and the warehouse hold it and agree on its offer.
+
+    A run writes to both and can fail between the two. ``status`` is ``lake_only``,
+    ``warehouse_only``, ``same`` or ``different``; null, empty and ``N/A`` count as equal.
+    """
     files = read_table(spark, sf_dir, "lake_files")
     return lake_care.reconcile(files, read_table(spark, sf_dir, "raw_jobs"))
 
 
 def dedup_keep_first(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each run's first card of every posting."""
+    """Each run's first card of every posting.
+
+    ``copies`` is how many different cards of the run carry that key.
+    """
     return run_batches(read_table(spark, sf_dir, "scraped_jobs"))
 
 
@@ -195,7 +241,11 @@ def dedup_keep_last(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def upsert_jobs(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Merge a backlog of runs into the postings by business key, keeping ids stable."""
+    """Merge a backlog of runs into the postings by business key, keeping ids stable.
+
+    Known postings take the latest salary, skills and time; unknown ones are inserted. A run with a
+    value too long for the warehouse is left out whole.
+    """
     table = table_copy(spark, sf_dir)
     loads.load_runs(read_table(spark, sf_dir, "scraped_jobs"), table)
     return with_old_ids(table)
@@ -209,7 +259,10 @@ def upsert_keep_known(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def upsert_change_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Merge a backlog of runs and return its net changes, with the values before and after."""
+    """Merge a backlog of runs and return its net changes, with the values before and after.
+
+    ``change_type`` is ``insert`` or ``update``. A posting that was merely seen again is no change.
+    """
     table = table_copy(spark, sf_dir, keep_changes=True)
     before = table.store.version()
     loads.load_runs(read_table(spark, sf_dir, "scraped_jobs"), table)
@@ -227,7 +280,11 @@ def refresh_skill_mart(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def load_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per run: the rows received, left after de-duplication, inserted and updated."""
+    """Per run: the rows received, left after de-duplication, inserted and updated.
+
+    ``delivered_rows`` counts repeated deliveries and ``card_count`` does not. A ``rejected`` run
+    inserts and updates nothing.
+    """
     cards = read_table(spark, sf_dir, "scraped_jobs")
     return loads.preview_load(cards, read_table(spark, sf_dir, "raw_jobs"))
 
@@ -238,12 +295,18 @@ def job_hash_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def job_hash_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Business keys that do not match their title and company, or that merge different postings."""
+    """Business keys that do not match their title and company, or that merge different postings.
+
+    The underscore in the key is ambiguous: ``A_B`` at ``C`` collides with ``A`` at ``B_C``.
+    """
     return audits.suspect_keys(read_table(spark, sf_dir, "scraped_jobs"))
 
 
 def repair_stored_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Write the postings with one row per business key, and how many rows each replaces."""
+    """Write the postings with one row per business key, and how many rows each replaces.
+
+    For tables that predate the key: the lowest id keeps its name and takes the offer scraped last.
+    """
     repaired = one_row_per_key(read_table(spark, sf_dir, "raw_jobs"))
     return scratch_store(spark).publish(POSTINGS, repaired)
 
@@ -254,7 +317,11 @@ def dq_unique_job_hash(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def dq_failing_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The stored postings behind each failed staging check."""
+    """The stored postings behind each failed staging check.
+
+    ``check_name`` is ``job_hash_not_null``, ``title_not_null`` or ``job_hash_unique``; only the
+    last has ``copies``.
+    """
     return audits.failing_postings(read_table(spark, sf_dir, "raw_jobs"))
 
 

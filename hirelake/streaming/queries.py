@@ -14,7 +14,10 @@ from hirelake.streaming.increments import replay
 
 
 def stream_lake_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Merge each lake file into the postings once, as it arrives."""
+    """Merge each lake file into the postings once, as it arrives.
+
+    The file with the latest time gives a posting's offer, whenever it arrives.
+    """
     table = table_copy(spark, sf_dir)
     ingest.ingest_files(_replay(spark, sf_dir, "lake_files"), table).awaitTermination()
     return with_old_ids(table)
@@ -64,7 +67,10 @@ def stream_new_postings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def stream_salary_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Keep a row for each time that a posting's advertised pay changed."""
+    """Keep a row for each time that a posting's advertised pay changed.
+
+    Sightings without a stated minimum are passed over. A late run corrects the rows around it.
+    """
     store = scratch_store(spark)
     feeds.follow_salary_changes(_replay(spark, sf_dir, "scraped_jobs"), store).awaitTermination()
     return store.read(feeds.SALARY_CHANGES)

@@ -90,7 +90,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
             (day(0.5), 1, "u", None, None),
             (day(1), 1, "u", 200, listing("In a rejected run", "T" * 256)),
             (day(62.1), 9, "u", 200, "<H3 CLASS=imt-3>UX</h3><a class=itag></a><a class=itag>C"),
-            (day(62.1), 10, "u", 200, listing("PHP Dev", salary="7 - 8")),
+            (day(62.1), 2**62, "u", 200, listing("PHP Dev", salary="7 - 8")),
         ],
         "lake_files": [
             ("raw/jobs_20250127_000000.csv", day(30), csv_body([0, 1, 2, 3, 4])),

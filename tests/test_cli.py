@@ -94,6 +94,14 @@ def test_followers_can_take_turns_on_one_store(run, store):
         assert store.read(name).count() == 1
 
 
+def test_history_and_reach(spark, run, store, tmp_path):
+    run("build-history", "cards", "store")
+    assert_rows(store.read("posting_versions").select("version_no", "salary"), [(1, "1"), (2, "2")])
+    run("sketch-reach", "cards", "store")
+    run("reach", "store", "output", first_month="2024-12", last_month="2025-01")
+    assert_rows(spark.read.parquet(str(tmp_path / "output")), [("Go", 1, 1)])
+
+
 def test_sync_database(spark, run):
     with embedded_database(spark) as database:
         run("sync-database", "cards", url=database.url)
