@@ -5,6 +5,7 @@ WITH records AS (
     FROM {{parsed_files}} WHERE status = 'ok'
 ),
 nulled AS (
+    -- The usual spellings of "no value" in CSV exports.
     SELECT * REPLACE ([
         if(cell IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND',
                     '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null'),

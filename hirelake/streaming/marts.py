@@ -7,7 +7,7 @@ never rebuilt, and state and mart change in one commit.
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -78,12 +78,17 @@ def follow_role_demand(
         )
         arrived, mentioned = prepare_lookup(listed.distinct(), "job_hash")
         both = known_and_new(stored_or_empty(draft, _ROLE_DAYS, arrived, mentioned), arrived)
-        starts = F.explode(F.sequence(F.date_sub("day", days - 1), "day")).alias("period_start")
-        gains = _only_new(both.select("job_hash", starts, "job_role", "is_new"))
-        deltas = gains.groupBy("period_start", "job_role").agg(F.count("*").alias("job_count"))
+        added = checkpoint(_added_periods(both, days))
+        deltas = (
+            added.where("first_period <= last_period")
+            .groupBy("job_role", "first_period", "last_period")
+            .agg(F.count("*").alias("job_count"))
+            .withColumn("period_start", F.explode(F.sequence("first_period", "last_period")))
+            .select("period_start", "job_role", "job_count")
+        )
         side_by_side(
             draft.spark,
-            lambda: draft.append(_ROLE_DAYS, _only_new(both)),
+            lambda: draft.append(_ROLE_DAYS, added.select(arrived.columns)),
             lambda: _add_to(draft, ROLE_DEMAND, deltas),
         )
 
@@ -114,7 +119,20 @@ def _add_to(draft: Draft, name: str, deltas: DataFrame) -> None:
     draft.replace(name, merge.add_counts(stored_or_empty(draft, name, deltas), deltas, "job_count"))
 
 
-def _only_new(rows: DataFrame) -> DataFrame:
-    """The distinct rows that occur only with ``is_new`` set."""
-    key = [name for name in rows.columns if name != "is_new"]
-    return rows.groupBy(key).agg(F.bool_and("is_new").alias("is_new")).where("is_new").select(key)
+def _added_periods(listed: DataFrame, days: int) -> DataFrame:
+    """Each posting's new days, with the starts of the periods that they newly bring it into.
+
+    A period belongs to the earliest of the posting's days in it, and is new if none is known.
+    """
+    posting = Window.partitionBy("job_hash", "job_role")
+    known_day = F.when(~F.col("is_new"), F.col("day"))
+    neighbours = {
+        "previous": F.lag("day").over(posting.orderBy("day", "is_new")),
+        "next_known": F.min(known_day).over(posting.orderBy(F.desc("day"))),
+    }
+    periods = {
+        "first_period": F.greatest(F.date_sub("day", days - 1), F.date_add("previous", 1)),
+        "last_period": F.least("day", F.date_sub("next_known", days)),
+    }
+    added = listed.withColumns(neighbours).where("is_new AND day IS DISTINCT FROM previous")
+    return added.withColumns(periods)

@@ -3,7 +3,6 @@
 from collections import Counter
 from collections.abc import Iterable
 from datetime import datetime, timedelta
-from itertools import count
 
 import duckdb
 import pyarrow as pa
@@ -53,20 +52,6 @@ def listing(*titles: str, salary: str = "Negotiable") -> str:
     return "".join(f'<div><h3 class="imt-3">{title}</h3>{details}</div>' for title in titles)
 
 
-def crash_once(monkeypatch, owner, name: str, after: bool = False) -> None:
-    """Make the next call of a function fail, instead of doing its work or ``after`` it."""
-    original, calls = getattr(owner, name), count()
-
-    def unreliable(*args, **kwargs):
-        if next(calls):
-            return original(*args, **kwargs)
-        if after:
-            original(*args, **kwargs)
-        raise ConnectionError("a failure made up for the test")
-
-    monkeypatch.setattr(owner, name, unreliable)
-
-
 def as_arrow(schema: str, rows: Iterable[tuple]) -> pa.Table:
     """Rows under a DDL schema, or under the schema of the input table of that name."""
     fields = to_arrow_schema(StructType.fromDDL(TABLE_SCHEMAS.get(schema, schema)))

@@ -11,7 +11,8 @@ from hirelake.plans import loads
 from hirelake.plans.postings import changes_since
 from hirelake.sources.archive import read_archive
 from hirelake.sources.store import Draft
-from tests.support import assert_rows, card, crash_once, day, frame, listing, posting
+from tests.crashes import crash_once
+from tests.support import assert_rows, card, day, frame, listing, posting
 
 STORED = [
     posting(3, "a", "Old title", salary="1", skills="Go", at=day(99)),

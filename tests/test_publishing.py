@@ -3,7 +3,8 @@ import pytest
 from hirelake.plans import daily, loads, publishing
 from hirelake.plans.models import SALARY_MART, SKILL_MART
 from hirelake.sources.store import Draft
-from tests.support import assert_rows, card, crash_once, day, frame, listing, posting
+from tests.crashes import crash_once
+from tests.support import assert_rows, card, day, frame, listing, posting
 
 GOOD = [posting(1, "a", salary="1 - 4", skills="Go"), posting(2, "b", salary="2", skills="Go, C")]
 GOOD_SKILLS = [("Go", 2), ("C", 1)]

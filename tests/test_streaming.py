@@ -16,12 +16,12 @@ from hirelake.sources.store import Draft
 from hirelake.sources.tables import stream_parquet
 from hirelake.streaming import feeds, ingest, marts
 from hirelake.streaming.increments import replay
+from tests.crashes import crash_once
 from tests.support import (
     as_arrow,
     assert_matches_sql,
     assert_rows,
     card,
-    crash_once,
     day,
     frame,
     listing,
@@ -49,7 +49,7 @@ def shuffled_cards():
             salary=pick.choice([None, "N/A", "1", "1 - 5", "2 - 900", "-7", "8" * 101]),
             skills=pick.choice([None, "N/A", "Go", "Go, C", f"Only{run}"]),
         )
-        for run in range(0, 24, 3)
+        for run in (0, 1, 6, 7, 13, 14, 17, 25)
         for row_no in range(12)
     ]
     cards += cards[::5]
