@@ -41,16 +41,16 @@ def most_demanded_by_role(staging: DataFrame, limit: int = 10) -> DataFrame:
 def folded_mart(staging: DataFrame) -> DataFrame:
     """The skills mart with the spellings of a skill counted as one, shown by its commonest."""
     keys, index = F.col("keys"), F.col("index")
+    # A posting with several spellings of one skill counts under the first. Few have any, so the
+    # search for it is skipped where all keys differ.
+    is_first = F.col("all_differ") | (F.array_position(keys, keys[index]) == index + 1)
     spellings = (
         staging.select(skill_list("raw_skills").alias("names"))
         .withColumn("keys", F.transform("names", spelling_key))
-        .select(keys, F.posexplode("names").alias("index", "skill_name"))
+        .withColumn("all_differ", F.size(F.array_distinct(keys)) == F.size(keys))
+        .select(keys, "all_differ", F.posexplode("names").alias("index", "skill_name"))
         .groupBy(keys[index].alias("skill_key"), "skill_name")
-        .agg(
-            F.count("*").alias("listed"),
-            # A posting with several spellings of one skill counts under the first.
-            F.count_if(F.array_position(keys, keys[index]) == index + 1).alias("listed_first"),
-        )
+        .agg(F.count("*").alias("listed"), F.count_if(is_first).alias("listed_first"))
     )
     return (
         spellings.groupBy("skill_key")

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from hirelake.analytics.skills import folded_mart
 from hirelake.functions.skills import MIN_POSTINGS, skill_list, spelling_key
 from hirelake.functions.titles import title_words
+from hirelake.operators import baskets
 from hirelake.operators.joins import join_totals
 from hirelake.operators.ranking import top_per_group
-from hirelake.sources.scratch import counting, materialize
+from hirelake.sources.scratch import materialize, measuring
 
 # A context describes a skill only if this share of its postings list the skill. Postings list a
 # handful of skills, so a context describes a few hundred at most, however large the vocabulary.
@@ -22,8 +23,6 @@ MIN_CONTEXT_SHARE = 0.02
 # Two skills that never meet avoid each other by half if chance gave them this many postings.
 _DOUBT = 2
 
-_TAG = "tag:"
-
 
 def find_substitutes(staging: DataFrame, limit: int = 5, min_score: float = 0.05) -> DataFrame:
     """For each skill, its best substitutes by ``score``: ``similarity`` times ``avoidance``.
@@ -32,20 +31,23 @@ def find_substitutes(staging: DataFrame, limit: int = 5, min_score: float = 0.05
     share none of the many postings that chance would give them, and 0 if they share as many.
     """
     keys = F.array_remove(F.array_distinct(F.transform(skill_list("raw_skills"), spelling_key)), "")
-    listed = staging.select(keys.alias("skills"), title_words("title").alias("words"))
-    postings, total = counting(materialize, listed.where(F.size("skills") > 0))
+    listed = staging.select("job_id", keys.alias("skills"), title_words("title").alias("words"))
+    postings, total = measuring(materialize, listed, F.count_if(F.size("skills") > 0))
     skills = materialize(
         folded_mart(staging).where(F.col("job_count") >= MIN_POSTINGS).drop("spelling_count")
     )
-    together = _context_counts(postings, skills.toDF("skill", "name", "jobs").drop("name"))
-
-    meetings = together.where(F.col("context").startswith(_TAG)).select(
-        "skill", F.substr("context", F.lit(len(_TAG) + 1)).alias("other"), "shared_jobs"
+    sizes = skills.drop("display_name")
+    meetings = _meetings(postings, sizes.toDF("item", "jobs"))
+    # A skill's contexts are title words and other tags; no word contains a colon.
+    tag_contexts = meetings.join(sizes.toDF("other", "context_jobs"), "other").selectExpr(
+        "concat('tag:', other) AS context", "skill", "shared_jobs", "context_jobs"
     )
+    contexts = tag_contexts.unionByName(_word_contexts(postings))
+
     expected = F.col("jobs") / total * F.col("other_jobs")
     avoidance = (expected - F.coalesce("shared_jobs", F.lit(0))) / (expected + _DOUBT)
     scored = (
-        _similarities(together, total)
+        _similarities(contexts.join(sizes.toDF("skill", "jobs"), "skill"), total)
         .join(meetings, ["skill", "other"], "left")
         .join(skills.toDF("skill", "skill_name", "jobs"), "skill")
         .join(skills.toDF("other", "substitute", "other_jobs"), "other")
@@ -59,19 +61,24 @@ def find_substitutes(staging: DataFrame, limit: int = 5, min_score: float = 0.05
     )
 
 
-def _context_counts(postings: DataFrame, skills: DataFrame) -> DataFrame:
-    """Per skill and context (a title word or another tag): the postings with either and both."""
-    tags = F.transform("skills", lambda skill: F.concat(F.lit(_TAG), skill))
-    contexts = postings.select("skills", F.explode(F.concat("words", tags)).alias("context"))
-    sizes = contexts.groupBy("context").agg(F.count("*").alias("context_jobs"))
-    return materialize(
-        contexts.join(materialize(sizes.where(F.col("context_jobs") >= MIN_POSTINGS)), "context")
-        .withColumn("skill", F.explode("skills"))
-        .where(F.col("context") != F.concat(F.lit(_TAG), "skill"))
-        .groupBy("skill", "context", "context_jobs")
+def _meetings(postings: DataFrame, common: DataFrame) -> DataFrame:
+    """The ``shared_jobs`` of every two common skills, as ``skill`` and ``other`` both ways."""
+    sets = baskets.to_baskets(postings, "job_id", F.col("skills"))
+    return materialize(baskets.pair_counts(baskets.restricted_to(sets, common))).selectExpr(
+        "stack(2, item_a, item_b, item_b, item_a) AS (skill, other)", "weight AS shared_jobs"
+    )
+
+
+def _word_contexts(postings: DataFrame) -> DataFrame:
+    """Per common title word and skill: the postings with the word, and those with both."""
+    worded = postings.where(F.size("skills") > 0).withColumn("context", F.explode("words"))
+    sizes = worded.groupBy("context").agg(F.count("*").alias("context_jobs"))
+    shared = (
+        worded.withColumn("skill", F.explode("skills"))
+        .groupBy("context", "skill")
         .agg(F.count("*").alias("shared_jobs"))
-        .join(skills, "skill")
     )
+    return join_totals(shared, sizes.where(F.col("context_jobs") >= MIN_POSTINGS), "context")
 
 
 def _similarities(together: DataFrame, postings: int) -> DataFrame:

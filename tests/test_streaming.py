@@ -65,7 +65,8 @@ def arrive(spark, tmp_path):
 
     def drop(rows, table="scraped_jobs"):
         if rows:
-            pq.write_table(as_arrow(table, rows), inbox / f"{next(numbers)}.parquet")
+            pq.write_table(as_arrow(table, rows), inbox / "_uploading")
+            (inbox / "_uploading").rename(inbox / f"{next(numbers)}.parquet")
         return stream_parquet(spark, str(inbox), table)
 
     return drop
@@ -147,6 +148,19 @@ def test_a_late_run_between_two_others_moves_a_salary_change(arrive, store):
     assert_rows(changes(card(1, 4, "a", salary="Negotiable")), [(day(2), 1, 2)])
 
 
+def test_a_job_with_an_interval_keeps_running(arrive, store):
+    query = marts.follow_skill_mart(arrive([]), store, every="100 milliseconds")
+    try:
+        for run, skill in enumerate(["Go", "Zig"]):
+            arrive([card(run, 1, "a", skills=skill)])
+            # The first wait can end on a look at the inbox that was already under way.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert_rows(store.read(SKILL_MART), [(skill, 1)])
+    finally:
+        query.stop()
+
+
 def test_lake_ingest_takes_only_new_files(spark, table, tmp_path):
     raw = tmp_path / "lake/raw"
     (raw / "sub").mkdir(parents=True)
