@@ -48,7 +48,8 @@ def folded_mart(staging: DataFrame) -> DataFrame:
         staging.select(skill_list("raw_skills").alias("names"))
         .withColumn("keys", F.transform("names", spelling_key))
         .withColumn("all_differ", F.size(F.array_distinct(keys)) == F.size(keys))
-        .select(keys, "all_differ", F.posexplode("names").alias("index", "skill_name"))
+        # Outer, or Spark would split every list again just to filter out the empty ones first.
+        .select(keys, "all_differ", F.posexplode_outer("names").alias("index", "skill_name"))
         .groupBy(keys[index].alias("skill_key"), "skill_name")
         .agg(F.count("*").alias("listed"), F.count_if(is_first).alias("listed_first"))
     )

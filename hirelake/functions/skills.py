@@ -21,4 +21,4 @@ def skill_list(skills: Column | str) -> Column:
 
 def spelling_key(skill: Column | str) -> Column:
     """What ``NodeJS``, ``Node.js`` and ``node js`` have in common."""
-    return F.translate(F.lower(skill), " \t\N{NO-BREAK SPACE}.-", "")
+    return F.regexp_replace(F.lower(skill), "[ \t\N{NO-BREAK SPACE}.-]", "")

@@ -78,7 +78,7 @@ def _word_contexts(postings: DataFrame) -> DataFrame:
         .groupBy("context", "skill")
         .agg(F.count("*").alias("shared_jobs"))
     )
-    return join_totals(shared, sizes.where(F.col("context_jobs") >= MIN_POSTINGS), "context")
+    return join_totals(shared, sizes, "context").where(F.col("context_jobs") >= MIN_POSTINGS)
 
 
 def _similarities(together: DataFrame, postings: int) -> DataFrame:

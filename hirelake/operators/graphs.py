@@ -39,7 +39,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the low end of every link on to its own least neighbour."""
     least = links.groupBy("high").agg(F.min("low").alias("least")).withColumnRenamed("high", "low")
-    return join_totals(links, least, "low", "left").selectExpr(
+    return join_totals(links, least, "low").selectExpr(
         "high", "coalesce(least, low) AS low", "least IS NOT NULL AS moved"
     )
 

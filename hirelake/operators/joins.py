@@ -1,7 +1,5 @@
 """Joins that stay safe when one side is huge or one key is hot."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,12 +24,10 @@ def prepare_lookup(batch: DataFrame, key: str) -> tuple[DataFrame, RowFilter]:
     return batch, lambda rows: rows.join(wanted, is_wanted, "left_semi")
 
 
-def join_totals(
-    rows: DataFrame, totals: DataFrame, on: str | Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join rows with an aggregate that was grouped by the join key.
+def join_totals(rows: DataFrame, totals: DataFrame, on: str | list[str]) -> DataFrame:
+    """Add to every row the aggregate that was grouped by its key, or nulls if there is none.
 
     Adaptive execution splits a hot key only if both sides come straight from a shuffle. The
     aggregate would reuse its own partitioning, so it is rebalanced first.
     """
-    return rows.join(totals.hint("rebalance"), on if isinstance(on, str) else list(on), how)
+    return rows.join(totals.hint("rebalance"), on, "left")

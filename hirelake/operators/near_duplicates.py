@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from hirelake.operators.dedup import keep_first
 from hirelake.operators.joins import join_totals
+from hirelake.sources.scratch import checkpoint
 
 MAX_SHORT_SIZE = 14
 
@@ -114,7 +115,7 @@ def _rarest_first(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """
     eligible = sets.where(F.size("items") >= ceil((MAX_SHORT_SIZE + 1) * threshold))
     entries = eligible.select("scope", "set_id", F.explode("items").alias("item"))
-    return (
+    return checkpoint(
         join_totals(entries, entries.groupBy("scope", "item").count(), ["scope", "item"])
         .groupBy("scope", "set_id")
         .agg(

@@ -27,7 +27,7 @@ def failing_postings(postings: DataFrame) -> DataFrame:
         F.col("id").alias("job_id"), "job_hash", F.col("job_title").isNull().alias("untitled")
     )
     return (
-        join_totals(keys, repeated_values(keys, "job_hash"), "job_hash", "left")
+        join_totals(keys, repeated_values(keys, "job_hash"), "job_hash")
         .select("job_id", F.explode(failed_checks).alias("check_name"), "job_hash", "copies")
         .where(F.col("check_name").isNotNull())
         .withColumn("copies", F.when(F.col("check_name") == "job_hash_unique", F.col("copies")))
@@ -67,7 +67,7 @@ def suspect_keys(cards: DataFrame) -> DataFrame:
         .distinct()
     )
     return (
-        join_totals(named, repeated_values(named, "job_hash"), "job_hash", "left")
+        join_totals(named, repeated_values(named, "job_hash"), "job_hash")
         .withColumn("expected_hash", business_key())
         .withColumn("mismatched", F.col("job_hash") != F.col("expected_hash"))
         .withColumn("collides", F.col("copies").isNotNull())
