@@ -60,7 +60,8 @@ def folded_mart(staging: DataFrame) -> DataFrame:
             F.count("*").alias("spelling_count"),
             F.sum("listed_first").alias("job_count"),
         )
-        .where("skill_key != ''")
+        # Tested on the name, because a filter on the key would likewise be copied to the scan.
+        .where(spelling_key("display_name") != "")
     )
 
 
