@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 from hirelake.llm.arrays import text_batches
 from hirelake.llm.blocks import CountOf, TextBlocks
+from hirelake.llm.components import linked_components
 from hirelake.llm.inputs import document_texts
 from hirelake.llm.shingles import least_overlap, prefix_signatures, shingle_sets
-from hirelake.operators.graphs import connected_components
 from hirelake.operators.joins import join_totals
 from hirelake.sources.scratch import materialize
 from hirelake.sources.tables import no_rows
@@ -31,6 +31,10 @@ from hirelake.sources.tables import no_rows
 # The holders of one signature are paired in tiles of about this many.
 TILE_DOCUMENTS = 256
 
+# Comparing two postings costs about a hundredth of what a round of pivots costs per posting.
+PAIRS_PER_POSTING = 32
+
+_POSTING = ("doc_id", "size", "reach", "component")
 _BYTES_PER_WORD = 6
 _BATCH_BYTES = 1 << 19
 _SETS = "doc_id long, size long, shared array<long>, signature array<long>, reach array<long>"
@@ -57,7 +61,7 @@ def similarity_groups(
         raise ValueError("width must be positive, and percent between 1 and 100")
     blocks = TextBlocks.of(document_texts(docs))
     sets = materialize(_indexed_sets(blocks, width, percent, sorted(class_limits)))
-    components = _components(sets.where("shared IS NOT NULL"), percent)
+    components = _components(sets.where("reach IS NOT NULL"), percent)
     originals = sets.join(components, "doc_id", "left").selectExpr(
         "doc_id", "size AS n_shingles", "coalesce(component, doc_id) AS component_id"
     )
@@ -98,36 +102,62 @@ def _indexed_sets(
 def _components(sets: DataFrame, percent: int) -> DataFrame:
     """The ``component`` of every ``doc_id`` that has a link.
 
-    Rounds of pivots go on while more pairs are undecided than the index has entries, and each
+    Rounds of pivots go on while the undecided pairs far outnumber the index's postings, and each
     round at least halves them. Whatever is undecided then is paired in full.
     """
     postings = sets.selectExpr(
         "doc_id", "size", "inline(arrays_zip(signature, reach))", "doc_id AS component"
     )
     components = no_rows(sets.sparkSession, "doc_id long, component long")
-    affordable, undecided = sets.agg(F.sum(F.size("reach"))).first()[0], float("inf")
-    if not affordable:
+    set_count, posting_count = sets.agg(F.count("*"), F.sum(F.size("reach"))).first()
+    if not posting_count:
         return components
+    undecided = float("inf")
     for round_no in count():
-        links = _verified(_pivot_pairs(postings, percent, round_no), sets, percent)
-        components = _connected(components, links)
+        postings = materialize(_with_pivots(postings, percent, round_no))
+        links = _verified(_pivot_pairs(postings, percent), sets, percent)
+        components = linked_components(links.union(components), 2 * set_count)
         postings = (
             postings.join(components.withColumnRenamed("component", "joined"), "doc_id", "left")
             .withColumn("component", F.coalesce("joined", "doc_id"))
-            .select("signature", "doc_id", "size", "reach", "component")
+            .select("signature", *_POSTING)
         )
         mixed = materialize(_mixed_signatures(postings))
         before, undecided = undecided, mixed.agg(F.sum("undecided")).first()[0]
         if not undecided:
             return components
-        postings = materialize(postings.join(mixed.drop("undecided"), "signature"))
-        if undecided <= affordable or 2 * undecided > before:
+        postings = postings.join(mixed, "signature")
+        if undecided <= PAIRS_PER_POSTING * posting_count or 2 * undecided > before:
             break
-    return _connected(components, _verified(_undecided_pairs(postings, percent), sets, percent))
+    pairs = materialize(_undecided_pairs(materialize(postings), percent))
+    if not (pair_count := pairs.count()):
+        return components
+    links = _verified(pairs, sets, percent)
+    return linked_components(links.union(components), pair_count + set_count)
 
 
-def _posting() -> Column:
-    return F.struct("doc_id", "size", "reach", "component")
+def _with_pivots(postings: DataFrame, percent: int, round_no: int) -> DataFrame:
+    """The postings that some other holder of their signature could match, each with that
+    signature's pivot as ``partner``.
+
+    In the first round the pivot is the holder with least of its own before the signature, which
+    is the original where there is one. Later rounds draw their pivots at random.
+    """
+    turn = F.xxhash64("doc_id", F.lit(round_no)) if round_no else F.expr("-reach / size")
+    # A posting can match only sets whose size times `percent` is within its slack.
+    slack = F.col("reach") * (100 + percent) - F.col("size") * percent
+    signatures = postings.groupBy("signature").agg(
+        F.min(F.struct(turn.alias("turn"), *_POSTING)).alias("partner"),
+        F.min("size").alias("least_size"),
+        F.max(slack).alias("most_slack"),
+        F.count("*").alias("holders"),
+    )
+    return (
+        join_totals(postings, signatures.where("holders > 1"), "signature")
+        .where(slack >= F.col("least_size") * percent)
+        .where(F.col("most_slack") >= F.col("size") * percent)
+        .select("signature", *_POSTING, "partner")
+    )
 
 
 def _may_link(percent: int) -> Column:
@@ -137,21 +167,10 @@ def _may_link(percent: int) -> Column:
     return (F.col("component") != F.col("partner.component")) & suffices
 
 
-def _pivot_pairs(postings: DataFrame, percent: int, round_no: int) -> DataFrame:
-    """At most one ``partner_id`` per ``doc_id``: the first among the pivots of its signatures.
-
-    The first round prefers small sets, which have least besides what the holders have in common.
-    Later rounds draw their pivots afresh.
-    """
-    turn = F.xxhash64("doc_id", F.lit(round_no)) if round_no else F.col("size")
-    pivot = F.min(F.struct(turn.alias("turn"), _posting().alias("partner")))
-    pivots = postings.groupBy("signature").agg(pivot.alias("pivot")).select("signature", "pivot.*")
-    return (
-        join_totals(postings, pivots, "signature")
-        .where(_may_link(percent))
-        .groupBy("doc_id")
-        .agg(F.min(F.struct("turn", "partner.doc_id"))["doc_id"].alias("partner_id"))
-    )
+def _pivot_pairs(postings: DataFrame, percent: int) -> DataFrame:
+    """At most one ``partner_id`` per ``doc_id``: the first among the pivots of its signatures."""
+    first = F.min_by("partner.doc_id", "partner.turn").alias("partner_id")
+    return postings.where(_may_link(percent)).groupBy("doc_id").agg(first)
 
 
 def _mixed_signatures(postings: DataFrame) -> DataFrame:
@@ -177,7 +196,9 @@ def _undecided_pairs(postings: DataFrame, percent: int) -> DataFrame:
     component are never held against each other.
     """
     outsiders = postings.where("component != largest").select(
-        "signature", F.expr("explode(sequence(0L, tiles - 1)) AS tile"), _posting().alias("partner")
+        "signature",
+        F.expr("explode(sequence(0L, tiles - 1)) AS tile"),
+        F.struct(*_POSTING).alias("partner"),
     )
     return (
         postings.withColumn("tile", F.pmod(F.xxhash64("doc_id"), "tiles"))
@@ -192,21 +213,12 @@ def _undecided_pairs(postings: DataFrame, percent: int) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs that are similar enough, as links."""
+    """The pairs that are similar enough."""
     partners = sets.selectExpr("doc_id AS partner_id", "size AS partner_size", "shared AS theirs")
     overlap = F.size(F.array_intersect("shared", "theirs")).cast("long")
     return (
         pairs.join(partners, "partner_id")
         .join(sets.select("doc_id", "size", "shared"), "doc_id")
         .where(overlap * (100 + percent) >= (F.col("size") + F.col("partner_size")) * percent)
-        .selectExpr("doc_id AS node_a", "partner_id AS node_b")
+        .select("doc_id", "partner_id")
     )
-
-
-def _connected(components: DataFrame, links: DataFrame) -> DataFrame:
-    """The components once ``links`` are added to them."""
-    links = materialize(links)
-    if links.isEmpty():
-        return components
-    known = components.where("doc_id != component").toDF("node_a", "node_b")
-    return materialize(connected_components(links.union(known)).toDF("doc_id", "component"))
