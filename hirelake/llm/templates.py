@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 from hirelake.llm.arrays import text_batches
 from hirelake.llm.subtrees import Outline, Subtree
 from hirelake.llm.url_filter import split_url
-from hirelake.sources.scratch import materialize
+from hirelake.operators.joins import join_totals
+from hirelake.sources.scratch import materialize, measuring
 from hirelake.sources.tables import spread
 
 # A subtree on at least this share of its host's pages is part of the fixed layout.
 SITE_WIDE_SHARE = 0.5
 
-# A host's templates are held in this many copies, so its pages spread over as many tasks.
-SALTS = 16
+# Templates are broadcast up to this size, so that pages stay where they are read.
+MAX_BROADCAST_BYTES = 64 << 20
 
 _BATCH_BYTES = 1 << 20
 
@@ -47,12 +48,17 @@ def extract_main_text(pages: DataFrame, min_pages: int = 3, min_share: float = 0
         )
     )
     # A host has at most 1 / min_share times as many templates as its average page has subtrees.
-    templates = (
+    templates, size = measuring(
+        materialize,
         site_templates(pages, min_pages, min_share)
         .groupBy("host")
-        .agg(F.collect_list(F.struct("subtree", "share")).alias("templates"))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        .agg(F.collect_list(F.struct("subtree", "share")).alias("templates")),
+        F.expr("coalesce(sum(64 + octet_length(host) + 32 * size(templates)), 0)"),
     )
+    if size <= MAX_BROADCAST_BYTES:
+        pages = pages.join(F.broadcast(templates), "host", "left")
+    else:
+        pages = join_totals(pages, templates, "host")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, _BATCH_BYTES):
@@ -65,11 +71,7 @@ def extract_main_text(pages: DataFrame, min_pages: int = 3, min_share: float = 0
             columns = [batch["page_id"], batch["url"], *map(list, zip(*found))]
             yield pa.record_batch(columns, ["page_id", "url", "text", "template_blocks"])
 
-    return (
-        pages.withColumn("salt", F.pmod(F.hash("page_id", "url"), F.lit(SALTS)))
-        .join(materialize(templates), ["host", "salt"], "left")
-        .mapInArrow(extract, "page_id long, url string, text string, template_blocks long")
-    )
+    return pages.mapInArrow(extract, "page_id long, url string, text string, template_blocks long")
 
 
 def site_templates(pages: DataFrame, min_pages: int, min_share: float) -> DataFrame:
