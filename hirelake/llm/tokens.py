@@ -3,6 +3,7 @@
 import json
 import os
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -22,8 +23,10 @@ from hirelake.llm.arrays import (
 )
 from hirelake.sources.tables import spread
 
-_BATCH_BYTES = 12 << 20
+_BATCH_BYTES = 18 << 20
 _STEP_BYTES = 1 << 19
+_WORDS_PER_STRING = 128
+_NO_IDS = np.empty(0, "<u4")
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 # The last byte but one of every white-space character beyond ASCII, in UTF-8.
@@ -77,21 +80,24 @@ class Encoder:
         self._tokenizer, self._by_word = Tokenizer.from_str(definition), by_word
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        # A byte-level token is spelt with one character per byte; an added one is plain text.
+        sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
+        for number, token in self._tokenizer.get_added_tokens_decoder().items():
+            sizes[number] = len(token.content.encode())
+        self._token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(np.int32)
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """For consecutive slices of the texts: their ids end to end, and the number per text."""
         if not self._by_word:
             for rows in bounded_slices(pc.binary_length(texts).to_numpy(), _STEP_BYTES):
-                whole = self._tokenizer.encode_batch_fast(
-                    texts[rows].to_pylist(), add_special_tokens=False
-                )
-                ids = [np.array(text.ids, "<u4") for text in whole]
-                yield rows, np.concatenate(ids), np.array([len(part) for part in ids])
+                yield rows, *self._encode_whole(texts[rows])
             return
         data, bounds = flat_bytes(texts)
-        cuts = _word_bounds(data, bounds)
+        is_cut = _may_cut(data)
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()
-        ids, sizes = self._encode_words(words.dictionary.view(pa.string()))
+        ids, sizes = self._encode_words(words.dictionary)
         starts, codes = bounds_of(sizes), words.indices.to_numpy()
         first_words = np.searchsorted(cuts, bounds)
         for rows in bounded_slices(np.diff(bounds), _STEP_BYTES):
@@ -101,13 +107,23 @@ class Encoder:
             yield rows, ids[ranges(starts[used], sizes[used])], counts
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids, sizes = [np.empty(0, "<u4")], [np.empty(0, np.int64)]
-        for start in range(0, len(words), 512):
-            some = words[start : start + 512].to_pylist()
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, "<u4"))
-            sizes.append(np.bincount(encoding.word_ids, minlength=len(some)))
-        return np.concatenate(ids), np.concatenate(sizes)
+        """The ids of all words end to end, and their number per word.
+
+        Words are encoded in long strings wherever they cannot merge, which is several times faster
+        than one by one. The tokens' lengths in bytes then tell where each word ends.
+        """
+        data, bounds = flat_bytes(words)
+        is_apart = ~_may_cut(data)[bounds]
+        is_apart[::_WORDS_PER_STRING] = True
+        strings = binary_array(data, bounds[is_apart]).view(pa.string())
+        steps = bounded_slices(np.diff(bounds[is_apart]), _STEP_BYTES // 16)
+        ids = np.concatenate([_NO_IDS, *(self._encode_whole(strings[rows])[0] for rows in steps)])
+        return ids, np.diff(np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
+
+    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encoded = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(text.ids for text in encoded), _NO_IDS.dtype)
+        return ids, np.array([len(text) for text in encoded])
 
 
 def _splits_before_spaces(definition: dict) -> bool:
@@ -124,14 +140,13 @@ def _splits_before_spaces(definition: dict) -> bool:
     )
 
 
-def _word_bounds(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The bounds of the texts, and every space that surely follows no white space."""
+def _may_cut(data: np.ndarray) -> np.ndarray:
+    """For every position and the end: whether a space there surely follows no white space."""
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = (data[1:] == 0x20) & (data[:-1] > 0x20)
     after_wide = np.flatnonzero(is_cut[1:-1] & (data[:-1] >= 0x80)) + 1
     is_cut[after_wide] = ~np.isin(data[after_wide - 2], _WIDE_SPACE_BYTES)
-    is_cut[bounds] = True
-    return np.flatnonzero(is_cut)
+    return is_cut
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, size: int) -> pa.RecordBatch:
