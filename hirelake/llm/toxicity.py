@@ -1,22 +1,24 @@
 """Toxicity scores from a bidirectional recurrent network over overlapping windows of words.
 
-A word enters the network as its own embedding next to the pooled embeddings of its character
+A word enters the network as its own embedding next to the summed embeddings of its character
 n-grams, which carry over to inflected and misspelt forms. A document is as toxic as its worst
 window, so an insult counts the same in a line and in a book.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from hirelake.llm.arrays import bounds_of, opens_run, text_batches
 from hirelake.llm.inputs import document_texts
 from hirelake.llm.recurrent import Adam, ForwardPass, Weights, initial_weights, sigmoid
 from hirelake.llm.sampling import labelled_sample
-from hirelake.llm.windows import SLOT_BITS, WindowedTexts
+from hirelake.llm.windows import SLOT_BITS, UNKNOWN, Vocabulary, WindowedTexts
 from hirelake.sources.tables import spread
 
 EMBEDDING_SIZE = 4
@@ -24,22 +26,24 @@ HIDDEN_SIZE = 8
 
 _BATCH_BYTES = 2 << 20
 _SCORED_WINDOWS = 2048
-_TRAINED_WINDOWS = 96
-_EPOCHS, _STEPS_PER_EPOCH = 4, 50
-_NETWORK_RATE, _EMBEDDING_RATE = 0.03, 0.05
+_WINDOWS_PER_POOL = (32, 56, 8)
+_FOLDS, _EPOCHS, _STEPS_PER_EPOCH = 5, 15, 20
+_NETWORK_RATE, _EMBEDDING_RATE = 0.03, 0.02
+_EVIDENCE_SCALE = 4
+_DOUBTED_SHARE = 0.05
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The embeddings of hashed words and character n-grams, and the network above them."""
+    """The embeddings of known words and character n-grams, and the network above them."""
 
-    words: np.ndarray
-    grams: np.ndarray
+    vocabulary: Vocabulary
+    embeddings: np.ndarray
     network: Weights
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """For each text, the highest probability among its windows; 0 without words."""
-        windowed, scores = WindowedTexts.of(texts), np.zeros(len(texts))
+        windowed, scores = WindowedTexts.of(texts, self.vocabulary), np.zeros(len(texts))
         logits = self.window_logits(windowed).astype(np.float64)
         np.maximum.at(scores, windowed.window_texts, sigmoid(logits))
         return scores
@@ -58,8 +62,8 @@ class ToxicityModel:
     def embed(self, texts: WindowedTexts, codes: np.ndarray) -> np.ndarray:
         """The input vectors of some distinct words."""
         slots, counts = texts.grams_of(codes)
-        spelling = np.add.reduceat(self.grams.take(slots, axis=0), bounds_of(counts)[:-1])
-        return np.hstack((self.words.take(texts.word_slots[codes], axis=0), spelling))
+        spelling = np.add.reduceat(self.embeddings.take(slots, axis=0), bounds_of(counts)[:-1])
+        return np.hstack((self.embeddings.take(texts.word_slots[codes], axis=0), spelling))
 
 
 def fit_toxicity(
@@ -79,7 +83,8 @@ def fit_toxicity(
     sample = labelled_sample(
         docs, verdicts.where("toxic IN (0, 1)"), "toxic", max_documents, max_bytes
     )
-    return train(sample.texts, np.array(sample.labels, bool), seed)
+    odds = (sample.population[1] + 1) / (sample.population[0] + 1)
+    return train(sample.texts, np.array(sample.labels, bool), odds, seed)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -97,38 +102,75 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return spread(document_texts(docs)).mapInArrow(score, "doc_id long, score double")
 
 
-def train(texts: pa.Array, is_toxic: np.ndarray, seed: int = 0) -> ToxicityModel:
-    """Fit a model to texts that are labelled as a whole.
+def train(texts: pa.Array, is_toxic: np.ndarray, odds: float, seed: int = 0) -> ToxicityModel:
+    """Fit a model to texts labelled as a whole, from a corpus with these ``odds`` of toxic text.
 
-    No label says where a text is toxic. So each epoch learns from every text's highest-scoring
-    window: the likeliest culprit of a toxic text, and the hardest case of a clean one.
+    The first component of every embedding is not learned but counted: how surely the word or
+    n-gram marks toxic texts. An epoch trains on one fold of the texts with the counts of the other
+    folds, so the network meets that evidence as imperfect as it is on new texts.
     """
-    random, windowed = np.random.default_rng(seed), WindowedTexts.of(texts)
-    embeddings = np.zeros((2, 1 << SLOT_BITS, EMBEDDING_SIZE), np.float32)
-    model = ToxicityModel(*embeddings, initial_weights(2 * EMBEDDING_SIZE, HIDDEN_SIZE, random))
-    in_toxic_text = is_toxic[windowed.window_texts]
-    if in_toxic_text.all() or not in_toxic_text.any():
+    random, parts = np.random.default_rng(seed), _folds(texts, is_toxic)
+    model = ToxicityModel(
+        Vocabulary.of(map(texts.take, parts) if parts else [texts[:0]]),
+        np.zeros((1 << SLOT_BITS, EMBEDDING_SIZE), np.float32),
+        initial_weights(2 * EMBEDDING_SIZE, HIDDEN_SIZE, random),
+    )
+    if not parts:
         model.network["intercept"] -= 10
         return model
 
-    model.words[:, 0], model.grams[:, 0] = _evidence(windowed, is_toxic)
-    suspicion = model.embed(windowed, np.arange(len(windowed.word_slots))).sum(axis=1)
-    codes, is_word = windowed.words_in(slice(None))
-    logits = (suspicion[codes] * is_word).max(axis=0)
-    optimizer = Adam(model.network)
+    folds = [(WindowedTexts.of(texts.take(at), model.vocabulary), is_toxic[at]) for at in parts]
+    holders = [_holders(*fold) for fold in folds]
+    in_all, optimizer = sum(holders), Adam(model.network)
     for epoch in range(_EPOCHS):
-        if epoch:
-            logits = model.window_logits(windowed)
-        ranked = np.lexsort((-logits, windowed.window_texts))
-        worst = ranked[opens_run(windowed.window_texts[ranked])]
-        pools = worst[in_toxic_text[worst]], worst[~in_toxic_text[worst]]
-        pools += (np.flatnonzero(~in_toxic_text),)
-        for _ in range(_STEPS_PER_EPOCH):
-            batch = np.concatenate([random.choice(pool, _TRAINED_WINDOWS // 3) for pool in pools])
-            _learn(model, optimizer, windowed, batch, in_toxic_text[batch], 1 - epoch / _EPOCHS)
+        fold = epoch % len(folds)
+        model.embeddings[:, 0] = _evidence(in_all - holders[fold])
+        for batch in islice(_batches(model, *folds[fold], epoch > 0, random), _STEPS_PER_EPOCH):
+            _learn(model, optimizer, folds[fold][0], *batch, pace=1 - epoch / _EPOCHS)
+    model.embeddings[:, 0] = _evidence(in_all)
+    # Batches had one toxic window to two clean ones.
+    model.network["intercept"] += np.log(2 * odds)
     return model
 
 
+def _folds(texts: pa.Array, is_toxic: np.ndarray) -> list[np.ndarray]:
+    """The rows of the distinct texts with words, in parts that each have both classes."""
+    rows = np.unique(texts.dictionary_encode().indices, return_index=True)[1]
+    rows = rows[pc.binary_length(pc.ascii_trim_whitespace(texts)).to_numpy()[rows] > 0]
+    rows = rows[np.argsort(is_toxic[rows], kind="stable")]
+    count = min(_FOLDS, *np.bincount(is_toxic[rows], minlength=2))
+    return [rows[fold::count] for fold in range(count)]
+
+
+def _batches(
+    model: ToxicityModel,
+    texts: WindowedTexts,
+    is_toxic: np.ndarray,
+    is_trained: bool,
+    random: np.random.Generator,
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Windows to learn from, and their targets.
+
+    No label says where a text is toxic, so its highest-scoring window stands for it: the likeliest
+    culprit of a toxic text, and the hardest case of a clean one. The least convincing culprits sit
+    out, since a mistaken label would teach that plain text is toxic.
+    """
+    if is_trained:
+        logits = model.window_logits(texts)
+    else:
+        codes, is_word = texts.words_in(slice(None))
+        evidence = model.embed(texts, np.arange(len(texts.word_slots))).sum(axis=1)
+        logits = (evidence[codes] * is_word).max(axis=0)
+    targets, ranked = is_toxic[texts.window_texts], np.lexsort((-logits, texts.window_texts))
+    worst = ranked[opens_run(texts.window_texts[ranked])]
+    culprits = worst[targets[worst]]
+    culprits = culprits[np.argsort(logits[culprits])[int(_DOUBTED_SHARE * len(culprits)) :]]
+    pools = culprits, worst[~targets[worst]], np.flatnonzero(~targets)
+    while True:
+        windows = np.concatenate([random.choice(*draw) for draw in zip(pools, _WINDOWS_PER_POOL)])
+        yield windows, targets[windows]
+
+
 def _inputs(vectors: np.ndarray, codes: np.ndarray, is_word: np.ndarray) -> np.ndarray:
     inputs = vectors.take(codes, axis=0)
     inputs[~is_word] = 0
@@ -151,27 +193,42 @@ def _learn(
     distinct, codes = np.unique(codes, return_inverse=True)
     vectors = model.embed(texts, distinct)
     forward = ForwardPass(model.network, _inputs(vectors, codes, is_word), is_word, True)
-    d_network, d_inputs = forward.gradients((sigmoid(forward.logits) - targets) / len(windows))
+    d_network, d_inputs = forward.gradients((sigmoid(forward.logits) - targets) / len(targets))
     optimizer.step(d_network, pace * _NETWORK_RATE)
     moves = np.zeros_like(vectors)
     np.add.at(moves, codes[is_word], -pace * _EMBEDDING_RATE * d_inputs[is_word])
+    moves[:, ::EMBEDDING_SIZE] = 0
     slots, counts = texts.grams_of(distinct)
-    np.add.at(model.words, texts.word_slots[distinct], moves[:, :EMBEDDING_SIZE])
-    np.add.at(model.grams, slots, np.repeat(moves[:, EMBEDDING_SIZE:], counts, axis=0))
+    np.add.at(model.embeddings, texts.word_slots[distinct], moves[:, :EMBEDDING_SIZE])
+    np.add.at(model.embeddings, slots, np.repeat(moves[:, EMBEDDING_SIZE:], counts, axis=0))
+    model.embeddings[UNKNOWN] = 0
 
 
-def _evidence(texts: WindowedTexts, is_toxic: np.ndarray) -> np.ndarray:
-    """Starting values from 0 to 1 for the word and n-gram slots: how surely each marks toxicity.
+def _holders(texts: WindowedTexts, is_toxic: np.ndarray) -> np.ndarray:
+    """By (label, slot), the number of texts that have the word or n-gram.
 
-    That is a lower confidence bound (Wilson's, at three deviations) on the share of toxic texts
-    among those with the slot, measured from the share that chance would give.
+    A text counts up to three times for an n-gram that it has in different words, which favours
+    stems.
     """
-    holders = np.zeros((2, 2, 1 << SLOT_BITS), np.float32)
+    holders = np.zeros((2, 1 << SLOT_BITS), np.int32)
     for label, start, stop in zip(is_toxic.astype(int), texts.text_bounds, texts.text_bounds[1:]):
-        codes = texts.codes[start:stop]
-        holders[label, 0, texts.word_slots[codes]] += 1
-        holders[label, 1, texts.grams_of(codes)[0]] += 1
-    clean, toxic = holders
-    chance, total = toxic.sum() / holders.sum(), np.maximum(clean + toxic, 1)
+        codes = np.unique(texts.codes[start:stop])
+        slots, words = np.unique(texts.grams_of(codes)[0], return_counts=True)
+        holders[label, texts.word_slots[codes]] += 1
+        holders[label, slots] += np.minimum(words, 3)
+    holders[:, UNKNOWN] = 0
+    return holders
+
+
+def _evidence(holders: np.ndarray) -> np.ndarray:
+    """How far a slot's share of toxic holders surely lies above what chance would give.
+
+    "Surely" is by Wilson's lower confidence bound at three standard deviations.
+    """
+    seen = holders[1] > 0
+    clean, toxic = (of_label[seen].astype(float) for of_label in holders)
+    chance, total = toxic.sum() / max(holders.sum(), 1), clean + toxic
     bound = (toxic + 4.5 - 3 * np.sqrt(toxic * clean / total + 2.25)) / (total + 9)
-    return np.maximum(bound - chance, 0) / (1 - chance)
+    evidence = np.zeros(seen.shape, np.float32)
+    evidence[seen] = _EVIDENCE_SCALE * np.maximum(bound - chance, 0) / (1 - chance)
+    return evidence

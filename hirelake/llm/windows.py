@@ -1,5 +1,6 @@
 """Texts as overlapping windows of words, each word known by itself and by its characters."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from string import punctuation
 
@@ -14,21 +15,55 @@ from hirelake.llm.arrays import (
     expand,
     flat_bytes,
     hash_strings,
+    opens_run,
     ranges,
+    scramble,
     split_words,
 )
 
 WINDOW_WORDS = 40
 STRIDE_WORDS = 34
 
-# Words and character n-grams are hashed into this many slots each.
-SLOT_BITS = 19
 GRAM_BYTES = 4
+STEM_BYTES = 8
+
+SLOT_BITS = 20
+UNKNOWN = 0
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """The words and character n-grams that have a slot, which their hash's first bits name.
+
+    A slot remembers further bits of its owner's hash. Otherwise some of the millions of harmless
+    words in a corpus would share a slot with an insult.
+    """
+
+    owners: np.ndarray
+
+    @classmethod
+    def of(cls, parts: Iterable[pa.Array]) -> "Vocabulary":
+        """Of several claims to a slot, the one that more ``parts`` of the texts make wins."""
+        claims = []
+        for texts in parts:
+            words = _plain(split_words(texts)[0].unique())
+            hashes = np.sort(np.concatenate((hash_strings(words), _grams(words)[0])))
+            claims.append(hashes[opens_run(hashes)])
+        hashes, counts = np.unique(np.concatenate(claims), return_counts=True)
+        owners = np.zeros(1 << SLOT_BITS, np.uint32)
+        for count in range(1, len(claims) + 1):
+            owners[_slots(hashes[counts == count])] = hashes[counts == count]
+        return cls(owners)
+
+    def slots(self, hashes: np.ndarray) -> np.ndarray:
+        """The slot of each hash, or ``UNKNOWN``."""
+        slots = _slots(hashes)
+        return np.where(self.owners[slots] == hashes.astype(np.uint32), slots, UNKNOWN)
 
 
 @dataclass(frozen=True)
 class WindowedTexts:
-    """Some texts, with every word replaced by its number among the distinct words."""
+    """Some texts, with every word replaced by its *code*: its number among the distinct words."""
 
     codes: np.ndarray
     text_bounds: np.ndarray
@@ -39,17 +74,23 @@ class WindowedTexts:
     window_starts: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array) -> "WindowedTexts":
+    def of(cls, texts: pa.Array, vocabulary: Vocabulary) -> "WindowedTexts":
         """Every word lies in a window; the last window of a text ends at its last word."""
         words, counts = split_words(texts)
         encoded = words.dictionary_encode()
-        distinct = pc.ascii_trim(pc.utf8_lower(encoded.dictionary), punctuation)
-        overhang = np.maximum(counts - WINDOW_WORDS, 0)
+        distinct = _plain(encoded.dictionary)
+        grams, gram_bounds = _grams(distinct)
+        overhang, bounds = np.maximum(counts - WINDOW_WORDS, 0), bounds_of(counts)
         owners, numbers = expand(-(-overhang // STRIDE_WORDS) + (counts > 0))
-        bounds = bounds_of(counts)
-        starts = bounds[owners] + np.minimum(numbers * STRIDE_WORDS, overhang[owners])
-        word_slots = _slots(hash_strings(distinct))
-        return cls(encoded.indices.to_numpy(), bounds, word_slots, *_grams(distinct), owners, starts)
+        return cls(
+            codes=encoded.indices.to_numpy(),
+            text_bounds=bounds,
+            word_slots=vocabulary.slots(hash_strings(distinct)),
+            gram_slots=vocabulary.slots(grams),
+            gram_bounds=gram_bounds,
+            window_texts=owners,
+            window_starts=bounds[owners] + np.minimum(numbers * STRIDE_WORDS, overhang[owners]),
+        )
 
     def words_in(self, windows: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
         """The codes of some windows by (step, window), and which of them are words, not padding."""
@@ -63,13 +104,28 @@ class WindowedTexts:
         return self.gram_slots[ranges(self.gram_bounds[codes], counts)], counts
 
 
+def _plain(words: pa.Array) -> pa.Array:
+    return pc.ascii_trim(pc.utf8_lower(words), punctuation).cast(pa.string())
+
+
 def _grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams of each word between marks for its ends, at least one, and their bounds."""
-    marked = pc.binary_join_element_wise(" ", words.cast(pa.string()), " " * (GRAM_BYTES - 1), "")
-    data, bounds = flat_bytes(marked)
-    counts = np.maximum(np.diff(bounds) - 2 * GRAM_BYTES + 3, 1)
-    grams = eight_bytes(data)[ranges(bounds[:-1], counts)] & np.uint64((1 << 8 * GRAM_BYTES) - 1)
-    return _slots(grams * ODD_MULTIPLIER), bounds_of(counts)
+    """The hashes of all words' n-grams, and their bounds per word.
+
+    A word has its runs of ``GRAM_BYTES`` bytes, with spaces marking its ends, and its longer
+    beginnings of up to ``STEM_BYTES``. Even an empty word has one.
+    """
+    data, bounds = flat_bytes(pc.binary_join_element_wise(" ", words, " " * (GRAM_BYTES - 1), ""))
+    starts, sizes, loads = bounds[:-1], np.diff(bounds) - GRAM_BYTES, eight_bytes(data)
+    runs = np.maximum(sizes - GRAM_BYTES + 3, 1)
+    gram_bounds = bounds_of(runs + np.clip(sizes, GRAM_BYTES - 1, STEM_BYTES) - GRAM_BYTES + 1)
+    hashes = np.empty(gram_bounds[-1], np.uint64)
+    grams = loads[ranges(starts, runs)] & np.uint64(256**GRAM_BYTES - 1)
+    hashes[ranges(gram_bounds[:-1], runs)] = grams * ODD_MULTIPLIER
+    for place, length in enumerate(range(GRAM_BYTES, STEM_BYTES + 1), 1):
+        rows = np.flatnonzero(sizes >= length)
+        stems = loads[starts[rows] + 1] & np.uint64(256**length - 1)
+        hashes[gram_bounds[rows + 1] - place] = scramble(stems)
+    return hashes, gram_bounds
 
 
 def _slots(hashes: np.ndarray) -> np.ndarray:
