@@ -129,7 +129,7 @@ class Outline:
 
     def _end_block(self) -> None:
         if self._texts:
-            text = " ".join("".join(map(unescape, self._texts)).split())
+            text = " ".join("".join(map(_decoded, self._texts)).split())
             self._texts.clear()
             if text:
                 self.blocks.append(text)
@@ -145,5 +145,13 @@ class Outline:
         return element.name
 
 
+def _decoded(text: str) -> str:
+    try:
+        return unescape(text)
+    except ValueError:
+        # Python refuses numbers of thousands of digits, none of which is a character.
+        return unescape(re.sub(r"&#[0-9]{600,};?", "\N{REPLACEMENT CHARACTER}", text))
+
+
 def _digest(text: str) -> int:
     return xxhash.xxh3_64_intdigest(text.encode()) >> 1
