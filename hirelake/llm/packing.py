@@ -34,7 +34,7 @@ def pack(pieces: DataFrame, max_length: int = 1024) -> DataFrame:
     spark = pieces.sparkSession
     pieces = materialize(pieces.drop("sequence_id", "offset"))
     # Most pieces are of full length, so each length is ranked in stripes.
-    stripe = F.pmod(F.xxhash64("doc_id", "start"), F.lit(4 * shuffle_partitions(spark)))
+    stripe = F.pmod(F.xxhash64("doc_id", "start"), F.lit(shuffle_partitions(spark)))
     striped = pieces.select("length", stripe.alias("stripe"), F.struct("*").alias("piece"))
     stripes = materialize(striped.groupBy("length", "stripe").count())
     histogram = dict(stripes.groupBy("length").sum("count").take(max_length + 1))
