@@ -40,5 +40,7 @@ def sightings(cards: DataFrame, *fields: str) -> DataFrame:
 def run_batches(cards: DataFrame) -> DataFrame:
     """Whole sightings, with the number of different cards behind each as ``copies``."""
     narrow = with_keys(cards).select("run_ts", "row_no", *POSTING_FIELDS)
-    copies = F.count_distinct("row_no").alias("copies")
-    return keep_first(narrow, ["run_ts", "job_hash"], ["row_no"], copies)
+    key = ["run_ts", "job_hash"]
+    # Counting distinct numbers shuffles every card, so it is kept apart from the wide rows.
+    copies = narrow.groupBy(key).agg(F.count_distinct("row_no").alias("copies"))
+    return keep_first(narrow, key, ["row_no"]).join(copies, key)

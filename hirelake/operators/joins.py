@@ -1,27 +1,41 @@
 """Joins that stay safe when one side is huge or one key is hot."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.session import split_hot_keys
 from hirelake.sources.scratch import checkpoint, counting
-from hirelake.sources.store import RowFilter
 
 # Keys are broadcast as 8-byte fingerprints, so this bounds the broadcast whatever their length.
 MAX_BROADCAST_KEYS = 5_000_000
 
 
-def prepare_lookup(batch: DataFrame, key: str) -> tuple[DataFrame, RowFilter]:
-    """Compute a batch, and make a filter that passes at least the rows with one of its keys.
+@dataclass(frozen=True)
+class Lookup:
+    """The computed ``rows`` of a batch, whose ``key`` is to be looked up in a large table."""
 
-    Put in front of a join with the batch, the filter spares a large table the shuffle. For a batch
-    of more than ``MAX_BROADCAST_KEYS`` rows it passes everything, and the join shuffles as usual.
-    """
-    batch, count = counting(checkpoint, batch)
-    if count > MAX_BROADCAST_KEYS:
-        return batch, lambda rows: rows
-    wanted = F.broadcast(batch.select(F.xxhash64(key).alias("fingerprint")))
-    is_wanted = F.xxhash64(key) == F.col("fingerprint")
-    return batch, lambda rows: rows.join(wanted, is_wanted, "left_semi")
+    rows: DataFrame
+    count: int
+    key: str
+
+    def mentioned(self, table: DataFrame) -> DataFrame:
+        """At least the rows of ``table`` that have one of the batch's keys.
+
+        Up to ``MAX_BROADCAST_KEYS`` keys are broadcast. More are shuffled, which still leaves a
+        table in place that is bucketed by the key.
+        """
+        if self.count > MAX_BROADCAST_KEYS:
+            wanted = self.rows.select(F.col(self.key).alias("wanted"))
+            return table.join(wanted, F.col(self.key) == F.col("wanted"), "left_semi")
+        wanted = F.broadcast(self.rows.select(F.xxhash64(self.key).alias("wanted")))
+        return table.join(wanted, F.xxhash64(self.key) == F.col("wanted"), "left_semi")
+
+
+def prepare_lookup(batch: DataFrame, key: str) -> Lookup:
+    """Compute and count a batch."""
+    return Lookup(*counting(checkpoint, batch), key)
 
 
 def join_totals(rows: DataFrame, totals: DataFrame, on: str | list[str]) -> DataFrame:
@@ -30,4 +44,5 @@ def join_totals(rows: DataFrame, totals: DataFrame, on: str | list[str]) -> Data
     Adaptive execution splits a hot key only if both sides come straight from a shuffle. The
     aggregate would reuse its own partitioning, so it is rebalanced first.
     """
+    split_hot_keys(rows.sparkSession)
     return rows.join(totals.hint("rebalance"), on, "left")

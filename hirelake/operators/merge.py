@@ -2,7 +2,7 @@
 
 Any number of runs is first reduced to its net effect, one row per ``job_hash``. A backlog of a
 thousand runs thus costs one join with the stored table, not a thousand. The join yields only the
-rows that change, each as a pair of structs ``before`` (null for an insert) and ``after``.
+rows it touches, each as a pair of structs ``before`` (null for an insert) and ``after``.
 """
 
 from collections.abc import Callable
@@ -101,15 +101,20 @@ def card_extremes(cards: DataFrame) -> DataFrame:
     )
 
 
-def updated_rows(stored: DataFrame, incoming: DataFrame, policy: MergePolicy) -> DataFrame:
-    """``before`` and ``after`` of every stored row that ``incoming`` changes."""
+def merged_rows(stored: DataFrame, incoming: DataFrame, policy: MergePolicy) -> DataFrame:
+    """``before`` and ``after`` of every row that ``incoming`` matches or adds, from one join."""
     old = stored.select("job_hash", F.struct(*stored.columns).alias("before"))
     new = incoming.select("job_hash", _shaped_like(stored, incoming).alias("incoming"))
     before = F.col("before")
     values = policy(before, F.col("incoming"))
-    after = F.struct(*(values.get(name, before[name]).alias(name) for name in stored.columns))
-    matched = old.join(new, "job_hash").select("before", after.alias("after"))
-    return matched.where(~before.eqNullSafe(F.col("after")))
+    updated = F.struct(*(values.get(name, before[name]).alias(name) for name in stored.columns))
+    after = F.when(before.isNull(), F.col("incoming")).otherwise(updated)
+    return new.join(old, "job_hash", "left").select("before", after.alias("after"))
+
+
+def is_change() -> Column:
+    """Whether a row of :func:`merged_rows` is new or differs from what it was."""
+    return ~F.col("before").eqNullSafe(F.col("after"))
 
 
 def unmatched_rows(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -117,20 +122,15 @@ def unmatched_rows(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return incoming.join(stored.select("job_hash").distinct(), "job_hash", "left_anti")
 
 
-def as_inserts(stored: DataFrame, rows: DataFrame) -> DataFrame:
-    """``rows`` as changes to ``stored``: a null ``before``, and the row as ``after``."""
-    after = _shaped_like(stored, rows)
-    return rows.select(F.when(F.lit(False), after).alias("before"), after.alias("after"))
-
-
-def with_new_ids(rows: DataFrame, last_id: int) -> DataFrame:
-    """Give rows with distinct keys unique ids above ``last_id``.
+def new_id(last_id: int, *identity: Column | str, among: Column | None = None) -> Column:
+    """A unique id above ``last_id`` for rows that differ in ``identity``, or for those ``among``.
 
-    An id depends only on the set of keys, so a task that is run again hands out the same ones.
+    An id depends only on the set of identities, so a task that is run again hands out the same.
     """
-    lane = F.pmod(F.xxhash64("job_hash"), F.lit(ID_LANES))
-    turn = F.row_number().over(Window.partitionBy(lane).orderBy("job_hash")).cast("bigint") - 1
-    return rows.withColumn("id", F.lit(last_id).cast("bigint") + 1 + turn * ID_LANES + lane)
+    lane = F.pmod(F.xxhash64(*identity), F.lit(ID_LANES))
+    numbered = Window.partitionBy([lane] if among is None else [lane, among]).orderBy(*identity)
+    turn = F.row_number().over(numbered).cast("bigint") - 1
+    return F.lit(last_id).cast("bigint") + 1 + turn * ID_LANES + lane
 
 
 def signed_rows(changes: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ CARD_HISTORY = "card_history"
 
 def quarantine_files(files: DataFrame, store: TableStore) -> DataFrame:
     """Return the verdict on every lake file, and store the list of unreadable ones."""
-    verdicts = materialize(file_verdicts(parse_files(run_files(files))))
+    verdicts = materialize(file_verdicts(parse_files(run_files(files), with_records=False)))
     store.publish(SKIPPED_FILES, verdicts.where("status != 'ok'").select("object_key", "status"))
     return verdicts
 
@@ -25,7 +25,7 @@ def header_layouts(files: DataFrame) -> DataFrame:
     header = F.col("header")
     lacking = F.array_except(F.lit(list(POSTING_FIELDS)), F.split(header, ","))
     return (
-        parse_files(run_files(files))
+        parse_files(run_files(files), with_records=False)
         .groupBy(F.array_join(header, ",").alias("header"))
         .agg(
             F.count("row_count").alias("file_count"),

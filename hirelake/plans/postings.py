@@ -1,7 +1,6 @@
 """The stored postings table: the current state that every load merges into."""
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +9,7 @@ from hirelake.operators import merge
 from hirelake.operators.dedup import with_keys
 from hirelake.operators.joins import prepare_lookup
 from hirelake.schemas import POSTING_COLUMNS, TABLE_SCHEMAS
+from hirelake.session import side_by_side
 from hirelake.sources.scratch import checkpoint, measuring
 from hirelake.sources.store import Draft, TableStore
 from hirelake.sources.tables import no_rows
@@ -29,8 +29,9 @@ _CHANGES_KEPT_SINCE = "changes_kept_since"
 
 @dataclass(frozen=True)
 class MergeCounts:
-    """How many postings a merge added, and how many stored rows it changed."""
+    """How many postings a merge received and added, and how many stored rows it changed."""
 
+    received: int
     inserted: int
     changed: int
 
@@ -52,7 +53,8 @@ class PostingsTable:
             raise FileExistsError(f"{self.store.folder.uri} already holds postings")
         if keep_changes:
             draft.marks[_CHANGES_KEPT_SINCE] = draft.version
-        _replace(draft, no_rows(self.spark, TABLE_SCHEMAS[POSTINGS]) if rows is None else rows)
+        rows = no_rows(self.spark, TABLE_SCHEMAS[POSTINGS]) if rows is None else rows
+        replace_postings(draft, rows.select(*POSTING_COLUMNS))
         draft.commit()
         return self
 
@@ -66,30 +68,48 @@ class PostingsTable:
     def repair_keys(self) -> None:
         """Rewrite the table with one row per business key; see :func:`one_row_per_key`."""
         draft = self.store.draft()
-        _replace(draft, one_row_per_key(draft.read(POSTINGS)))
+        replace_postings(draft, one_row_per_key(draft.read(POSTINGS)))
         draft.commit()
 
 
 def merge_postings(draft: Draft, incoming: DataFrame, policy: merge.MergePolicy) -> MergeCounts:
-    """Merge one row per ``job_hash`` into the draft's postings, writing only what changes.
+    """Merge one row per ``job_hash`` into the draft's postings, writing only the keys it names.
 
     Matched rows keep their id; the others are inserted with ids above all given so far. Merging
-    the same rows again changes nothing.
+    the same rows again changes nothing and writes nothing.
     """
-    incoming, mentioned = prepare_lookup(incoming, "job_hash")
-    stored = draft.read(POSTINGS, only=mentioned)
-    new = merge.with_new_ids(merge.unmatched_rows(stored, incoming), last_id(draft))
-    changes = merge.updated_rows(stored, incoming, policy).union(merge.as_inserts(stored, new))
+    lookup, is_insert = prepare_lookup(incoming, "job_hash"), F.isnull("before")
+    merged = merge.merged_rows(draft.read(POSTINGS, only=lookup.mentioned), lookup.rows, policy)
+    fresh_id = merge.new_id(last_id(draft), "after.job_hash", "before.id", among=is_insert)
+    numbered = F.col("after").withField("id", F.coalesce("before.id", "fresh_id"))
+    merged, (inserted, changed, highest_id) = measuring(
+        checkpoint,
+        merged.withColumn("fresh_id", fresh_id).select("before", numbered.alias("after")),
+        F.struct(F.count_if(is_insert), F.count_if(merge.is_change()), F.max("after.id")),
+    )
     if _CHANGES_KEPT_SINCE in draft.marks:
-        changes = checkpoint(changes)
-        draft.append(CHANGES, _feed(changes).withColumn("version", F.lit(draft.version + 1)))
-    written, (inserted, highest_id) = measuring(
-        lambda rows: draft.upsert(POSTINGS, rows.select("after.*"), key=["id"]),
-        changes,
-        F.struct(F.count_if(F.isnull("before")), F.max("after.id")),
+        draft.append(CHANGES, _feed(merged).withColumn("version", F.lit(draft.version + 1)))
+    if changed:
+        draft.upsert(POSTINGS, merged.select("after.*"), key=["id"], bucket_by="job_hash")
+    _advance_last_id(draft, highest_id)
+    return MergeCounts(lookup.count, inserted, changed - inserted)
+
+
+def replace_postings(draft: Draft, rows: DataFrame) -> None:
+    """Make ``rows`` the draft's postings. Ids given before are not given again."""
+    provenance = (
+        name if name in rows.columns else F.lit(None).cast(kind).alias(name)
+        for name, kind in _PROVENANCE.items()
+    )
+    stored = rows.select(*POSTING_COLUMNS, *provenance)
+    _, highest_id = side_by_side(
+        draft.spark,
+        lambda: draft.replace(POSTINGS, stored, bucket_by="job_hash"),
+        lambda: rows.agg(F.max("id")).first()[0],
     )
     _advance_last_id(draft, highest_id)
-    return MergeCounts(inserted, changed=written - inserted)
+    if _CHANGES_KEPT_SINCE in draft.marks:
+        draft.marks[_CHANGES_KEPT_SINCE] = draft.version + 1
 
 
 def last_id(state: Draft) -> int:
@@ -124,15 +144,6 @@ def one_row_per_key(postings: DataFrame) -> DataFrame:
     )
 
 
-def _replace(draft: Draft, rows: DataFrame) -> None:
-    unknown = (F.lit(None).cast(kind).alias(name) for name, kind in _PROVENANCE.items())
-    stored = rows.select(*POSTING_COLUMNS, *unknown)
-    _, highest_id = measuring(partial(draft.replace, POSTINGS), stored, F.max("id"))
-    _advance_last_id(draft, highest_id)
-    if _CHANGES_KEPT_SINCE in draft.marks:
-        draft.marks[_CHANGES_KEPT_SINCE] = draft.version + 1
-
-
 def _advance_last_id(draft: Draft, written: int | None) -> None:
     draft.marks[_LAST_ID] = max(last_id(draft), written or 0)
 

@@ -14,7 +14,7 @@ from hirelake.plans import models
 from hirelake.plans.models import MARTS, SALARY_MART, SKILL_MART
 from hirelake.plans.postings import POSTINGS, PostingsTable, changes_since
 from hirelake.session import side_by_side
-from hirelake.sources.scratch import measuring
+from hirelake.sources.scratch import checkpoint, measuring
 from hirelake.sources.store import Draft, TableStore
 
 # One row per check and attempt; ``version`` is the commit of the marts' store that recorded it.
@@ -128,8 +128,8 @@ def _register(published: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 def _write_report(draft: Draft, candidates: Mapping[str, DataFrame]) -> int:
     report = run_checks(candidates, models.CHECKS).withColumn("version", F.lit(draft.version + 1))
-    failures = F.count_if(~F.col("passed"))
-    _, failed = measuring(partial(draft.append, CHECK_REPORTS), report, failures)
+    report, failed = measuring(checkpoint, report, F.count_if(~F.col("passed")))
+    draft.append(CHECK_REPORTS, report)
     if failed:
         log.warning("%d data checks failed; see the table %s", failed, CHECK_REPORTS)
     return failed

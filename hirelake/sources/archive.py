@@ -2,32 +2,30 @@
 
 An ordinary run becomes the file ``raw/jobs_YYYYMMDD_HHMMSS.csv``. A run too large for one task
 becomes a folder of that name with numbered files, which many tasks write. Files are written to a
-staging folder and then renamed, so the lake never shows half a run.
+staging folder and then renamed, so the lake never shows half a run. Only new and changed runs are
+written at all.
 """
 
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
-from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirelake.functions.runs import run_name
 from hirelake.schemas import POSTING_FIELDS
 from hirelake.session import shuffle_partitions
-from hirelake.sources.files import Folder, TemporaryFolder
-from hirelake.sources.lake import RAW, file_rows, parse_files, read_files
-from hirelake.sources.scratch import materialize
+from hirelake.sources.files import Folder, TemporaryFolder, in_written_order
+from hirelake.sources.lake import RAW, file_rows, list_files, parse_files
+from hirelake.sources.scratch import checkpoint, materialize, measuring
 
 ROWS_PER_FILE = 50_000
 
-# Where the earlier copy of a run goes when the run is written again.
-REPLACED = "replaced/"
-
-_ARCHIVED_FILE = rf"\A{RAW}(jobs_[0-9_]{{15}})(/[0-9]+_\1)?\.csv\z"
+_ARCHIVED_FILE = rf"\A{RAW}(jobs_[0-9_]{{15}})(?:/([0-9]{{9}})_\1)?\.csv\z"
 _PARALLEL_RENAMES = 8
 
-_RFC_4180 = {
+# Options with which Spark writes headered CSV that any RFC 4180 reader gets back unchanged.
+RFC_4180 = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
@@ -39,54 +37,70 @@ _RFC_4180 = {
 
 
 def archive_cards(cards: DataFrame, lake: str, rows_per_file: int = ROWS_PER_FILE) -> int:
-    """Archive scraped cards, those delivered twice only once, in place of earlier copies."""
+    """Archive scraped cards, those delivered twice only once; see :func:`archive_runs`."""
     distinct = cards.select("run_ts", "row_no", *POSTING_FIELDS).distinct()
-    large_runs = materialize(cards.groupBy("run_ts").count().where(F.col("count") > rows_per_file))
-    file_no = F.expr(f"if(count IS NULL, 0, row_no div {rows_per_file})")
-    return archive_runs(distinct.join(large_runs, "run_ts", "left"), lake, file_no, replace=True)
+    return archive_runs(materialize(distinct), lake, rows_per_file)
 
 
-def archive_runs(cards: DataFrame, lake: str, file_no: Column, replace: bool) -> int:
+def archive_runs(cards: DataFrame, lake: str, rows_per_file: int = ROWS_PER_FILE) -> int:
     """Archive the runs in ``cards`` in ``row_no`` order; return how many were added or replaced.
 
-    ``file_no`` cuts a run into files, and must not decrease with ``row_no``. Without ``replace``,
-    runs that the lake already holds are left as they are.
+    A run that the lake holds with the same cards is left as it is. If they differ, the earlier
+    copy is moved to ``replaced/``.
     """
-    root = Folder(cards.sparkSession, lake)
+    spark = cards.sparkSession
+    root = Folder(spark, lake)
+    cards = cards.select("run_ts", "row_no", *POSTING_FIELDS)
+    cards = cards.withColumn("run", run_name(F.col("run_ts")))
+    runs = cards.groupBy("run").agg(F.count("*").alias("cards"))
+    if root.exists(RAW):
+        held = checkpoint(_archived_files(spark, lake).join(runs, "run", "left_semi"))
+        if not held.isEmpty():
+            runs = runs.join(_unchanged_runs(cards, held), "run", "left_anti")
     root.make(RAW)
-    held = set(root.glob(f"{RAW}jobs_*"))
-    retired = f"{REPLACED}{uuid4().hex}/"
+    runs, largest = measuring(materialize, runs, F.max("cards"))
+    if not largest:
+        return 0
 
-    def publish(name: str, parts: list[str]) -> bool:
-        earlier = held & {f"{RAW}{name}.csv", f"{RAW}{name}"}
-        if earlier and not replace:
-            return False
+    def publish(name: str, parts: list[str]) -> None:
         source, target = _assemble(root, staging.name, name, parts)
-        for entry in earlier:
-            root.make(retired + RAW)
-            root.move(entry, retired + entry)
+        for earlier in (f"{RAW}{name}.csv", f"{RAW}{name}"):
+            root.set_aside(earlier)
         root.move(source, RAW + target)
-        return True
 
-    with TemporaryFolder(cards.sparkSession, root.uri, "_staging") as staging:
-        _write_parts(cards, staging / "parts", file_no)
-        runs = _parts_by_run(root.glob(f"{staging.name}/parts/*/*.csv"))
+    with TemporaryFolder(spark, root.uri, "_staging") as staging:
+        writer = _dealt_to_tasks(cards.join(runs, "run"), rows_per_file, largest).write
+        writer = writer.options(maxRecordsPerFile=rows_per_file, **RFC_4180)
+        writer.partitionBy("run").csv(staging / "parts")
+        staged = _parts_by_run(root.glob(f"{staging.name}/parts/*/*.csv"))
         with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
-            return sum(pool.map(publish, runs.keys(), runs.values()))
+            return len(list(pool.map(publish, staged.keys(), staged.values())))
 
 
 def read_archive(spark: SparkSession, lake: str) -> DataFrame:
     """The archived cards exactly as written, numbered from 1 within each run name."""
-    parts = parse_files(read_files(spark, lake, RAW, "[0-9]*_jobs_*.csv"))
+    return _records(_archived_files(spark, lake)).withColumnRenamed("run", "run_name")
+
+
+def as_whole_runs(rows: DataFrame) -> DataFrame:
+    """Rows of files, with the parts of a split run named and ordered as if they were one file."""
+    whole = {
+        "object_key": F.expr(f"if(part IS NULL, object_key, concat('{RAW}', run, '.csv'))"),
+        "row_no": F.expr("shiftleft(coalesce(part, 0L), 32) + row_no"),
+    }
+    return _with_run_and_part(rows).withColumns(whole).drop("run", "part")
+
+
+def _records(files: DataFrame) -> DataFrame:
+    parts = parse_files(files.where("part IS NOT NULL"), with_records=False)
     parts_so_far = Window.partitionBy("run_ts").orderBy("object_key")
     rows_before = F.sum("row_count").over(parts_so_far) - F.col("row_count")
     offsets = materialize(parts.select("object_key", rows_before.alias("rows_before")))
-    archived = read_files(spark, lake, RAW).where(F.col("object_key").rlike(_ARCHIVED_FILE))
     return (
-        file_rows(parse_files(archived), null_tokens=("",))
+        file_rows(parse_files(files), null_tokens=("",))
         .join(offsets, "object_key", "left")
         .select(
-            run_name(F.col("file_time")).alias("run_name"),
+            run_name(F.col("file_time")).alias("run"),
             (F.col("row_no") + F.coalesce("rows_before", F.lit(0))).alias("record_no"),
             F.col("file_time").alias("run_ts"),
             *POSTING_FIELDS,
@@ -94,28 +108,48 @@ def read_archive(spark: SparkSession, lake: str) -> DataFrame:
     )
 
 
-def _write_parts(cards: DataFrame, location: str, file_no: Column) -> None:
-    """Write one file per folder ``part=<run name>.<microsecond>.<file number>``."""
-    microsecond = (F.date_part(F.lit("second"), "run_ts") * 1_000_000).cast("bigint")
-    part = F.concat_ws(".", run_name(F.col("run_ts")), microsecond, file_no).alias("part")
-    (
-        cards.select(part, "row_no", *POSTING_FIELDS)
-        .repartition(shuffle_partitions(cards.sparkSession), "part")
-        .sortWithinPartitions("part", "row_no")
-        .drop("row_no")
-        .write.partitionBy("part")
-        .options(maxRecordsPerFile=0, **_RFC_4180)
-        .csv(location)
+def _unchanged_runs(cards: DataFrame, files: DataFrame) -> DataFrame:
+    """The runs whose files hold exactly their cards, in the same order."""
+    # Cards are numbered in two steps, so that no window holds all of a large run.
+    band = F.expr("struct(run_ts, floor(row_no / 65536))")
+    banded = cards.join(files, "run", "left_semi").withColumn("band", band)
+    before = F.sum("count").over(Window.partitionBy("run").orderBy("band")) - F.col("count")
+    bands = banded.groupBy("run", "band").count().withColumn("before", before)
+    within = F.row_number().over(Window.partitionBy("run", "band").orderBy("row_no"))
+    offered = banded.join(bands, ["run", "band"]).withColumn("record_no", F.col("before") + within)
+    texts = [F.concat_ws(":", F.lit(name), F.nullif(name, F.lit(""))) for name in POSTING_FIELDS]
+    return (
+        offered.unionByName(_records(files), allowMissingColumns=True)
+        .groupBy("run")
+        .agg(F.bit_xor(F.xxhash64("record_no", *texts)).alias("difference"))
+        .where("difference = 0")
     )
 
 
+def _archived_files(spark: SparkSession, lake: str) -> DataFrame:
+    return _with_run_and_part(list_files(spark, lake, RAW)).where("run != ''")
+
+
+def _with_run_and_part(rows: DataFrame) -> DataFrame:
+    run, part = (F.regexp_extract("object_key", _ARCHIVED_FILE, group) for group in (1, 2))
+    return rows.withColumns({"run": run, "part": F.when(part != "", part.cast("bigint"))})
+
+
+def _dealt_to_tasks(cards: DataFrame, rows_per_file: int, largest: int) -> DataFrame:
+    """Each run that fits a file whole in some task, and larger ones in consecutive stretches."""
+    order, fits = ("run", "run_ts", "row_no"), F.col("cards") <= rows_per_file
+    dealt = cards.where(fits).repartition(shuffle_partitions(cards.sparkSession), "run")
+    if largest > rows_per_file:
+        dealt = dealt.union(cards.where(~fits).repartitionByRange(*order))
+    return dealt.sortWithinPartitions(*order).select("run", *POSTING_FIELDS)
+
+
 def _parts_by_run(files: list[str]) -> dict[str, list[str]]:
     """The staged files of each run name, in the order of their cards."""
     runs = defaultdict(list)
-    for file in files:
-        name, microsecond, file_no = file.split("/")[-2].removeprefix("part=").split(".")
-        runs[name].append((int(microsecond), int(file_no), file))
-    return {name: [file for *_, file in sorted(parts)] for name, parts in runs.items()}
+    for file in in_written_order(files):
+        runs[file.split("/")[-2].removeprefix("run=")].append(file)
+    return runs
 
 
 def _assemble(root: Folder, staging: str, name: str, parts: list[str]) -> tuple[str, str]:

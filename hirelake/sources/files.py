@@ -1,9 +1,13 @@
 """The few file operations that DataFrames lack, on any file system Spark is configured for."""
 
+import re
+from posixpath import dirname
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+REPLACED = "replaced"
+
 
 class Folder:
     """A folder on HDFS, an object store or a local disk. Names are relative to it."""
@@ -23,9 +27,16 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._path(name))
 
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files in a folder."""
+        return self._fs.getContentSummary(self._path(name)).getLength()
+
     def make(self, name: str = "") -> None:
         self._fs.mkdirs(self._path(name))
 
+    def has(self, pattern: str) -> bool:
+        return bool(self._fs.globStatus(self._path(pattern)))
+
     def glob(self, pattern: str) -> list[str]:
         found = self._fs.globStatus(self._path(pattern)) or []
         return sorted(entry.getPath().toString()[len(self.uri) + 1 :] for entry in found)
@@ -38,6 +49,13 @@ class Folder:
         if not self._fs.rename(self._path(source), destination):
             raise OSError(f"cannot move {self / source} to {self / target}")
 
+    def set_aside(self, name: str) -> None:
+        """Make way for a new version of a file or folder; an old one goes to ``REPLACED``."""
+        if self.exists(name):
+            kept = f"{REPLACED}/{uuid4().hex}/{name}"
+            self.make(dirname(kept))
+            self.move(name, kept)
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._path(name))
         try:
@@ -56,6 +74,15 @@ class Folder:
         self.move(pending, name)
 
 
+def in_written_order(files: list[str]) -> list[str]:
+    """The part files of one Spark write, by task and then by their number within the task."""
+
+    def place(file: str) -> tuple[int, ...]:
+        return tuple(map(int, re.search(r"part-(\d+)-[^/]*[-.]c(\d+)\.[^/]*$", file).groups()))
+
+    return sorted(files, key=place)
+
+
 class TemporaryFolder(Folder):
     """A newly made, uniquely named folder: the only kind that the library ever removes."""
 

@@ -1,4 +1,4 @@
-"""Calling the two Python helpers, for markup and for CSV, on Arrow batches inside the tasks."""
+"""Calling a small Python helper on Arrow batches inside the tasks."""
 
 import inspect
 from collections.abc import Callable

@@ -2,22 +2,29 @@
 
 Spark's CSV reader binds columns by position and accepts or rejects single records. The lake needs
 columns bound by name per file, broken files skipped whole, and each record's position. So files
-are read as rows of ``object_key``, ``modified_at`` and ``body``, and each task splits its own.
-That takes one pass and no shuffle, however many layouts there are.
+are rows of ``object_key`` and ``modified_at``, with either their ``body`` or the ``root`` they lie
+under, and each task splits its own. That takes no shuffle, however many layouts there are.
 """
 
+import io
 import re
+from collections.abc import Callable, Iterator
+from functools import partial
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from hirelake.functions.runs import run_time
 from hirelake.schemas import POSTING_FIELDS
-from hirelake.sources import records
+from hirelake.session import shuffle_partitions
 from hirelake.sources.files import Folder
-from hirelake.sources.helpers import per_row
-from hirelake.sources.tables import file_stream_reader, spread
+from hirelake.sources.records import RECORDS_PER_PART, split_file
+from hirelake.sources.scratch import checkpoint
+from hirelake.sources.storage import file_system, folder_entries
+from hirelake.sources.tables import spread
 
 # The folder of a lake that holds the runs.
 RAW = "raw/"
@@ -45,24 +52,47 @@ NULL_TOKENS = (
     "null",
 )
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
-_CONTENT = pa.struct({"status": pa.string(), "records": pa.list_(pa.list_(pa.string()))})
+_FILE = [("object_key", pa.string()), ("modified_at", pa.timestamp("us"))]
+_LISTING = pa.schema([*_FILE, ("size", pa.int64())])
+_PARTS = pa.schema(
+    [
+        *_FILE,
+        ("status", pa.string()),
+        ("row_count", pa.int64()),
+        ("header", pa.list_(pa.string())),
+        ("rows_before", pa.int64()),
+        ("records", pa.list_(pa.list_(pa.string()))),
+    ]
+)
 
 
-def read_files(
-    spark: SparkSession, location: str, prefix: str = "", names: str = "*.csv"
-) -> DataFrame:
-    """The files with such ``names`` below a ``prefix``, keyed by their path in ``location``.
+def list_files(spark: SparkSession, location: str, prefix: str = "") -> DataFrame:
+    """Every ``.csv`` file below a ``prefix``, keyed by its path in ``location``, with its ``size``.
 
-    As with all of Spark's file sources, hidden files and files of zero bytes are not listed.
+    Spark's file sources pass over empty files and names that start with ``_`` or ``.``, so tasks
+    do the listing: one the folder itself, and all together its subfolders.
     """
-    return _load_files(spark.read, Folder(spark, location), prefix, names)
-
-
-def stream_files(spark: SparkSession, lake: str, max_files: int | None = None) -> DataFrame:
-    """The lake's CSV files as a stream, at most ``max_files`` per increment."""
-    return _load_files(file_stream_reader(spark, max_files), Folder(spark, lake), RAW, "*.csv")
+    root = Folder(spark, location)
+    if not root.exists(prefix):
+        raise FileNotFoundError(root / prefix)
+
+    def opened(batches: Iterator[pa.RecordBatch], uri: str, recursive: bool):
+        for batch in batches:
+            yield batch.filter(batch["size"].is_valid())
+            for folder in batch["object_key"].filter(batch["size"].is_null()).to_pylist():
+                entries = list(folder_entries(uri, folder, recursive))
+                yield pa.RecordBatch.from_pylist(entries, _LISTING)
+
+    schema = from_arrow_schema(_LISTING, prefer_timestamp_ntz=True)
+    start = F.struct(F.lit(prefix), F.lit(None), F.lit(None)).cast(schema)
+    entries = spark.range(1, numPartitions=1).select(F.inline_outer(F.array(start)))
+    for recursive in (False, True):
+        entries = (
+            entries.mapInArrow(partial(opened, uri=root.uri, recursive=recursive), schema)
+            .where("size IS NULL OR endswith(object_key, '.csv')")
+            .repartition(shuffle_partitions(spark), "object_key")
+        )
+    return checkpoint(entries).withColumn("root", F.lit(root.uri))
 
 
 def run_files(files: DataFrame) -> DataFrame:
@@ -77,42 +107,51 @@ def files_directly_in(files: DataFrame, prefix: str) -> DataFrame:
     return files.where(key.startswith(prefix) & key.rlike(rf"\A{re.escape(prefix)}[^/]*\.csv\z"))
 
 
-def parse_files(files: DataFrame) -> DataFrame:
-    """One row per file, with a ``status`` and, if that is ``ok``, its content.
+def parse_files(files: DataFrame, with_records: bool = True) -> DataFrame:
+    """Every file's ``status`` and, if that is ``ok``, its ``header`` and ``row_count``.
 
     The other statuses are ``bad_encoding``, ``empty``, ``open_quote`` and ``surplus_fields``.
-    Content is ``header``, ``records`` and their ``row_count``. ``run_ts`` is the time in the
-    file's name, and ``file_time`` the same with the upload time as a fallback.
+    ``run_ts`` is the time in the file's name, and ``file_time`` the same with the upload time as a
+    fallback. ``with_records``, a file is one row per part: a few thousand ``records``, and the
+    number of ``rows_before`` them. No task holds more, however large a listed file is.
     """
-    lines, run_ts = F.col("content.records"), run_time(F.col("object_key"))
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, held = [], 0
+        for file, open_file in _openers(batches):
+            for part in split_file(open_file, with_records):
+                parts.append(file | part)
+                held += 1 + len(part.get("records", ()))
+                if held >= RECORDS_PER_PART:
+                    yield pa.RecordBatch.from_pylist(parts, _PARTS)
+                    parts, held = [], 0
+        yield pa.RecordBatch.from_pylist(parts, _PARTS)
+
     return (
         spread(files)
-        .withColumn("content", per_row(records.split_records, _CONTENT, F.col("body")))
-        .select(
-            "object_key",
-            "content.status",
-            run_ts.alias("run_ts"),
-            F.coalesce(run_ts, "modified_at").alias("file_time"),
-            (F.array_size(lines) - 1).cast("bigint").alias("row_count"),
-            F.get(lines, 0).alias("header"),
-            F.slice(lines, 2, F.array_size(lines)).alias("records"),
-        )
+        .mapInArrow(parse, from_arrow_schema(_PARTS, prefer_timestamp_ntz=True))
+        .withColumn("run_ts", run_time(F.col("object_key")))
+        .withColumn("file_time", F.coalesce("run_ts", "modified_at"))
     )
 
 
 def file_verdicts(parsed: DataFrame) -> DataFrame:
     """The status, record count and run time of every parsed file."""
-    return parsed.select("object_key", "status", "row_count", "run_ts")
+    return parsed.where("rows_before = 0").select("object_key", "status", "row_count", "run_ts")
 
 
-def file_rows(parsed: DataFrame, null_tokens: tuple[str, ...] = NULL_TOKENS) -> DataFrame:
+def file_rows(
+    parsed: DataFrame,
+    null_tokens: tuple[str, ...] = NULL_TOKENS,
+    fields: tuple[str, ...] = POSTING_FIELDS,
+) -> DataFrame:
     """The records of the readable files: ``object_key``, ``row_no``, ``file_time``, the fields.
 
     Fields bind to the file's own header by exact name. Absent columns, the missing end of a
     short record and ``null_tokens`` all give null.
     """
-    positions = {name: F.array_position("header", name).cast("int") - 1 for name in POSTING_FIELDS}
-    cells = {name: F.get("record", name) for name in POSTING_FIELDS}
+    positions = {name: F.array_position("header", name).cast("int") - 1 for name in fields}
+    cells = {name: F.get("record", name) for name in fields}
     tokens = F.lit(list(null_tokens))
     values = {name: F.when(~F.array_contains(tokens, F.col(name)), F.col(name)) for name in cells}
     return (
@@ -120,7 +159,7 @@ def file_rows(parsed: DataFrame, null_tokens: tuple[str, ...] = NULL_TOKENS) ->
         .select("*", F.posexplode("records").alias("index", "record"))
         .withColumns(cells)
         .withColumns(values)
-        .selectExpr("object_key", "index + 1L AS row_no", "file_time", *POSTING_FIELDS)
+        .selectExpr("object_key", "rows_before + index + 1 AS row_no", "file_time", *fields)
     )
 
 
@@ -129,15 +168,14 @@ def scan_lake(files: DataFrame) -> DataFrame:
     return file_rows(parse_files(run_files(files)))
 
 
-def _load_files(reader, root: Folder, prefix: str, names: str) -> DataFrame:
-    files = (
-        reader.format("binaryFile")
-        .schema(_BINARY_FILE_SCHEMA)
-        .options(pathGlobFilter=names, recursiveFileLookup=True)
-        .load(root / prefix)
-    )
-    return files.select(
-        F.substr("path", F.lit(len(root.uri) + 2)).alias("object_key"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        F.col("content").alias("body"),
-    )
+def _openers(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Callable[[], BinaryIO]]]:
+    """Each file's key and time, and a function that opens its bytes."""
+    roots = {}
+    for batch in batches:
+        for row, file in enumerate(batch.select([name for name, _ in _FILE]).to_pylist()):
+            if "body" in batch.column_names:
+                yield file, partial(io.BytesIO, batch["body"][row].as_py())
+                continue
+            uri = batch["root"][row].as_py()
+            files, root = roots.get(uri) or roots.setdefault(uri, file_system(uri))
+            yield file, partial(files.open_input_file, f"{root}/{file['object_key']}")

@@ -1,25 +1,58 @@
-"""Split one CSV file into records, or say why it cannot be read."""
+"""Split one CSV file into records, or say why it cannot be read, holding only a few at a time."""
 
 import csv
 import io
+import sys
+from collections.abc import Callable, Iterator
+from itertools import chain, islice
+from typing import BinaryIO
+
+from pyspark import cloudpickle
+
+# These functions travel with the tasks, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+RECORDS_PER_PART = 4096
 
 # Appended to a file, this line comes back as a record of its own unless a quote is still open.
 _END = "end"
 
 
-def split_records(body: bytes) -> dict:
-    """The file's ``status`` and, if that is ``ok``, its non-empty ``records``, header first."""
+def split_file(open_file: Callable[[], BinaryIO], with_records: bool = True) -> Iterator[dict]:
+    """At least one part of a file, each with the file's ``status``.
+
+    If that is ``ok``, a part also has the ``header`` and the file's ``row_count``, and if wanted
+    its own ``records`` and the number of ``rows_before`` them. No record may be given out before
+    the whole file is known to be sound, so a file of several parts is read twice.
+    """
+    first, last, count, widest = [], None, 0, 0
     try:
-        text = body.decode("utf-8-sig")
+        for records in _parts(open_file):
+            first, last = first or records, records[-1]
+            count, widest = count + len(records), max(widest, *map(len, records))
     except UnicodeDecodeError:
-        return {"status": "bad_encoding"}
-    text = f"{text}\n{_END}"
-    csv.field_size_limit(max(len(text), csv.field_size_limit()))
-    *records, last = filter(None, csv.reader(io.StringIO(text, newline="")))
-    if last != [_END]:
-        return {"status": "open_quote"}
-    if not records:
-        return {"status": "empty"}
-    if max(map(len, records)) > len(records[0]):
-        return {"status": "surplus_fields"}
-    return {"status": "ok", "records": records}
+        status = "bad_encoding"
+    else:
+        faults = {"open_quote": last != [_END], "empty": count == 1}
+        faults["surplus_fields"] = widest > len(first[0])
+        status = next(filter(faults.get, faults), "ok")
+    verdict = {"status": status, "rows_before": 0}
+    if status == "ok":
+        verdict |= {"header": first[0], "row_count": count - 2}
+    if not with_records or not verdict.get("row_count"):
+        yield verdict
+        return
+    everything = first if count == len(first) else chain.from_iterable(_parts(open_file))
+    rows = islice(everything, 1, count - 1)
+    for before in range(0, count - 2, RECORDS_PER_PART):
+        yield verdict | {"rows_before": before, "records": list(islice(rows, RECORDS_PER_PART))}
+
+
+def _parts(open_file: Callable[[], BinaryIO]) -> Iterator[list[list[str]]]:
+    """The non-empty records of a file and then the end mark, a limited number at a time."""
+    csv.field_size_limit(sys.maxsize)
+    with io.TextIOWrapper(open_file(), "utf-8", newline="") as text:
+        lines = chain([text.readline().removeprefix("\N{BYTE ORDER MARK}")], text, ["\n", _END])
+        records = filter(None, csv.reader(lines))
+        while part := list(islice(records, RECORDS_PER_PART)):
+            yield part

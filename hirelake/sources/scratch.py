@@ -8,16 +8,16 @@ optimizer knows its true size, so it broadcasts the table in joins only if it re
 import tempfile
 from collections.abc import Callable
 from functools import cache
-from typing import Any, TypeVar
+from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.session import is_single_process
 from hirelake.sources.files import TemporaryFolder
 
-Result = TypeVar("Result")
+Keep = Callable[[DataFrame], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -59,15 +59,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def measuring(
-    step: Callable[[DataFrame], Result], rows: DataFrame, measure: Column
-) -> tuple[Result, Any]:
-    """Run a ``step`` that reads ``rows`` once; also return an aggregate taken in that pass."""
-    observation = Observation()
-    result = step(rows.observe(observation, measure.alias("measure")))
-    return result, observation.get["measure"]
+def measuring(keep: Keep, rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """Checkpoint or materialize ``rows``; also return an aggregate of what was kept."""
+    kept = keep(rows)
+    return kept, kept.agg(measure).first()[0]
 
 
-def counting(step: Callable[[DataFrame], Result], rows: DataFrame) -> tuple[Result, int]:
+def counting(keep: Keep, rows: DataFrame) -> tuple[DataFrame, int]:
     """Like :func:`measuring`, for the number of rows."""
-    return measuring(step, rows, F.count("*"))
+    return measuring(keep, rows, F.count("*"))

@@ -5,7 +5,8 @@ leaves nothing to fall back on. So every write goes to a new folder, and a small
 file then names the folders that make up each table. Readers follow the latest commit.
 
 A table is its *base* plus *patches*. A patch holds only the rows that one write added or changed,
-so a small merge into a large table writes little. Stored folders are never changed or deleted;
+so a small merge into a large table writes little. A large table's base is bucketed, so that neither
+a read nor a merge ever shuffles it. Stored folders are never changed or deleted;
 :meth:`TableStore.unused_folders` lists those that a retention job may take away.
 """
 
@@ -13,7 +14,7 @@ import json
 from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from copy import deepcopy
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, fields
 from posixpath import basename, dirname
 from uuid import uuid4
 
@@ -21,21 +22,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hirelake.session import shuffle_partitions
+from hirelake.sources.buckets import read_bucketed, write_bucketed
 from hirelake.sources.files import Folder
-from hirelake.sources.scratch import counting
 
 # Optional boolean column of an upsert: true withdraws the stored row with that key.
 WITHDRAWN = "withdrawn"
 
-# Patches are folded together beyond this number, and into the base beyond this share of its rows.
+# Patches are folded together beyond this number, and into the base beyond this share of its size.
 MAX_PATCHES = 16
 MAX_PATCH_SHARE = 0.2
 
-# Up to this many patched rows, fixed-width keys are broadcast and a read shuffles no base rows.
-MAX_BROADCAST_ROWS = 5_000_000
-
-_WRITE_ID = "write_id"
-_FIXED_WIDTH = {"int", "bigint", "date", "timestamp_ntz"}
+# A store holds `<table>/write_id=<id>/` for every write, and its commit files.
+WRITE_ID = "write_id"
+COMMITS = "_commits"
 
 RowFilter = Callable[[DataFrame], DataFrame]
 
@@ -48,10 +48,15 @@ class ConcurrentCommit(RuntimeError):
 class _Table:
     schema: dict
     base: list[str] = field(default_factory=list)
-    base_rows: int = 0
     key: list[str] = field(default_factory=list)
     patches: list[str] = field(default_factory=list)
-    patch_rows: int = 0
+    # The column and the number of buckets, if the base is bucketed.
+    bucketing: list = field(default_factory=list)
+
+    @classmethod
+    def of(cls, state: dict) -> "_Table":
+        known = {each.name for each in fields(cls)}
+        return cls(**{name: value for name, value in state.items() if name in known})
 
 
 class TableStore:
@@ -91,7 +96,7 @@ class TableStore:
         """Folders that only earlier commits, failed jobs or a running job refer to."""
         used = self.draft().folders()
         used |= {dirname(folder) for folder in used}
-        written = self.folder.glob(f"*/{_WRITE_ID}=*")
+        written = self.folder.glob(f"*/{WRITE_ID}=*")
         return [self.folder / folder for folder in written if folder not in used]
 
 
@@ -107,7 +112,7 @@ class Draft:
         self.version = version
         self._folder = store.folder
         state = json.loads(self._folder.read_text(_commit_file(version))) if version else {}
-        self._tables = {name: _Table(**table) for name, table in state.get("tables", {}).items()}
+        self._tables = {name: _Table.of(table) for name, table in state.get("tables", {}).items()}
         self._committed = deepcopy(self._tables)
         self.marks: dict = state.get("marks", {})
 
@@ -129,47 +134,58 @@ class Draft:
         if name not in self:
             raise LookupError(f"no table {name} at {self._folder.uri}, which holds {self.names()}")
         table = self._tables[name]
-        rows = only(self._scan(name, table.base))
+        rows = only(self._base(name))
         if table.patches:
             patches = only(self._scan(name, table.patches))
             if table.key:
-                rows = rows.join(_patched_keys(patches, table), table.key, "left_anti")
+                replaced = table.bucketing[:1] or table.key
+                rows = rows.join(patches.select(replaced), replaced, "left_anti")
             rows = rows.unionByName(_latest(patches, table))
         live = ~F.col(WITHDRAWN).eqNullSafe(True)
         return rows.where(live).select(StructType.fromJson(table.schema).names)
 
-    def replace(self, name: str, rows: DataFrame) -> int:
-        """Make ``rows`` the whole table. Like all writes, this returns the rows written."""
-        folder, count = self._write(name, rows)
-        self._tables[name] = _Table(rows.drop(WITHDRAWN).schema.jsonValue(), [folder], count)
-        return count
+    def replace(self, name: str, rows: DataFrame, bucket_by: str | None = None) -> None:
+        """Make ``rows`` the whole table, bucketed by a column that later joins will use, if any."""
+        folder = self._new_folder(name)
+        table = _Table(rows.drop(WITHDRAWN).schema.jsonValue(), [folder])
+        if bucket_by:
+            table.bucketing = [bucket_by, shuffle_partitions(self.spark)]
+            write_bucketed(rows, self._folder / folder, *table.bucketing)
+        else:
+            rows.write.parquet(self._folder / folder)
+        self._tables[name] = table
+        if bucket_by and not self._folder.has(f"{folder}/*.parquet"):
+            # Without rows there are no buckets, but other readers need a file for the schema.
+            self.replace(name, rows.limit(0))
 
-    def replace_partitions(self, name: str, rows: DataFrame, column: str) -> int:
+    def replace_partitions(self, name: str, rows: DataFrame, column: str) -> None:
         """In a table divided by ``column``, replace the partitions that ``rows`` has values for."""
-        folder, count = self._write(name, rows, column)
+        folder = self._write(name, rows, column)
         earlier = self._tables[name].base if name in self else []
         written = self._folder.glob(f"{folder}/{column}=*")
         partitions = {basename(partition): partition for partition in earlier + written}
         self._tables[name] = _Table(rows.schema.jsonValue(), list(partitions.values()))
-        return count
 
-    def append(self, name: str, rows: DataFrame) -> int:
+    def append(self, name: str, rows: DataFrame, bucket_by: str | None = None) -> None:
         """Add rows to a table without a key."""
-        return self.upsert(name, rows, key=())
+        self.upsert(name, rows, (), bucket_by)
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> int:
-        """Store ``rows`` in place of those with the same key, which is unique and never null."""
-        if name not in self or not (self._tables[name].base_rows or self._tables[name].patches):
-            return self.replace(name, rows)
-        table = self._tables[name]
-        folder, count = self._write(name, rows)
-        if count:
-            table.key = list(key)
-            table.patches.append(folder)
-            table.patch_rows += count
+    def upsert(
+        self, name: str, rows: DataFrame, key: Sequence[str], bucket_by: str | None = None
+    ) -> None:
+        """Store ``rows`` in place of those with the same key, which is unique and never null.
+
+        A bucketed base is matched on the bucket column alone. So ``rows`` must then have no null
+        there, and hold all the table's rows for each value that they have.
+        """
+        table = self._tables.get(name)
+        if not table or not table.patches and self._scan(name, table.base).isEmpty():
+            self.replace(name, rows, bucket_by)
+            return
+        table.key = list(key)
+        table.patches.append(self._write(name, rows))
         if len(table.patches) > MAX_PATCHES:
             self._fold_patches(name)
-        return count
 
     def discard(self, *names: str) -> None:
         """Take back this draft's changes to some tables."""
@@ -191,44 +207,48 @@ class Draft:
 
     def _fold_patches(self, name: str) -> None:
         table = self._tables[name]
-        if table.patch_rows > MAX_PATCH_SHARE * table.base_rows:
-            self.replace(name, self.read(name))
+        base, patches = (sum(map(self._folder.size, part)) for part in (table.base, table.patches))
+        if patches > MAX_PATCH_SHARE * base:
+            self.replace(name, self.read(name), *table.bucketing[:1])
         else:
-            folded = _latest(self._scan(name, table.patches), table).drop(_WRITE_ID)
+            folded = _latest(self._scan(name, table.patches), table)
             table.patches = []
-            folder, table.patch_rows = self._write(name, folded)
-            table.patches = [folder]
+            table.patches = [self._write(name, folded)]
 
-    def _write(self, name: str, rows: DataFrame, *partition_by: str) -> tuple[str, int]:
-        """Write a new folder, named so that it sorts after the table's present patches."""
+    def _new_folder(self, name: str) -> str:
+        """An unused folder, named so that it sorts after the table's present patches."""
         position = len(self._tables[name].patches) if name in self else 0
-        folder = f"{name}/{_WRITE_ID}={self.version + 1:010d}-{position:03d}-{uuid4().hex}"
-        location = self._folder / folder
-        _, count = counting(lambda new: new.write.parquet(location, partitionBy=partition_by), rows)
-        return folder, count
+        return f"{name}/{WRITE_ID}={self.version + 1:010d}-{position:03d}-{uuid4().hex}"
+
+    def _write(self, name: str, rows: DataFrame, *partition_by: str) -> str:
+        folder = self._new_folder(name)
+        rows.write.parquet(self._folder / folder, partitionBy=partition_by)
+        return folder
+
+    def _base(self, name: str) -> DataFrame:
+        table = self._tables[name]
+        if not table.bucketing:
+            return self._scan(name, table.base).drop(WRITE_ID)
+        schema = StructType.fromJson(table.schema).add(WITHDRAWN, "boolean")
+        return read_bucketed(self.spark, self._folder / table.base[0], schema, *table.bucketing)
 
     def _scan(self, name: str, folders: list[str]) -> DataFrame:
         schema = StructType.fromJson(self._tables[name].schema)
-        reader = self.spark.read.schema(schema.add(WITHDRAWN, "boolean").add(_WRITE_ID, "string"))
+        reader = self.spark.read.schema(schema.add(WITHDRAWN, "boolean").add(WRITE_ID, "string"))
         if folders:
             reader = reader.option("basePath", self._folder / name)
         return reader.parquet(*(self._folder / folder for folder in folders))
 
 
 def _commit_file(version: int) -> str:
-    return f"_commits/{version:010d}.json"
-
-
-def _patched_keys(patches: DataFrame, table: _Table) -> DataFrame:
-    keys = patches.select(table.key)
-    is_narrow = all(kind in _FIXED_WIDTH for _, kind in keys.dtypes)
-    return F.broadcast(keys) if is_narrow and table.patch_rows <= MAX_BROADCAST_ROWS else keys
+    return f"{COMMITS}/{version:010d}.json"
 
 
 def _latest(patches: DataFrame, table: _Table) -> DataFrame:
     """The last written version of every row in the table's patches."""
     key = table.key
-    if not key or len(table.patches) == 1:
-        return patches
-    values = F.struct(*(name for name in patches.columns if name not in key))
-    return patches.groupBy(key).agg(F.max_by(values, _WRITE_ID).alias("row")).select(*key, "row.*")
+    if key and len(table.patches) > 1:
+        values = F.struct(*(name for name in patches.columns if name not in key))
+        last = F.max_by(values, WRITE_ID).alias("row")
+        patches = patches.groupBy(key).agg(last).select(*key, "row.*")
+    return patches.drop(WRITE_ID)

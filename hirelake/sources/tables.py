@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from hirelake.schemas import TABLE_SCHEMAS
@@ -16,14 +15,14 @@ def read_parquet(spark: SparkSession, location: str, table: str) -> DataFrame:
 def stream_parquet(
     spark: SparkSession, location: str, table: str, max_files: int | None = None
 ) -> DataFrame:
-    """The Parquet files arriving in a folder, as a stream with the columns of ``table``."""
-    return file_stream_reader(spark, max_files).schema(TABLE_SCHEMAS[table]).parquet(location)
+    """The Parquet files arriving in a folder, as a stream with the columns of ``table``.
 
-
-def file_stream_reader(spark: SparkSession, max_files: int | None) -> DataStreamReader:
-    """A reader that takes up to ``max_files`` per increment, and skips no file for its age."""
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
+    An increment takes up to ``max_files``, and no file is skipped for its age.
+    """
+    reader = spark.readStream.schema(TABLE_SCHEMAS[table]).option("maxFileAge", "36500d")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(location)
 
 
 def table_location(tables_dir: str, table: str) -> str:

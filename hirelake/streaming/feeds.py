@@ -1,5 +1,7 @@
 """Feeds to watch: the health of the crawl, new postings, and changes of advertised pay."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,12 +16,13 @@ from hirelake.session import configured, side_by_side
 from hirelake.sources.pages import card_fields, parse_pages
 from hirelake.sources.scratch import checkpoint
 from hirelake.sources.store import WITHDRAWN, Draft, TableStore
-from hirelake.streaming.increments import follow, known_and_new, stored_or_empty
+from hirelake.streaming.increments import follow, known_and_new
 
 CRAWL_HEALTH = "crawl_health"
 NEW_POSTINGS = "new_postings"
 SALARY_CHANGES = "salary_changes"
 
+_OLDEST_CARDS = "oldest_new_cards"
 _SIGHTED_SALARIES = "sighted_salaries"
 
 
@@ -61,21 +64,27 @@ def follow_new_postings(
 ) -> StreamingQuery:
     """Keep a feed of the postings that ``postings`` lacks, each once, as on its oldest card.
 
-    A late run that turns out to hold an older card corrects the entry.
+    A late run that turns out to hold an older card corrects the entry. Nothing is remembered of
+    the postings that the warehouse holds, and there is no streaming state.
     """
-    fields = ("job_title", "company", "salary")
-    narrow = with_keys(cards).select("job_hash", "run_ts", "row_no", *fields)
+    fields, key, age = ("job_title", "company", "salary"), ["job_hash"], ["run_ts", "row_no"]
 
-    def apply(draft: Draft, oldest_cards: DataFrame) -> None:
-        oldest_cards, mentioned = prepare_lookup(oldest_cards, "job_hash")
-        new = unmatched_rows(mentioned(postings), oldest_cards)
-        entries = with_classes(new, "job_title").select(
+    def apply(draft: Draft, increment: DataFrame) -> None:
+        narrow = with_keys(increment).select(*key, *age, *fields)
+        arrived = prepare_lookup(keep_first(narrow, key, age), "job_hash")
+        unknown = replace(arrived, rows=unmatched_rows(arrived.mentioned(postings), arrived.rows))
+        oldest = keep_first(known_and_new(draft, _OLDEST_CARDS, unknown), key, [*age, "is_new"])
+        news = checkpoint(oldest.where("is_new").drop("is_new"))
+        entries = with_classes(news, "job_title").select(
             "job_hash", F.col("run_ts").alias("first_seen"), *fields, "job_role", "job_level"
         )
-        draft.upsert(NEW_POSTINGS, entries, key=["job_hash"])
+        side_by_side(
+            draft.spark,
+            lambda: draft.upsert(_OLDEST_CARDS, news, key, bucket_by="job_hash"),
+            lambda: draft.upsert(NEW_POSTINGS, entries, key, bucket_by="job_hash"),
+        )
 
-    oldest = keep_first(narrow, ["job_hash"], ["run_ts", "row_no"])
-    return follow(oldest, store, NEW_POSTINGS, apply, every)
+    return follow(cards, store, NEW_POSTINGS, apply, every)
 
 
 def follow_salary_changes(
@@ -90,11 +99,11 @@ def follow_salary_changes(
 
     def apply(draft: Draft, increment: DataFrame) -> None:
         narrow = with_keys(increment).select(*key, "row_no", "salary")
-        arrived, mentioned = prepare_lookup(keep_first(narrow, key, ["row_no"]), "job_hash")
-        both = known_and_new(stored_or_empty(draft, _SIGHTED_SALARIES, arrived, mentioned), arrived)
+        arrived = prepare_lookup(keep_first(narrow, key, ["row_no"]), "job_hash")
+        both = known_and_new(draft, _SIGHTED_SALARIES, arrived)
         origins = F.max("is_new").alias("arrived"), (~F.min("is_new")).alias("was_known")
         sightings = checkpoint(keep_first(both, key, ["row_no"], *origins))
-        touched = sightings.where("arrived").select(arrived.columns)
+        touched = sightings.where("arrived").select(narrow.columns)
         side_by_side(
             draft.spark,
             lambda: draft.upsert(_SIGHTED_SALARIES, touched, key),

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hirelake.operators.joins import Lookup
 from hirelake.sources.scratch import scratch_location
 from hirelake.sources.store import Draft, RowFilter, TableStore
 from hirelake.sources.tables import no_rows, read_parquet, stream_parquet
@@ -85,7 +86,8 @@ def stored_or_empty(
     return draft.read(name, only) if name in draft else no_rows(draft.spark, like.schema)
 
 
-def known_and_new(known: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Stored and arriving rows together, told apart by ``is_new``."""
-    old, new = known.withColumn("is_new", F.lit(False)), arrived.withColumn("is_new", F.lit(True))
-    return old.unionByName(new)
+def known_and_new(draft: Draft, name: str, arrived: Lookup) -> DataFrame:
+    """Arriving rows with a stored table's rows for the same keys, told apart by ``is_new``."""
+    known = stored_or_empty(draft, name, arrived.rows, arrived.mentioned)
+    new = arrived.rows.withColumn("is_new", F.lit(True))
+    return known.withColumn("is_new", F.lit(False)).unionByName(new)

@@ -5,21 +5,28 @@ keeps a late run from overwriting newer values. What a merge needs to remember i
 postings, so there is no streaming state to size or to lose.
 """
 
+from math import ceil
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hirelake.functions.postings import is_overlong
 from hirelake.operators import merge
 from hirelake.operators.dedup import with_keys
-from hirelake.plans.loads import journal_files, quarantine_overlong_rows
+from hirelake.plans.loads import record_files
 from hirelake.plans.postings import PostingsTable, merge_postings
-from hirelake.session import side_by_side
-from hirelake.sources.lake import file_rows, parse_files, run_files
-from hirelake.sources.scratch import checkpoint
+from hirelake.session import shuffle_partitions, side_by_side
+from hirelake.sources.archive import as_whole_runs
+from hirelake.sources.lake import RAW, file_rows, list_files, parse_files, run_files
+from hirelake.sources.scratch import checkpoint, counting
 from hirelake.sources.store import Draft
 from hirelake.streaming.increments import follow
 
 OVERLONG_CARDS = "overlong_cards"
+INGESTED_FILES = "ingested_files"
+
+_FILE_VERSION = ["object_key", "modified_at", "size"]
 
 
 def ingest_cards(
@@ -43,20 +50,39 @@ def ingest_files(
 ) -> StreamingQuery:
     """Merge a stream of lake files, each as a run at the time in its name or else of its upload.
 
-    Unreadable files and overlong rows are recorded as in a batch load of files.
+    The parts of a run that the archive split rank as one file. Unreadable files and overlong rows
+    are recorded as in a batch load of files.
     """
+    return follow(run_files(files), table.store, "ingest_files", _merge_files, every)
+
+
+def ingest_lake(lake: str, table: PostingsTable, max_files: int | None = None) -> int:
+    """Merge a lake's new and rewritten files as :func:`ingest_files` does; return their number.
+
+    Spark's file stream would miss hidden, empty and rewritten files. So what was merged is listed
+    in a table that commits with the postings, in increments of about ``max_files``.
+    """
+    files, draft = list_files(table.spark, lake, RAW), table.store.draft()
+    if INGESTED_FILES in draft:
+        files = files.join(draft.read(INGESTED_FILES), _FILE_VERSION, "left_anti")
+    files, count = counting(checkpoint, files.repartition(shuffle_partitions(table.spark)))
+    increments = ceil(count / (max_files or count or 1))
+    for number in range(increments):
+        increment = files.where(F.pmod(F.xxhash64("object_key"), F.lit(increments)) == number)
+        _merge_files(draft, increment)
+        draft.upsert(INGESTED_FILES, increment.select(_FILE_VERSION), key=["object_key"])
+        draft.commit()
+    return count
 
-    def apply(draft: Draft, increment: DataFrame) -> None:
-        parsed = checkpoint(parse_files(increment))
-        rows = with_keys(file_rows(parsed))
-        side_by_side(
-            draft.spark,
-            lambda: _merge_fitting(draft, rows.withColumnRenamed("file_time", "run_ts")),
-            lambda: journal_files(draft, parsed),
-            lambda: quarantine_overlong_rows(draft, rows),
-        )
 
-    return follow(run_files(files), table.store, "ingest_files", apply, every)
+def _merge_files(draft: Draft, files: DataFrame) -> None:
+    parsed = checkpoint(parse_files(files))
+    rows = with_keys(file_rows(parsed))
+    side_by_side(
+        draft.spark,
+        lambda: _merge_fitting(draft, as_whole_runs(rows).withColumnRenamed("file_time", "run_ts")),
+        lambda: record_files(draft, parsed, rows),
+    )
 
 
 def _merge_fitting(draft: Draft, cards: DataFrame) -> None:

@@ -76,9 +76,8 @@ def follow_role_demand(
         listed = models.with_classes(with_keys(increment), "job_title").select(
             "job_hash", "job_role", F.col("run_ts").cast("date").alias("day")
         )
-        arrived, mentioned = prepare_lookup(listed.distinct(), "job_hash")
-        both = known_and_new(stored_or_empty(draft, _ROLE_DAYS, arrived, mentioned), arrived)
-        added = checkpoint(_added_periods(both, days))
+        arrived = prepare_lookup(listed.distinct(), "job_hash")
+        added = checkpoint(_added_periods(known_and_new(draft, _ROLE_DAYS, arrived), days))
         deltas = (
             added.where("first_period <= last_period")
             .groupBy("job_role", "first_period", "last_period")
@@ -88,7 +87,7 @@ def follow_role_demand(
         )
         side_by_side(
             draft.spark,
-            lambda: draft.append(_ROLE_DAYS, added.select(arrived.columns)),
+            lambda: draft.append(_ROLE_DAYS, added.select(listed.columns), bucket_by="job_hash"),
             lambda: _add_to(draft, ROLE_DEMAND, deltas),
         )
 
@@ -104,13 +103,13 @@ def _track_postings(
 ) -> None:
     """Merge the cards' ``fields`` into the table ``state``; pass ``adjust`` the signed changes."""
     narrow = with_keys(cards).select("run_ts", "row_no", "job_hash", *fields)
-    incoming, mentioned = prepare_lookup(merge.card_extremes(narrow), "job_hash")
-    stored = stored_or_empty(draft, state, incoming, mentioned)
-    inserts = merge.as_inserts(stored, merge.unmatched_rows(stored, incoming))
-    changes = checkpoint(merge.updated_rows(stored, incoming, merge.newest_wins).union(inserts))
+    incoming = prepare_lookup(merge.card_extremes(narrow), "job_hash")
+    stored = stored_or_empty(draft, state, incoming.rows, incoming.mentioned)
+    merged = merge.merged_rows(stored, incoming.rows, merge.newest_wins)
+    changes = checkpoint(merged.where(merge.is_change()))
     side_by_side(
         draft.spark,
-        lambda: draft.upsert(state, changes.select("after.*"), key=["job_hash"]),
+        lambda: draft.upsert(state, changes.select("after.*"), ["job_hash"], bucket_by="job_hash"),
         lambda: adjust(draft, merge.signed_rows(changes)),
     )
 

@@ -10,12 +10,15 @@ from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = get_session(
         "hirelake-tests",
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # The tests run thousands of tiny jobs, for which the optimizing compiler only costs.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.sql.shuffle.partitions": "8",
             "spark.default.parallelism": "3",
             "spark.sql.codegen.cache.maxEntries": "5000",
@@ -31,7 +34,8 @@ def spark():
 @pytest.fixture(scope="session")
 def tables_dir() -> str:
     """A folder of generated input tables, large enough to learn from."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    root = os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR is not set")
+    return os.path.join(root, "sf0.01")
 
 
 @pytest.fixture

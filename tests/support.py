@@ -101,7 +101,15 @@ def sql_rows(folder: str, statement: str, columns: str = "*") -> list[tuple]:
 def assert_matches_sql(actual: DataFrame, folder: str, statement: str) -> None:
     """The same columns, types and rows as one of the library's SQL statements."""
     with connect(folder) as connection:
-        expected = connection.sql(sql_statement(statement))
-        columns = list(zip(expected.columns, map(str, expected.types), strict=True))
-        assert [(name, _DUCKDB_TYPES[kind]) for name, kind in actual.dtypes] == columns
-        assert_rows(actual, expected.fetchall())
+        assert_matches_relation(actual, connection.sql(sql_statement(statement)))
+
+
+def assert_matches_relation(actual: DataFrame, expected: duckdb.DuckDBPyRelation) -> None:
+    columns = list(zip(expected.columns, map(str, expected.types), strict=True))
+    assert [(name, _DUCKDB_TYPES[kind]) for name, kind in actual.dtypes] == columns
+    assert_rows(actual, expected.fetchall())
+
+
+def plan(rows: DataFrame) -> str:
+    """The physical plan; once the rows have been collected, the one that really ran."""
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

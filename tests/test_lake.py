@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+import tracemalloc
 from datetime import date, timedelta
 
 import pytest
@@ -11,16 +12,24 @@ from hypothesis import strategies as st
 
 from hirelake.plans import lake_care, queries
 from hirelake.sources import archive, lake
-from hirelake.sources.records import split_records
+from hirelake.sources.records import RECORDS_PER_PART, split_file
 from hirelake.sources.tables import read_table
 from tests.support import assert_rows, card, day, frame, on_tables
 
 
+def split_records(body: bytes) -> dict:
+    """A file's status and all its records, header first."""
+    parts = list(split_file(lambda: io.BytesIO(body)))
+    records = [record for part in parts for record in part.get("records", [])]
+    return {"status": parts[0]["status"], "records": [parts[0].get("header"), *records]}
+
+
 @pytest.mark.parametrize(
     ("body", "status"),
     [
         (b"a,b\n\xff", "bad_encoding"),
         ("a,b".encode("utf-16"), "bad_encoding"),
+        (b"\xef", "bad_encoding"),
         (b"", "empty"),
         (b"\xef\xbb\xbf\r\n\n", "empty"),
         (b'a\n"b', "open_quote"),
@@ -48,6 +57,39 @@ def test_written_records_read_back(records):
     assert split_records(text.getvalue().encode()) == {"status": "ok", "records": records}
 
 
+def test_a_large_file_is_split_in_bounded_memory(tmp_path):
+    file = tmp_path / "large.csv"
+    file.write_text("a,b\n" + "".join(f"{n},{'x' * 200}\n" for n in range(100_000)))
+    tracemalloc.start()
+    parts = split_file(lambda: file.open("rb"))
+    firsts = [(part["rows_before"], int(part["records"][0][0])) for part in parts]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert firsts == [(n, n) for n in range(0, 100_000, RECORDS_PER_PART)]
+    assert peak < file.stat().st_size / 2
+
+
+def test_every_csv_file_of_a_folder_is_found_whatever_its_name_or_size(spark, tmp_path):
+    many = "job_hash\n" + "k\n" * (2 * RECORDS_PER_PART + 1)
+    bodies = {"_export.csv": many, "_old/.deep/c.csv": "a\n1", ".b.csv": many + "1,2"}
+    bodies["empty.csv"] = ""
+    for name, body in (bodies | {"notes.txt": "a\n1"}).items():
+        (tmp_path / "raw" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "raw" / name).write_text(body)
+    files = lake.list_files(spark, str(tmp_path), lake.RAW)
+    assert_rows(
+        lake.parse_files(files, with_records=False).select("object_key", "status", "records"),
+        [
+            ("raw/_export.csv", "ok", None),
+            ("raw/_old/.deep/c.csv", "ok", None),
+            ("raw/.b.csv", "surplus_fields", None),
+            ("raw/empty.csv", "empty", None),
+        ],
+    )
+    numbers = [(n,) for n in [1, *range(1, 2 * RECORDS_PER_PART + 2)]]
+    assert_rows(lake.scan_lake(files).select("row_no"), numbers)
+
+
 def test_columns_bind_to_each_files_own_header(spark):
     bodies = {
         "raw/a.csv": b'\xef\xbb\xbfskills,x,job_title,skills\n"Go, C",1," Dev\n",Rust\n\nNULL\n""',
@@ -93,6 +135,12 @@ def test_a_large_run_is_split_and_keeps_its_order(spark, tmp_path):
     assert_rows(stored, [(day(0), n + 4, f"k{n}") for n in range(-3, 26)])
 
 
+def test_a_run_is_split_by_position_however_sparse_its_numbers(spark, tmp_path):
+    cards = frame(spark, "scraped_jobs", [card(0, n * 10**6, f"k{n}") for n in range(300)])
+    archive.archive_cards(cards, str(tmp_path), rows_per_file=100)
+    assert len(list((tmp_path / "raw").rglob("*.csv"))) == 3
+
+
 def test_writing_a_run_again_replaces_only_that_run(spark, tmp_path):
     first = [card(0, 1, "old"), card(0, 9, "old"), card(1, 1, "other")]
     archive.archive_cards(frame(spark, "scraped_jobs", first), str(tmp_path), rows_per_file=1)

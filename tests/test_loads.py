@@ -6,10 +6,11 @@ from itertools import groupby
 import pytest
 
 from hirelake.operators import joins
-from hirelake.operators.merge import with_new_ids
+from hirelake.operators.merge import new_id
 from hirelake.plans import loads
-from hirelake.plans.postings import changes_since
+from hirelake.plans.postings import PostingsTable, changes_since
 from hirelake.sources.archive import read_archive
+from hirelake.sources.lake import RAW, list_files
 from hirelake.sources.store import Draft
 from tests.crashes import crash_once
 from tests.support import assert_rows, card, day, frame, listing, posting
@@ -79,10 +80,10 @@ def test_a_backlog_merges_like_its_runs_one_by_one(
 
 def test_new_ids_are_unique_and_independent_of_partitioning(spark):
     keys = spark.range(50_000).selectExpr("string(id) AS job_hash")
-    ids = with_new_ids(keys, last_id=10).collect()
+    ids = keys.withColumn("id", new_id(10, "job_hash")).collect()
     assert len({row.id for row in ids}) == len(ids)
     assert 10 < min(row.id for row in ids) < max(row.id for row in ids) < 10 * len(ids)
-    assert_rows(with_new_ids(keys.repartition(3), last_id=10), ids)
+    assert_rows(keys.repartition(3).withColumn("id", new_id(10, "job_hash")), ids)
 
 
 def test_a_table_is_created_only_once(table):
@@ -114,6 +115,16 @@ def test_a_stopped_crawl_load_resumes_without_repeats(spark, table, tmp_path, mo
     assert titles == ["b", "a", "a", "c", "T" * 256]
 
 
+def test_a_run_loaded_again_with_more_pages_can_be_rebuilt_from_the_lake(spark, table, tmp_path):
+    lake, rebuilt = str(tmp_path / "lake"), PostingsTable(spark, str(tmp_path / "it's rebuilt"))
+    pages = [(day(0), 1, "u", 200, listing("a")), (day(0), 2, "u", 200, listing("b"))]
+    loads.load_crawl(frame(spark, "crawl_pages", pages[:1]), lake, table.create())
+    loads.load_crawl(frame(spark, "crawl_pages", pages), lake, table)
+    report = loads.load_files(list_files(spark, lake, RAW), rebuilt.create(), day(0))
+    assert (report.files, report.rows) == (1, 2)
+    assert_rows(rebuilt.read().drop("id", "skills"), table.read().drop("id", "skills"))
+
+
 def test_file_load_takes_first_rows_and_sets_the_rest_aside(spark, table):
     files = [
         ("raw/b.csv", day(0), b"job_hash,salary\na,from b\nnew,from b"),

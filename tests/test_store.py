@@ -58,14 +58,16 @@ def test_earlier_versions_stay_readable_and_are_listed_as_unused(spark, store):
     assert Path(unused).name == Path(before.inputFiles()[0]).parent.name
 
 
+@pytest.mark.parametrize("bucket_by", [None, "k"])
 @pytest.mark.parametrize("share", [0.0, 100.0], ids=["into the base", "into one patch"])
-def test_patches_act_like_a_dictionary_across_folds(spark, store, monkeypatch, share):
+def test_patches_act_like_a_dictionary_across_folds(spark, store, monkeypatch, share, bucket_by):
     monkeypatch.setattr(store_module, "MAX_PATCHES", 2)
     monkeypatch.setattr(store_module, "MAX_PATCH_SHARE", share)
     pick, expected, draft = random.Random(1), {}, store.draft()
     for step in range(8):
         patch = [(key, f"v{step}", pick.random() < 0.3) for key in pick.sample(range(6), 3)]
-        draft.upsert("a", frame(spark, "k int, v string, withdrawn boolean", patch), key=["k"])
+        rows = frame(spark, "k int, v string, withdrawn boolean", patch)
+        draft.upsert("a", rows, ["k"], bucket_by)
         expected |= {key: None if withdrawn else value for key, value, withdrawn in patch}
         if step % 3 == 1:
             draft.commit()
@@ -76,8 +78,9 @@ def test_patches_act_like_a_dictionary_across_folds(spark, store, monkeypatch, s
 def test_a_patch_leaves_the_base_unwritten(spark, store):
     base = store.publish("a", pairs(spark, (1, "x"), (2, "y"))).inputFiles()
     draft = store.draft()
-    assert draft.upsert("a", pairs(spark, (2, "z")), key=["k"]) == 1
-    assert set(base) < set(draft.read("a").inputFiles())
+    draft.upsert("a", pairs(spark, (2, "z")), key=["k"])
+    files = set(draft.read("a").inputFiles())
+    assert set(base) < files and spark.read.parquet(*files - set(base)).count() == 1
 
 
 def test_discarded_changes_are_not_committed(spark, store):

@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from hirelake.plans import loads
 from hirelake.plans.models import SALARY_MART, SKILL_MART
 from hirelake.plans.trial import with_old_ids
-from hirelake.sources.lake import stream_files
+from hirelake.sources.archive import archive_cards
 from hirelake.sources.store import Draft
 from hirelake.sources.tables import stream_parquet
 from hirelake.streaming import feeds, ingest, marts
@@ -106,6 +106,9 @@ def test_new_postings_survive_disorder_and_crashes(spark, arrive, store, tmp_pat
     run_with_crashes(start, arrive, cards, monkeypatch)
     folder = write_tables(tmp_path, scraped_jobs=cards, raw_jobs=STORED)
     assert_matches_sql(store.read(feeds.NEW_POSTINGS), folder, "stream_new_postings")
+    assert not list(tmp_path.glob("store/_streams/*/state"))
+    for name in store.draft().names():
+        assert store.read(name).where("job_hash IN ('a', 'b')").isEmpty()
 
 
 def test_card_ingest_survives_disorder_and_crashes(spark, arrive, table, tmp_path, monkeypatch):
@@ -166,7 +169,7 @@ def test_lake_ingest_takes_only_new_files(spark, table, tmp_path):
     (raw / "sub").mkdir(parents=True)
 
     def catch_up():
-        ingest.ingest_files(stream_files(spark, str(raw.parent)), table).awaitTermination()
+        ingest.ingest_lake(str(raw.parent), table)
         return table.read().select("job_title", "salary", "scraped_at")
 
     table.create()
@@ -183,6 +186,20 @@ def test_lake_ingest_takes_only_new_files(spark, table, tmp_path):
     catch_up()
     assert table.store.version() == version
 
+    (raw / "_empty.csv").touch()
+    rewritten = "job_hash,job_title,salary\na,Newest,3\nb,More"
+    (raw / "sub/jobs_20250108_000000.csv").write_text(rewritten)
+    assert_rows(catch_up(), [("Oldest", "3", day(2)), ("More", None, day(2))])
+    assert table.store.read(loads.FILE_JOURNAL).where("status = 'empty'").count() == 1
+
+
+@pytest.mark.parametrize("rows_per_file", [2, 100])
+def test_a_runs_first_card_wins_whether_or_not_it_is_split(spark, table, tmp_path, rows_per_file):
+    cards = [card(0, n, "ab"[n % 4 > 0], f"Title {n}", salary=str(n)) for n in range(5)]
+    archive_cards(frame(spark, "scraped_jobs", cards), str(tmp_path / "lake"), rows_per_file)
+    ingest.ingest_lake(str(tmp_path / "lake"), table.create(), max_files=2)
+    assert_rows(table.read().select("job_title", "salary"), [("Title 0", "0"), ("Title 1", "1")])
+
 
 def test_a_table_of_many_files_is_replayed_in_place(spark, store, tmp_path):
     location, cards = str(tmp_path / "cards"), shuffled_cards()
