@@ -2,7 +2,8 @@
 
 Listing pages are rarely well-formed, so the tree follows two forgiving rules: an end tag closes
 the nearest open element of its name along with everything inside, and the end of the page closes
-the rest. Stray end tags, comments, scripts and styles are ignored.
+the rest. A self-closed tag is an empty element. Stray end tags, comments, scripts and styles are
+ignored.
 """
 
 import re
@@ -21,13 +22,15 @@ _FIELD_MARKERS = {
 # The HTML elements that have no content and no end tag.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
+_START, _END, _SELF_CLOSED = range(3)
+
 _TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+(?:>|\Z)"""
 _MARKUP = re.compile(
     rf"""(<(?:
         /[a-z]++>
       | !--.*?(?:-->|\Z)
-      | script(?=[\s/>]){_TAG_REST}.*?(?:</script\s*>|\Z)
-      | style(?=[\s/>]){_TAG_REST}.*?(?:</style\s*>|\Z)
+      | script(?=[\s/>]){_TAG_REST}(?<!/>).*?(?:</script\s*>|\Z)
+      | style(?=[\s/>]){_TAG_REST}(?<!/>).*?(?:</style\s*>|\Z)
       | /?[a-z]{_TAG_REST}
       | [!?/][^>]*+>?
     ))""",
@@ -75,8 +78,8 @@ def _nest(tags: list[str]) -> tuple[dict[str, list[int]], list[int], list[int]]:
     page_end = len(tags) + 1
     parent, end = [0] * page_end, [page_end] * page_end
     current = 0
-    for number, (name, closes, fields) in enumerate(map(meanings.get, tags), 1):
-        if closes:
+    for number, (name, kind, fields) in enumerate(map(meanings.get, tags), 1):
+        if kind == _END:
             target = open_by_name[name][-1] if open_by_name[name] else page_end
             while current >= target:
                 open_by_name[meanings[tags[current - 1]][0]].pop()
@@ -84,24 +87,30 @@ def _nest(tags: list[str]) -> tuple[dict[str, list[int]], list[int], list[int]]:
                 current = parent[current]
         elif name:
             parent[number] = current
-            current = number
-            open_by_name[name].append(number)
+            if kind == _START:
+                current = number
+                open_by_name[name].append(number)
+            else:
+                end[number] = number
             for field in fields:
                 marked[field].append(number)
     return marked, parent, end
 
 
-def _meaning(tag: str) -> tuple[str, bool, set[str]]:
-    """A tag's name (empty if it nests nothing), whether it closes, and the fields it marks."""
+def _meaning(tag: str) -> tuple[str, int, set[str]]:
+    """A tag's name (empty if it nests nothing), its kind, and the fields it marks."""
     named = _TAG_NAME.match(tag)
     if not named or not tag.endswith(">") or (name := named[2].lower()) in _VOID:
-        return "", False, set()
-    if named[1] or "class" not in tag.lower():
-        return name, bool(named[1]), set()
+        return "", _START, set()
+    if named[1]:
+        return name, _END, set()
     attributes = _ATTRIBUTE.findall(tag, named.end())
     classes = next(("".join(value) for key, *value in attributes if key.lower() == "class"), "")
     markers = {(name, token) for token in _decode(classes).split()} & _FIELD_MARKERS.keys()
-    return name, False, {_FIELD_MARKERS[marker] for marker in markers}
+    # A slash at the end of an unquoted value belongs to the value.
+    is_closed = tag.endswith("/>") and not (attributes and attributes[-1][-1].endswith("/"))
+    kind = _SELF_CLOSED if is_closed else _START
+    return name, kind, {_FIELD_MARKERS[marker] for marker in markers}
 
 
 def _decode(text: str) -> str:

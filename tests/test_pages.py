@@ -45,7 +45,10 @@ class TreeBuilder(HTMLParser):
         if name not in ("br", "img", "meta"):
             self.path.append(node)
 
-    handle_startendtag = handle_starttag
+    def handle_startendtag(self, name, attributes):
+        depth = len(self.path)
+        self.handle_starttag(name, attributes)
+        del self.path[depth:]
 
     def handle_endtag(self, name):
         depths = [depth for depth, node in enumerate(self.path) if node["name"] == name]
@@ -98,6 +101,7 @@ FRAGMENTS = [
     '<a href=/x class="itag\ttext-rich-grey">',
     '<a class="itag">',
     '<div class="salary">',
+    *('<a class="itag"/>', "<h3 class='imt-3' />", "<a class=itag href=/x/>", "<script/>"),
     '<!-- <h3 class="imt-3"> -->',
     '<script>"<h3 class=imt-3>"</script>',
     "<style>a > b {}</style>",
