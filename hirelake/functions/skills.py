@@ -16,9 +16,15 @@ def skill_list(skills: Column | str) -> Column:
     """
     trimmed = F.trim(skills)
     listed = F.when(trimmed != MISSING, trimmed).otherwise("")
-    return F.array_remove(F.array_distinct(F.split(listed, " *, *")), "")
+    tags = F.transform(F.split(listed, ","), lambda tag: F.trim(tag))
+    return F.array_remove(F.array_distinct(tags), "")
 
 
 def spelling_key(skill: Column | str) -> Column:
     """What ``NodeJS``, ``Node.js`` and ``node js`` have in common."""
     return F.regexp_replace(F.lower(skill), "[ \t\N{NO-BREAK SPACE}.-]", "")
+
+
+def skill_keys(skills: Column | str) -> Column:
+    """The distinct, non-empty spelling keys of a posting's tags."""
+    return F.array_remove(F.array_distinct(F.transform(skill_list(skills), spelling_key)), "")

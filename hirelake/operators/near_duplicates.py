@@ -7,8 +7,9 @@ must be at least one half.
 Two nearly equal sets become equal once each drops a few items. So every short set lists the
 *cores* it can shrink to, and sets meet on a core together with the numbers of items dropped. Each
 row of that join is a true match: the work follows the result, not the square of the scope. Long
-sets have too many cores and meet on two of their rarest items instead (prefix filtering; Wang, Li
-and Feng, SIGMOD 2012).
+sets have too many cores. Their items are hashed into parts, of which a few differences can spoil
+only a few, and they meet on what is left after dropping whole parts (Arasu, Ganti and Kaushik, VLDB
+2006). That is half a set or more, so unrelated sets hardly ever meet, however common their items.
 """
 
 from fractions import Fraction
@@ -25,6 +26,10 @@ MAX_SHORT_SIZE = 14
 
 _CORE = ("core_high", "core_low")
 
+# A long set is cut into sections of so many parts, of which a signature drops at most half.
+_PARTS = 8
+_MOST_DROPPED = _PARTS // 2
+
 
 def jaccard(first: Column | str, second: Column | str) -> Column:
     """The items that two arrays share, as a share of the items that either has."""
@@ -36,7 +41,7 @@ def similar_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Every pair ``set_a`` < ``set_b`` of one scope whose ``similarity`` reaches the threshold."""
     cores, ranked = _cores(sets, threshold), _rarest_first(sets, threshold)
     short = _meet_on_cores(cores, cores, threshold)
-    matches = _ordered(short.union(_meet_on_rare_items(ranked, ranked, threshold)))
+    matches = _ordered(short.union(_meet_on_parts(ranked, ranked, threshold)))
     return matches.groupBy("set_a", "set_b").agg(F.max("similarity").alias("similarity"))
 
 
@@ -54,8 +59,12 @@ def spanning_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
     size = F.size("items")
     shared = F.slice("items", F.col("unshared") + 1, size)
     kind = F.struct(size, F.when(size > MAX_SHORT_SIZE, shared).otherwise(F.col("items")))
-    delegates = keep_first(ranked.withColumn("kind", kind), ["scope", "kind"], ["set_id"])
-    matches = _ordered(short.union(_meet_on_rare_items(ranked, delegates, threshold)))
+    kinds = ranked.withColumn("kind", kind)
+    delegates = checkpoint(keep_first(kinds, ["scope", "kind"], ["set_id"]).drop("kind"))
+    long = _meet_on_parts(ranked, delegates, threshold).union(
+        _meet_on_parts(delegates, ranked, threshold)
+    )
+    matches = _ordered(short.union(long))
     return matches.drop("similarity").distinct()
 
 
@@ -125,26 +134,75 @@ def _rarest_first(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _meet_on_rare_items(ranked: DataFrame, partners: DataFrame, threshold: Fraction) -> DataFrame:
-    """Match each long set with the partners that are similar enough.
+def _meet_on_parts(ranked: DataFrame, partners: DataFrame, threshold: Fraction) -> DataFrame:
+    """Match each long set with the partners that are no larger and similar enough."""
+    return (
+        long_set_candidates(ranked, partners, threshold)
+        .distinct()
+        .join(ranked.select("set_id", "items"), "set_id")
+        .join(partners.selectExpr("set_id AS partner", "items AS partner_items"), "partner")
+        .select("set_id", "partner", jaccard("items", "partner_items").alias("similarity"))
+        .where(F.col("similarity") >= float(threshold))
+    )
+
 
-    The two rarest items that similar sets share can be preceded by spare items only.
-    """
+def long_set_candidates(ranked: DataFrame, partners: DataFrame, threshold: Fraction) -> DataFrame:
+    """A long ``set_id`` and a ``partner`` no larger than it, once per signature they share."""
     size = F.size("items")
-    prefix = F.slice("items", 1, _spare_items(size, threshold) + 2)
+    hopeful = F.col("unshared") <= _spare_items(size, threshold)
+
+    def differences(larger: Column) -> Column:
+        """In how many items two similar sets can differ, given the size of the larger."""
+        share = 2 * (1 - threshold) / (1 + threshold)
+        return F.floor(larger * share.numerator / share.denominator)
+
+    largest = F.floor(size * threshold.denominator / threshold.numerator)
+    least = F.greatest(size, F.lit(MAX_SHORT_SIZE + 1))
+    foreseen = F.sequence(differences(least), differences(largest))
+    long = ranked.where(hopeful & (size > MAX_SHORT_SIZE))
+    asking = _signatures(long, F.array(differences(size)))
+    listed = _signatures(partners.where(hopeful), foreseen).toDF("signature", "partner", "smaller")
+    return (
+        asking.join(listed.hint("merge"), "signature")
+        .where("set_id != partner AND smaller <= size")
+        .where(F.col("smaller") * threshold.denominator >= F.col("size") * threshold.numerator)
+        .select("set_id", "partner")
+    )
 
-    def by_item_pair(sets: DataFrame) -> DataFrame:
-        firsts = sets.withColumn("first", F.explode(prefix))
-        return firsts.withColumn("second", F.explode(prefix)).where("first < second")
 
-    others = by_item_pair(partners).selectExpr(
-        "scope", "first", "second", "set_id AS partner", "items AS partner_items"
-    )
+def _signatures(sets: DataFrame, differences: Column) -> DataFrame:
+    """Signatures of which two sets share one if they differ in at most one of the listed numbers.
+
+    Some section has no more than its share of the differences, and these lie in at most as many
+    of its parts.
+    """
+
+    def layout(differing: Column) -> Column:
+        needed = F.floor(differing / (_MOST_DROPPED + 1)) + 1
+        sections = F.pow(2, F.ceil(F.log2(needed))).cast("int")
+        dropped = (differing / sections).cast("int")
+        return F.struct(sections.alias("sections"), dropped.alias("dropped"))
+
+    def part(number: int) -> Column:
+        def add(digest: Column, item: Column) -> Column:
+            place = F.pmod(item, F.col("sections") * _PARTS) - F.col("section") * _PARTS
+            return F.when(place == number, digest.bitwiseXOR(item)).otherwise(digest)
+
+        return F.aggregate("hashes", F.lit(0).cast("bigint"), add)
+
+    masks = [
+        [mask for mask in range(1 << _PARTS) if mask.bit_count() == dropped]
+        for dropped in range(_MOST_DROPPED + 1)
+    ]
+    kept = " ^ ".join(f"if(getbit(mask, {n}) = 0, parts[{n}], 0)" for n in range(_PARTS))
+    signature = F.xxhash64("scope", "sections", "section", "mask", F.expr(kept))
     return (
-        by_item_pair(ranked.where(size > MAX_SHORT_SIZE))
-        .join(others.hint("merge"), ["scope", "first", "second"])
-        .select("set_id", "partner", jaccard("items", "partner_items").alias("similarity"))
-        .where(F.col("similarity") >= float(threshold))
+        sets.withColumn("hashes", F.transform("items", lambda item: F.xxhash64(item)))
+        .select("*", F.inline(F.array_distinct(F.transform(differences, layout))))
+        .withColumn("section", F.expr("explode(sequence(0, sections - 1))"))
+        .withColumn("parts", F.array(*map(part, range(_PARTS))))
+        .withColumn("mask", F.expr(f"explode(from_json('{masks}', 'array<array<int>>')[dropped])"))
+        .select(signature.alias("signature"), "set_id", F.size("hashes").alias("size"))
     )
 
 

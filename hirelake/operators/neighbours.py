@@ -1,106 +1,96 @@
-"""The exact nearest neighbours of every set by Jaccard similarity, without comparing all pairs.
+"""Near neighbours of every set by Jaccard similarity, from a fixed number of candidates each.
 
-Among the sets that contain a given subset of A, a smaller one is at least as similar to A as a
-larger one that shares nothing more. So for k neighbours it is enough to know the k + 1 smallest
-sets that contain each subset: no other set could place higher through that subset. That is a
-top-k per group, which stays small however many sets hold a popular item.
-
-A set lists the subsets of its ``HEAD_SIZE`` commonest items. Where it has further items, they are
-its rarest, and it is compared with every set that holds one of them.
+Each round puts all items in a new random order and sorts the sets by their first few items. Two
+sets agree on the first with a probability equal to their similarity (MinHash), so similar sets end
+up close together. Only the few sets on either side of one are scored, exactly. This adapts to the
+data as an LSH forest does (Bawa et al., WWW 2005): where many sets share a popular item, further
+items decide, and no bucket is ever paired in full.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelake.operators.joins import join_totals
 from hirelake.operators.near_duplicates import jaccard
 from hirelake.operators.ranking import top_per_group
+from hirelake.session import shuffle_partitions
 from hirelake.sources.scratch import checkpoint, materialize
 from hirelake.sources.tables import spread
 
-HEAD_SIZE = 10
+ROUNDS = 16
+REACH = 8
+
+_SKETCH_SIZE = 8
 
 
 def nearest_rows(rows: DataFrame, k: int) -> DataFrame:
-    """For each ``row_id``, the up to ``k`` others whose ``items`` are most similar to its own.
+    """For each ``row_id``, up to ``k`` others whose ``items`` are among the most like its own.
 
-    Returns ``row_id``, ``neighbour_id``, ``rank`` and a ``similarity`` above zero. ``items`` is
-    an array of distinct values. Which of several equally similar rows make the cut is arbitrary.
+    Returns ``row_id``, ``neighbour_id``, ``rank`` and their exact ``similarity``, which is above
+    zero. ``items`` is an array of distinct values.
     """
-    rows = checkpoint(rows.select("row_id", F.sort_array("items").alias("items")))
+    items = F.sort_array(F.transform("items", lambda item: F.xxhash64(item)))
+    rows = checkpoint(rows.select("row_id", items.alias("items")))
     # Rows with equal items have the same neighbours, and no row can use more than k + 1 of them.
     sets = materialize(
         top_per_group(rows.where("size(items) > 0"), ["items"], k + 1, ["row_id"], "position")
         .groupBy("items")
         .agg(F.min("row_id").alias("set_id"), F.collect_list("row_id").alias("members"))
     )
-    scored = (
-        _with_items(_nearest_sets(sets, k), sets)
-        .withColumn("neighbour_id", F.explode("members"))
-        .selectExpr("items", "struct(-similarity, neighbour_id, similarity) AS entry")
+    itself = sets.selectExpr("set_id", "set_id AS partner", "1D AS similarity")
+    order = [F.desc("similarity"), "partner"]
+    nearest = top_per_group(scored_candidates(sets).distinct(), ["set_id"], k, order, "position")
+    entry = F.expr("struct(-similarity, neighbour_id, similarity)")
+    best = materialize(
+        nearest.drop("position")
+        .union(itself)
+        .join(sets.selectExpr("set_id AS partner", "explode(members) AS neighbour_id"), "partner")
+        .groupBy("set_id")
+        .agg(F.slice(F.sort_array(F.collect_list(entry)), 1, k + 1).alias("nearest"))
+        .join(sets, "set_id")
     )
-    best = F.slice(F.sort_array(F.collect_list("entry")), 1, k + 1).alias("nearest")
-    others = F.filter("nearest", lambda entry: entry.neighbour_id != F.col("row_id"))
+    others = F.filter("nearest", lambda near: near.neighbour_id != F.col("row_id"))
     return (
-        rows.join(materialize(scored.groupBy("items").agg(best)), "items")
+        rows.join(best, "items")
         .select("row_id", F.posexplode(F.slice(others, 1, k)).alias("index", "entry"))
         .selectExpr("row_id", "entry.neighbour_id", "index + 1 AS rank", "entry.similarity")
     )
 
 
-def _nearest_sets(sets: DataFrame, k: int) -> DataFrame:
-    """Pair each ``set_id`` with itself and with its ``k`` nearest sets as ``partner``."""
-    entries = sets.select("set_id", F.explode("items").alias("item"))
-    by_popularity = F.sort_array(F.collect_list(F.struct("count", "item")), asc=False)["item"]
-    ordered = materialize(
-        join_totals(entries, entries.groupBy("item").count(), "item")
-        .groupBy("set_id")
-        .agg(by_popularity.alias("items"))
-    )
-    tail = F.slice("items", HEAD_SIZE + 1, F.size("items"))
-    sharing_a_tail_item = (
-        ordered.select("set_id", F.explode(tail).alias("item"))
-        .join(entries.withColumnRenamed("set_id", "partner"), "item")
-        .selectExpr("stack(2, set_id, partner, partner, set_id) AS (set_id, partner)")
-        .distinct()
+def scored_candidates(sets: DataFrame) -> DataFrame:
+    """Each ``set_id`` with the ``partner`` sets it met and their ``similarity``, with repeats."""
+    shuffled = F.sort_array(F.transform("items", lambda item: F.hash("round", item)))
+    sketched = (
+        spread(sets)
+        .withColumn("round", F.explode(F.sequence(F.lit(1), F.lit(ROUNDS))))
+        .withColumn("sketch", F.array_prepend(F.slice(shuffled, 1, _SKETCH_SIZE), F.col("round")))
+        .selectExpr("sketch", "struct(set_id, items) AS entry")
     )
-    candidates = (
-        _through_subsets(spread(ordered), k)
-        .union(_with_items(sharing_a_tail_item, sets).select("set_id", "partner", "similarity"))
-        .groupBy("set_id", "partner")
-        .agg(F.max("similarity").alias("similarity"))
+    return (
+        sorted_neighbours(sketched, REACH)
+        .withColumn("similarity", jaccard("entry.items", "other.items"))
+        .selectExpr(
+            """stack(2, entry.set_id, other.set_id, similarity,
+                        other.set_id, entry.set_id, similarity)
+               AS (set_id, partner, similarity)"""
+        )
+        .where("similarity > 0 AND set_id != partner")
     )
-    nearest = top_per_group(candidates, ["set_id"], k + 1, [F.desc("similarity"), "partner"], "at")
-    return nearest.select("set_id", "partner")
 
 
-def _through_subsets(ordered: DataFrame, k: int) -> DataFrame:
-    """Pair each set with the ``k`` + 1 smallest holders of every subset of its head.
+def sorted_neighbours(rows: DataFrame, reach: int) -> DataFrame:
+    """Each ``entry`` with every ``other`` among the ``reach`` that follow it by ``sketch``.
 
-    ``similarity`` is what the pair would have if it shared only that subset. Where it shares
-    more, the larger subset gives either the same pair its true value or k + 1 better partners.
+    The order is cut into stretches of equal length, however many sketches are equal, and entries
+    meet within a stretch.
     """
-    head = F.sort_array(F.transform(F.slice("items", 1, HEAD_SIZE), lambda item: F.xxhash64(item)))
-    chosen = F.filter("head", lambda _, index: F.bit_get("mask", index) == 1)
-    subsets = (
-        ordered.select("set_id", F.size("items").alias("size"), head.alias("head"))
-        .withColumn("mask", F.explode(F.expr("sequence(1, shiftleft(1, size(head)) - 1)")))
-        .withColumns({"subset": F.xxhash64(chosen), "shared": F.bit_count("mask")})
-        .drop("head", "mask")
-    )
-    smallest = top_per_group(subsets, ["subset"], k + 1, ["size", "set_id"], "position")
-    holders = smallest.selectExpr("subset", "set_id AS partner", "size AS partner_size")
-    # Spark does not see how far exploding grows a table, so it is told not to broadcast one.
-    return join_totals(subsets.hint("merge"), holders, "subset").selectExpr(
-        "set_id", "partner", "shared / (size + partner_size - shared) AS similarity"
-    )
-
-
-def _with_items(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Add the set's ``items``, the partner's ``members`` and their exact ``similarity``."""
-    partners = sets.selectExpr("set_id AS partner", "items AS partner_items", "members")
+    rows = checkpoint(rows.withColumn("lot", F.xxhash64("sketch", "entry")))
+    order = "sketch", "lot"
+    dealt = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *order)
+    following = Window.partitionBy("stretch").orderBy(*order)
+    others = F.array(*(F.lead("entry", step).over(following) for step in range(1, reach + 1)))
     return (
-        pairs.join(sets.drop("members"), "set_id")
-        .join(partners, "partner")
-        .withColumn("similarity", jaccard("items", "partner_items"))
+        dealt.withColumn("stretch", F.spark_partition_id())
+        .select("entry", others.alias("others"))
+        .select("entry", F.explode("others").alias("other"))
+        .where("other IS NOT NULL")
     )

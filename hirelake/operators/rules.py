@@ -61,17 +61,24 @@ def _joined(titled: DataFrame, rules: DataFrame) -> DataFrame:
     """Look rules up by the short substrings of each title, then test the ones found."""
     folded = F.col("folded")
     starts = F.sequence(F.lit(1), F.greatest(F.length(folded), F.lit(1)))
-    lengths = F.sequence(F.lit(0), F.lit(_ANCHOR_LENGTH))
+    lengths = F.sequence(F.lit(1), F.lit(_ANCHOR_LENGTH))
     pieces = F.transform(starts, lambda at: F.transform(lengths, lambda n: folded.substr(at, n)))
-    probes = titled.withColumn("anchor", F.explode(F.array_distinct(F.flatten(pieces))))
-
+    anchors = F.array_remove(F.array_distinct(F.flatten(pieces)), "")
     index = rules.withColumn("anchor", F.substring("pattern", 1, _ANCHOR_LENGTH))
-    # Every title holds the empty anchor, so this gives it a row in taxonomies it does not match.
-    placeholders = rules.select("taxonomy", F.lit("").alias("anchor")).distinct()
-    is_match = F.expr("if(at_start, startswith(folded, pattern), contains(folded, pattern))")
-    matches = F.collect_list(F.when(is_match, F.struct("priority", "rule_id", "label")))
+    match = F.struct("priority", "rule_id", "label")
+    found = (
+        titled.withColumn("anchor", F.explode(anchors))
+        .join(index, "anchor")
+        .where("if(at_start, startswith(folded, pattern), contains(folded, pattern))")
+        .select(*titled.columns, "taxonomy", F.array(match).alias("matches"))
+    )
+    # Every title gets a row in every taxonomy, with the empty patterns that always match. That is
+    # one entry per taxonomy, so it is added as a value and not by a join on one key.
+    always = F.collect_list(F.when(F.col("pattern") == "", match)).alias("matches")
+    taxonomies = rules.groupBy("taxonomy").agg(always).agg(F.collect_list(F.struct("*")))
+    defaults = titled.withColumn("taxonomies", taxonomies.scalar())
     return (
-        probes.join(index.unionByName(placeholders, allowMissingColumns=True), "anchor")
+        found.union(defaults.select(*titled.columns, F.inline("taxonomies")))
         .groupBy(*titled.columns, "taxonomy")
-        .agg(F.sort_array(matches).alias("matches"))
+        .agg(F.sort_array(F.flatten(F.collect_list("matches"))).alias("matches"))
     )

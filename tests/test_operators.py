@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hirelake.operators import baskets, graphs, neighbours, rules
+from hirelake.operators import baskets, graphs, near_duplicates, neighbours, rules
 from hirelake.operators.near_duplicates import similar_pairs, spanning_pairs
 from hirelake.operators.ranking import exact_quantiles
 from tests.brute_force import components, jaccard, modularity, pagerank
@@ -33,7 +33,7 @@ def variants(seed, sizes, count):
 
 @pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(2, 3)])
 def test_near_duplicates_miss_no_pair(spark, threshold):
-    sets = variants(0, sizes=[2, 5, 9, 12, 14, 15, 16, 30], count=25)
+    sets = variants(0, sizes=[2, 5, 9, 12, 14, 15, 16, 22, 30, 45], count=25)
     with_own_items = enumerate(sets[::3] * 2, start=10)
     sets += [(*items, *range(10 * n, 10 * n + 1 + n % 3)) for n, items in with_own_items]
     rows = [(n, n % 7 // 6, list(items)) for n, items in enumerate(sets)]
@@ -53,9 +53,7 @@ def test_variants_of_one_set_are_spanned_by_as_many_links(spark, size):
     assert spanning_pairs(frame(spark, SETS, rows), Fraction(4, 5)).count() == 299
 
 
-@pytest.mark.parametrize("head_size", [2, neighbours.HEAD_SIZE])
-def test_nearest_rows_are_the_best_possible(spark, monkeypatch, head_size):
-    monkeypatch.setattr(neighbours, "HEAD_SIZE", head_size)
+def test_nearest_rows_are_the_best_possible_among_few(spark):
     sets = dict(enumerate([*variants(1, [1, 2, 3, 5, 8, 25], 15), *[(1, 2)] * 9, (999,), ()]))
     rows = frame(spark, "row_id bigint, items array<int>", sets.items())
     found = defaultdict(list)
@@ -70,6 +68,40 @@ def test_nearest_rows_are_the_best_possible(spark, monkeypatch, head_size):
         assert found[row_id] == sorted(set(found[row_id]))
 
 
+def random_sets(count: int, size: int) -> list[list[int]]:
+    """Sets from a small vocabulary, in which every item is popular."""
+    pick = random.Random(count)
+    return [sorted(pick.sample(range(60), size)) for _ in range(count)]
+
+
+def test_twice_the_sets_give_twice_the_candidates_for_neighbours(spark):
+    schema = "set_id bigint, items array<int>"
+    tables = (frame(spark, schema, enumerate(random_sets(count, 12))) for count in (1000, 2000))
+    fewer, more = (neighbours.scored_candidates(sets).count() for sets in tables)
+    assert more <= 2.1 * fewer
+
+
+def test_neighbours_among_popular_items_are_nearly_the_best(spark):
+    sets = random_sets(2000, 12)
+    matrix = np.array([np.isin(range(60), items) for items in sets], float)
+    shared = matrix @ matrix.T - 12 * np.eye(len(sets))
+    best = np.sort(shared / (24 - shared))[:, -5:].sum(axis=1)
+    rows = frame(spark, "row_id bigint, items array<int>", enumerate(sets))
+    found = neighbours.nearest_rows(rows, 5).groupBy("row_id").sum("similarity").collect()
+    assert sum(total >= 0.9 * best[row_id] for row_id, total in found) >= 0.9 * len(sets)
+
+
+def test_candidates_among_long_sets_follow_the_matches_not_the_pairs(spark):
+    def candidates(count: int) -> int:
+        sets = random_sets(count, 16)
+        sets += [[*items, 60] for items in sets[::10]]
+        table = frame(spark, SETS, [(n, 0, items) for n, items in enumerate(sets)])
+        table = table.withColumn("unshared", F.lit(0))
+        return near_duplicates.long_set_candidates(table, table, Fraction(4, 5)).distinct().count()
+
+    assert 100 <= candidates(1000) <= 110 and 200 <= candidates(2000) <= 230
+
+
 @pytest.fixture
 def shopping(spark):
     lists = variants(2, [1, 4, 7], 20) * 2 + variants(2, [1, 4], 9) + [()]

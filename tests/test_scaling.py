@@ -1,25 +1,25 @@
 """Properties of the physical plans on which running at scale depends."""
 
 import re
+import time
 from types import SimpleNamespace
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from hirelake.analytics import reposts
 from hirelake.catalog import named_queries
+from hirelake.functions.skills import skill_list
+from hirelake.operators import joins, rules
 from hirelake.operators.dedup import run_batches
 from hirelake.operators.joins import join_totals, prepare_lookup
-from hirelake.plans import models
+from hirelake.plans import loads, models, postings
 from hirelake.session import configured
-from hirelake.sources.scratch import shared_folder
+from hirelake.sources.scratch import checkpoint, shared_folder
 from hirelake.sources.tables import read_table, spread
-from tests.support import frame, on_tables, posting
-
-
-def plan(rows) -> str:
-    """The physical plan; once the rows have been collected, the one that really ran."""
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+from tests.support import assert_rows, card, frame, on_tables, plan, posting
 
 
 @pytest.mark.parametrize(
@@ -36,7 +36,8 @@ def test_a_mart_is_one_narrow_scan_and_one_shuffle(spark, folder, mart, columns)
 @pytest.mark.parametrize("name", ["extract_job_cards", "scan_csv_lake", "lake_header_drift"])
 @on_tables("awkward")
 def test_pages_and_files_are_parsed_once(spark, folder, name):
-    assert plan(named_queries()[name](spark, folder)).count("ArrowEvalPython") == 1
+    text = plan(named_queries()[name](spark, folder))
+    assert len(re.findall("ArrowEvalPython|MapInArrow", text)) == 1
 
 
 @on_tables("awkward")
@@ -50,6 +51,8 @@ def test_cards_are_reduced_before_every_shuffle(spark, folder):
     lines = plan(run_batches(read_table(spark, folder, "scraped_jobs"))).splitlines()
     feeding = [lines[number + 1] for number, line in enumerate(lines) if "Exchange" in line]
     assert feeding and all("Aggregate" in line for line in feeding)
+    (with_texts,) = (line for line in feeding if "job_title" in line)
+    assert re.search(r"key=\[run_ts#\d+, job_hash#\d+\]", with_texts)
 
 
 def test_a_hot_key_is_split_when_joined_with_its_totals(spark):
@@ -69,13 +72,67 @@ def test_a_hot_key_is_split_when_joined_with_its_totals(spark):
 
 def test_a_small_batch_filters_the_stored_table_without_shuffling_it(spark, store):
     store.publish("large", spark.range(1000).selectExpr("string(id) AS job_hash"))
-    _, mentioned = prepare_lookup(frame(spark, "job_hash string", [("7",), ("x",)]), "job_hash")
+    batch = prepare_lookup(frame(spark, "job_hash string", [("7",), ("x",)]), "job_hash")
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        found = store.draft().read("large", only=mentioned)
+        found = store.draft().read("large", only=batch.mentioned)
         assert found.collect() == [("7",)]
     assert "hashpartitioning" not in plan(found)
 
 
+def test_without_broadcasts_a_merge_scans_the_base_once_and_nothing_shuffles_it(
+    spark, table, monkeypatch
+):
+    def base_scans(rows) -> list[bool]:
+        """For each scan of the base, whether it is shuffled before it meets the patches."""
+        lines = plan(rows).splitlines()
+        scans = [n for n, line in enumerate(lines) if "FileScan" in line and "Bucketed" in line]
+        steps = (re.findall("Exchange|Join", "\n".join(lines[:n])) for n in scans)
+        return [above[-1] == "Exchange" for above in steps]
+
+    def watched(rows):
+        merges.append(base_scans(rows))
+        return checkpoint(rows)
+
+    merges = []
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr(postings, "checkpoint", watched)
+    table.create(frame(spark, "raw_jobs", [posting(n, f"k{n}") for n in range(50)]))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for run in range(2):
+            cards = [card(run, n, f"k{n}", salary=str(run)) for n in range(45 + run, 55)]
+            loads.load_runs(frame(spark, "scraped_jobs", cards), table)
+        assert merges == [[False], [False]] and base_scans(table.read()) == [False]
+        assert_rows(table.read().groupBy("salary").count(), [(None, 45), ("0", 1), ("1", 9)])
+
+
+@on_tables("awkward")
+def test_fallbacks_are_values_and_not_one_join_key_for_all(spark, folder, monkeypatch):
+    monkeypatch.setattr(rules, "MAX_INLINE_RULES", 0)
+    for name in ("suggest_missing_skills", "classify_by_rules"):
+        text = plan(named_queries()[name](spark, folder))
+        assert "Subquery" in text and not re.search(r"array_insert|sequence\(0|\[0,1,2,3,4\]", text)
+
+
+def test_a_long_run_of_spaces_is_split_in_linear_time(spark):
+    skills = F.expr("concat('a', repeat(' ', 1000000 + id), 'b , c')")
+    started = time.monotonic()
+    assert spark.range(1).select(F.size(skill_list(skills))).first()[0] == 2
+    assert time.monotonic() - started < 30
+
+
+def test_storing_a_table_leaves_the_session_fit_for_mllib(spark, store):
+    rows = store.publish("a", spark.range(4).selectExpr("id % 2 AS label", "array(id * 1D) AS x"))
+    examples = rows.select("label", array_to_vector("x").alias("features"))
+    assert len(LogisticRegression(maxIter=1).fit(examples).transform(examples).collect()) == 4
+
+
+def test_a_session_made_elsewhere_splits_hot_keys_too(spark):
+    setting, other = "spark.sql.adaptive.forceOptimizeSkewedJoin", spark.newSession()
+    other.conf.unset(setting)
+    join_totals(other.range(1), other.range(1), "id")
+    assert other.conf.get(setting) == "true"
+
+
 def test_a_large_input_is_not_spread(spark):
     large = spark.range(100, numPartitions=spark.sparkContext.defaultParallelism)
     assert spread(large) is large
