@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.salary import PLAUSIBLE_USD, dollar_bounds
 from hirelake.learning import features
+from hirelake.operators.graphs import NotConverged
 from hirelake.sources.scratch import checkpoint, measuring
 
 FEATURE_WIDTH = 1 << 16
@@ -20,9 +21,10 @@ FEATURE_WIDTH = 1 << 16
 PRIOR_POSTINGS = 2.0
 
 
-def estimate_pay(staging: DataFrame) -> DataFrame:
+def estimate_pay(staging: DataFrame, tolerance: float = 1e-3, max_steps: int = 1000) -> DataFrame:
     """Every posting with its plausible stated minimum, if any, and the model's estimate.
 
+    The fit runs until its loss changes by less than the relative ``tolerance``.
     The model never sees the postings marked ``test``, which therefore show how good it is.
     """
     label = F.col("label")
@@ -33,8 +35,12 @@ def estimate_pay(staging: DataFrame) -> DataFrame:
     if deviation:
         # MLlib averages the loss over the rows and divides the penalty by the labels' deviation.
         penalty = PRIOR_POSTINGS * deviation / count
-        regression = LinearRegression(regParam=penalty, standardization=False, maxIter=25, tol=1e-3)
-        scored = regression.fit(postings.where(label.isNotNull())).transform(postings)
+        model = LinearRegression(
+            regParam=penalty, standardization=False, maxIter=max_steps, tol=tolerance
+        ).fit(postings.where(label.isNotNull()))
+        if model.summary.totalIterations >= max_steps:
+            raise NotConverged(f"the pay model is still improving after {max_steps} steps")
+        scored = model.transform(postings)
     else:
         scored = postings.withColumn("prediction", F.lit(mean or (lowest + highest) / 2))
     estimate = F.exp(F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest)))

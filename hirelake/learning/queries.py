@@ -35,7 +35,8 @@ def suggest_missing_skills(spark: SparkSession, sf_dir: str) -> DataFrame:
 def skill_substitutes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each skill, up to five that stand in for it, such as rival frameworks.
 
-    ``score`` is the ``similarity`` of their surroundings times their ``avoidance`` of each other.
+    ``score`` is the ``similarity`` of the work they are asked for in, times their ``avoidance`` of
+    each other, times the ``likeness`` of their prominence. A skill with nothing close has no rows.
     """
     return substitutes.find_substitutes(_staging(spark, sf_dir))
 

@@ -1,50 +1,58 @@
 """Learning roles from hand-checked labels, also for titles that the keyword rules miss.
 
 The model is naive Bayes over title terms and skills. It trains in one pass, and a few mistaken
-labels barely move its counts.
+labels barely move its counts. The counts stay in a table that postings are joined with, so there
+may be any number of terms and roles.
 """
 
-from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.learning import features
-from hirelake.sources.scratch import checkpoint
+from hirelake.operators.joins import join_totals
+from hirelake.session import side_by_side
+from hirelake.sources.scratch import materialize
 
-FEATURE_WIDTH = 1 << 14
 SMOOTHING = 0.1
 
-# The model holds one weight per role and feature, so free text in the labels has to be refused.
-MAX_ROLES = 500
-
 
 def predict_roles(staging: DataFrame, labels: DataFrame) -> DataFrame:
     """Every posting with its label, if any, and the role predicted from its title and skills.
 
+    The likeliest of the roles seen with any of its terms wins; without one, the commonest role.
     The model never sees the postings marked ``test``, which therefore show how good it is.
     """
     terms = F.concat(features.title_terms("title"), features.skill_terms("raw_skills"))
-    postings = (
-        staging.join(labels, "job_id", "left")
-        .withColumn("data_split", features.data_split(F.isnotnull("reviewed_role"), "unlabeled"))
-        .transform(features.with_features, terms, FEATURE_WIDTH)
+    split = features.data_split(F.isnotnull("reviewed_role"), "unlabeled")
+    postings = materialize(
+        staging.join(labels, "job_id", "left").select(
+            "job_id", split.alias("data_split"), "reviewed_role", terms.alias("terms")
+        )
+    )
+    training = postings.where("data_split = 'train'").selectExpr("reviewed_role AS role", "terms")
+    sizes = F.count("*").alias("examples"), F.sum(F.size("terms")).alias("role_terms")
+    counts, roles = side_by_side(
+        staging.sparkSession,
+        lambda: materialize(_by_term(training).groupBy("term", "role").count()),
+        lambda: materialize(training.groupBy("role").agg(*sizes)),
+    )
+    vocabulary = counts.agg(F.count_distinct("term")).scalar()
+    # Every term first counts as unseen with the role; `evidence` makes up for those that were seen.
+    unseen = F.log(SMOOTHING / (F.col("role_terms") + SMOOTHING * vocabulary))
+    likelihood = F.round(F.log("examples") + F.col("length") * unseen + F.col("evidence"), 9)
+    likeliest = (
+        join_totals(_by_term(postings.withColumn("length", F.size("terms"))), counts, "term")
+        .groupBy("job_id", "length", "role")
+        .agg(F.sum(F.log1p(F.col("count") / SMOOTHING)).alias("evidence"))
+        .join(roles, "role")
+        .groupBy("job_id")
+        .agg(F.max(F.struct(likelihood, "role"))["role"].alias("role"))
     )
-    labelled = postings.where("data_split = 'train'")
-    training = checkpoint(labelled.select("features", "reviewed_role"))
-    roles = _roles(training)
-    names = F.lit(roles).cast("array<string>")
-    if roles:
-        label = F.array_position(names, F.col("reviewed_role")) - 1
-        model = NaiveBayes(smoothing=SMOOTHING).fit(training.withColumn("label", label))
-        scored = model.transform(postings)
-    else:
-        scored = postings.withColumn("prediction", F.lit(None))
-    predicted = F.get(names, F.col("prediction").cast("int")).alias("predicted_role")
-    return scored.select("job_id", "data_split", "reviewed_role", predicted)
-
-
-def _roles(training: DataFrame) -> list[str]:
-    found = training.select("reviewed_role").distinct().take(MAX_ROLES + 1)
-    if len(found) > MAX_ROLES:
-        raise ValueError(f"the labels name more than {MAX_ROLES} roles")
-    return sorted(row.reviewed_role for row in found)
+    commonest = roles.agg(F.max(F.struct("examples", "role"))["role"]).scalar()
+    return postings.join(likeliest, "job_id", "left").select(
+        *postings.columns[:-1], F.coalesce("role", commonest).alias("predicted_role")
+    )
+
+
+def _by_term(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("term", F.explode("terms")).drop("terms")

@@ -1,42 +1,51 @@
 """Market segments: postings clustered by their skills, with no rules or labels."""
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.skills import MIN_POSTINGS
-from hirelake.learning import features
+from hirelake.operators.graphs import NotConverged
 from hirelake.plans.models import skill_links, skill_mart
 from hirelake.sources.scratch import checkpoint, counting, materialize
 
-FEATURE_WIDTH = 1 << 14
 
-
-def segment_postings(staging: DataFrame, segments: int = 12, seed: int = 0) -> DataFrame:
+def segment_postings(
+    staging: DataFrame,
+    segments: int = 12,
+    seed: int = 0,
+    tolerance: float = 0.01,
+    max_steps: int = 1000,
+) -> DataFrame:
     """The ``segment`` of every posting that lists a skill which several postings ask for.
 
-    Runs k-means on vectors with a 1 per such skill. Equal vectors are clustered once, with their
-    number as weight, and always fall in the same segment.
+    Runs k-means on vectors with one place for each such skill, until no centre moves by more than
+    ``tolerance``. Equal vectors are clustered once, with their number as weight, and always fall
+    in the same segment.
     """
-    common = materialize(skill_mart(staging).where(F.col("job_count") >= MIN_POSTINGS))
+    common = skill_mart(staging).where(F.col("job_count") >= MIN_POSTINGS)
+    common, width = counting(materialize, common)
     described = checkpoint(
         skill_links(staging)
         .join(common, "skill_name", "left_semi")
         .groupBy("job_id")
-        .agg(F.collect_list("skill_name").alias("skills"))
-        .transform(features.with_features, F.col("skills"), FEATURE_WIDTH)
-        .select("job_id", F.size("skills").alias("skill_count"), "features")
+        .agg(F.sort_array(F.collect_list("skill_name")).alias("skills"))
+        .withColumn("skill_count", F.size("skills"))
     )
-    points, count = counting(checkpoint, described.groupBy("features").count())
+    points, count = counting(checkpoint, described.groupBy("skills").count())
     if count < 2:
         return described.select("job_id", "skill_count", F.lit(0).alias("segment"))
-    clustering = KMeans(
+    vectors = CountVectorizer(inputCol="skills", outputCol="features", vocabSize=width).fit(points)
+    model = KMeans(
         k=min(segments, count),
         initMode="random",
-        maxIter=15,
-        tol=0.01,
+        maxIter=max_steps,
+        tol=tolerance,
         seed=seed,
         weightCol="count",
         predictionCol="segment",
-    )
-    return clustering.fit(points).transform(described).drop("features")
+    ).fit(vectors.transform(points))
+    if model.summary.numIter >= max_steps:
+        raise NotConverged(f"the segments are still moving after {max_steps} steps")
+    return model.transform(vectors.transform(described)).select("job_id", "skill_count", "segment")

@@ -1,108 +1,151 @@
 """Skills that stand in for one another, such as rival frameworks.
 
-Rivals turn up in the same surroundings, under similar titles and beside the same other tags, yet
-hardly ever together. Companions, such as a language and its framework, share surroundings too, but
-are listed together more often than by chance. Spellings of a skill count as one throughout.
+Rivals are asked for in the same kind of work, yet hardly ever together. They also play the same
+part there: a language that postings are named after is replaced by another such language, and a
+database listed further down by another database. Companions, such as a language and its framework,
+share their work too, but meet more often than by chance. Spellings of a skill count as one.
+
+The kind of work is read from titles alone. The other tags of a posting would mislead, since each
+rival brings its own stack.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.analytics.skills import folded_mart
-from hirelake.functions.skills import MIN_POSTINGS, skill_list, spelling_key
-from hirelake.functions.titles import title_words
+from hirelake.functions.skills import MIN_POSTINGS, skill_keys, spelling_key
+from hirelake.functions.titles import LEVELS, ROLES, title_words
 from hirelake.operators import baskets
 from hirelake.operators.joins import join_totals
+from hirelake.operators.neighbours import sorted_neighbours
 from hirelake.operators.ranking import top_per_group
+from hirelake.plans.models import with_classes
 from hirelake.sources.scratch import materialize, measuring
 
-# A context describes a skill only if this share of its postings list the skill. Postings list a
-# handful of skills, so a context describes a few hundred at most, however large the vocabulary.
-MIN_CONTEXT_SHARE = 0.02
+ROUNDS = 24
+REACH = 6
+
+_SKETCH_SIZE = 3
 
 # Two skills that never meet avoid each other by half if chance gave them this many postings.
 _DOUBT = 2
 
 
-def find_substitutes(staging: DataFrame, limit: int = 5, min_score: float = 0.05) -> DataFrame:
-    """For each skill, its best substitutes by ``score``: ``similarity`` times ``avoidance``.
+def find_substitutes(
+    staging: DataFrame, limit: int = 5, min_similarity: float = 0.35, min_score: float = 0.1
+) -> DataFrame:
+    """For each skill, its best substitutes; none if no skill's ``similarity`` is high enough.
 
-    ``similarity`` is the cosine of the two skills' surroundings. ``avoidance`` is near 1 if they
-    share none of the many postings that chance would give them, and 0 if they share as many.
+    ``similarity`` is the cosine of the two skills' roles and title words. ``avoidance`` is near 1
+    if they share none of the many postings that chance would give them, and 0 if they share as
+    many. ``likeness`` is 1 if they are as common as each other and as often named in the title.
+    ``score`` is the product of the three.
     """
-    keys = F.array_remove(F.array_distinct(F.transform(skill_list("raw_skills"), spelling_key)), "")
-    listed = staging.select("job_id", keys.alias("skills"), title_words("title").alias("words"))
-    postings, total = measuring(materialize, listed, F.count_if(F.size("skills") > 0))
-    skills = materialize(
-        folded_mart(staging).where(F.col("job_count") >= MIN_POSTINGS).drop("spelling_count")
+    listed = with_classes(staging).select(
+        "job_id", "title", "job_role", skill_keys("raw_skills").alias("skills")
     )
-    sizes = skills.drop("display_name")
-    meetings = _meetings(postings, sizes.toDF("item", "jobs"))
-    # A skill's contexts are title words and other tags; no word contains a colon.
-    tag_contexts = meetings.join(sizes.toDF("other", "context_jobs"), "other").selectExpr(
-        "concat('tag:', other) AS context", "skill", "shared_jobs", "context_jobs"
-    )
-    contexts = tag_contexts.unionByName(_word_contexts(postings))
+    postings, total = measuring(materialize, listed, F.count_if(F.size("skills") > 0))
+    postings = postings.where(F.size("skills") > 0)
+    skills = materialize(_described_skills(staging, postings))
+    profiles = materialize(_profiles(postings, skills, total))
 
+    sets = baskets.to_baskets(postings, "job_id", F.col("skills"))
+    meetings = baskets.pair_counts(baskets.restricted_to(sets, skills.selectExpr("skill AS item")))
     expected = F.col("jobs") / total * F.col("other_jobs")
-    avoidance = (expected - F.coalesce("shared_jobs", F.lit(0))) / (expected + _DOUBT)
+    factors = {
+        "avoidance": (expected - F.coalesce("shared_jobs", F.lit(0))) / (expected + _DOUBT),
+        "likeness": _closeness("jobs", "other_jobs") * _closeness("named", "other_named"),
+    }
     scored = (
-        _similarities(contexts.join(sizes.toDF("skill", "jobs"), "skill"), total)
-        .join(meetings, ["skill", "other"], "left")
-        .join(skills.toDF("skill", "skill_name", "jobs"), "skill")
-        .join(skills.toDF("other", "substitute", "other_jobs"), "other")
-        .withColumn("avoidance", avoidance)
-        .withColumn("score", F.col("similarity") * F.col("avoidance"))
+        _with_similarity(_candidates(profiles), profiles)
+        .where(F.col("similarity") >= min_similarity)
+        .join(meetings.toDF("skill", "other", "shared_jobs"), ["skill", "other"], "left")
+        .join(skills, "skill")
+        .join(skills.toDF("other", "other_name", "other_jobs", "other_named"), "other")
+        .withColumns(factors)
+        .withColumn("score", F.expr("similarity * avoidance * likeness"))
         .where(F.col("score") >= min_score)
+        .selectExpr("*", "stack(2, name, other_name, other_name, name) AS (skill_name, substitute)")
     )
     order = [F.desc("score"), "substitute"]
     return top_per_group(scored, ["skill_name"], limit, order, "substitute_rank").select(
-        "skill_name", "substitute_rank", "substitute", "similarity", "avoidance", "score"
+        "skill_name", "substitute_rank", "substitute", "similarity", *factors, "score"
     )
 
 
-def _meetings(postings: DataFrame, common: DataFrame) -> DataFrame:
-    """The ``shared_jobs`` of every two common skills, as ``skill`` and ``other`` both ways."""
-    sets = baskets.to_baskets(postings, "job_id", F.col("skills"))
-    return materialize(baskets.pair_counts(baskets.restricted_to(sets, common))).selectExpr(
-        "stack(2, item_a, item_b, item_b, item_a) AS (skill, other)", "weight AS shared_jobs"
-    )
-
-
-def _word_contexts(postings: DataFrame) -> DataFrame:
-    """Per common title word and skill: the postings with the word, and those with both."""
-    worded = postings.where(F.size("skills") > 0).withColumn("context", F.explode("words"))
-    sizes = worded.groupBy("context").agg(F.count("*").alias("context_jobs"))
-    shared = (
-        worded.withColumn("skill", F.explode("skills"))
-        .groupBy("context", "skill")
-        .agg(F.count("*").alias("shared_jobs"))
+def _described_skills(staging: DataFrame, postings: DataFrame) -> DataFrame:
+    """Each common ``skill``: its ``name``, its ``jobs``, and the share of them ``named`` for it."""
+    keyed = postings.withColumn("title", spelling_key("title"))
+    tagged = keyed.select("title", F.explode("skills").alias("skill"))
+    titles = tagged.groupBy("skill").agg(F.expr("count_if(contains(title, skill)) AS titles"))
+    return (
+        folded_mart(staging)
+        .where(F.col("job_count") >= MIN_POSTINGS)
+        .selectExpr("skill_key AS skill", "display_name AS name", "job_count AS jobs")
+        .join(titles, "skill")
+        .selectExpr("skill", "name", "jobs", "(titles + 1) / (jobs + 2) AS named")
     )
-    return join_totals(shared, sizes, "context").where(F.col("context_jobs") >= MIN_POSTINGS)
 
 
-def _similarities(together: DataFrame, postings: int) -> DataFrame:
-    """The cosine of every two skills that some context describes.
+def _profiles(postings: DataFrame, skills: DataFrame, total: int) -> DataFrame:
+    """Each skill as a unit vector: a ``weight`` per ``context``, which is a role or a title word.
 
-    A context weighs by how much more common it is among the skill's postings than among all.
+    A context weighs by how much more common it is among the skill's postings than among all, so
+    generic words weigh little. Words for levels or skills, and the default role, are left out.
     """
-    shared, context_jobs = F.col("shared_jobs"), F.col("context_jobs")
-    profiles = (
-        together.where((shared > 1) & (shared >= MIN_CONTEXT_SHARE * context_jobs))
-        .withColumn("excess", shared / F.col("jobs") - context_jobs / postings)
+    levels = [word.strip() for rule in LEVELS.rules for word in rule.anywhere]
+    words = F.array_except(title_words("title"), F.lit(levels))
+    contexts = F.array_remove(F.array_append(words, F.col("job_role")), ROLES.default)
+    placed = postings.select("skills", F.explode(contexts).alias("context"))
+    sizes = (
+        placed.groupBy("context")
+        .agg(F.count("*").alias("context_jobs"))
+        .join(skills.selectExpr("skill AS context"), "context", "left_anti")
+    )
+    shared = placed.withColumn("skill", F.explode("skills")).groupBy("context", "skill")
+    excesses = (
+        join_totals(shared.agg(F.count("*").alias("shared_jobs")), sizes, "context")
+        .join(skills, "skill")
+        .selectExpr("skill", "context", f"shared_jobs / jobs - context_jobs / {total} AS excess")
         .where("excess > 0")
     )
-    totals = profiles.groupBy("skill").agg(F.sum("excess").alias("total"))
-    weights = materialize(
-        join_totals(profiles, totals, "skill").selectExpr(
-            "context", "skill", "sqrt(excess / total) AS weight"
-        )
+    lengths = excesses.groupBy("skill").agg(F.expr("sqrt(sum(excess * excess)) AS length"))
+    return join_totals(excesses, lengths, "skill").selectExpr(
+        "skill", "context", "excess / length AS weight"
+    )
+
+
+def _candidates(profiles: DataFrame) -> DataFrame:
+    """Pairs ``skill`` < ``other`` that sort close together by weighted MinHash sketches."""
+    luck = (F.pmod(F.xxhash64("draw", "context"), F.lit(1 << 30)) + 0.5) / (1 << 30)
+    # Of all contexts, one wins a draw with a probability equal to its squared weight.
+    winner = F.min_by(F.hash("draw", "context"), -F.log(luck) / F.col("weight") ** 2)
+    sketches = (
+        profiles.withColumn("draw", F.expr(f"explode(sequence(0, {ROUNDS * _SKETCH_SIZE - 1}))"))
+        .groupBy("skill", "draw")
+        .agg(winner.alias("winner"))
+        .groupBy(F.col("skill").alias("entry"), (F.col("draw") % ROUNDS).alias("round"))
+        .agg(F.sort_array(F.collect_list(F.struct("draw", "winner")))["winner"].alias("sketch"))
+    )
+    return (
+        sorted_neighbours(sketches, REACH)
+        .where("entry != other")
+        .selectExpr("least(entry, other) AS skill", "greatest(entry, other) AS other")
+        .distinct()
     )
+
+
+def _with_similarity(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     # Cut to nine digits, so that the order of a sum cannot decide between equal candidates.
     cosine = F.round(F.sum(F.col("weight") * F.col("other_weight")), 9)
     return (
-        weights.join(weights.toDF("context", "other", "other_weight"), "context")
-        .where("skill != other")
+        pairs.join(profiles, "skill")
+        .join(profiles.toDF("other", "context", "other_weight"), ["other", "context"])
         .groupBy("skill", "other")
         .agg(cosine.alias("similarity"))
     )
+
+
+def _closeness(first: str, second: str) -> Column:
+    """1 for equal positive numbers, falling to 0 as one dwarfs the other."""
+    return 2 * F.least(first, second) / (F.col(first) + F.col(second))

@@ -18,14 +18,16 @@ def suggest_skills(staging: DataFrame, limit: int = 3) -> DataFrame:
     A skill scores the highest rate at which it was listed under any one of the title's terms. So
     only a term's ``limit`` best skills can ever be suggested, and the model keeps just those.
     """
-    # Every title has the empty term, which suggests the commonest skills if nothing else does.
-    terms = F.array_prepend(features.title_terms("title"), "").alias("terms")
+    terms = features.title_terms("title").alias("terms")
     postings = materialize(
         staging.select("job_id", terms, skill_list("raw_skills").alias("skills")).withColumn(
             "data_split", features.data_split(F.size("skills") > 0, "unknown")
         )
-    ).withColumn("term", F.explode("terms"))
-    training = postings.where("data_split = 'train'")
+    )
+    # In training every title has the empty term, which thus learns the commonest skills.
+    training = postings.where("data_split = 'train'").withColumn(
+        "term", F.explode(F.array_prepend("terms", ""))
+    )
     listed = training.select("term", F.explode("skills").alias("skill_name"))
     counts = listed.groupBy("term", "skill_name").agg(F.count("*").alias("listed"))
     best = top_per_group(counts, ["term"], limit, [F.desc("listed"), "skill_name"], "position")
@@ -33,9 +35,18 @@ def suggest_skills(staging: DataFrame, limit: int = 3) -> DataFrame:
     model = materialize(
         best.join(training.groupBy("term").count(), "term").select("term", "skill_name", rate)
     )
+    asking = postings.where("data_split != 'train'")
+    # Those few go to every posting as a value, since a join would send all postings to one key.
+    commonest = model.where("term = ''").agg(F.collect_list(F.struct("skill_name", "rate")))
     scores = (
-        postings.where("data_split != 'train'")
+        asking.select("job_id", "data_split", F.explode("terms").alias("term"))
         .join(model, "term")
+        .drop("term")
+        .union(
+            asking.withColumn("fallback", commonest.scalar()).select(
+                "job_id", "data_split", F.inline("fallback")
+            )
+        )
         .groupBy("job_id", "data_split", "skill_name")
         .agg(F.max("rate").alias("score"))
     )

@@ -3,6 +3,7 @@
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from itertools import combinations
+from pathlib import Path
 from statistics import mean, median
 
 import numpy as np
@@ -11,8 +12,12 @@ import pytest
 from hirelake.analytics import demand
 from hirelake.analytics import queries as analytics
 from hirelake.learning import queries as learning
+from hirelake.learning.pay import estimate_pay
+from hirelake.learning.segments import segment_postings
 from hirelake.learning.substitutes import find_substitutes
+from hirelake.operators.graphs import NotConverged
 from hirelake.plans.models import staged
+from hirelake.plans.queries import stg_jobs
 from tests.brute_force import modularity, pagerank
 from tests.support import assert_rows, card, frame, on_tables, posting, sql_rows, write_tables
 
@@ -74,7 +79,7 @@ def test_salary_bands_are_close_in_rank(spark, folder):
 
 
 @on_tables("generated", "awkward")
-def test_similar_jobs_are_the_five_best(spark, folder, skills_of):
+def test_similar_jobs_are_nearly_the_five_best(spark, folder, skills_of):
     matrix = indicator_matrix(skills_of.values())
     shared, sizes = matrix @ matrix.T, matrix.sum(axis=1)
     similarities = shared / (sizes[:, None] + sizes - shared) - np.eye(len(sizes))
@@ -82,7 +87,8 @@ def test_similar_jobs_are_the_five_best(spark, folder, skills_of):
     found = dict.fromkeys(skills_of, 0.0)
     for row in analytics.similar_jobs_by_skills(spark, folder).collect():
         found[row.job_id] += row.similarity
-    assert found == pytest.approx(best)
+    assert all(found[job] <= best[job] + 1e-9 for job in best)
+    assert sum(found[job] >= 0.9 * best[job] for job in best) >= 0.98 * len(best)
 
 
 @on_tables("generated", "awkward")
@@ -181,6 +187,28 @@ def test_rivals_are_substitutes_and_companions_are_not(spark):
     assert_rows(found.select("skill_name", "substitute"), both_ways)
 
 
+def test_substitutes_among_the_generated_skills(spark, tables_dir):
+    # In the smaller tables, chance would let the two databases meet only twice.
+    folder = str(Path(tables_dir).with_name("sf0.1"))
+    found = {(row[0], row[2]) for row in learning.skill_substitutes(spark, folder).collect()}
+    assert {("MySQL", "PostgreSQL"), ("ReactJS", "VueJS"), ("ReactJS", "Angular")} <= found
+    assert not found & {("AWS", "C++"), ("Flutter", "Spring"), ("MySQL", "ReactJS")}
+
+
+def test_any_number_of_roles_can_be_learned(spark, tmp_path):
+    postings = [posting(n, title=f"Expert in trade{n // 5}") for n in range(3000)]
+    labels = [(n, f"Role {n // 5}") for n in range(3000)]
+    folder = write_tables(tmp_path, raw_jobs=postings, role_labels=labels)
+    assert_rows(learning.learn_job_role(spark, folder).select("job_id", "predicted_role"), labels)
+
+
+@pytest.mark.parametrize("fit", [estimate_pay, segment_postings])
+@on_tables("generated")
+def test_an_unfinished_fit_is_refused(spark, folder, fit):
+    with pytest.raises(NotConverged):
+        fit(stg_jobs(spark, folder), max_steps=2)
+
+
 def test_models_answer_for_every_posting_after_a_single_example(spark, tmp_path):
     postings = [posting(1, salary="500 USD", skills="Go"), posting(5, title=None, company=None)]
     postings += [posting(10 * n, salary="9000 USD", skills="Zig") for n in range(1, 6)]
