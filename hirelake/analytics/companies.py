@@ -1,6 +1,6 @@
 """Employers: what each hires for, and which ones flood the listings."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.functions.postings import is_known
@@ -42,24 +42,30 @@ def hiring_profiles(staging: DataFrame) -> DataFrame:
     )
 
 
+def company_key(name: Column | str) -> Column:
+    """What the spellings of an employer's name have in common; empty if it names nobody."""
+    spaced = F.trim(F.regexp_replace(F.lower(name), r"[ \t\r\n\xA0]+", " "))
+    key = F.regexp_replace(spaced, _LEGAL_FORM, "")
+    return F.coalesce(F.nullif(key, F.lit(MISSING.lower())), F.lit(""))
+
+
 def folded_names(staging: DataFrame) -> DataFrame:
     """Employers with their names merged across case, spacing and legal form.
 
     Each spelling gives a vacancy another business key, so ``spelling_count`` shows where the
     warehouse may count one vacancy more than once.
     """
-    spaced = F.trim(F.regexp_replace(F.lower("company_name"), r"[ \t\r\n\xA0]+", " "))
     commonest = F.min_by("company_name", F.struct(-F.col("count"), "company_name"))
     return (
         staging.groupBy("company_name")
         .count()
-        .groupBy(F.regexp_replace(spaced, _LEGAL_FORM, "").alias("company_key"))
+        .groupBy(company_key("company_name").alias("company_key"))
         .agg(
             commonest.alias("display_name"),
             F.count("*").alias("spelling_count"),
             F.sum("count").alias("job_count"),
         )
-        .where(~F.col("company_key").isin("", MISSING.lower()))
+        .where("company_key != ''")
     )
 
 

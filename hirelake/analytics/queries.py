@@ -124,12 +124,21 @@ def salary_by_skill(spark: SparkSession, sf_dir: str) -> DataFrame:
 def skill_pay_premium(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each skill pays relative to other postings of the same role and level.
 
-    A ``pay_ratio`` of 1.1 means a tenth more. Skills with fewer than five stated salaries are left
-    out.
+    A ``pay_ratio`` of 1.1 means a tenth more. It compares monthly pay, so only minimums from 100 to
+    10,000 dollars count: others are yearly sums or mistakes. Skills with fewer than five such
+    salaries are left out.
     """
     return salaries.skill_premiums(stg_jobs(spark, sf_dir))
 
 
+def like_for_like_pay_index(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether advertised pay moves from month to month, with the mix of roles and levels fixed.
+
+    ``pay_index`` is 100 in the first month. ``median_usd`` is the plain median beside it.
+    """
+    return salaries.pay_index(read_table(spark, sf_dir, "scraped_jobs"))
+
+
 def salary_disclosure_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The share of postings that state pay, by role and level, with subtotals.
 
@@ -189,9 +198,10 @@ def skill_communities(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def similar_jobs_by_skills(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """For each posting, the five others with the most similar skills.
+    """For each posting, five others with very similar skills.
 
-    ``similarity`` is the share of the two postings' skills that both list.
+    ``similarity`` is the exact share of the two postings' skills that both list. The search is
+    approximate, so now and then a slightly more similar posting is passed over.
     """
     return skills.similar_postings(stg_jobs(spark, sf_dir))
 

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions import salary
+from hirelake.functions.runs import month_start, newest_last
 from hirelake.functions.skills import MIN_POSTINGS
+from hirelake.operators.dedup import with_keys
 from hirelake.operators.ranking import exact_quantiles
 from hirelake.plans.models import CLASSES, ESTIMATES, salary_estimates, skill_links, with_classes
 from hirelake.sources.scratch import materialize
@@ -96,18 +98,23 @@ def medians_by_skill(staging: DataFrame) -> DataFrame:
     )
 
 
-def skill_premiums(staging: DataFrame, min_postings: int = MIN_POSTINGS) -> DataFrame:
+def skill_premiums(
+    staging: DataFrame,
+    min_postings: int = MIN_POSTINGS,
+    monthly_usd: tuple[float, float] = salary.PLAUSIBLE_USD,
+) -> DataFrame:
     """How much more the postings with a skill offer than others of the same role and level.
 
     A skill's median pay mostly reflects who asks for it. ``pay_ratio`` removes that: it is the
     geometric mean, over the skill's postings, of the dollar minimum relative to their class's.
+    Only minimums within ``monthly_usd`` count as monthly pay; pass ``(0, math.inf)`` to take all.
     """
     stated, _ = salary.dollar_bounds(F.col("raw_salary"))
     priced = materialize(
         with_classes(staging.where(salary.currency(F.col("raw_salary")).isNotNull())).select(
             "job_id", *CLASSES, "raw_skills", stated.alias("usd")
         )
-    ).where(F.col("usd").between(*salary.PLAUSIBLE_USD))
+    ).where((F.col("usd") > 0) & F.col("usd").between(*monthly_usd))
     classes = priced.groupBy(*CLASSES).agg(F.avg(F.log("usd")).alias("typical"))
     # One row per role and level, so the taxonomies bound the broadcast.
     relative = priced.join(F.broadcast(classes), list(CLASSES))
@@ -132,3 +139,43 @@ def salary_bands(categories: DataFrame, accuracy: int = 2_000) -> DataFrame:
     )
     columns = (F.col("bands")[at].alias(f"p{name}") for at, name in enumerate(PERCENTILES))
     return bands.select(*CLASSES, "job_count", *columns)
+
+
+def pay_index(cards: DataFrame) -> DataFrame:
+    """Per month, the median dollar minimum, and an index of it with the mix of classes held fixed.
+
+    A posting counts once a month, as on its latest sighting. ``pay_index`` weighs each role and
+    level's median by its postings in the first month, which is 100. Only the ``matched_groups``
+    that both months have take part, so a month of senior postings does not look like a pay rise.
+    """
+    latest = F.max_by(F.struct("job_title", "salary"), newest_last("run_ts"))
+    stated, _ = salary.dollar_bounds(F.col("salary"))
+    offers = (
+        with_keys(cards)
+        .groupBy(month_start(F.col("run_ts")).alias("month_start"), "job_hash")
+        .agg(latest.alias("latest"))
+        .select("month_start", "latest.*")
+        .transform(with_classes, "job_title")
+        .select("month_start", F.concat_ws("/", *CLASSES).alias("class"), stated.alias("usd"))
+    )
+    priced = materialize(offers).where("usd > 0")
+    grouped = priced.withColumn("class", F.explode(F.array("class", F.lit(TOTAL))))
+    medians = exact_quantiles(grouped, ["month_start", "class"], "usd", {"median": 0.5})
+    medians = materialize(medians)
+    is_total = F.col("class") == TOTAL
+    base = medians.where(F.col("month_start") == medians.agg(F.min("month_start")).scalar())
+    indexed = (
+        medians.where(~is_total)
+        .join(base.selectExpr("class", "value_count AS weight", "median AS base"), "class")
+        .groupBy("month_start")
+        .agg(
+            F.count("*").alias("matched_groups"),
+            F.expr("100 * (sum(weight * median) / sum(weight * base)) AS pay_index"),
+        )
+    )
+    return (
+        medians.where(is_total)
+        .selectExpr("month_start", "value_count AS job_count", "median AS median_usd")
+        .join(indexed, "month_start", "left")
+        .fillna(0, "matched_groups")
+    )

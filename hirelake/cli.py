@@ -9,27 +9,39 @@ import inspect
 import json
 import logging
 import os
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.analytics import demand, history
 from hirelake.catalog import named_queries
 from hirelake.plans import daily as daily_jobs
-from hirelake.plans import database_sync, lake_care, loads, publishing
+from hirelake.plans import (
+    database_sync,
+    exports,
+    lake_care,
+    loads,
+    models,
+    publishing,
+    retention,
+    star,
+    views,
+)
 from hirelake.plans.postings import PostingsTable
 from hirelake.session import get_session
 from hirelake.sources.archive import archive_cards
 from hirelake.sources.database import Database
-from hirelake.sources.lake import RAW, files_directly_in, read_files, stream_files
+from hirelake.sources.lake import RAW, files_directly_in, list_files
 from hirelake.sources.store import TableStore
 from hirelake.sources.tables import read_parquet, stream_parquet
 from hirelake.streaming import feeds, ingest
 from hirelake.streaming import marts as live_marts
 
 CHECKS_FAILED = 3
+SHOWN_ROWS = 100
 
 _CARD_FOLLOWERS = {
     "skill-mart": live_marts.follow_skill_mart,
@@ -56,6 +68,11 @@ _OPTIONS = {
     "tables": {"help": "folder of Parquet input tables"},
     "output": {"help": "new folder to write the result to as Parquet; without it, rows are shown"},
     "name": {"help": "name of the stored table, or of a query that list-queries shows"},
+    "model": {"choices": [*models.VIEWS, *models.MARTS], "help": "view or mart to export"},
+    "to": {"help": "folder in which the export gets the model's name; without it, rows are shown"},
+    "database": {"help": "database of a shared metastore in which to create the views as well"},
+    "archive": {"help": "location of the retired postings"},
+    "days": {"type": float, "help": "how long a posting may go unseen before it is retired"},
     "statement": {"help": "Spark SQL over the four models"},
     "url": {"help": "JDBC URL; HIRELAKE_DB_USER and HIRELAKE_DB_PASSWORD give the login"},
     "job": {"choices": list(_CARD_FOLLOWERS), "help": "what to keep current"},
@@ -89,7 +106,7 @@ def daily(spark, pages, lake, table, marts, retry_delay=daily_jobs.RETRY_DELAY_S
 @_command
 def rebuild(spark, lake, table, marts, batch_time=None):
     """Recreate the postings and marts from the lake."""
-    files, batch_time = read_files(spark, lake, RAW), batch_time or _now()
+    files, batch_time = list_files(spark, lake, RAW), batch_time or _now()
     target, store = PostingsTable(spark, table), TableStore(spark, marts)
     return _print(daily_jobs.rebuild(files, target, store, batch_time)).failed_checks
 
@@ -123,14 +140,14 @@ def load_runs(spark, cards, table, keep_known=False):
 @_command
 def load_lake(spark, lake, table, batch_time=None):
     """Merge every CSV file of the lake."""
-    files = read_files(spark, lake, RAW)
+    files = list_files(spark, lake, RAW)
     _print(loads.load_files(files, _target(spark, table), batch_time or _now()))
 
 
 @_command
 def load_csv(spark, folder, table, batch_time=None):
     """Merge the CSV files that lie directly in a folder."""
-    files = files_directly_in(read_files(spark, folder), "")
+    files = files_directly_in(list_files(spark, folder), "")
     _print(loads.load_files(files, _target(spark, table), batch_time or _now()))
 
 
@@ -143,14 +160,14 @@ def archive(spark, cards, lake):
 @_command
 def inspect_lake(spark, lake, store):
     """Store the list of unreadable lake files, and show the number of files per status."""
-    verdicts = lake_care.quarantine_files(read_files(spark, lake, RAW), TableStore(spark, store))
+    verdicts = lake_care.quarantine_files(list_files(spark, lake, RAW), TableStore(spark, store))
     verdicts.groupBy("status").count().show()
 
 
 @_command
 def compact_lake(spark, lake, store):
     """Compact the lake into one Parquet table divided by run date."""
-    lake_care.compact_lake(read_files(spark, lake, RAW), TableStore(spark, store))
+    lake_care.compact_lake(list_files(spark, lake, RAW), TableStore(spark, store))
 
 
 @_command
@@ -159,6 +176,26 @@ def build(spark, table, marts):
     publishing.build_models(_postings(spark, table), TableStore(spark, marts))
 
 
+@_command
+def publish_views(spark, table, database=None):
+    """Store both views as SQL that any Spark session can run without this library."""
+    views.publish_views(PostingsTable(spark, table), database)
+
+
+@_command
+def build_star(spark, table, store):
+    """Rebuild the postings' fact table, its dimensions and its bridge to the skills."""
+    star.build_star(_postings(spark, table), TableStore(spark, store))
+
+
+@_command
+def retire(spark, table, archive, marts, cards=None, days=retention.RETENTION.days):
+    """Archive stale postings, merge any cards, bring back those listed again, rebuild the marts."""
+    scraped = read_parquet(spark, cards, "scraped_jobs") if cards else None
+    stores = PostingsTable(spark, table), TableStore(spark, archive), TableStore(spark, marts)
+    _print(retention.load_and_retire(scraped, *stores, timedelta(days)))
+
+
 @_command
 def check(spark, table, marts):
     """Run the data checks on the published models."""
@@ -215,8 +252,12 @@ def reach(spark, store, first_month, last_month, output=None):
 @_command
 def ingest_lake(spark, lake, table, every=None, max_files=None):
     """Merge the lake files that have not been merged yet."""
-    files = stream_files(spark, lake, max_files)
-    ingest.ingest_files(files, _target(spark, table), every).awaitTermination()
+    pause = every and spark.sql(f"SELECT INTERVAL '{every}'").first()[0].total_seconds()
+    while True:
+        print(json.dumps({"files": ingest.ingest_lake(lake, _target(spark, table), max_files)}))
+        if not pause:
+            break
+        time.sleep(pause)
 
 
 @_command
@@ -257,7 +298,21 @@ def sql(spark, statement, table, marts, output=None):
 @_command
 def export(spark, store, name, output=None):
     """Show a stored table, or copy it to a plain Parquet folder."""
-    _deliver(TableStore(spark, store).read(name), output)
+    _deliver(exports.in_order(name, TableStore(spark, store).read(name)), output)
+
+
+@_command
+def export_model(spark, model, table, marts=None, to=None):
+    """Show a view or mart in order, or export it as CSV. Without --marts it is built afresh."""
+    postings = _postings(spark, table)
+    if marts:
+        rows = publishing.open_models(postings, TableStore(spark, marts))[model]
+    else:
+        rows = models.all_models(postings)[model]
+    if to:
+        exports.export_model(model, rows, to)
+    else:
+        _deliver(exports.in_order(model, rows), None)
 
 
 @_command
@@ -330,4 +385,5 @@ def _deliver(rows: DataFrame, output: str | None) -> None:
     if output:
         rows.write.parquet(output)
     else:
-        rows.show(100, truncate=False)
+        # Spark ends the listing with "only showing top ... rows" if there are more.
+        rows.show(SHOWN_ROWS, truncate=False)

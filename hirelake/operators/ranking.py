@@ -28,17 +28,20 @@ def top_per_group(
 def exact_quantiles(
     rows: DataFrame, group: Sequence[str], column: str, quantiles: Mapping[str, float]
 ) -> DataFrame:
-    """Linearly interpolated quantiles of a 32-bit integer column, and its ``value_count``.
+    """Linearly interpolated quantiles of integers or positive doubles, and their ``value_count``.
 
     Spark's own exact percentile gathers a group's values in one task. Here they are counted per
-    distinct value and ranked in two steps, by their upper and then their lower 16 bits, so that
-    no window holds more than 65,536 rows. Null values are ignored; ``group`` must not be null.
+    distinct value and ranked in two steps, by bands and then within each. A band spans 65,536
+    32-bit integers, or doubles within a thousandth of each other. Null values are ignored;
+    ``group`` must not be null.
     """
+    is_double = dict(rows.dtypes)[column] == "double"
+    band = F.floor(1000 * F.log("value")) if is_double else F.shiftright("value", 16)
     counts = materialize(
         rows.where(F.col(column).isNotNull())
         .groupBy(*group, F.col(column).alias("value"))
         .agg(F.count("*").alias("copies"))
-        .withColumn("band", F.shiftright("value", 16))
+        .withColumn("band", band)
     )
     whole_group = Window.partitionBy(*group)
     bands = (
@@ -58,7 +61,8 @@ def exact_quantiles(
     def quantile(share: float) -> Column:
         position = (F.col("value_count") - 1) * share
         low, high = value_at(F.floor(position)), value_at(F.ceil(position))
-        return low + (position - F.floor(position)) * (high - low)
+        between = low + (position - F.floor(position)) * (high - low)
+        return F.when(low == high, low).otherwise(between)
 
     return ranked.groupBy(*group, "value_count").agg(
         *(quantile(share).alias(name) for name, share in quantiles.items())

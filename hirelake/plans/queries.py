@@ -12,9 +12,21 @@ from pyspark.sql import functions as F
 
 from hirelake.operators.checks import repeated_values, run_checks
 from hirelake.operators.dedup import run_batches
-from hirelake.plans import audits, daily, database_sync, lake_care, loads, models, publishing
+from hirelake.plans import (
+    audits,
+    daily,
+    database_sync,
+    exports,
+    lake_care,
+    loads,
+    models,
+    publishing,
+    retention,
+    star,
+    views,
+)
 from hirelake.plans.postings import POSTINGS, changes_since, one_row_per_key
-from hirelake.plans.trial import empty_table, scratch_store, table_copy, with_old_ids
+from hirelake.plans.trial import empty_table, old_id, scratch_store, table_copy, with_old_ids
 from hirelake.sources import archive, lake, pages
 from hirelake.sources.database import embedded_database
 from hirelake.sources.scratch import scratch_location
@@ -63,6 +75,49 @@ def build_models(spark: SparkSession, sf_dir: str) -> DataFrame:
     return publishing.model_summary(publishing.build_models(postings, scratch_store(spark)))
 
 
+def publish_lasting_views(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Publish both views as stored definitions, load more runs, and read them as an outsider.
+
+    The reader is a separate session that knows only the stored SQL. It sees the merged postings
+    although nothing was published again.
+    """
+    table = table_copy(spark, sf_dir)
+    views.publish_views(table)
+    loads.load_runs(read_table(spark, sf_dir, "scraped_jobs"), table)
+    reader = views.open_views(spark, table.store.folder.uri)
+    staging = reader.table(models.STAGING).drop("company_name", "raw_skills", *models.ESTIMATES)
+    classes = reader.table(models.CATEGORIZED).drop("job_hash", "title", "company_name")
+    return staging.join(classes, "job_id").select(old_id(table, "job_id"), "*")
+
+
+def export_ordered_marts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Export both marts as ordered CSV, and return the records read back with their positions.
+
+    Skills go by falling demand and then by name; salaries by role and level.
+    """
+    built = models.all_models(read_table(spark, sf_dir, "raw_jobs"))
+    location = scratch_location(spark, "exports")
+
+    def round_trip(name: str) -> DataFrame:
+        exports.export_model(name, built[name], location)
+        records = exports.read_export(spark, name, location, built[name].schema)
+        return records.select(F.lit(name).alias("mart"), "*")
+
+    skills, salaries = map(round_trip, models.MARTS)
+    return skills.unionByName(salaries, allowMissingColumns=True)
+
+
+def build_star_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Publish the postings as facts with employer, role-level and skill dimensions.
+
+    Returns every fact with the names that its references lead to. Spellings of an employer or a
+    skill are one member, whose id stays the same from build to build.
+    """
+    store = scratch_store(spark)
+    star.build_star(read_table(spark, sf_dir, "raw_jobs"), store)
+    return star.resolved_facts(store.draft())
+
+
 def quality_checks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The verdicts of the four declared data checks.
 
@@ -269,6 +324,17 @@ def upsert_change_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     return changes_since(table.store.draft(), before).drop("version")
 
 
+def retire_stale_postings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Merge a backlog of runs while archiving the postings unseen for thirty days.
+
+    Returns the active and the archived postings. One that is listed again returns with its id.
+    """
+    table, archived = table_copy(spark, sf_dir), scratch_store(spark)
+    cards = read_table(spark, sf_dir, "scraped_jobs")
+    retention.load_and_retire(cards, table, archived, scratch_store(spark))
+    return retention.all_postings(table, archived).select(old_id(table), "*")
+
+
 def refresh_skill_mart(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Refresh a stored skills mart from a merge's changes; return the counts before and after."""
     table, marts = table_copy(spark, sf_dir, keep_changes=True), scratch_store(spark)

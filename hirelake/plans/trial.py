@@ -1,6 +1,6 @@
 """Scratch tables on which a job can be tried without touching the live ones."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.plans.postings import PostingsTable, last_id
@@ -25,7 +25,11 @@ def table_copy(spark: SparkSession, tables_dir: str, keep_changes: bool = False)
 
 
 def with_old_ids(table: PostingsTable) -> DataFrame:
-    """The postings, led by ``old_id``: their id if the table started with them, else null."""
-    last_old_id = last_id(table.store.draft(version=1))
-    old_id = F.when(F.col("id") <= last_old_id, F.col("id")).alias("old_id")
-    return table.read().select(old_id, "*")
+    """The postings, led by their :func:`old_id`."""
+    return table.read().select(old_id(table), "*")
+
+
+def old_id(table: PostingsTable, column: str = "id") -> Column:
+    """A posting's id if the table started with it, else null."""
+    was_there = F.col(column) <= last_id(table.store.draft(version=1))
+    return F.when(was_there, F.col(column)).alias("old_id")

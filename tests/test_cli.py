@@ -114,3 +114,20 @@ def test_named_queries_can_be_listed_and_run(run, tmp_path, capsys):
     tables = write_tables(tmp_path, raw_jobs=[posting(1, skills="Fortran")])
     run("query", name="top_skills", tables=tables)
     assert "Fortran" in capsys.readouterr().out
+
+
+def test_models_are_shown_in_order_and_exported(run, spark, tmp_path, capsys):
+    skills = ", ".join(f"Skill{n:03d}" for n in range(cli.SHOWN_ROWS))
+    rows = [posting(1, "a", skills=f"{skills}, Zig", at=day(-40)), posting(2, "b", skills="Zig")]
+    frame(spark, "raw_jobs", rows).write.parquet(str(tmp_path / "postings"))
+    run("create-table", "table", "postings")
+    run("export-model", "table", model="fct_skills")
+    shown = capsys.readouterr().out
+    assert shown.index("Zig") < shown.index("Skill000") < shown.index("only showing top 100")
+
+    run("retire", "table", "archive", "marts", "cards", days=7)
+    run("export-model", "table", "marts", "to", model="stg_jobs")
+    (exported,) = (tmp_path / "to/stg_jobs").glob("*.csv")
+    assert [line[:4] for line in exported.read_text().splitlines()] == ["job_", "1,a,", "2,b,"]
+    run("publish-views", "table")
+    assert "int_jobs_categorized" in (tmp_path / "table/views.sql").read_text()
