@@ -125,21 +125,26 @@ def _segments(data: np.ndarray, bounds: np.ndarray, window: int) -> tuple[np.nda
 
 
 def _anchor_changes(data: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """The anchors of a stretch of text, and the first window that each occurrence serves."""
+    """The anchors of a stretch of text, and the first window of the segment of each."""
     hashes, covered = eight_bytes(data)[: len(data) - 7] * ODD_MULTIPLIER, 8
     while 4 * covered <= window:
         head = hashes[:-covered]
         hashes = (head ^ (head >> np.uint64(29))) * ODD_MULTIPLIER + hashes[covered:]
         covered *= 2
-    # The low bits carry the position, so two occurrences of an anchor never share a segment.
-    place_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    # The low bits carry the position, which tells two occurrences of an anchor apart.
+    place_bits = np.uint64((1 << (_SCAN_BYTES + window).bit_length()) - 1)
     least = hashes & ~place_bits | np.arange(len(hashes), dtype=np.uint64)
     choices, compared = window - covered + 1, 1
     while compared < choices:
         step = min(compared, choices - compared)
         least, compared = np.minimum(least[:-step], least[step:]), compared + step
     places = np.flatnonzero(opens_run(least))
-    return hashes[least[places] & place_bits], places
+    anchors = hashes[least[places] & place_bits]
+    # Periodic text repeats its anchor every few bytes. Two segments show that it is not unique,
+    # and after them one per window's length will do.
+    differs = opens_run(anchors)
+    kept = differs | np.roll(differs, 1) | opens_run(places // window)
+    return anchors[kept], places[kept]
 
 
 def _later_windows(shard: pa.Table, window: int) -> pa.Table:
