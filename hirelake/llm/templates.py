@@ -11,6 +11,7 @@ from collections.abc import Iterator, Mapping
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from hirelake.llm.arrays import text_batches
 from hirelake.llm.subtrees import Outline, Subtree
@@ -26,6 +27,9 @@ SITE_WIDE_SHARE = 0.5
 MAX_BROADCAST_BYTES = 64 << 20
 
 _BATCH_BYTES = 1 << 20
+_TEXTS = pa.schema(
+    {"page_id": pa.int64(), "url": pa.string(), "text": pa.string(), "template_blocks": pa.int64()}
+)
 
 
 def extract_main_text(pages: DataFrame, min_pages: int = 3, min_share: float = 0.01) -> DataFrame:
@@ -61,17 +65,17 @@ def extract_main_text(pages: DataFrame, min_pages: int = 3, min_share: float = 0
         pages = join_totals(pages, templates, "host")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches, _BATCH_BYTES):
-            shares, found = {}, []
-            for row, host in enumerate(batch["host"].to_pylist()):
-                if host not in shares:
-                    listed = batch["templates"][row].as_py() or ()
-                    shares[host] = {entry["subtree"]: entry["share"] for entry in listed}
-                found.append(main_text(Outline(batch["text"][row].as_py()), shares[host]))
-            columns = [batch["page_id"], batch["url"], *map(list, zip(*found))]
-            yield pa.record_batch(columns, ["page_id", "url", "text", "template_blocks"])
-
-    return pages.mapInArrow(extract, "page_id long, url string, text string, template_blocks long")
+        for batch in batches:
+            shares, rows = {}, []
+            for row, page in enumerate(batch.select(["page_id", "url", "host"]).to_pylist()):
+                if page["host"] not in shares:
+                    listed = batch["templates"][row : row + 1].flatten().flatten()
+                    shares[page["host"]] = dict(zip(*(part.to_numpy().tolist() for part in listed)))
+                text, removed = main_text(Outline(batch["text"][row].as_py()), shares[page["host"]])
+                rows.append(page | {"text": text, "template_blocks": removed})
+            yield pa.RecordBatch.from_pylist(rows, _TEXTS)
+
+    return pages.mapInArrow(extract, from_arrow_schema(_TEXTS))
 
 
 def site_templates(pages: DataFrame, min_pages: int, min_share: float) -> DataFrame:
