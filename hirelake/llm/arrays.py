@@ -66,7 +66,8 @@ def flat_bytes(strings: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndar
 def binary_array(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """One binary string with the bytes of ``values`` between every two consecutive bounds."""
     offsets = pa.array(bounds * values.itemsize, pa.int32()).buffers()[1]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values)])
+    buffers = [None, offsets, pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
 def eight_bytes(data: np.ndarray, beyond: int = 0) -> np.ndarray:

@@ -1,4 +1,4 @@
-"""Groups of near copies: an exact Jaccard self-join on word shingles, by token-combination prefixes.
+"""Near copies: an exact Jaccard self-join on word shingles, by token-combination prefixes.
 
 1. Shingles are counted over the whole corpus. Those that one text alone has can be in no
    intersection, so most documents turn out to have too few shared shingles to link at all.

@@ -53,7 +53,7 @@ def nearest_neighbours(
 ) -> Search:
     """Search ``vectors`` for each of the ``queries``; both have ``vec_id`` and ``embedding``.
 
-    ``neighbours`` has up to ``k`` rows per ``query_id``: ``rank`` from 1, ``vec_id``, and ``score``,
+    ``neighbours`` has up to ``k`` rows per ``query_id``: ``rank`` from 1, ``vec_id`` and ``score``,
     the inner product in double precision. Ties go to the smaller id, and no query finds its own
     id. Probes are added until up to ``sample_queries`` of the queries reach ``recall`` against an
     exact search of all vectors. Buckets hold about ``bucket_rows`` vectors.
@@ -67,7 +67,8 @@ def nearest_neighbours(
     among_equals = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
     vectors = _usable(vectors).withColumn("place", among_equals).where(F.col("place") <= k + 1)
     vectors, queries = materialize(vectors.drop("place")), materialize(_usable(queries))
-    sizes = [side.agg(F.count("*"), F.max(F.size("embedding"))).first() for side in (vectors, queries)]
+    size = F.count("*"), F.max(F.size("embedding"))
+    sizes = [side.agg(*size).first() for side in (vectors, queries)]
     (vector_count, query_count), dimensions = zip(*sizes)
     if not vector_count or not query_count:
         return Search(no_rows(spark, _RESULT), 0, 1.0)
@@ -159,7 +160,8 @@ def _exact_pairs(vectors: DataFrame, sample: pa.Table, scorer: _Scorer) -> tuple
         found = []
         for batch in batches:
             block = slice(0, len(sample)), slice(0, len(batch))
-            found = [scorer.merge(pa.concat_tables([*found, scorer.search(sample, batch, [block])]))]
+            found.append(scorer.search(sample, batch, [block]))
+            found = [scorer.merge(pa.concat_tables(found))]
         for best in found:
             yield from best.to_batches()
 
@@ -197,13 +199,16 @@ def _hashed(rows: DataFrame, family: CrossPolytopeHash, scorer: _Scorer, probes:
             for part in (batch[start : start + step] for start in range(0, len(batch), step)):
                 buckets = family.buckets(scorer.matrix(part["embedding"]), probes)
                 bounds = np.arange(len(part) + 1) * buckets[0].size
-                yield part.append_column("bucket", pa.ListArray.from_arrays(bounds, buckets.ravel()))
+                lists = pa.ListArray.from_arrays(bounds, buckets.ravel())
+                yield part.append_column("bucket", lists)
 
     hashed = materialize(rows.mapInArrow(add_buckets, f"{rows.schema.toDDL()}, bucket array<long>"))
     return hashed.withColumn("bucket", F.explode("bucket"))
 
 
-def _best_per_group(entries: DataFrame, lookups: DataFrame, scorer: _Scorer, groups: int) -> DataFrame:
+def _best_per_group(
+    entries: DataFrame, lookups: DataFrame, scorer: _Scorer, groups: int
+) -> DataFrame:
     """Score all buckets. In a crowded one, each tile of entries meets each tile of lookups."""
     sides = [entries.selectExpr("bucket", "1 AS held"), lookups.selectExpr("bucket", "0 AS held")]
     crowded = materialize(
@@ -222,7 +227,7 @@ def _best_per_group(entries: DataFrame, lookups: DataFrame, scorer: _Scorer, gro
             rows.join(crowded, "bucket", "left")
             .withColumn(own, F.expr(f"pmod(xxhash64(vec_id), greatest({own}s, 1))"))
             .withColumn(other, F.expr(f"explode(sequence(0L, greatest({other}s, 1) - 1))"))
-            .select("vec_id", "embedding", F.xxhash64("bucket", "entry_tile", "lookup_tile").alias("cell"))
+            .selectExpr("vec_id", "embedding", "xxhash64(bucket, entry_tile, lookup_tile) AS cell")
         )
         return cells.withColumn("group", F.pmod("cell", F.lit(groups))).groupBy("group")
 

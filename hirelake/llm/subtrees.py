@@ -88,7 +88,7 @@ class Outline:
         self._open, self._depths = [_Element("", "container", 0)], {}
         parts = _MARKUP.split(html)
         self._texts = [parts[0]]
-        for closes, name, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
+        for closes, name, attributes, text in zip(*(parts[group::5] for group in (2, 3, 4, 5))):
             if name and (name := name.lower()) not in INLINE:
                 self._tag(name, bool(closes), attributes)
             if text:

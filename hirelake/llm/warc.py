@@ -7,7 +7,6 @@ twice can leave a stray file, but never a missing or doubled record.
 """
 
 import hashlib
-import re
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from itertools import chain, groupby
@@ -15,7 +14,6 @@ from typing import NamedTuple
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -26,6 +24,7 @@ from hirelake.llm.warc_records import DamagedArchive, Record, decode_record, enc
 from hirelake.operators.joins import join_totals
 from hirelake.sources.files import Folder
 from hirelake.sources.scratch import materialize
+from hirelake.sources.storage import file_system
 
 # One task reads the chosen records within a stretch of a file, holding so many bytes at a time.
 STRETCH_BYTES = 1 << 20
@@ -147,18 +146,11 @@ def _revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
     return join_totals(digests, firsts, "digest").where("page_id != refers_to").drop("digest")
 
 
-def _file_system(uri: str) -> tuple[FileSystem, str]:
-    """Arrow's file system and path for a location as Hadoop spells it."""
-    if uri.startswith("file:"):
-        return LocalFileSystem(), re.sub("^file:/+", "/", uri)
-    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
-
-
 def _write_files(
     batches: Iterator[pa.RecordBatch], uri: str, file_bytes: int, date: str
 ) -> Iterator[pa.RecordBatch]:
     """Write a task's pages to files of its own, and yield their index rows."""
-    files, folder = _file_system(uri)
+    files, folder = file_system(uri)
     steps = (batch[row : row + 256] for batch in batches for row in range(0, len(batch), 256))
     pages = chain.from_iterable(step.to_pylist() for step in steps)
     for first in pages:
@@ -204,7 +196,7 @@ def _read_entries(entries: list[dict], uri: str, max_gap: int) -> pa.RecordBatch
 
 
 def _fetch(places: Iterable[Place], uri: str, max_gap: int) -> Iterator[tuple[Place, Record]]:
-    files, folder = _file_system(uri)
+    files, folder = file_system(uri)
     for name, groups in groupby(coalesce_places(places, max_gap), lambda group: group[0].file):
         with files.open_input_file(f"{folder}/{name}") as file:
             for group in groups:
