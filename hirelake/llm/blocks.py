@@ -12,7 +12,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.llm.arrays import binary_array, bounds_of, flat_bytes, opens_run
@@ -24,7 +24,7 @@ from hirelake.sources.scratch import materialize
 BLOCK_BYTES = 4 << 20
 BUCKET_KEYS = 1 << 20
 
-_PACKS = "bucket long, block long, slots binary, counts binary"
+_PACKS = "bucket int, block int, slots binary, counts binary"
 _MAX_COUNT = np.iinfo(np.uint32).max
 
 CountOf = Callable[[np.ndarray], np.ndarray]
@@ -60,12 +60,13 @@ class TextBlocks:
         copies = materialize(copies.select("doc_id", "original_id", "n_bytes"))
         # A row weighs something even if its text is empty.
         total = digests.agg(F.sum(F.col("n_bytes").cast("long") + 64)).first()[0] or 0
-        count = max(ceil(total / BLOCK_BYTES), shuffle_partitions(texts.sparkSession))
+        count = group_count(texts.sparkSession, total / BLOCK_BYTES)
         return cls(without_ids(texts, copies), copies, total, count)
 
-    def in_blocks(self, rows: DataFrame) -> DataFrame:
-        """Add the ``block`` that each row's ``doc_id`` belongs to."""
-        return rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(self.block_count)))
+    def in_blocks(self, rows: DataFrame) -> GroupedData:
+        """Group rows by the ``block`` that their ``doc_id`` belongs to."""
+        block = F.pmod(F.xxhash64("doc_id"), F.lit(self.block_count)).cast("int")
+        return dealt_in_turn(rows.withColumn("block", block), "block")
 
     def map_with_counts(
         self,
@@ -82,7 +83,7 @@ class TextBlocks:
         """
         width = shuffle_partitions(self.originals.sparkSession)
         buckets = max(ceil(self.total_bytes / bytes_per_key / BUCKET_KEYS), width)
-        dropped_bits = np.uint64(max(32 - (buckets - 1).bit_length(), 0))
+        dropped_bits = np.uint64(max(32 - (buckets - 1).bit_length(), 1))
 
         def count_block(block: pa.Table) -> pa.Table:
             return _packs(keys_of(block) >> dropped_bits, block["block"][0].as_py())
@@ -97,12 +98,22 @@ class TextBlocks:
 
             return finish(block, count_of)
 
-        def grouped():
-            return self.in_blocks(self.originals).repartition(width, "block").groupBy("block")
+        # Spark shuffles the texts once, and reads that shuffle for both passes.
+        packs = self.in_blocks(self.originals).applyInArrow(count_block, _PACKS)
+        answers = dealt_in_turn(packs, "bucket").applyInArrow(_repeated_slots, _PACKS)
+        answered = self.in_blocks(self.originals).cogroup(dealt_in_turn(answers, "block"))
+        return answered.applyInArrow(finish_block, schema)
 
-        packs = grouped().applyInArrow(count_block, _PACKS)
-        answers = packs.groupBy("bucket").applyInArrow(_repeated_slots, _PACKS)
-        return grouped().cogroup(answers.groupBy("block")).applyInArrow(finish_block, schema)
+
+def group_count(spark: SparkSession, at_least: float) -> int:
+    """A number of groups that the session's shuffle partitions can share equally."""
+    width = shuffle_partitions(spark)
+    return max(ceil(at_least / width), 1) * width
+
+
+def dealt_in_turn(rows: DataFrame, number: str) -> GroupedData:
+    """Group rows by a number. Hashing it would give some tasks twice their share of the groups."""
+    return rows.repartitionById(shuffle_partitions(rows.sparkSession), number).groupBy(number)
 
 
 def _packs(slots: np.ndarray, block: int) -> pa.Table:
@@ -110,12 +121,12 @@ def _packs(slots: np.ndarray, block: int) -> pa.Table:
     slots = np.sort(slots)
     firsts = np.flatnonzero(opens_run(slots))
     counts, slots = np.diff(firsts, append=len(slots)), slots[firsts]
-    buckets = (slots >> np.uint64(32)).astype(np.int64)
+    buckets = (slots >> np.uint64(32)).astype(np.int32)
     bounds = np.append(np.flatnonzero(opens_run(buckets)), len(buckets))
     return pa.table(
         {
             "bucket": buckets[bounds[:-1]],
-            "block": np.full(len(bounds) - 1, block),
+            "block": np.full(len(bounds) - 1, block, np.int32),
             "slots": binary_array(slots.astype(np.uint32), bounds),
             "counts": binary_array(counts.astype(np.uint32), bounds),
         }

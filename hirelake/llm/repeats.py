@@ -11,8 +11,6 @@ share one, so a text falls into *segments*: the bytes of consecutive windows wit
 4. The marks return to their documents, which are cut.
 """
 
-from math import ceil
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,11 +25,10 @@ from hirelake.llm.arrays import (
     opens_run,
     scramble,
 )
-from hirelake.llm.blocks import CountOf, TextBlocks
+from hirelake.llm.blocks import CountOf, TextBlocks, dealt_in_turn, group_count
 from hirelake.llm.inputs import document_texts
 from hirelake.llm.suffixes import common_prefixes, suffix_array
 from hirelake.operators.joins import join_totals
-from hirelake.session import shuffle_partitions
 from hirelake.sources.scratch import materialize
 
 SHARD_BYTES = 2 << 20
@@ -63,26 +60,21 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, max_sorted: int = 3276
     blocks = TextBlocks.of(texts)
     segments = materialize(_shared_segments(blocks, min_bytes))
     volume, most = segments.agg(F.sum(F.length("bytes")), F.max("occurrences")).first()
-    width = shuffle_partitions(docs.sparkSession)
-    shards = max(ceil((volume or 0) / SHARD_BYTES), width)
+    shards = group_count(docs.sparkSession, (volume or 0) / SHARD_BYTES)
 
     def mark_shard(shard: pa.Table) -> pa.Table:
         return _later_windows(shard, min_bytes)
 
-    marks = (
-        segments.where(F.col("occurrences") <= max_sorted)
-        .select(F.pmod("anchor", F.lit(shards)).alias("shard"), "doc_id", "start", "bytes")
-        .repartition(width, "shard")
-        .groupBy("shard")
-        .applyInArrow(mark_shard, _MARKS)
+    sharded = segments.where(F.col("occurrences") <= max_sorted).selectExpr(
+        f"int(pmod(anchor, {shards})) AS shard", "doc_id", "start", "bytes"
     )
+    marks = dealt_in_turn(sharded, "shard").applyInArrow(mark_shard, _MARKS)
     if (most or 0) > max_sorted:
         crowded = segments.where(F.col("occurrences") > max_sorted)
         marks = marks.union(_crowded_marks(crowded, min_bytes))
     copies = blocks.copies.where(F.col("n_bytes") >= min_bytes)
     marks = marks.union(copies.selectExpr("doc_id", "0L", "bigint(n_bytes)"))
-    by_block = [blocks.in_blocks(rows).groupBy("block") for rows in (texts, marks)]
-    return by_block[0].cogroup(by_block[1]).applyInArrow(_cut, _RESULT)
+    return blocks.in_blocks(texts).cogroup(blocks.in_blocks(marks)).applyInArrow(_cut, _RESULT)
 
 
 def _shared_segments(blocks: TextBlocks, min_bytes: int) -> DataFrame:
