@@ -30,6 +30,8 @@ FURNITURE_WORDS = frozenset(
 ARTICLE_WORDS = frozenset("article content post entry story".split())
 LAYOUT_WORDS = frozenset("has with without no layout".split())
 
+LINK_SHARE = 0.7
+
 # For a start tag, the elements that it ends if their end tag was left out.
 _ENDED_BY = {
     "li": ("li",),
@@ -50,14 +52,15 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE,
 )
 _NAMING = re.compile(r"""\s(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
+_HIDDEN = re.compile(r"""display\s*:\s*none|\shidden(?:\s+[\w-]+=|=|\s*$)""", re.IGNORECASE)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Subtree(NamedTuple):
     """A block element that holds the page's blocks from ``first`` up to ``stop``.
 
-    ``kind`` is ``furniture`` or ``article`` if the markup says so, ``prose`` for paragraphs,
-    headings and the like, and else ``container``.
+    ``kind`` is ``furniture``, ``main``, ``article`` or ``h1`` if the markup says so, ``prose`` for
+    paragraphs and the like, and else ``container``.
     """
 
     digest: int
@@ -77,6 +80,7 @@ class _Element:
 class Outline:
     """A page's ``blocks`` of text in order, and its ``subtrees``, inner ones first.
 
+    ``link_blocks`` holds the numbers of the blocks that are nearly all links.
     A digest covers element names, nesting and text. Attributes and inline markup are left out, so
     a menu hashes alike whichever entry it highlights. Markup may be broken in any way: stray end
     tags are ignored, and open elements end with their parents.
@@ -85,14 +89,20 @@ class Outline:
     def __init__(self, html: str):
         self.blocks: list[str] = []
         self.subtrees: list[Subtree] = []
+        self.link_blocks: set[int] = set()
+        self._linked_chars, in_link = 0, False
         self._open, self._depths = [_Element("", "container", 0)], {}
         parts = _MARKUP.split(html)
         self._texts = [parts[0]]
         for closes, name, attributes, text in zip(*(parts[group::5] for group in (2, 3, 4, 5))):
             if name and (name := name.lower()) not in INLINE:
                 self._tag(name, bool(closes), attributes)
+                in_link = False
+            elif name == "a":
+                in_link = not closes and "href" in attributes.lower()
             if text:
                 self._texts.append(text)
+                self._linked_chars += in_link and len(text.strip())
         self._end_block()
         while len(self._open) > 1:
             self._close()
@@ -123,8 +133,10 @@ class Outline:
             return "furniture"
         if not words.isdisjoint(FURNITURE_WORDS) and words.isdisjoint(LAYOUT_WORDS):
             return "furniture"
-        if name in ("article", "main"):
-            return "article"
+        if attributes and name != "body" and _HIDDEN.search(attributes):
+            return "furniture"
+        if name in ("main", "article", "h1"):
+            return name
         return "prose" if name in PROSE else "container"
 
     def _end_block(self) -> None:
@@ -132,8 +144,11 @@ class Outline:
             text = " ".join("".join(map(_decoded, self._texts)).split())
             self._texts.clear()
             if text:
+                if self._linked_chars >= LINK_SHARE * len(text) and self._open[-1].name != "h1":
+                    self.link_blocks.add(len(self.blocks))
                 self.blocks.append(text)
                 self._open[-1].content.append(_digest(text))
+            self._linked_chars = 0
 
     def _close(self) -> str:
         element = self._open.pop()

@@ -7,6 +7,7 @@ be navigation, advertising or comments goes as well.
 """
 
 from collections.abc import Iterator, Mapping
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -109,26 +110,36 @@ def main_text(page: Outline, shares: Mapping[int, float]) -> tuple[str, int]:
     Sites also repeat content, so recurring does not always suffice. Within a marked article only
     site-wide containers go, never paragraphs. Elsewhere everything site-wide goes, and rarer
     containers too (rotating adverts, section menus) unless they hold most of the page. A page is
-    never emptied of its marked article, and where it has one, nothing outside it is kept.
+    never emptied of its marked article. Where it has one, nothing outside it is kept; where it has
+    none, blocks of links are taken for menus.
     """
     everything = range(len(page.blocks))
-    furniture = _blocks_in([tree for tree in page.subtrees if tree.kind == "furniture"])
-    article = _blocks_in([tree for tree in page.subtrees if tree.kind == "article"]) - furniture
-    chars, marked = [0], [0]
-    for block in everything:
-        chars.append(chars[-1] + len(page.blocks[block]))
-        marked.append(marked[-1] + (block in article))
+    chars = list(accumulate(map(len, page.blocks), initial=0))
+
+    def of_kind(kind: str) -> list[Subtree]:
+        return [tree for tree in page.subtrees if tree.kind == kind]
+
+    def is_minor(tree: Subtree) -> bool:
+        return 2 * (chars[tree.stop] - chars[tree.first]) < chars[-1]
+
+    # A form or "sidebar-page" around the headline and most of the text is only a wrapper.
+    headline = next((tree.first for tree in of_kind("h1")), -1)
+    marked_off = of_kind("furniture")
+    furniture = _blocks_in(
+        [tree for tree in marked_off if is_minor(tree) or not tree.first <= headline < tree.stop]
+    )
+    article = _blocks_in(of_kind("article")) - furniture or _blocks_in(of_kind("main")) - furniture
+    marked = list(accumulate((block in article for block in everything), initial=0))
 
     def is_template(tree: Subtree) -> bool:
         is_site_wide = shares[tree.digest] >= SITE_WIDE_SHARE
-        is_minor = 2 * (chars[tree.stop] - chars[tree.first]) < chars[-1]
         if of_article := marked[tree.stop] - marked[tree.first]:
             return is_site_wide and tree.kind == "container" and 2 * of_article <= len(article)
-        return is_site_wide or tree.kind != "prose" and is_minor
+        return is_site_wide or tree.kind not in ("prose", "h1") and is_minor(tree)
 
     recurring = (tree for tree in page.subtrees if tree.digest in shares)
     template = _blocks_in(list(filter(is_template, recurring)))
-    kept = (article or set(everything) - furniture) - template
+    kept = (article or set(everything) - furniture - page.link_blocks) - template
     return " ".join(page.blocks[block] for block in sorted(kept)), len(template)
 
 

@@ -77,6 +77,10 @@ def test_the_articles_of_the_generated_pages(spark, tables_dir):
         ("<main>a<section id=comments><article>Nice post!</article></section></main>", "a"),
         ('<div class="has-sidebar"><p title="a > b">a</p><div class="sidebar">s</div></div>', "a"),
         ("<ul><li>a<li>b</ul></div></span><table><tr><td>c<td>d", "a b c d"),
+        ("<form><h1>a</h1><p>b</p><div class=ad>x</div></form>", "a b"),
+        ("<main><div>x</div><article>a</article></main>", "a"),
+        ('a<div hidden>x</div><p style="display: none">y</p><p title="the hidden one">b', "a b"),
+        ("<div><a href=/>Home</a> | <a href=/x>Sport</a></div>See <a href=/>it</a>", "See it"),
         ("a<script>cut off", "a"),
         ("a<div class='cut off", "a"),
         (f"&#{'9' * 5000};", "\N{REPLACEMENT CHARACTER}"),
