@@ -167,6 +167,7 @@ def _exact_pairs(vectors: DataFrame, sample: pa.Table, scorer: _Scorer) -> tuple
 
     best = _best_per_query(vectors.mapInArrow(scan, _FOUND), scorer, len(sample))
     pairs = best.selectExpr("query_id", "explode(vec_id) AS vec_id")
+    # There are at most k pairs for each query of the sample.
     return sample, vectors.join(F.broadcast(pairs), "vec_id").toArrow()
 
 

@@ -60,9 +60,13 @@ def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The 20 nearest vectors, by inner product, of every vector whose id is divisible by 20."""
+    """The 20 nearest vectors, by inner product, of every vector whose id is divisible by 20.
+
+    ``sample_recall`` is what the search reached against brute force on a sample of those.
+    """
     vectors = read_corpus_table(spark, sf_dir, "embeddings")
-    return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20).neighbours
+    search = nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+    return search.neighbours.withColumn("sample_recall", F.lit(search.recall))
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
