@@ -28,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if not is_single_process(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="hirelake-"))
+    context.setCheckpointDir(_application_folder(f"file:{tempfile.gettempdir()}"))
     return context.getCheckpointDir()
 
 
