@@ -6,11 +6,9 @@ are rows of ``object_key`` and ``modified_at``, with either their ``body`` or th
 under, and each task splits its own. That takes no shuffle, however many layouts there are.
 """
 
-import io
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
-from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +21,7 @@ from hirelake.session import shuffle_partitions
 from hirelake.sources.files import Folder
 from hirelake.sources.records import RECORDS_PER_PART, split_file
 from hirelake.sources.scratch import checkpoint
-from hirelake.sources.storage import file_system, folder_entries
+from hirelake.sources.storage import file_openers, folder_entries
 from hirelake.sources.tables import spread
 
 # The folder of a lake that holds the runs.
@@ -118,7 +116,7 @@ def parse_files(files: DataFrame, with_records: bool = True) -> DataFrame:
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, held = [], 0
-        for file, open_file in _openers(batches):
+        for file, open_file in file_openers(batches):
             for part in split_file(open_file, with_records):
                 parts.append(file | part)
                 held += 1 + len(part.get("records", ()))
@@ -166,16 +164,3 @@ def file_rows(
 def scan_lake(files: DataFrame) -> DataFrame:
     """The rows of all readable files in the lake."""
     return file_rows(parse_files(run_files(files)))
-
-
-def _openers(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Callable[[], BinaryIO]]]:
-    """Each file's key and time, and a function that opens its bytes."""
-    roots = {}
-    for batch in batches:
-        for row, file in enumerate(batch.select([name for name, _ in _FILE]).to_pylist()):
-            if "body" in batch.column_names:
-                yield file, partial(io.BytesIO, batch["body"][row].as_py())
-                continue
-            uri = batch["root"][row].as_py()
-            files, root = roots.get(uri) or roots.setdefault(uri, file_system(uri))
-            yield file, partial(files.open_input_file, f"{root}/{file['object_key']}")

@@ -1,10 +1,14 @@
 """Reaching files from inside tasks, through Arrow's file systems: shared disks, S3, GCS, HDFS."""
 
+import io
 import re
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import UTC
+from functools import cache, partial
+from typing import BinaryIO
 
+from pyarrow import RecordBatch
 from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark import cloudpickle
 
@@ -31,3 +35,15 @@ def folder_entries(root_uri: str, folder: str, recursive: bool) -> Iterator[dict
                 "modified_at": entry.mtime and entry.mtime.astimezone(UTC).replace(tzinfo=None),
                 "size": entry.size if is_file else None,
             }
+
+
+def file_openers(batches: Iterator[RecordBatch]) -> Iterator[tuple[dict, Callable[[], BinaryIO]]]:
+    """Each file's key and time, and a function that opens its ``body`` or the file in ``root``."""
+    reach = cache(file_system)
+    for batch in batches:
+        for row, file in enumerate(batch.select(["object_key", "modified_at"]).to_pylist()):
+            if "body" in batch.column_names:
+                yield file, partial(io.BytesIO, batch["body"][row].as_py())
+            else:
+                files, root = reach(batch["root"][row].as_py())
+                yield file, partial(files.open_input_file, f"{root}/{file['object_key']}")

@@ -1,4 +1,5 @@
 import os
+from contextlib import chdir
 
 import pytest
 
@@ -11,22 +12,21 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = get_session(
-        "hirelake-tests",
-        {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
-            # The tests run thousands of tiny jobs, for which the optimizing compiler only costs.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            "spark.sql.shuffle.partitions": "8",
-            "spark.default.parallelism": "3",
-            "spark.sql.codegen.cache.maxEntries": "5000",
-            # A zone with daylight saving time, to show that no result depends on the zone.
-            "spark.sql.session.timeZone": "America/New_York",
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
+    settings = {
+        "spark.master": "local[*]",
+        "spark.driver.memory": "6g",
+        # The tests run thousands of tiny jobs, for which the optimizing compiler only costs.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "3",
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        # A zone with daylight saving time, to show that no result depends on the zone.
+        "spark.sql.session.timeZone": "America/New_York",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    # Started in another folder, tasks cannot import the library, just as on a cluster.
+    with chdir(tmp_path_factory.mktemp("session")):
+        session = get_session("hirelake-tests", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
