@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.learning import features
-from hirelake.operators.joins import join_totals
-from hirelake.session import side_by_side
-from hirelake.sources.scratch import materialize
+from hirelake.session import shuffle_partitions, side_by_side
+from hirelake.sources.scratch import checkpoint, materialize
 
+# A role counts as having had every term this often, and so many further terms in all.
 SMOOTHING = 0.1
+PRIOR_TERMS = 1000
 
 
 def predict_roles(staging: DataFrame, labels: DataFrame) -> DataFrame:
@@ -24,35 +25,32 @@ def predict_roles(staging: DataFrame, labels: DataFrame) -> DataFrame:
     """
     terms = F.concat(features.title_terms("title"), features.skill_terms("raw_skills"))
     split = features.data_split(F.isnotnull("reviewed_role"), "unlabeled")
-    postings = materialize(
-        staging.join(labels, "job_id", "left").select(
-            "job_id", split.alias("data_split"), "reviewed_role", terms.alias("terms")
-        )
+    postings = staging.join(labels, "job_id", "left").withColumn("data_split", split)
+    training = checkpoint(
+        postings.where("data_split = 'train'").select("reviewed_role", terms).toDF("role", "terms")
     )
-    training = postings.where("data_split = 'train'").selectExpr("reviewed_role AS role", "terms")
-    sizes = F.count("*").alias("examples"), F.sum(F.size("terms")).alias("role_terms")
-    counts, roles = side_by_side(
+    # Every term first counts as `unseen` with a role; `evidence` makes up for those that were seen.
+    evidence = F.log1p(F.count("*") / SMOOTHING).alias("evidence")
+    unseen = F.log(SMOOTHING / (F.sum(F.size("terms")) + PRIOR_TERMS)).alias("unseen")
+    prior = F.log(F.count("*")).alias("prior")
+    by_term = training.select("role", F.explode("terms").alias("term")).groupBy("term", "role")
+    weights, roles = side_by_side(
         staging.sparkSession,
-        lambda: materialize(_by_term(training).groupBy("term", "role").count()),
-        lambda: materialize(training.groupBy("role").agg(*sizes)),
+        lambda: materialize(by_term.agg(evidence)),
+        lambda: materialize(training.groupBy("role").agg(prior, unseen)),
     )
-    vocabulary = counts.agg(F.count_distinct("term")).scalar()
-    # Every term first counts as unseen with the role; `evidence` makes up for those that were seen.
-    unseen = F.log(SMOOTHING / (F.col("role_terms") + SMOOTHING * vocabulary))
-    likelihood = F.round(F.log("examples") + F.col("length") * unseen + F.col("evidence"), 9)
-    likeliest = (
-        join_totals(_by_term(postings.withColumn("length", F.size("terms"))), counts, "term")
-        .groupBy("job_id", "length", "role")
-        .agg(F.sum(F.log1p(F.col("count") / SMOOTHING)).alias("evidence"))
-        .join(roles, "role")
-        .groupBy("job_id")
-        .agg(F.max(F.struct(likelihood, "role"))["role"].alias("role"))
+    likeliest = F.expr("max(struct(prior + length * unseen + evidence, role)).role")
+    commonest = roles.orderBy(F.desc("prior"), "role").first()
+    posting = ["job_id", "data_split", "reviewed_role"]
+    # While the model is small enough to be broadcast, this one shuffle serves both aggregations.
+    return (
+        postings.repartition(shuffle_partitions(staging.sparkSession), "job_id")
+        .select(*posting, terms.alias("terms"))
+        .select(*posting, F.size("terms").alias("length"), F.explode_outer("terms").alias("term"))
+        .join(weights, "term", "left")
+        .groupBy(*posting, "length", "role")
+        .agg(F.sum("evidence").alias("evidence"))
+        .join(roles, "role", "left")
+        .groupBy(posting)
+        .agg(F.coalesce(likeliest, F.lit(commonest and commonest.role)).alias("predicted_role"))
     )
-    commonest = roles.agg(F.max(F.struct("examples", "role"))["role"]).scalar()
-    return postings.join(likeliest, "job_id", "left").select(
-        *postings.columns[:-1], F.coalesce("role", commonest).alias("predicted_role")
-    )
-
-
-def _by_term(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("term", F.explode("terms")).drop("terms")

@@ -179,7 +179,8 @@ class Draft:
         there, and hold all the table's rows for each value that they have.
         """
         table = self._tables.get(name)
-        if not table or not table.patches and self._scan(name, table.base).isEmpty():
+        # A base without rows is never bucketed.
+        if not table or not (table.patches or table.bucketing) and self._base(name).isEmpty():
             self.replace(name, rows, bucket_by)
             return
         table.key = list(key)
