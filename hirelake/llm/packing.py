@@ -31,15 +31,17 @@ def pack(pieces: DataFrame, max_length: int = 1024) -> DataFrame:
     A length that is null or outside 1 to ``max_length`` is refused. Other columns are passed on,
     except that the two new ones replace any of their names. No rows give no rows.
     """
+    return pack_stored(materialize(pieces), max_length)
+
+
+def pack_stored(pieces: DataFrame, max_length: int) -> DataFrame:
+    """Like :func:`pack`, for pieces that are cheap to read several times."""
     spark = pieces.sparkSession
-    pieces = materialize(pieces.drop("sequence_id", "offset"))
+    pieces, histogram = pieces.drop("sequence_id", "offset"), length_histogram(pieces, max_length)
     # Most pieces are of full length, so each length is ranked in stripes.
     stripe = F.pmod(F.xxhash64("doc_id", "start"), F.lit(shuffle_partitions(spark)))
     striped = pieces.select("length", stripe.alias("stripe"), F.struct("*").alias("piece"))
     stripes = materialize(striped.groupBy("length", "stripe").count())
-    histogram = dict(stripes.groupBy("length").sum("count").take(max_length + 1))
-    if not all(length is not None and 0 < length <= max_length for length in histogram):
-        raise ValueError(f"every length must be from 1 to {max_length}")
     slots = [dict(zip(_SLOT_COLUMNS, slot)) for slot in _slots(plan_packs(histogram, max_length))]
     slots = pa.Table.from_pylist(slots, pa.schema((name, pa.int64()) for name in _SLOT_COLUMNS))
 
@@ -58,6 +60,14 @@ def pack(pieces: DataFrame, max_length: int = 1024) -> DataFrame:
     )
 
 
+def length_histogram(pieces: DataFrame, max_length: int) -> dict[int, int]:
+    """The number of pieces of each ``length``, which must be from 1 to ``max_length``."""
+    histogram = dict(pieces.groupBy("length").count().take(max_length + 1))
+    if not all(length is not None and 0 < length <= max_length for length in histogram):
+        raise ValueError(f"every length must be from 1 to {max_length}")
+    return histogram
+
+
 def sequences(packed: DataFrame, max_length: int = 1024) -> DataFrame:
     """Join packed pieces that carry their ``ids`` into one row per ``sequence_id``.
 

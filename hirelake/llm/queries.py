@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelake.llm.cutting import pack_tightly
 from hirelake.llm.domains import domain_posteriors, fit_domains
 from hirelake.llm.exact_dedup import copy_groups
 from hirelake.llm.inputs import read_corpus_table
 from hirelake.llm.jaccard import similarity_groups
 from hirelake.llm.mixing import draw_copies, fit_rates
 from hirelake.llm.neighbours import nearest_neighbours
-from hirelake.llm.packing import pack
 from hirelake.llm.repeats import remove_repeats
 from hirelake.llm.templates import extract_main_text
 from hirelake.llm.tokens import token_pieces, tokenizer_file
@@ -140,10 +140,12 @@ def mix_of(docs: DataFrame, sf_dir: str, token_share: float, max_rate: float) ->
 
 def packing_of(docs: DataFrame) -> DataFrame:
     """The packed pieces of ``docs``, each with a checksum in place of its ids."""
-    pieces = token_pieces(docs, tokenizer_file(TOKENIZER), SEQUENCE_LENGTH).selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens"
-    )
-    return pack(pieces, SEQUENCE_LENGTH)
+    pieces = token_pieces(docs, tokenizer_file(TOKENIZER), SEQUENCE_LENGTH)
+    return pack_tightly(pieces, SEQUENCE_LENGTH, slim=_with_checksums)
+
+
+def _with_checksums(pieces: DataFrame) -> DataFrame:
+    return pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens")
 
 
 def _is_held_out() -> Column:

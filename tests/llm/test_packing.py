@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from hirelake.llm import queries
+from hirelake.llm.cutting import pack_tightly, plan_cuts
 from hirelake.llm.packing import pack, plan_packs, sequences
 from hirelake.llm.tokens import Encoder, token_pieces, tokenizer_file
 from tests.llm.corpus import documents, odd_documents, prose, table_rows, with_clashing
@@ -43,6 +44,24 @@ def sequence_sizes(packed) -> list[int]:
     return list(sizes.values())
 
 
+def assert_all_ids_once(packed, ids: dict) -> None:
+    covered = Counter()
+    for piece in sorted(packed):
+        own = ids[piece.doc_id]
+        assert (piece.start, piece.doc_tokens) == (covered[piece.doc_id], len(own))
+        assert piece.ids_crc32 == zlib.crc32(own[piece.start :][: piece.length])
+        covered[piece.doc_id] += piece.length
+    assert covered == {doc_id: len(own) for doc_id, own in ids.items()}
+
+
+def sequences_after(ways, max_length: int) -> int:
+    lengths = Counter()
+    for way, count in ways.items():
+        for length in way:
+            lengths[length] += count
+    return plan_packs(lengths, max_length).total()
+
+
 def test_encoding_distinct_words_gives_the_ids_of_whole_texts(tokenizer, tokenizer_path):
     encoder = Encoder(Path(tokenizer_path).read_text("utf-8"), by_word=True)
 
@@ -114,12 +133,51 @@ def test_sequences_hold_the_pieces_in_order_and_are_padded(spark, tokenizer_path
 def test_the_generated_documents_are_packed_with_little_padding(spark, tables_dir, tokenizer):
     docs = table_rows(tables_dir, "documents")
     ids = {row["doc_id"]: ids_of(tokenizer, row["text"]) for row in docs}
-    packed, covered = queries.packed_pieces(spark, tables_dir).collect(), Counter()
-    for piece in sorted(packed):
-        own = ids[piece.doc_id]
-        assert (piece.start, piece.doc_tokens) == (covered[piece.doc_id], len(own))
-        assert piece.ids_crc32 == zlib.crc32(own[piece.start :][: piece.length])
-        covered[piece.doc_id] += piece.length
-    assert covered == {doc_id: len(own) for doc_id, own in ids.items()}
+    packed = queries.packed_pieces(spark, tables_dir).collect()
+    assert_all_ids_once(packed, ids)
     sizes = sequence_sizes(packed)
     assert max(sizes) <= 1024 and np.mean(sizes) >= 0.99 * 1024
+
+
+@settings(deadline=None, database=None)
+@given(st.dictionaries(st.integers(1, 32), st.integers(1, 400)))
+def test_cuts_keep_every_piece_and_never_add_sequences(histogram):
+    ways, pieces = plan_cuts(histogram, 32, 0.01), Counter()
+    for way, count in ways.items():
+        assert min(way) > 0 and count > 0
+        pieces[sum(way)] += count
+    assert pieces == histogram
+    assert sequences_after(ways, 32) <= plan_packs(histogram, 32).total()
+
+
+def test_a_corpus_of_any_one_length_is_cut_to_little_padding():
+    for length in range(1, 1025):
+        ways = plan_cuts({length: 10**12}, 1024, 0.01)
+        assert sequences_after(ways, 1024) * 1024 <= 1.0101 * length * 10**12
+
+
+def test_pieces_that_pack_well_stay_whole():
+    histogram = {n: 10**12 // n for n in range(1, 1025)}
+    assert plan_cuts(histogram, 1024, 0.01) == {(n,): count for n, count in histogram.items()}
+
+
+def test_many_copies_of_an_awkward_length_are_packed_with_little_padding(spark, tokenizer):
+    rows = list(enumerate([" the" * 599] * 3000 + [None, "", prose("long", 3000)]))
+    packed = queries.packing_of(documents(spark, rows)).collect()
+    assert_all_ids_once(packed, {doc_id: ids_of(tokenizer, text) for doc_id, text in rows})
+    sizes = sequence_sizes(packed)
+    assert max(sizes) <= 1024 and np.mean(sizes) >= 0.97 * 1024
+    assert sum(piece.length == 600 for piece in packed) > 1500
+
+
+def test_cut_pieces_keep_their_ids_and_columns_also_when_repeated_or_without_an_id(spark):
+    ids = np.arange(6, dtype="<u4")
+    rows = [(doc_id, 20, 6, ids.tobytes()) for doc_id in [*range(200), 7, None]]
+    pieces = with_clashing(frame(spark, "doc_id long, start long, length long, ids binary", rows))
+    packed, tokens = pack_tightly(pieces, max_length=10).collect(), Counter()
+    for piece in packed:
+        assert piece.ids == ids[piece.start - 20 :][: piece.length].tobytes()
+        assert (piece.size, piece.piece) == ("extra", "extra")
+        tokens[piece.doc_id] += piece.length
+    assert tokens == dict.fromkeys(range(200), 6) | {7: 12, None: 6}
+    assert len(sequence_sizes(packed)) < 140
