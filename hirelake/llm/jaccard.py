@@ -25,12 +25,16 @@ from hirelake.llm.components import linked_components
 from hirelake.llm.inputs import document_texts
 from hirelake.llm.shingles import least_overlap, prefix_signatures, shingle_sets
 from hirelake.operators.joins import join_totals
+from hirelake.session import shuffle_partitions
 from hirelake.sources.scratch import materialize
 from hirelake.sources.tables import no_rows
 
 # The holders of one signature are paired in tiles of about this many.
 TILE_DOCUMENTS = 256
 
+# A set that is in more pairs than this is verified in several tasks.
+TILE_PAIRS = 256
+
 # Comparing two postings costs about a hundredth of what a round of pivots costs per posting.
 PAIRS_PER_POSTING = 32
 
@@ -115,7 +119,7 @@ def _components(sets: DataFrame, percent: int) -> DataFrame:
     undecided = float("inf")
     for round_no in count():
         postings = materialize(_with_pivots(postings, percent, round_no))
-        links = _verified(_pivot_pairs(postings, percent), sets, percent)
+        links = _verified(materialize(_pivot_pairs(postings, percent)), sets, percent)
         components = linked_components(links.union(components), 2 * set_count)
         postings = (
             postings.join(components.withColumnRenamed("component", "joined"), "doc_id", "left")
@@ -213,12 +217,30 @@ def _undecided_pairs(postings: DataFrame, percent: int) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs that are similar enough."""
-    partners = sets.selectExpr("doc_id AS partner_id", "size AS partner_size", "shared AS theirs")
+    """Those of some stored pairs that are similar enough.
+
+    A pair is a few bytes until its sets are joined, so Spark would not notice the pivot of a huge
+    group as skew. A set that is in many pairs is therefore copied to tiles that share them.
+    """
+    most_tiles = F.lit(4 * shuffle_partitions(sets.sparkSession))
+    crowded = materialize(
+        pairs.selectExpr("explode(array(doc_id, partner_id)) AS doc_id")
+        .groupBy("doc_id")
+        .agg(F.least(F.ceil(F.count("*") / TILE_PAIRS), most_tiles).alias("tiles"))
+        .where("tiles > 1")
+    )
+    tiled = sets.join(crowded, "doc_id", "left").selectExpr(
+        "doc_id", "explode(sequence(0L, coalesce(tiles, 1) - 1)) AS tile", "size", "shared"
+    )
+    partners = tiled.toDF("partner_id", "partner_tile", "partner_size", "theirs")
+    drawn = F.expr("pmod(xxhash64(doc_id, partner_id), coalesce(tiles, 1))")
+    for end, tile in (("doc_id", "tile"), ("partner_id", "partner_tile")):
+        pairs = pairs.join(crowded.toDF(end, "tiles"), end, "left")
+        pairs = pairs.withColumn(tile, drawn).drop("tiles")
     overlap = F.size(F.array_intersect("shared", "theirs")).cast("long")
     return (
-        pairs.join(partners, "partner_id")
-        .join(sets.select("doc_id", "size", "shared"), "doc_id")
+        pairs.join(partners, ["partner_id", "partner_tile"])
+        .join(tiled, ["doc_id", "tile"])
         .where(overlap * (100 + percent) >= (F.col("size") + F.col("partner_size")) * percent)
         .select("doc_id", "partner_id")
     )

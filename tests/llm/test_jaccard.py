@@ -51,6 +51,7 @@ def edited_texts() -> list[str]:
 def test_groups_are_those_of_all_pairs(spark, monkeypatch, class_limits, pairs_per_posting):
     monkeypatch.setattr(jaccard, "PAIRS_PER_POSTING", pairs_per_posting)
     monkeypatch.setattr(jaccard, "TILE_DOCUMENTS", 8)
+    monkeypatch.setattr(jaccard, "TILE_PAIRS", 3)
     on_the_threshold = ["a b c d e f g", "a b c d e f g h"]
     short = ["Two Words", "two\twords ", "two", "two words too", "É", "é"]
     rows = [*enumerate(edited_texts() + on_the_threshold + short), *odd_documents()]
