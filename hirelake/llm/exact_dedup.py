@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 from hirelake.llm.arrays import binary_array, expand, flat_bytes, text_batches
 from hirelake.llm.inputs import document_texts, only_ids
 from hirelake.operators.joins import join_totals
+from hirelake.session import shuffle_partitions
 from hirelake.sources.scratch import materialize
 
 MERSENNE_PRIME = (1 << 61) - 1
 BASE = 0x0B5AD4ECEDA1CE2B
 
-# The members of a group are compared with its leader in tiles of about this many.
+# The members of a group are compared with its leader in tiles of about this many, or in larger
+# ones once every task has several.
 TILE_DOCUMENTS = 256
 
 _BATCH_BYTES = 1 << 20
@@ -147,8 +149,10 @@ def _with_leaders(prints: DataFrame) -> DataFrame:
 
 def _unlike_leader(members: DataFrame, chunks: DataFrame) -> DataFrame:
     """The ids of the members with a chunk that differs from their leader's at the same place."""
+    # One task makes a leader's copies, so their number must not grow with its group.
+    most_tiles = F.lit(4 * shuffle_partitions(members.sparkSession))
     placed = chunks.join(members.where("members > 1"), "doc_id").withColumn(
-        "tiles", F.ceil(F.col("members") / TILE_DOCUMENTS)
+        "tiles", F.least(F.ceil(F.col("members") / TILE_DOCUMENTS), most_tiles)
     )
     leaders = placed.where("doc_id = keep_id").selectExpr(
         "keep_id", "start", "explode(sequence(0L, tiles - 1)) AS tile", "chunk AS expected"
