@@ -7,11 +7,13 @@
 3. Documents that meet on a signature are verified on their sets.
 
 A group of a million near copies has half a million million links, nearly all of them implied by
-the others. So each document is first verified against a single pivot, and afterwards only
-documents that are not yet connected are paired. No connection is lost that way.
+the others. So :func:`similarity_groups` first verifies each document against a single pivot, and
+afterwards pairs only documents that are not yet connected. No connection is lost that way.
+:func:`similarity_join` is for those who need every link itself.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import count
 
 import numpy as np
@@ -44,6 +46,18 @@ _BATCH_BYTES = 1 << 19
 _SETS = "doc_id long, size long, shared array<long>, signature array<long>, reach array<long>"
 
 
+@dataclass(frozen=True)
+class SimilarityJoin:
+    """Every ``doc_id`` with its ``class_id`` in ``members``, and the ``links`` between classes.
+
+    A link is a ``class_id`` and a smaller ``partner_id``, with the ``overlap`` of their sets and
+    their ``similarity``.
+    """
+
+    members: DataFrame
+    links: DataFrame
+
+
 def similarity_groups(
     docs: DataFrame, width: int = 5, percent: int = 75, class_limits: Sequence[int] = (64, 16384)
 ) -> DataFrame:
@@ -61,18 +75,56 @@ def similarity_groups(
     left out, and rows sharing one count once, with their greatest text. Other columns are ignored,
     and no rows give no rows.
     """
-    if width < 1 or not 0 < percent <= 100:
-        raise ValueError("width must be positive, and percent between 1 and 100")
-    blocks = TextBlocks.of(document_texts(docs))
-    sets = materialize(_indexed_sets(blocks, width, percent, sorted(class_limits)))
+    sets, copies = _sets_and_copies(docs, width, percent, class_limits)
     components = _components(sets.where("reach IS NOT NULL"), percent)
     originals = sets.join(components, "doc_id", "left").selectExpr(
         "doc_id", "size AS n_shingles", "coalesce(component, doc_id) AS component_id"
     )
-    copies = join_totals(
-        blocks.copies, originals.withColumnRenamed("doc_id", "original_id"), "original_id"
-    ).selectExpr("doc_id", "n_shingles", "if(n_shingles = 0, doc_id, component_id) AS component_id")
-    return originals.unionByName(copies)
+    return _with_copies(originals, copies)
+
+
+def similarity_join(
+    docs: DataFrame, width: int = 5, percent: int = 75, class_limits: Sequence[int] = (64, 16384)
+) -> SimilarityJoin:
+    """All links between different texts, each once and with its similarity.
+
+    Byte-for-byte copies form a class named after their least id, and only classes are linked. A
+    null or blank text is a class of its own. The parameters, and what becomes of odd rows, are
+    those of :func:`similarity_groups`. The result grows with the square of a group of near copies.
+    """
+    sets, copies = _sets_and_copies(docs, width, percent, class_limits)
+    indexed = sets.where("reach IS NOT NULL")
+    postings = _postings(indexed)
+    met = postings.join(materialize(_mixed_signatures(postings)), "signature")
+    pairs = materialize(_undecided_pairs(materialize(met), percent))
+    classes = sets.selectExpr("doc_id", "size AS n_shingles", "doc_id AS component_id")
+    return SimilarityJoin(
+        _with_copies(classes, copies).selectExpr("doc_id", "component_id AS class_id"),
+        _verified(pairs, indexed, percent).withColumnRenamed("doc_id", "class_id"),
+    )
+
+
+def _sets_and_copies(
+    docs: DataFrame, width: int, percent: int, class_limits: Sequence[int]
+) -> tuple[DataFrame, DataFrame]:
+    if width < 1 or not 0 < percent <= 100:
+        raise ValueError("width must be positive, and percent between 1 and 100")
+    blocks = TextBlocks.of(document_texts(docs))
+    return materialize(_indexed_sets(blocks, width, percent, sorted(class_limits))), blocks.copies
+
+
+def _with_copies(originals: DataFrame, copies: DataFrame) -> DataFrame:
+    """Add the copies, each with its original's result unless it has no shingles to link by."""
+    known = join_totals(copies, originals.withColumnRenamed("doc_id", "original_id"), "original_id")
+    component = "if(n_shingles = 0, doc_id, component_id) AS component_id"
+    return originals.unionByName(known.selectExpr("doc_id", "n_shingles", component))
+
+
+def _postings(sets: DataFrame) -> DataFrame:
+    """One row per set and signature, with every set in a ``component`` of its own."""
+    return sets.selectExpr(
+        "doc_id", "size", "inline(arrays_zip(signature, reach))", "doc_id AS component"
+    )
 
 
 def _indexed_sets(
@@ -109,9 +161,11 @@ def _components(sets: DataFrame, percent: int) -> DataFrame:
     Rounds of pivots go on while the undecided pairs far outnumber the index's postings, and each
     round at least halves them. Whatever is undecided then is paired in full.
     """
-    postings = sets.selectExpr(
-        "doc_id", "size", "inline(arrays_zip(signature, reach))", "doc_id AS component"
-    )
+
+    def links_among(pairs: DataFrame) -> DataFrame:
+        return _verified(pairs, sets, percent).select("doc_id", "partner_id")
+
+    postings = _postings(sets)
     components = no_rows(sets.sparkSession, "doc_id long, component long")
     set_count, posting_count = sets.agg(F.count("*"), F.sum(F.size("reach"))).first()
     if not posting_count:
@@ -119,7 +173,7 @@ def _components(sets: DataFrame, percent: int) -> DataFrame:
     undecided = float("inf")
     for round_no in count():
         postings = materialize(_with_pivots(postings, percent, round_no))
-        links = _verified(materialize(_pivot_pairs(postings, percent)), sets, percent)
+        links = links_among(materialize(_pivot_pairs(postings, percent)))
         components = linked_components(links.union(components), 2 * set_count)
         postings = (
             postings.join(components.withColumnRenamed("component", "joined"), "doc_id", "left")
@@ -136,8 +190,7 @@ def _components(sets: DataFrame, percent: int) -> DataFrame:
     pairs = materialize(_undecided_pairs(materialize(postings), percent))
     if not (pair_count := pairs.count()):
         return components
-    links = _verified(pairs, sets, percent)
-    return linked_components(links.union(components), pair_count + set_count)
+    return linked_components(links_among(pairs).union(components), pair_count + set_count)
 
 
 def _with_pivots(postings: DataFrame, percent: int, round_no: int) -> DataFrame:
@@ -217,7 +270,7 @@ def _undecided_pairs(postings: DataFrame, percent: int) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of some stored pairs that are similar enough.
+    """Those of some stored pairs that are similar enough, with ``overlap`` and ``similarity``.
 
     A pair is a few bytes until its sets are joined, so Spark would not notice the pivot of a huge
     group as skew. A set that is in many pairs is therefore copied to tiles that share them.
@@ -238,9 +291,11 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         pairs = pairs.join(crowded.toDF(end, "tiles"), end, "left")
         pairs = pairs.withColumn(tile, drawn).drop("tiles")
     overlap = F.size(F.array_intersect("shared", "theirs")).cast("long")
+    sizes = F.col("size") + F.col("partner_size")
+    similarity = overlap / (sizes - overlap)
     return (
         pairs.join(partners, ["partner_id", "partner_tile"])
         .join(tiled, ["doc_id", "tile"])
-        .where(overlap * (100 + percent) >= (F.col("size") + F.col("partner_size")) * percent)
-        .select("doc_id", "partner_id")
+        .where(overlap * (100 + percent) >= sizes * percent)
+        .select("doc_id", "partner_id", overlap.alias("overlap"), similarity.alias("similarity"))
     )

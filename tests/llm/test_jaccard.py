@@ -59,6 +59,32 @@ def test_groups_are_those_of_all_pairs(spark, monkeypatch, class_limits, pairs_p
     assert_rows(found, groups_by_all_pairs(rows))
 
 
+def test_the_join_has_every_link_between_different_texts(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "TILE_DOCUMENTS", 8)
+    monkeypatch.setattr(jaccard, "TILE_PAIRS", 3)
+    rows = [*enumerate(edited_texts() + ["Two Words", "two words"] * 2), *odd_documents()]
+    texts, classes = texts_by_id(rows), {}
+    members = [
+        (doc_id, classes.setdefault(text, doc_id) if shingles(text) else doc_id)
+        for doc_id, text in texts.items()
+    ]
+    sets = {doc_id: shingles(text) for text, doc_id in classes.items()}
+    links = [
+        (b, a, shared, shared / union)
+        for a, b in combinations(sets, 2)
+        if 4 * (shared := len(sets[a] & sets[b])) >= 3 * (union := len(sets[a] | sets[b]))
+    ]
+    join = jaccard.similarity_join(documents(spark, rows), class_limits=(4, 30))
+    assert len(links) > 100
+    assert_rows(join.links, links)
+    assert_rows(join.members, members)
+
+
+def test_no_documents_have_no_links(spark):
+    join = jaccard.similarity_join(documents(spark, []))
+    assert join.links.collect() == join.members.collect() == []
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.text("aAb é\n\v\x1c\xa0", max_size=40), min_size=2, max_size=2))
 def test_hashed_shingles_overlap_like_the_words(texts):
