@@ -21,9 +21,10 @@ from hirelake.llm.arrays import (
     ranges,
     text_batches,
 )
+from hirelake.llm.lexicon import Lexicon
 from hirelake.sources.tables import spread
 
-_BATCH_BYTES = 18 << 20
+_BATCH_BYTES = 4 << 20
 _STEP_BYTES = 1 << 19
 _WORDS_PER_STRING = 128
 _NO_IDS = np.empty(0, "<u4")
@@ -54,13 +55,17 @@ def token_pieces(
     if max_length < 1:
         raise ValueError("max_length must be positive")
     definition = Path(tokenizer_path).read_text("utf-8")
-    by_word = _splits_before_spaces(json.loads(definition))
+    by_word = _keeps_words_apart(json.loads(definition))
+    # A Python worker keeps its copy of a broadcast value from task to task, so an encoder left
+    # there is built once and remembers its words. No result depends on what it remembers.
+    per_worker = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        held = per_worker.value
         for batch in text_batches(batches, _BATCH_BYTES):
-            encoder = encoder or Encoder(definition, by_word)
-            for rows, ids, counts in encoder.encode(batch["text"]):
+            if "encoder" not in held:
+                held["encoder"] = Encoder(held["definition"], by_word)
+            for rows, ids, counts in held["encoder"].encode(batch["text"]):
                 ids = np.insert(ids, np.cumsum(counts), end_id)
                 yield _pieces(batch["doc_id"][rows], ids, counts + 1, max_length)
 
@@ -71,13 +76,15 @@ def token_pieces(
 class Encoder:
     """A tokenizer for batches of texts.
 
-    A byte-level tokenizer never merges a word with the space after it. For such a one, ``by_word``
-    encodes only the distinct words of a batch, which gives the same ids for a tenth of the work.
+    A byte-level tokenizer never merges a word with the space, line break, comma or full stop after
+    it. For such a one, ``by_word`` encodes only the words that the ``lexicon`` does not know yet,
+    which gives the same ids for a small part of the work.
     """
 
-    def __init__(self, definition: str, by_word: bool):
+    def __init__(self, definition: str, by_word: bool, lexicon: Lexicon | None = None):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer, self._by_word = Tokenizer.from_str(definition), by_word
+        self._lexicon = lexicon or Lexicon()
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         # A byte-level token is spelt with one character per byte; an added one is plain text.
@@ -97,8 +104,9 @@ class Encoder:
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()
-        ids, sizes = self._encode_words(words.dictionary)
-        starts, codes = bounds_of(sizes), words.indices.to_numpy()
+        entries = self._lexicon.entries(words.dictionary, self._encode_words)
+        ids, starts = self._lexicon.ids, self._lexicon.bounds[entries]
+        sizes, codes = self._lexicon.bounds[entries + 1] - starts, words.indices.to_numpy()
         first_words = np.searchsorted(cuts, bounds)
         for rows in bounded_slices(np.diff(bounds), _STEP_BYTES):
             edges = first_words[rows.start : rows.stop + 1]
@@ -126,26 +134,32 @@ class Encoder:
         return ids, np.array([len(text) for text in encoded])
 
 
-def _splits_before_spaces(definition: dict) -> bool:
+def _keeps_words_apart(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
-    touches_spaces = (
-        token["lstrip"] or token["rstrip"] or " " in token["content"]
+    spans_words = (
+        token["lstrip"] or token["rstrip"] or not set(token["content"]).isdisjoint(" \n,.")
         for token in definition.get("added_tokens", [])
     )
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not (splitter["add_prefix_space"] or definition.get("normalizer"))
-        and not any(touches_spaces)
+        and not any(spans_words)
     )
 
 
 def _may_cut(data: np.ndarray) -> np.ndarray:
-    """For every position and the end: whether a space there surely follows no white space."""
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = (data[1:] == 0x20) & (data[:-1] > 0x20)
-    after_wide = np.flatnonzero(is_cut[1:-1] & (data[:-1] >= 0x80)) + 1
+    """For every position and the end: whether a word surely ends there.
+
+    That is so at a space or line break that follows no white space, and at a comma or full stop
+    that follows a letter from a to z.
+    """
+    is_cut, before, at = np.zeros(len(data) + 1, bool), data[:-1], data[1:]
+    is_cut[1:-1] = ((at == ord(" ")) | (at == ord("\n"))) & (before > ord(" "))
+    after_wide = np.flatnonzero(is_cut[1:-1] & (before >= 0x80)) + 1
     is_cut[after_wide] = ~np.isin(data[after_wide - 2], _WIDE_SPACE_BYTES)
+    after_letter = (before >= ord("a")) & (before <= ord("z"))
+    is_cut[1:-1] |= ((at == ord(",")) | (at == ord("."))) & after_letter
     return is_cut
 
 

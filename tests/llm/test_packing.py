@@ -12,12 +12,16 @@ from tokenizers import Tokenizer
 
 from hirelake.llm import queries
 from hirelake.llm.cutting import pack_tightly, plan_cuts
+from hirelake.llm.lexicon import Lexicon
 from hirelake.llm.packing import pack, plan_packs, sequences
 from hirelake.llm.tokens import Encoder, token_pieces, tokenizer_file
 from tests.llm.corpus import documents, odd_documents, prose, table_rows, with_clashing
 from tests.support import assert_rows, frame
 
-FRAGMENTS = [*"ab1.é字💰' \n\t\xa0\x85\x1c\u2003\u2028\u3000\0", "'s", "  ", "<|endoftext|>", " the"]
+FRAGMENTS = [
+    *"abZ1.,é字💰' \n\r\t\xa0\x85\x1c\u2003\u2028\u3000\0",
+    *["'s", "  ", "\n\n", "...", "<|endoftext|>", " the"],
+]
 
 
 @pytest.fixture(scope="module")
@@ -62,8 +66,9 @@ def sequences_after(ways, max_length: int) -> int:
     return plan_packs(lengths, max_length).total()
 
 
-def test_encoding_distinct_words_gives_the_ids_of_whole_texts(tokenizer, tokenizer_path):
-    encoder = Encoder(Path(tokenizer_path).read_text("utf-8"), by_word=True)
+@pytest.mark.parametrize("limits", [{}, {"max_bytes": 500}, {"slot_bits": 2}], ids=str)
+def test_encoding_distinct_words_gives_the_ids_of_whole_texts(tokenizer, tokenizer_path, limits):
+    encoder = Encoder(Path(tokenizer_path).read_text("utf-8"), True, Lexicon(**limits))
 
     @settings(max_examples=500, deadline=None, database=None)
     @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1, max_size=4))
@@ -75,6 +80,18 @@ def test_encoding_distinct_words_gives_the_ids_of_whole_texts(tokenizer, tokeniz
     check()
 
 
+def test_a_word_is_encoded_once_until_the_lexicon_is_full():
+    lexicon, asked = Lexicon(max_bytes=200), []
+
+    def encode(words):
+        asked.extend(words.to_pylist())
+        return np.ones(len(words), "<u4"), np.ones(len(words), int)
+
+    for words in ([b"a", b"b"], [b"b", b"c"], [b"a", b"x" * 300], [b"a"]):
+        lexicon.entries(pa.array(words), encode)
+    assert asked == [b"a", b"b", b"c", b"x" * 300, b"a"]
+
+
 @pytest.mark.parametrize("name", [queries.TOKENIZER, "word_bpe_49k.json"])
 def test_every_row_is_cut_into_all_its_ids(spark, tokenizer_dir, name):
     path, rows = tokenizer_file(name, tokenizer_dir), odd_documents()
