@@ -51,6 +51,8 @@ def text_batches(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.R
     for batch in batches:
         for rows in bounded_slices(pc.binary_length(batch["text"]).to_numpy(), limit):
             yield batch[rows]
+        # Workers outlive their tasks, and Arrow's allocator would keep each one at its peak.
+        pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(strings: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

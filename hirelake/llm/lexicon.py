@@ -19,7 +19,7 @@ class Lexicon:
     lexicon starts afresh.
     """
 
-    def __init__(self, max_bytes: int = 48 << 20, slot_bits: int = 23):
+    def __init__(self, max_bytes: int = 24 << 20, slot_bits: int = 22):
         self._max_bytes, self._slot_bits = max_bytes, slot_bits
         self._clear()
 
