@@ -20,12 +20,20 @@ from hirelake.operators.joins import join_totals
 from hirelake.operators.neighbours import sorted_neighbours
 from hirelake.operators.ranking import top_per_group
 from hirelake.plans.models import with_classes
-from hirelake.sources.scratch import materialize, measuring
+from hirelake.session import configured, shuffle_partitions
+from hirelake.sources.scratch import counting, materialize, measuring
 
 ROUNDS = 24
 REACH = 6
 
+# Up to this many pairs go to the tasks that hold the profiles; more are joined by a shuffle.
+MAX_BROADCAST_PAIRS = 1_000_000
+
 _SKETCH_SIZE = 3
+_WEIGHTS_PER_TASK = 500_000
+
+# Lets a join use inputs as they are if both are partitioned by just one of its keys.
+_JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 # Two skills that never meet avoid each other by half if chance gave them this many postings.
 _DOUBT = 2
@@ -56,13 +64,19 @@ def find_substitutes(
         "avoidance": (expected - F.coalesce("shared_jobs", F.lit(0))) / (expected + _DOUBT),
         "likeness": _closeness("jobs", "other_jobs") * _closeness("named", "other_named"),
     }
-    scored = (
-        _with_similarity(_candidates(profiles), profiles)
-        .where(F.col("similarity") >= min_similarity)
+    # Similarity lies between 0 and 1, so the other factors tell which pairs can reach the score.
+    promising = materialize(
+        _candidates(profiles)
         .join(meetings.toDF("skill", "other", "shared_jobs"), ["skill", "other"], "left")
         .join(skills, "skill")
         .join(skills.toDF("other", "other_name", "other_jobs", "other_named"), "other")
         .withColumns(factors)
+        .where(F.expr("greatest(avoidance * likeness, 0)") >= min_score)
+    )
+    scored = (
+        _with_similarity(promising.select("skill", "other"), profiles)
+        .where(F.col("similarity") >= min_similarity)
+        .join(promising, ["skill", "other"])
         .withColumn("score", F.expr("similarity * avoidance * likeness"))
         .where(F.col("score") >= min_score)
         .selectExpr("*", "stack(2, name, other_name, other_name, name) AS (skill_name, substitute)")
@@ -120,8 +134,10 @@ def _candidates(profiles: DataFrame) -> DataFrame:
     luck = (F.pmod(F.xxhash64("draw", "context"), F.lit(1 << 30)) + 0.5) / (1 << 30)
     # Of all contexts, one wins a draw with a probability equal to its squared weight.
     winner = F.min_by(F.hash("draw", "context"), -F.log(luck) / F.col("weight") ** 2)
+    # With a skill's contexts in one task, their draws are decided without being shuffled.
     sketches = (
-        profiles.withColumn("draw", F.expr(f"explode(sequence(0, {ROUNDS * _SKETCH_SIZE - 1}))"))
+        profiles.repartition(shuffle_partitions(profiles.sparkSession), "skill")
+        .withColumn("draw", F.expr(f"explode(sequence(0, {ROUNDS * _SKETCH_SIZE - 1}))"))
         .groupBy("skill", "draw")
         .agg(winner.alias("winner"))
         .groupBy(F.col("skill").alias("entry"), (F.col("draw") % ROUNDS).alias("round"))
@@ -136,14 +152,28 @@ def _candidates(profiles: DataFrame) -> DataFrame:
 
 
 def _with_similarity(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The cosine of each of the stored ``pairs`` that shares a context.
+
+    Profiles are dealt out by context and stay there. Each task sums its part of every cosine, so
+    a profile is not shuffled again for each pair that it is in.
+    """
+    spark = pairs.sparkSession
+    paired = pairs.selectExpr("explode(array(skill, other)) AS skill").distinct()
+    weights, count = counting(materialize, profiles.join(paired, "skill", "left_semi"))
+    tasks = max(shuffle_partitions(spark), count // _WEIGHTS_PER_TASK)
+    weights = weights.repartition(tasks, "context")
+    others = weights.toDF("other", "context", "other_weight").hint("shuffle_hash")
+    if pairs.count() <= MAX_BROADCAST_PAIRS:
+        pairs = F.broadcast(pairs)
     # Cut to nine digits, so that the order of a sum cannot decide between equal candidates.
     cosine = F.round(F.sum(F.col("weight") * F.col("other_weight")), 9)
-    return (
-        pairs.join(profiles, "skill")
-        .join(profiles.toDF("other", "context", "other_weight"), ["other", "context"])
-        .groupBy("skill", "other")
-        .agg(cosine.alias("similarity"))
-    )
+    with configured(spark, _JOIN_IN_PLACE):
+        return materialize(
+            weights.join(pairs, "skill")
+            .join(others, ["other", "context"])
+            .groupBy("skill", "other")
+            .agg(cosine.alias("similarity"))
+        )
 
 
 def _closeness(first: str, second: str) -> Column:
