@@ -4,24 +4,35 @@ An ordinary run becomes the file ``raw/jobs_YYYYMMDD_HHMMSS.csv``. A run too lar
 becomes a folder of that name with numbered files, which many tasks write. Files are written to a
 staging folder and then renamed, so the lake never shows half a run. Only new and changed runs are
 written at all.
+
+The task that writes an ordinary run also renames it, so the session does no work per run. It only
+moves folders, which Arrow's file systems cannot do on an object store.
 """
 
 from collections import defaultdict
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from itertools import chain, groupby
+from operator import itemgetter
+from uuid import uuid4
 
+import pyarrow as pa
+from pyarrow.fs import FileType
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirelake.functions.runs import run_name
 from hirelake.schemas import POSTING_FIELDS
 from hirelake.session import shuffle_partitions
-from hirelake.sources.files import Folder, TemporaryFolder, in_written_order
+from hirelake.sources.files import REPLACED, Folder, TemporaryFolder, in_written_order
 from hirelake.sources.lake import RAW, file_rows, list_files, parse_files
 from hirelake.sources.scratch import checkpoint, materialize, measuring
+from hirelake.sources.storage import file_system, put_in_place
 
 ROWS_PER_FILE = 50_000
 
 _ARCHIVED_FILE = rf"\A{RAW}(jobs_[0-9_]{{15}})(?:/([0-9]{{9}})_\1)?\.csv\z"
+_CARD_ORDER = ("run", "run_ts", "row_no")
 _PARALLEL_RENAMES = 8
 
 # Options with which Spark writes headered CSV that any RFC 4180 reader gets back unchanged.
@@ -58,8 +69,8 @@ def archive_runs(cards: DataFrame, lake: str, rows_per_file: int = ROWS_PER_FILE
         if not held.isEmpty():
             runs = runs.join(_unchanged_runs(cards, held), "run", "left_anti")
     root.make(RAW)
-    runs, largest = measuring(materialize, runs, F.max("cards"))
-    if not largest:
+    runs, (count, largest) = measuring(materialize, runs, F.struct(F.count("*"), F.max("cards")))
+    if not count:
         return 0
 
     def publish(name: str, parts: list[str]) -> None:
@@ -68,13 +79,15 @@ def archive_runs(cards: DataFrame, lake: str, rows_per_file: int = ROWS_PER_FILE
             root.set_aside(earlier)
         root.move(source, RAW + target)
 
+    fits = F.col("cards") <= rows_per_file
+    ordinary, large = (cards.join(runs.where(kind), "run", "left_semi") for kind in (fits, ~fits))
     with TemporaryFolder(spark, root.uri, "_staging") as staging:
-        writer = _dealt_to_tasks(cards.join(runs, "run"), rows_per_file, largest).write
-        writer = writer.options(maxRecordsPerFile=rows_per_file, **RFC_4180)
-        writer.partitionBy("run").csv(staging / "parts")
-        staged = _parts_by_run(root.glob(f"{staging.name}/parts/*/*.csv"))
+        staged = _publish_whole(ordinary, root.uri, staging.name)
+        if largest > rows_per_file:
+            staged |= _stage_in_parts(large, root, staging.name, rows_per_file)
         with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
-            return len(list(pool.map(publish, staged.keys(), staged.values())))
+            list(pool.map(publish, staged.keys(), staged.values()))
+    return count
 
 
 def read_archive(spark: SparkSession, lake: str) -> DataFrame:
@@ -135,13 +148,48 @@ def _with_run_and_part(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"run": run, "part": F.when(part != "", part.cast("bigint"))})
 
 
-def _dealt_to_tasks(cards: DataFrame, rows_per_file: int, largest: int) -> DataFrame:
-    """Each run that fits a file whole in some task, and larger ones in consecutive stretches."""
-    order, fits = ("run", "run_ts", "row_no"), F.col("cards") <= rows_per_file
-    dealt = cards.where(fits).repartition(shuffle_partitions(cards.sparkSession), "run")
-    if largest > rows_per_file:
-        dealt = dealt.union(cards.where(~fits).repartitionByRange(*order))
-    return dealt.sortWithinPartitions(*order).select("run", *POSTING_FIELDS)
+def _publish_whole(cards: DataFrame, lake_uri: str, staging: str) -> dict[str, list[str]]:
+    """Have the tasks write each run as one file and rename it into the lake.
+
+    Returns the staged files of the runs that a folder is in the way of. Spark's own writer would
+    make a folder for every run, and commit them one after the other.
+    """
+    header = ",".join(POSTING_FIELDS)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = file_system(lake_uri)
+        attempt = uuid4().hex
+        aside = f"{root}/{REPLACED}/{attempt}/{RAW}".rstrip("/")
+        files.create_dir(f"{root}/{staging}/{attempt}")
+        rows = (zip(*batch.to_pydict().values(), strict=True) for batch in batches)
+        for run, lines in groupby(chain.from_iterable(rows), itemgetter(0)):
+            staged, target = f"{staging}/{attempt}/{run}.csv", f"{root}/{RAW}{run}"
+            with files.open_output_stream(f"{root}/{staged}") as file:
+                file.write("\n".join([header, *map(itemgetter(1), lines), ""]).encode())
+            earlier = files.get_file_info([target, f"{target}.csv"])
+            if any(entry.type == FileType.Directory for entry in earlier):
+                yield pa.record_batch({"run": [run], "file": [staged]})
+            else:
+                put_in_place(files, f"{root}/{staged}", f"{target}.csv", aside)
+
+    line = F.to_csv(F.struct(*POSTING_FIELDS), RFC_4180)
+    waiting = (
+        cards.repartition(shuffle_partitions(cards.sparkSession), "run")
+        .sortWithinPartitions(*_CARD_ORDER)
+        .select("run", line.alias("line"))
+        .mapInArrow(write, "run string, file string")
+    )
+    return {run: [file] for run, file in waiting.collect()}
+
+
+def _stage_in_parts(
+    cards: DataFrame, root: Folder, staging: str, rows_per_file: int
+) -> dict[str, list[str]]:
+    """Have many tasks write consecutive stretches of large runs; return each run's files."""
+    dealt = cards.repartitionByRange(*_CARD_ORDER).sortWithinPartitions(*_CARD_ORDER)
+    writer = dealt.select("run", *POSTING_FIELDS).write.partitionBy("run")
+    writer.options(maxRecordsPerFile=rows_per_file, **RFC_4180).csv(root / f"{staging}/parts")
+    return _parts_by_run(root.glob(f"{staging}/parts/*/*.csv"))
 
 
 def _parts_by_run(files: list[str]) -> dict[str, list[str]]:

@@ -6,6 +6,7 @@ import sys
 from collections.abc import Callable, Iterator
 from datetime import UTC
 from functools import cache, partial
+from posixpath import split
 from typing import BinaryIO
 
 from pyarrow import RecordBatch
@@ -37,6 +38,25 @@ def folder_entries(root_uri: str, folder: str, recursive: bool) -> Iterator[dict
             }
 
 
+def put_in_place(files: FileSystem, staged: str, target: str, aside: str) -> None:
+    """Rename a finished file to ``target``; an earlier one first goes to the folder ``aside``.
+
+    A target with the same bytes is left as it is, so a task that is run again changes nothing.
+    """
+    folder, name = split(target)
+    # On a local disk Hadoop keeps a checksum beside a file, and would hold the new one against it.
+    new, old, checksum = files.get_file_info([staged, target, f"{folder}/.{name}.crc"])
+    if old.is_file and old.size == new.size:
+        with files.open_input_file(staged) as offered, files.open_input_file(target) as held:
+            if offered.read() == held.read():
+                return
+    for earlier in (checksum, old):
+        if earlier.is_file:
+            files.create_dir(aside)
+            files.move(earlier.path, f"{aside}/{earlier.base_name}")
+    files.move(staged, target)
+
+
 def file_openers(batches: Iterator[RecordBatch]) -> Iterator[tuple[dict, Callable[[], BinaryIO]]]:
     """Each file's key and time, and a function that opens its ``body`` or the file in ``root``."""
     reach = cache(file_system)

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 
 from hirelake.plans import lake_care, queries
 from hirelake.sources import archive, lake
+from hirelake.sources.files import Folder
 from hirelake.sources.records import RECORDS_PER_PART, split_file
 from hirelake.sources.tables import read_table
 from tests.support import assert_rows, card, day, frame, on_tables
@@ -152,6 +153,37 @@ def test_writing_a_run_again_replaces_only_that_run(spark, tmp_path):
     assert not list(tmp_path.glob("_staging*"))
 
 
+def test_ordinary_runs_are_put_in_the_lake_by_the_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(Folder, "move")
+    monkeypatch.delattr(Folder, "glob")
+    cards = [card(run, n, f"k{n}") for run in range(40) for n in (2, 1)]
+    assert archive.archive_cards(frame(spark, "scraped_jobs", cards), str(tmp_path)) == 40
+
+    body = b"job_hash,job_title,company,salary,skills\nk1,Dev,Acme,,\nk2,Dev,Acme,,\n"
+    expected = {f"jobs_{day(run):%Y%m%d_%H%M%S}.csv": body for run in range(40)}
+    assert {file.name: file.read_bytes() for file in (tmp_path / "raw").iterdir()} == expected
+
+
+def test_a_repeated_task_archives_nothing_twice(spark, tmp_path, monkeypatch):
+    archive.archive_cards(frame(spark, "scraped_jobs", [card(0, 1, "old")]), str(tmp_path))
+    publish = archive._publish_whole
+    monkeypatch.setattr(archive, "_publish_whole", lambda *args: publish(*args) | publish(*args))
+    cards = frame(spark, "scraped_jobs", [card(0, 1, "new"), card(1, 1, "other")])
+    assert archive.archive_cards(cards, str(tmp_path)) == 2
+
+    stored = archive.read_archive(spark, str(tmp_path))
+    assert_rows(stored.select("job_hash"), [("new",), ("other",)])
+    (replaced,) = tmp_path.glob("replaced/*/raw/*.csv")
+    assert "old" in replaced.read_text()
+
+
+def test_a_replaced_run_takes_its_checksum_along(spark, tmp_path):
+    root, name = Folder(spark, str(tmp_path)), "raw/jobs_20250106_000000.csv"
+    root.create_text(name, "job_hash\nold\n")
+    archive.archive_cards(frame(spark, "scraped_jobs", [card(0, 1, "new")]), str(tmp_path))
+    assert root.read_text(name).splitlines()[1:] == ["new,Dev,Acme,,"]
+
+
 @on_tables("generated", "awkward")
 def test_all_runs_survive_the_archive(spark, folder):
     cards = sorted(set(read_table(spark, folder, "scraped_jobs").collect()))
