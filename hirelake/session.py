@@ -9,6 +9,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -38,6 +39,12 @@ def split_hot_keys(spark: SparkSession) -> None:
         spark.conf.set(_SPLIT_HOT_KEYS, "true")
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have long rows reach Python a few megabytes at a time, unless the session names a size."""
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "4m")
+
+
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the session's own JVM."""
     master = spark.sparkContext.master

@@ -9,6 +9,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+# Only this many results are held as Python objects, which are several times the size of Arrow's.
+ROWS_AT_ONCE = 32
+
 
 def per_row(helper: Callable, result_type: pa.DataType, argument: Column) -> Column:
     """The result of ``helper`` for every value of a column that is never null.
@@ -18,7 +21,9 @@ def per_row(helper: Callable, result_type: pa.DataType, argument: Column) -> Col
     cloudpickle.register_pickle_by_value(inspect.getmodule(helper))
 
     def apply(values: pa.Array) -> pa.Array:
-        return pa.array([helper(value.as_py()) for value in values], result_type)
+        slices = (values.slice(at, ROWS_AT_ONCE) for at in range(0, len(values), ROWS_AT_ONCE))
+        results = [pa.array([helper(row.as_py()) for row in rows], result_type) for rows in slices]
+        return pa.chunked_array(results, result_type).combine_chunks()
 
     apply.__name__ = helper.__name__
     # Declared non-deterministic only so that the optimizer never copies the call into a filter.

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.postings import business_key, or_missing
 from hirelake.schemas import POSTING_FIELDS
+from hirelake.session import limit_arrow_batches
 from hirelake.sources import markup
 from hirelake.sources.helpers import per_row
 from hirelake.sources.scratch import materialize
@@ -29,6 +30,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     A page failed if the connection did, the status is an error or there is no body. Failed pages
     have no cards, whatever their body holds. Works on batches and on streams.
     """
+    limit_arrow_batches(pages.sparkSession)
     fetched = F.coalesce((F.col("http_status") < 400) & F.col("html").isNotNull(), F.lit(False))
     body = F.when(fetched, F.make_valid_utf8("html")).otherwise("").alias("body")
     bodies = spread(pages.select("run_ts", "page_no", (~fetched).alias("failed"), body))

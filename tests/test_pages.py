@@ -7,13 +7,16 @@ from itertools import groupby, takewhile
 from operator import itemgetter
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from hirelake.plans import queries
 from hirelake.sources import pages
+from hirelake.sources.helpers import per_row
 from hirelake.sources.markup import find_cards
 from hirelake.sources.tables import read_table
 from hirelake.streaming.queries import stream_crawl_health
@@ -214,3 +217,36 @@ def test_stop_report(crawls):
         pages.stop_report(crawls),
         [(day(0), 6, 8, 3, 3, 1), (day(1), None, 1, 0, 1, 0), (day(2), None, 1, 1, 0, 0)],
     )
+
+
+def test_few_results_of_a_helper_are_held_as_python_objects(spark):
+    class Result(dict):
+        alive = 0
+
+        def __del__(self):
+            Result.alive -= 1
+
+    def helper(number):
+        Result.alive += 1
+        return Result(number=number, alive=Result.alive)
+
+    result = per_row(helper, pa.struct({"number": pa.int64(), "alive": pa.int64()}), F.col("id"))
+    rows = spark.range(1001, numPartitions=1).select("id", result.alias("result")).collect()
+    assert [row.result.number for row in rows] == [row.id for row in rows] == list(range(1001))
+    assert max(row.result.alive for row in rows) < 100
+
+
+@pytest.mark.parametrize(("chosen", "most_bytes"), [(None, 5_000_000), ("1m", 1_500_000)])
+def test_pages_reach_python_in_small_batches(spark, monkeypatch, chosen, most_bytes):
+    def batch_bytes(bodies: pa.Array) -> pa.Array:
+        return pa.array([bodies.nbytes] * len(bodies))
+
+    measured = F.arrow_udf(batch_bytes, "bigint")
+    monkeypatch.setattr(pages, "per_row", lambda helper, result_type, body: measured(body))
+    session = spark.newSession()
+    if chosen:
+        session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", chosen)
+    crawled = session.range(900, numPartitions=3).selectExpr(
+        "1 AS run_ts", "id AS page_no", "200 AS http_status", "repeat('x', 50000 + id) AS html"
+    )
+    assert pages.parse_pages(crawled).agg(F.max("cards")).first()[0] < most_bytes
